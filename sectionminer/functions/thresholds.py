@@ -1,14 +1,25 @@
-"""Turn a minimum support into a minimum count."""
+"""Turn a minimum support into a minimum count.
+
+The product of support and baskets is a double that is rounded up, as in MLlib: 0.07 of 100 baskets needs 8, not 7.
+"""
+
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def required_count(n_baskets: int, min_support: float, at_least: int = 0) -> int:
+    """The number of baskets that makes a pattern frequent."""
+    return max(math.ceil(n_baskets * _checked(min_support)), at_least)
+
+
 def min_count(n_baskets: Column, min_support: float, at_least: int = 0) -> Column:
-    """The number of baskets that makes a pattern frequent.
+    """``required_count`` for a column."""
+    return F.greatest(F.ceil(n_baskets * _checked(min_support)), F.lit(at_least))
+
 
-    The product is a double that is rounded up, as in MLlib: 0.07 of 100 baskets needs 8, not 7.
-    """
+def _checked(min_support: float) -> float:
     if not 0 <= min_support <= 1:
         raise ValueError(f"min_support must lie between 0 and 1, got {min_support}")
-    return F.greatest(F.ceil(n_baskets * float(min_support)), F.lit(at_least))
+    return float(min_support)

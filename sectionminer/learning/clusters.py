@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectionminer.learning.vocabulary import fit_token_counter
+from sectionminer.operators.baskets import basket_key
 from sectionminer.runtime import broadcast_if_small, checkpoint
 
 CLUSTERS = 20
@@ -28,7 +29,7 @@ def cluster_outlines(
     baskets: DataFrame, n_clusters: int = CLUSTERS, iterations: int = ITERATIONS, seed: int = 0
 ) -> OutlineClusters:
     """Cluster vocabulary baskets, each taken as a vector of length 1 with the same value for all its tokens."""
-    key = [name for name in baskets.columns if name != "items"]
+    key = basket_key(baskets)
     assigned = checkpoint(_assign(baskets, n_clusters, iterations, seed))
     cells = assigned.withColumn("value", 1 / F.sqrt(F.size("items"))).select(
         *key, "cluster_id", "value", F.explode("items").alias("token")

@@ -8,26 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectionminer.defaults import SITES
-from sectionminer.functions.sites import PAIR
-from sectionminer.operators.alignment import count_given_matches, gather_evidence
-from sectionminer.runtime import checkpoint
+from sectionminer.operators.alignment import count_given_matches, with_heading_counts
+from sectionminer.operators.evidence import gather_evidence
 
 DECISION_THRESHOLD = 0.5
 
 
 def describe_pairs(pairs: DataFrame, section_rows: DataFrame, sites: Sequence[str] = SITES) -> DataFrame:
-    """Add ``features`` to each heading pair, from distinct section rows. Labels play no part in them."""
-    section_rows = checkpoint(section_rows)
-    headings = gather_evidence(section_rows, sites, min_support=0.0).headings
-    counted = count_given_matches(pairs, section_rows)
-    for side in "ab":
-        sizes = headings.where(F.col("lang") == F.col(f"lang_{side}")).select(*PAIR, "heading", "n_entities", "n_baskets")
-        sizes = sizes.toDF(*PAIR, f"heading_{side}", f"n_{side}", f"n_baskets_{side}")
-        counted = counted.join(sizes, [*PAIR, f"heading_{side}"], "left").fillna(0, [f"n_{side}", f"n_baskets_{side}"])
+    """Add ``features`` to each heading pair. They come from the section rows and the spelling, never from labels."""
+    named = pairs.select("lang_a", "heading_a").union(pairs.select("lang_b", "heading_b")).toDF("lang", "heading")
+    evidence = gather_evidence(section_rows, sites, min_support=0.0, among=named)
+    counted = with_heading_counts(count_given_matches(pairs, evidence), evidence)
 
     freq, n_a, n_b = (F.col(name).cast("double") for name in ("freq", "n_a", "n_b"))
     rarer, commoner = F.least(n_a, n_b), F.greatest(n_a, n_b)
-    expected = n_a * n_b / F.greatest("n_baskets_a", "n_baskets_b", F.lit(1))
+    expected = n_a * n_b / F.greatest(evidence.pair_size(evidence.site_of("id_a"), evidence.site_of("id_b")), F.lit(1))
     longer = F.greatest(F.length("heading_a"), F.length("heading_b"), F.lit(1))
     features = [
         F.log1p(freq),

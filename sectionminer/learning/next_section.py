@@ -9,7 +9,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sectionminer.operators.baskets import count_items
+from sectionminer.operators.baskets import basket_key, count_items
 from sectionminer.operators.ranking import rank_by_count, top_per_group
 from sectionminer.runtime import broadcast_if_small, checkpoint, run_together
 from sectionminer.sources.tables import read_table, write_table
@@ -72,7 +72,7 @@ class NextSectionModel(NamedTuple):
 
     def recommend(self, baskets: DataFrame, limit: int = RECOMMENDATIONS) -> DataFrame:
         """The ``limit`` likeliest headings that each basket lacks, with ``rank`` and ``score``."""
-        key = _key(baskets)
+        key = basket_key(baskets)
         is_last = F.col("position") == F.size("items") - 1
         says = F.create_map(F.lit(_PREVIOUS), is_last.cast("double"), F.lit(_EARLIER), 1 / F.size("items"))
         votes = (
@@ -99,7 +99,7 @@ class NextSectionModel(NamedTuple):
             .join(broadcast_if_small(places), "place")
             .where(_is_missing())
         )
-        return top_per_group(candidates, _key(baskets), ["place"], limit).select(*_key(baskets), "rank", "heading")
+        return top_per_group(candidates, basket_key(baskets), ["place"], limit).select(*basket_key(baskets), "rank", "heading")
 
 
 def hide_last_heading(baskets: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def hide_last_heading(baskets: DataFrame) -> DataFrame:
 
 def hit_rates(tests: DataFrame, **recommendations: DataFrame) -> DataFrame:
     """For each named ``method``, how often it recommends the ``hidden`` heading of a test basket."""
-    key = [name for name in tests.columns if name not in ("items", "hidden")]
+    key = basket_key(tests.drop("hidden"))
     answers = tests.select(*key, F.col("hidden").alias("heading"))
     for method, recommended in recommendations.items():
         answers = answers.join(recommended.select(*key, "heading", F.col("rank").alias(method)), [*key, "heading"], "left")
@@ -120,9 +120,5 @@ def hit_rates(tests: DataFrame, **recommendations: DataFrame) -> DataFrame:
     return rates.select("method", "n_tests", "n_hits", F.try_divide("n_hits", "n_tests").alias("hit_rate"))
 
 
-def _key(baskets: DataFrame) -> list[str]:
-    return [name for name in baskets.columns if name != "items"]
-
-
 def _is_missing() -> Column:
     return ~F.array_contains("items", F.col("heading"))

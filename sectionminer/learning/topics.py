@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sectionminer.functions.tokens import join_items
 from sectionminer.learning.vocabulary import fit_token_counter
+from sectionminer.operators.baskets import basket_key
 from sectionminer.operators.ranking import top_per_group
 
 TOPICS = 20
@@ -31,7 +32,7 @@ def learn_topics(
     baskets: DataFrame, n_topics: int = TOPICS, iterations: int = ITERATIONS, seed: int = 0
 ) -> HeadingTopics:
     """Learn topics from vocabulary baskets. The iterations' mini-batches add up to one pass over the baskets."""
-    key = [name for name in baskets.columns if name != "items"]
+    key = basket_key(baskets)
     if baskets.isEmpty():
         nothing = baskets.withColumns({"topic": F.lit(0), "token": F.lit(""), "weight": F.lit(0.0)})
         return HeadingTopics(nothing.select("topic", "token", "weight"), nothing.select(*key, "topic", "weight"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectionminer.defaults import MULTILINGUAL_SUPPORT, RARE_TOKEN_CUTOFF
-from sectionminer.functions.thresholds import min_count
+from sectionminer.functions.thresholds import required_count
 from sectionminer.operators.baskets import count_items
 from sectionminer.operators.pruning import explode_items, keep_frequent_items, regroup_baskets
 from sectionminer.runtime import checkpoint
@@ -21,7 +21,7 @@ def vocabulary_baskets(
     The support leaves at most (mean basket size) / ``min_support`` tokens, so the models, which hold some numbers per
     token, do not grow with the data.
     """
-    needed = min_count(F.lit(baskets.count()), min_support, more_than + 1)
+    needed = required_count(baskets.count(), min_support, more_than + 1)
     vocabulary = count_items(baskets).where(F.col("occurrences") >= needed)
     return checkpoint(regroup_baskets(keep_frequent_items(explode_items(baskets), vocabulary)))
 

@@ -1,115 +1,48 @@
 """Count which headings occur on the same entities, for all language pairs in one job.
 
-The frequency of a two-heading set is a plain count, so no itemset mining is needed. A match cannot be more frequent
-than either of its headings, so each language pair first keeps only the headings that reach its threshold. At most
-(mean headings per entity) / support headings per site can do that, however large the data is. This bounds every
-basket, and every table that is joined to them.
+The frequency of a two-heading set is a plain count, so no itemset mining is needed, and no job per language pair.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectionminer.defaults import MULTILINGUAL_SUPPORT, SITES
-from sectionminer.functions.sites import PAIR, site_pairs_within, site_position
-from sectionminer.functions.thresholds import min_count
+from sectionminer.functions.sites import PAIR
 from sectionminer.operators.cooccurrence import count_cooccurrences
-from sectionminer.operators.sections import entity_languages
-from sectionminer.runtime import broadcast_if_small, checkpoint, with_ids
+from sectionminer.operators.evidence import Evidence, gather_evidence
+from sectionminer.runtime import broadcast_if_small, checkpoint
 
 MATCH = [*PAIR, "heading_a", "heading_b"]
 
 
-@dataclass(frozen=True)
-class PairEvidence:
-    """What each language pair knows: the entities that have headings in both of its sites.
+def count_across_sites(evidence: Evidence, weight: Column | None = None) -> DataFrame:
+    """The ``freq`` of every occurring ``id_a`` with an ``id_b`` of a later site."""
+    in_site_order = evidence.site_of("id_a") < evidence.site_of("id_b")
+    return count_cooccurrences(evidence.baskets, "heading_ids", in_site_order, weight)
 
-    ``headings`` numbers the frequent headings of each pair (``heading_id``), with their ``lang``, the entities that
-    have them (``n_entities``), the pair's entities (``n_baskets``) and the count a match needs (``min_count``).
-    ``baskets`` has a row per pair and entity, with the numbers of its frequent headings in ``side_a`` and ``side_b``.
-    """
-
-    headings: DataFrame
-    baskets: DataFrame
-
-
-def count_pair_entities(languages: DataFrame, sites: Sequence[str] = SITES) -> DataFrame:
-    """The number of entities (``n_baskets``) per language pair, given a row of ``langs`` per entity."""
-    return (
-        languages.groupBy("langs")
-        .count()
-        .select(F.inline(site_pairs_within("langs", sites)), "count")
-        .groupBy(*PAIR)
-        .agg(F.sum("count").alias("n_baskets"))
-    )
 
+def cross_language_matches(evidence: Evidence) -> DataFrame:
+    """The matches across the two sites of each language pair whose ``freq`` reaches that pair's threshold."""
+    return evidence.named(_frequent_across_sites(evidence)).select(*MATCH, "freq")
 
-def gather_evidence(
-    section_rows: DataFrame, sites: Sequence[str] = SITES, min_support: float = MULTILINGUAL_SUPPORT
-) -> PairEvidence:
-    """Build every language pair's baskets from section rows. Repeated rows count once."""
-    rows = section_rows.select("entity_id", "lang", "heading").distinct().where(F.col("lang").isin(*sites))
-    rows = checkpoint(rows)
-    languages = checkpoint(entity_languages(rows))
-
-    lang, partner = F.col("lang"), F.col("partner")
-    comes_first = site_position(lang, sites) < site_position(partner, sites)
-    placed = (
-        rows.join(languages, "entity_id")
-        .withColumn("partner", F.explode(F.array_remove("langs", lang)))
-        .select(
-            F.when(comes_first, lang).otherwise(partner).alias("lang_a"),
-            F.when(comes_first, partner).otherwise(lang).alias("lang_b"),
-            "entity_id",
-            "lang",
-            "heading",
-        )
-    )
-    # One row per pair of the given sites.
-    thresholds = F.broadcast(
-        count_pair_entities(languages, sites).withColumn("min_count", min_count(F.col("n_baskets"), min_support))
-    )
-    counts = placed.groupBy(*PAIR, "lang", "heading").agg(F.count("*").alias("n_entities")).join(thresholds, PAIR)
-    headings = broadcast_if_small(with_ids(counts.where(F.col("n_entities") >= F.col("min_count")), "heading_id"))
-
-    def side(site: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(lang == F.col(site), F.col("heading_id"))))
 
-    baskets = (
-        placed.join(headings, [*PAIR, "lang", "heading"])
-        .groupBy("entity_id", *PAIR)
-        .agg(side("lang_a").alias("side_a"), side("lang_b").alias("side_b"))
+def same_language_matches(evidence: Evidence) -> DataFrame:
+    """The frequent matches within either site (``lang``) of each language pair; ``heading_1`` is the smaller."""
+    site, partner = evidence.site_of("id_a"), F.col("partner")
+    in_one_site = (site == evidence.site_of("id_b")) & (F.col("id_a") < F.col("id_b"))
+    counts = count_cooccurrences(evidence.baskets, "heading_ids", in_one_site, by=["site_mask"])
+    pair = F.least(site, partner), F.greatest(site, partner)
+    frequent = (
+        evidence.with_partner_sites(counts, "id_a")
+        .groupBy("id_a", "id_b", "partner")
+        .agg(F.sum("freq").alias("freq"))
+        .where(F.col("freq") >= evidence.threshold(*pair))
     )
-    return PairEvidence(headings, baskets)
-
-
-def name_headings(pairs: DataFrame, evidence: PairEvidence) -> DataFrame:
-    """Replace ``id_a`` and ``id_b`` by the pair, the two headings, their sites and counts, and the pair's figures."""
-    first = evidence.headings.withColumnsRenamed(
-        {"heading_id": "id_a", "lang": "site_a", "heading": "heading_a", "n_entities": "n_a"}
-    )
-    second = evidence.headings.select("heading_id", "lang", "heading", "n_entities").toDF(
-        "id_b", "site_b", "heading_b", "n_b"
-    )
-    return pairs.join(first, "id_a").join(second, "id_b").drop("id_a", "id_b")
-
-
-def cross_language_matches(evidence: PairEvidence) -> DataFrame:
-    """The frequent matches across the two sites of each pair, with ``freq``, ``n_a``, ``n_b`` and ``n_baskets``."""
-    named = name_headings(count_cooccurrences(evidence.baskets), evidence)
-    return named.where(F.col("freq") >= F.col("min_count")).select(*MATCH, "freq", "n_a", "n_b", "n_baskets")
-
-
-def same_language_matches(evidence: PairEvidence) -> DataFrame:
-    """The frequent matches within either site (``lang``) of each pair; ``heading_1`` is the smaller heading."""
-    sides = evidence.baskets.select(F.explode(F.array("side_a", "side_b")).alias("side_a"))
-    sides = sides.where(F.size("side_a") > 1).withColumn("side_b", F.col("side_a"))
-    named = name_headings(count_cooccurrences(sides, F.col("id_a") < F.col("id_b")), evidence)
-    return named.where(F.col("freq") >= F.col("min_count")).select(
-        *PAIR,
-        F.col("site_a").alias("lang"),
+    return evidence.named(frequent).select(
+        *(evidence.site_name(number).alias(name) for number, name in zip(pair, PAIR, strict=True)),
+        evidence.site_name(site).alias("lang"),
         F.least("heading_a", "heading_b").alias("heading_1"),
         F.greatest("heading_a", "heading_b").alias("heading_2"),
         "freq",
@@ -122,17 +55,17 @@ def mine_language_pairs(
     min_support: float = MULTILINGUAL_SUPPORT,
     cross_only: bool = True,
 ) -> DataFrame:
-    """The frequent two-heading sets of every language pair, with support measured on that pair's own entities.
+    """The frequent heading matches of every language pair, with support measured on that pair's own entities.
 
-    ``site_a`` and ``site_b`` are the sites of the two headings. They equal ``lang_a`` and ``lang_b``, except in the
-    sets within one language, which are added if ``cross_only`` is off.
+    With ``cross_only`` off, the frequent pairs within one language are added. Then ``site_a`` and ``site_b`` name
+    the sites of the two headings, which are no longer always ``lang_a`` and ``lang_b``.
     """
     evidence = gather_evidence(section_rows, sites, min_support)
-    columns = [*MATCH, "freq", "site_a", "site_b"]
-    across = cross_language_matches(evidence).select(*MATCH, "freq", *PAIR).toDF(*columns)
+    across = cross_language_matches(evidence)
     if cross_only:
         return across
-    return across.union(same_language_matches(evidence).select(*PAIR, "heading_1", "heading_2", "freq", "lang", "lang"))
+    within = same_language_matches(evidence).select(*PAIR, "heading_1", "heading_2", "freq", "lang", "lang")
+    return across.withColumns({"site_a": F.col("lang_a"), "site_b": F.col("lang_b")}).union(within)
 
 
 def rank_pair_matches(matches: DataFrame) -> DataFrame:
@@ -140,39 +73,49 @@ def rank_pair_matches(matches: DataFrame) -> DataFrame:
     return matches.orderBy(*PAIR, F.desc("freq"), "heading_a", "heading_b")
 
 
-def score_matches(matches: DataFrame) -> DataFrame:
-    """Add measures of association to ``cross_language_matches``, so that common headings no longer win by count."""
+def score_matches(evidence: Evidence) -> DataFrame:
+    """The cross-language matches with measures of association, so that common headings no longer win by count."""
     freq, n_a, n_b = (F.col(name).cast("double") for name in ("freq", "n_a", "n_b"))
-    return matches.select(
+    pair_size = evidence.pair_size(evidence.site_of("id_a"), evidence.site_of("id_b"))
+    return evidence.named(with_heading_counts(_frequent_across_sites(evidence), evidence)).select(
         *MATCH,
         "freq",
         "n_a",
         "n_b",
         (freq / n_a).alias("confidence_ab"),
         (freq / n_b).alias("confidence_ba"),
-        (freq * F.col("n_baskets") / (n_a * n_b)).alias("lift"),
+        (freq * pair_size / (n_a * n_b)).alias("lift"),
         (2 * freq / (n_a + n_b)).alias("dice"),
     )
 
 
-def alignment_scores(
-    section_rows: DataFrame, sites: Sequence[str] = SITES, min_support: float = MULTILINGUAL_SUPPORT
-) -> DataFrame:
-    """Every frequent cross-language match with its measures of association."""
-    return score_matches(cross_language_matches(gather_evidence(section_rows, sites, min_support)))
+def with_heading_counts(pairs: DataFrame, evidence: Evidence) -> DataFrame:
+    """Add ``n_a`` and ``n_b``: how many entities of the language pair have ``id_a``, and how many have ``id_b``."""
+    counts = broadcast_if_small(checkpoint(evidence.heading_counts()))
+    for own, other in ("ab", "ba"):
+        own_counts = counts.toDF(f"id_{own}", "partner", f"n_{own}")
+        with_partner = pairs.withColumn("partner", evidence.site_of(f"id_{other}"))
+        pairs = with_partner.join(own_counts, [f"id_{own}", "partner"], "left").drop("partner")
+    return pairs.fillna(0, ["n_a", "n_b"])
 
 
-def count_given_matches(candidates: DataFrame, section_rows: DataFrame) -> DataFrame:
-    """Add to each candidate match the ``freq`` of entities that have it, however rare; ``section_rows`` are distinct.
+def count_given_matches(candidates: DataFrame, evidence: Evidence) -> DataFrame:
+    """Add ``id_a``, ``id_b`` and ``freq`` to named candidate matches, counting only those and with no threshold.
 
-    Only the candidates are looked up: an entity's heading asks for its candidate partners by key.
+    ``freq`` is 0 for a candidate with a heading that the evidence does not hold.
     """
-    first = section_rows.withColumnsRenamed({"lang": "lang_a", "heading": "heading_a"})
-    second = section_rows.withColumnsRenamed({"lang": "lang_b", "heading": "heading_b"})
+    candidates = checkpoint(evidence.numbered(candidates))
+    wanted = broadcast_if_small(candidates.select("id_a", "id_b")).distinct()
     counts = (
-        first.join(broadcast_if_small(checkpoint(candidates.select(*MATCH).distinct())), ["lang_a", "heading_a"])
-        .join(second, ["entity_id", "lang_b", "heading_b"], "left_semi")
-        .groupBy(*MATCH)
+        evidence.baskets.withColumn("id_a", F.explode("heading_ids"))
+        .join(wanted, "id_a")
+        .where(F.array_contains("heading_ids", F.col("id_b")))
+        .groupBy("id_a", "id_b")
         .agg(F.count("*").alias("freq"))
     )
-    return candidates.join(counts, MATCH, "left").fillna(0, ["freq"])
+    return candidates.join(counts, ["id_a", "id_b"], "left").fillna(0, ["freq"])
+
+
+def _frequent_across_sites(evidence: Evidence) -> DataFrame:
+    needed = evidence.threshold(evidence.site_of("id_a"), evidence.site_of("id_b"))
+    return count_across_sites(evidence).where(F.col("freq") >= needed)

@@ -15,6 +15,14 @@ from sectionminer.operators.sections import linked_section_rows, select_language
 from sectionminer.operators.stop_lists import base_stop_list, drop_stop_sections
 
 
+def basket_key(baskets: DataFrame) -> list[str]:
+    """The columns that identify a basket: all but ``items``."""
+    key = [name for name in baskets.columns if name != "items"]
+    if not key:
+        raise ValueError("The baskets need a column that identifies them.")
+    return key
+
+
 def parse_baskets(lines: DataFrame, distinct: bool = True) -> DataFrame:
     """Replace ``raw_line`` by the ``items`` of its basket."""
     return lines.select("*", evaluated_once(line_items("raw_line", distinct)).alias("items")).drop("raw_line")

@@ -5,38 +5,46 @@ from pyspark.sql import functions as F
 
 from sectionminer.functions.records import evaluated_once
 from sectionminer.functions.tokens import distinct_items
-from sectionminer.runtime import broadcast_if_small, checkpoint
+from sectionminer.runtime import broadcast_if_small, checkpoint, with_ids
+
+_EMPTY_SET_ID = -1
 
 
 class SetIndex:
-    """The prefixes of some sorted, non-empty ``items`` arrays, prepared once for any number of searches.
+    """Some sorted, non-empty ``items`` arrays as a prefix tree, prepared once for any number of searches.
+
+    A search extends each basket's subsets by one item at a time, along the tree. So a basket is never compared with a
+    set that it shares no prefix with, and its other subsets are never listed.
 
-    A search builds each basket's subsets one item at a time and keeps only those that start an indexed set. So a
-    basket is never compared with a set that it shares no prefix with, and its other subsets are never listed.
+    ``sets`` gives a ``set_id`` to the ``items`` of every indexed set and of every prefix of one.
     """
 
     def __init__(self, sets: DataFrame):
-        prefixes = checkpoint(
-            sets.select("items", F.explode(F.sequence(F.lit(1), F.size("items"))).alias("length"))
-            .groupBy(F.slice("items", 1, F.col("length")).alias("subset"))
-            .agg(F.bool_or(F.col("length") == F.size("items")).alias("is_indexed"))
+        lengths = sets.select("items", F.explode(F.sequence(F.lit(1), F.size("items"))).alias("length"))
+        self.sets = with_ids(lengths.select(F.slice("items", 1, F.col("length")).alias("items")).distinct(), "set_id")
+        self._depth = self.sets.agg(F.max(F.size("items"))).first()[0] or 1
+
+        children = self.sets.select(
+            F.slice("items", 1, F.size("items") - 1).alias("items"),
+            F.try_element_at("items", F.lit(-1)).alias("item"),
+            F.col("set_id").alias("child_id"),
         )
-        self._depth = prefixes.agg(F.max(F.size("subset"))).first()[0] or 1
-        self._prefixes = broadcast_if_small(prefixes)
+        edges = children.join(self.sets, "items", "left").fillna(_EMPTY_SET_ID, ["set_id"]).drop("items")
+        self._edges = broadcast_if_small(checkpoint(edges))
 
     def contained_in(self, baskets: DataFrame) -> DataFrame:
-        """One row per basket and indexed set within its ``items``, with the set as ``subset``."""
-        members = evaluated_once(F.sort_array(distinct_items("items"))).alias("members")
-        walk = baskets.select("*", members).withColumns({"subset": F.slice("members", 1, 0), "next": F.lit(0)})
+        """One row per basket and ``set_id`` whose set lies within the basket's ``items``, which come back sorted."""
+        others = [name for name in baskets.columns if name != "items"]
+        walk = baskets.select(*others, evaluated_once(F.sort_array(distinct_items("items"))).alias("items"))
+        walk = walk.withColumns({"set_id": F.lit(_EMPTY_SET_ID).cast("bigint"), "next": F.lit(0)})
 
-        # Taking the position just past the last member means: add nothing more. Finished subsets so stay among the
+        # Taking the position just past the last item means: add nothing more. Finished subsets so stay among the
         # rows, and the search is one chain of joins instead of a union of one chain per length.
-        end = F.size("members")
-        step = {
-            "subset": F.concat("subset", F.slice("members", F.col("taken") + 1, 1)),
-            "next": F.least(F.col("taken") + 1, end),
-        }
+        taken, end = F.col("taken"), F.size("items")
+        choices, item = F.explode(F.sequence("next", end)).alias("taken"), F.get("items", taken).alias("item")
+        reached = F.when(taken == end, F.col("set_id")).otherwise(F.col("child_id")).alias("set_id")
+        following = F.least(taken + 1, end).alias("next")
         for _ in range(self._depth):
-            choices = walk.select(*baskets.columns, "members", "subset", F.explode(F.sequence("next", end)).alias("taken"))
-            walk = choices.withColumns(step).join(self._prefixes, "subset")
-        return walk.where("is_indexed").select(*baskets.columns, "subset")
+            steps = walk.select("*", choices).select("*", item).join(self._edges, ["set_id", "item"], "left")
+            walk = steps.select(*others, "items", reached, following).where(F.col("set_id") != _EMPTY_SET_ID)
+        return walk.drop("next")

@@ -1,14 +1,13 @@
 """Turn scored heading matches into dictionaries, and put the dictionaries to use."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectionminer.defaults import MIN_BASKETS, SITES
 from sectionminer.functions.sites import site_position
 from sectionminer.functions.tokens import qualify_item
 from sectionminer.operators.alignment import MATCH, count_given_matches
+from sectionminer.operators.evidence import Evidence, has_site
 from sectionminer.operators.graphs import connected_components
 from sectionminer.operators.ranking import top_per_group
 from sectionminer.runtime import broadcast_if_small, checkpoint
@@ -21,7 +20,7 @@ _TARGET = ["target_lang", "target_heading"]
 def both_directions(matches: DataFrame) -> DataFrame:
     """Each match twice, with the site and heading of its source and its target added: from a to b, and back."""
 
-    def direction(source: str, target: str):
+    def direction(source: str, target: str) -> Column:
         ends = [f"lang_{source}", f"heading_{source}", f"lang_{target}", f"heading_{target}"]
         return F.struct(*(F.col(end).alias(name) for end, name in zip(ends, _SOURCE + _TARGET, strict=True)))
 
@@ -39,9 +38,7 @@ def mutual_best_matches(scores: DataFrame, min_freq: int = MIN_BASKETS) -> DataF
     return best.groupBy(*MATCH, "freq", "dice").count().where(F.col("count") == 2).drop("count")
 
 
-def pivot_translations(
-    dictionary: DataFrame, section_rows: DataFrame, sites: Sequence[str] = SITES, pivot: str = SITES[0]
-) -> DataFrame:
+def pivot_translations(dictionary: DataFrame, evidence: Evidence, pivot: str = SITES[0]) -> DataFrame:
     """Match the headings of two other sites that share their partner in the ``pivot`` site.
 
     ``dictionary`` holds mutual best matches, so a pivot heading has at most one partner per site. ``direct_freq``
@@ -52,32 +49,34 @@ def pivot_translations(
     bridged = (
         partners.toDF("pivot_heading", "lang_a", "heading_a")
         .join(partners.toDF("pivot_heading", "lang_b", "heading_b"), "pivot_heading")
-        .where(site_position("lang_a", sites) < site_position("lang_b", sites))
+        .where(site_position("lang_a", evidence.sites) < site_position("lang_b", evidence.sites))
     )
     return (
-        count_given_matches(bridged, section_rows)
-        .withColumnRenamed("freq", "direct_freq")
+        count_given_matches(bridged, evidence)
+        .select(*MATCH, "pivot_heading", F.col("freq").alias("direct_freq"))
         .join(dictionary.withColumn("is_confirmed", F.lit(True)), MATCH, "left")
         .fillna(False, ["is_confirmed"])
     )
 
 
-def missing_sections(dictionary: DataFrame, section_rows: DataFrame) -> DataFrame:
+def missing_sections(dictionary: DataFrame, evidence: Evidence) -> DataFrame:
     """Headings that an entity lacks in one of its sites although ``n_sources`` other sites have their translation.
 
-    ``dictionary`` holds mutual best matches and ``section_rows`` are distinct, so a site supports a heading once.
+    ``dictionary`` holds mutual best matches, so each other site supports a heading at most once.
     """
-    entries = both_directions(dictionary).select(*_SOURCE, *_TARGET).toDF(*_SOURCE, "lang", "heading")
-    translated = section_rows.withColumnsRenamed({"lang": "source_lang", "heading": "source_heading"}).join(
-        broadcast_if_small(checkpoint(entries)), _SOURCE
+    is_forward = F.col("source_lang") == F.col("lang_a")
+    entries = both_directions(evidence.numbered(dictionary)).select(
+        F.when(is_forward, F.col("id_a")).otherwise(F.col("id_b")).alias("source_id"),
+        F.when(is_forward, F.col("id_b")).otherwise(F.col("id_a")).alias("target_id"),
+        F.col("target_lang").alias("lang"),
+        F.col("target_heading").alias("heading"),
     )
     return (
-        translated.unionByName(section_rows, allowMissingColumns=True)
+        evidence.baskets.withColumn("source_id", F.explode("heading_ids"))
+        .join(broadcast_if_small(checkpoint(entries)), "source_id")
+        .where(has_site(evidence.site_of("target_id")) & ~F.array_contains("heading_ids", F.col("target_id")))
         .groupBy("entity_id", "lang", "heading")
-        .agg(F.count("source_lang").cast("int").alias("n_sources"), F.count("*").alias("n_rows"))
-        .where(F.col("n_sources") == F.col("n_rows"))
-        .join(section_rows.select("entity_id", "lang").distinct(), ["entity_id", "lang"], "left_semi")
-        .drop("n_rows")
+        .agg(F.count("*").cast("int").alias("n_sources"))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sectionminer.defaults import MIN_BASKETS
 from sectionminer.functions.tokens import count_languages, item_language
-from sectionminer.operators.baskets import count_items
+from sectionminer.operators.baskets import basket_key, count_items
 from sectionminer.operators.cooccurrence import count_cooccurrences
 from sectionminer.operators.patterns import frequent_itemsets
 from sectionminer.runtime import broadcast_if_small, checkpoint
@@ -116,52 +116,50 @@ def similar_tokens(
     bucket is never larger than one basket. A pair at the threshold is missed with a probability of ``miss_rate`` at
     most; the candidates are then counted exactly.
     """
-    key = [name for name in baskets.columns if name != "items"]
-    vocabulary = checkpoint(count_items(baskets).where(F.col("occurrences") >= min_baskets))
-    occurrences = checkpoint(
-        baskets.select(*key, F.explode("items").alias("token")).join(broadcast_if_small(vocabulary), "token")
+    candidates = _similar_candidates(baskets, min_jaccard, min_baskets, _agreements_needed(min_jaccard, miss_rate))
+    in_both = F.col("count")
+    similarities = (
+        baskets.select("items", F.explode("items").alias("rarer"))
+        .join(broadcast_if_small(checkpoint(candidates)), "rarer")
+        .where(F.array_contains("items", F.col("commoner")))
+        .groupBy("rarer", "commoner", "summed_baskets")
+        .count()
+        .select(
+            F.least("rarer", "commoner").alias("token_a"),
+            F.greatest("rarer", "commoner").alias("token_b"),
+            (in_both / (F.col("summed_baskets") - in_both)).alias("jaccard"),
+        )
     )
+    return similarities.where(F.col("jaccard") >= min_jaccard)
+
 
-    picks = F.expr(f"array({', '.join(f'min(xxhash64(basket, {seed}))' for seed in range(_MIN_HASHES))})")
+def _similar_candidates(baskets: DataFrame, min_jaccard: float, min_baskets: int, agreements: int) -> DataFrame:
+    """The token pairs that pick the same basket under enough hashes, and whose counts allow the similarity."""
+    basket_hash = F.xxhash64(*basket_key(baskets))
+    picks = ", ".join(f"min(xxhash64(basket, {seed}))" for seed in range(_MIN_HASHES))
+    vocabulary = checkpoint(count_items(baskets).where(F.col("occurrences") >= min_baskets))
     buckets = (
-        occurrences.withColumn("basket", F.xxhash64(*key))
-        .groupBy("token", "occurrences")
-        .agg(picks.alias("picks"))
-        .select(F.struct("token", "occurrences").alias("member"), F.explode("picks").alias("bucket"))
+        baskets.select(basket_hash.alias("basket"), F.explode("items").alias("token"))
+        .join(broadcast_if_small(vocabulary), "token")
+        .groupBy("occurrences", "token")
+        .agg(F.expr(f"array({picks})").alias("picks"))
+        .select(F.struct("occurrences", "token").alias("member"), F.explode("picks").alias("bucket"))
         .groupBy("bucket")
-        .agg(F.sort_array(F.collect_list("member")).alias("side_a"))
-        .where(F.size("side_a") > 1)
-        .withColumn("side_b", F.col("side_a"))
+        .agg(F.sort_array(F.collect_list("member")).alias("members"))
+        .where(F.size("members") > 1)
     )
-    rare, common = F.col("id_a"), F.col("id_b")
+    rarer, commoner = F.col("id_a"), F.col("id_b")
     could_qualify = (
-        (item_language(rare["token"]) != item_language(common["token"]))
-        & ((rare["occurrences"] < common["occurrences"]) | ((rare["occurrences"] == common["occurrences"]) & (rare < common)))
-        & (rare["occurrences"] / common["occurrences"] >= min_jaccard)
+        (rarer < commoner)
+        & (item_language(rarer["token"]) != item_language(commoner["token"]))
+        & (rarer["occurrences"] / commoner["occurrences"] >= min_jaccard)
     )
-    candidates = (
-        count_cooccurrences(buckets, could_qualify)
-        .where(F.col("freq") >= _agreements_needed(min_jaccard, miss_rate))
-        .select(
-            rare["token"].alias("rare"),
-            common["token"].alias("token"),
-            (rare["occurrences"] + common["occurrences"]).alias("n_both_summed"),
-        )
-    )
-
-    members = occurrences.select(*key, "token")
-    shared = (
-        members.withColumnRenamed("token", "rare")
-        .join(broadcast_if_small(checkpoint(candidates)), "rare")
-        .join(members, [*key, "token"], "left_semi")
-        .groupBy("rare", "token", "n_both_summed")
-        .count()
+    agreeing = count_cooccurrences(buckets, "members", could_qualify).where(F.col("freq") >= agreements)
+    return agreeing.select(
+        rarer["token"].alias("rarer"),
+        commoner["token"].alias("commoner"),
+        (rarer["occurrences"] + commoner["occurrences"]).alias("summed_baskets"),
     )
-    return shared.select(
-        F.least("rare", "token").alias("token_a"),
-        F.greatest("rare", "token").alias("token_b"),
-        (F.col("count") / (F.col("n_both_summed") - F.col("count"))).alias("jaccard"),
-    ).where(F.col("jaccard") >= min_jaccard)
 
 
 def _agreements_needed(similarity: float, miss_rate: float) -> int:

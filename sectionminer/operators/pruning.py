@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sectionminer.defaults import MIN_LANGUAGES, RARE_TOKEN_CUTOFF
 from sectionminer.functions.tokens import count_languages, item_language
-from sectionminer.operators.baskets import count_items
+from sectionminer.operators.baskets import basket_key, count_items
 from sectionminer.runtime import broadcast_if_small, checkpoint
 
 SWEEP_CUTOFFS = (0, 1, 2, 5, 10, 20, 50, 100)
@@ -34,9 +34,7 @@ def keep_frequent_items(item_rows: DataFrame, frequent: DataFrame) -> DataFrame:
 
 def regroup_baskets(item_rows: DataFrame) -> DataFrame:
     """Undo ``explode_items``, with each basket's ``items`` sorted. No group is larger than the row it came from."""
-    key = [name for name in item_rows.columns if name != "token"]
-    if not key:
-        raise ValueError("Baskets need a column that identifies them.")
+    key = basket_key(item_rows.drop("token"))
     return item_rows.groupBy(*key).agg(F.sort_array(F.collect_list("token")).alias("items"))
 
 
@@ -61,7 +59,7 @@ def sweep_cutoffs(baskets: DataFrame, cutoffs: Sequence[int] = SWEEP_CUTOFFS) ->
     The baskets are not pruned once per cutoff. A language leaves a basket with its most frequent token, so a basket
     stays multilingual exactly below the count at which its second strongest language leaves.
     """
-    key = [name for name in baskets.columns if name != "items"]
+    key = basket_key(baskets)
     counts = checkpoint(count_items(baskets))
     basket_limits = (
         explode_items(baskets)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sectionminer.operators.baskets import basket_key
 from sectionminer.operators.containment import SetIndex
 from sectionminer.operators.ranking import top_per_group
 from sectionminer.runtime import broadcast_if_small, checkpoint
@@ -14,18 +15,12 @@ class RuleRecommender:
     """Rules, indexed once so that they can be applied to many batches of baskets."""
 
     def __init__(self, rules: DataFrame):
+        rules = checkpoint(rules.select("antecedent", "consequent", "confidence").toDF("items", "heading", "confidence"))
+        self._antecedents = SetIndex(rules)
         # An antecedent has at most one rule per frequent heading, which bounds these windows.
-        strongest_first = Window.partitionBy("antecedent").orderBy(F.desc("confidence"), "consequent")
-        ranked = checkpoint(
-            rules.select(
-                F.col("antecedent").alias("subset"),
-                F.row_number().over(strongest_first).alias("place"),
-                F.col("consequent").alias("heading"),
-                "confidence",
-            )
-        )
-        self._antecedents = SetIndex(ranked.where(F.col("place") == 1).select(F.col("subset").alias("items")))
-        self._rules = broadcast_if_small(ranked)
+        place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("confidence"), "heading"))
+        ranked = rules.join(self._antecedents.sets, "items").select("set_id", place.alias("place"), "heading", "confidence")
+        self._rules = broadcast_if_small(checkpoint(ranked))
 
     def recommend(self, baskets: DataFrame, limit: int = RECOMMENDATIONS) -> DataFrame:
         """Up to ``limit`` missing headings per basket, ranked by their most confident applying rule.
@@ -36,12 +31,13 @@ class RuleRecommender:
         antecedent names either a heading that the basket has or a better candidate. So a rule whose place is beyond
         ``limit`` plus the basket's other headings is never recommended, and skipping it leaves the result exact.
         """
-        key = [name for name in baskets.columns if name != "items"]
-        last_place = limit + F.size("items") - F.size("subset")
+        key = basket_key(baskets)
+        last_place = limit + F.size("items") - 1
+        # Partitioned by basket from the start, the far more numerous candidates need no shuffle of their own.
         candidates = (
-            self._antecedents.contained_in(baskets)
+            self._antecedents.contained_in(baskets.repartition(*key))
             .withColumn("place", F.explode(F.sequence(F.lit(1), last_place)))
-            .join(self._rules, ["subset", "place"])
+            .join(self._rules, ["set_id", "place"])
             .where(~F.array_contains("items", F.col("heading")))
             .groupBy(*key, "heading")
             .agg(F.max("confidence").alias("confidence"))

@@ -12,14 +12,12 @@ from sectionminer.operators.articles import extract_sections
 from sectionminer.runtime import checkpoint
 
 PAGE = ["origin", "page_id"]
-
-# A page's history is compared in slices of this length, so that a heavily edited page is shared among tasks.
-HISTORY_SLICE_SECONDS = 60 * 60
+_IN_ORDER = ["edited_at", "revision_id"]
 
 
 def revision_order() -> Column:
     """A value that is greater for the later revision of a page."""
-    return F.struct("edited_at", "revision_id")
+    return F.struct(*_IN_ORDER)
 
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
@@ -42,14 +40,17 @@ def last_raw_sections(revisions: DataFrame) -> DataFrame:
     return latest_revisions(visible.select(*PAGE, "revision_id", "edited_at", "title", sections))
 
 
-def heading_renames(revisions: DataFrame, slice_seconds: int = HISTORY_SLICE_SECONDS) -> DataFrame:
-    """Count the edits in which exactly one heading left a page and exactly one entered it."""
+def heading_renames(revisions: DataFrame, n_slices: int | None = None) -> DataFrame:
+    """Count the edits in which exactly one heading left a page and exactly one entered it.
+
+    ``n_slices`` is the number of tasks that share the history; by default Spark chooses it.
+    """
     history = (
         extract_sections(revisions.select(*PAGE, "revision_id", "edited_at", "text"), keep_empty=True)
         .withColumn("sections", distinct_items("sections"))
         .distinct()
     )
-    edits = _successive_sections(history, slice_seconds).select(
+    edits = _successive_sections(history, n_slices).select(
         *PAGE, F.array_except("before", "after").alias("left"), F.array_except("after", "before").alias("entered")
     )
     return (
@@ -59,22 +60,22 @@ def heading_renames(revisions: DataFrame, slice_seconds: int = HISTORY_SLICE_SEC
     )
 
 
-def _successive_sections(history: DataFrame, slice_seconds: int) -> DataFrame:
+def _successive_sections(history: DataFrame, n_slices: int | None) -> DataFrame:
     """The sections ``before`` and ``after`` each revision; ``before`` is null for a page's first.
 
-    One window pairs the revisions within a time slice. A second, over only the first and last revision of each slice,
-    pairs them across slices.
+    A window per page would give a heavily edited page to one task. So the sorted history is cut into slices of equal
+    size. One window pairs the revisions within a slice, and a second, over only a page's first and last revision in
+    each slice, pairs them across the cuts.
     """
-    within_slice = Window.partitionBy(*PAGE, F.floor(F.unix_seconds("edited_at") / slice_seconds)).orderBy(
-        "edited_at", "revision_id"
-    )
-    paired = checkpoint(
-        history.withColumns(
-            {"before": F.lag("sections").over(within_slice), "is_last": F.lead("revision_id").over(within_slice).isNull()}
-        ).withColumnRenamed("sections", "after")
+    ranges = [*PAGE, *_IN_ORDER] if n_slices is None else [n_slices, *PAGE, *_IN_ORDER]
+    sliced = checkpoint(history.repartitionByRange(*ranges).withColumn("slice", F.spark_partition_id()))
+
+    within_slice = Window.partitionBy(*PAGE, "slice").orderBy(*_IN_ORDER)
+    paired = sliced.withColumnRenamed("sections", "after").withColumns(
+        {"before": F.lag("after").over(within_slice), "is_last": F.lead("revision_id").over(within_slice).isNull()}
     )
     is_first = F.col("before").isNull()
-    across_slices = Window.partitionBy(*PAGE).orderBy("edited_at", "revision_id")
+    across_slices = Window.partitionBy(*PAGE).orderBy(*_IN_ORDER)
     borders = paired.where(is_first | F.col("is_last")).withColumn("previous", F.lag("after").over(across_slices))
     bridged = borders.where(is_first).select(*PAGE, F.col("previous").alias("before"), "after")
     return paired.where(~is_first).select(*PAGE, "before", "after").union(bridged)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectionminer.defaults import MIN_BASKETS, MIN_LANGUAGES
-from sectionminer.functions.thresholds import min_count
+from sectionminer.functions.thresholds import required_count
 from sectionminer.functions.tokens import count_languages, item_language, join_items
 from sectionminer.operators.containment import SetIndex
 from sectionminer.operators.itemsets import leave_one_out
@@ -88,7 +88,9 @@ def productive_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float)
 
 def check_rules(rules: DataFrame, itemsets: DataFrame, baskets: DataFrame) -> DataFrame:
     """Try the rules of ``itemsets`` on other baskets: add ``test_covered``, ``test_hits`` and ``test_confidence``."""
-    found = checkpoint(SetIndex(itemsets).contained_in(baskets.select("items")).groupBy("subset").count())
+    index = SetIndex(itemsets)
+    counts = index.contained_in(baskets.select("items")).groupBy("set_id").count()
+    found = checkpoint(index.sets.join(counts, "set_id").select("items", "count"))
     covered = found.toDF("antecedent", "test_covered")
     hits = leave_one_out(found.toDF("items", "test_hits"))
     return (
@@ -116,9 +118,9 @@ def sweep_supports(
     rules = rules_from_itemsets(itemsets, min_confidence).select(
         (F.size("antecedent") + 1).alias("n_items"), "freq", F.lit(True).alias("is_rule")
     )
-    n_baskets = F.lit(baskets.count())
-    needed = [min_count(n_baskets, support / _BASIS_POINTS, min_baskets) for support in supports_bp]
-    thresholds = F.map_from_arrays(F.lit(list(supports_bp)), F.array(*needed))
+    n_baskets = baskets.count()
+    needed = [required_count(n_baskets, support / _BASIS_POINTS, min_baskets) for support in supports_bp]
+    thresholds = F.map_from_arrays(F.lit(list(supports_bp)), F.lit(needed))
     return (
         sets.unionByName(rules, allowMissingColumns=True)
         .select("*", F.explode(thresholds).alias("support_bp", "min_count"))

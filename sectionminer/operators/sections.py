@@ -13,9 +13,9 @@ from sectionminer.operators.entities import link_articles, unpivot_titles
 from sectionminer.operators.stop_lists import drop_lang_stop_sections
 
 
-def explode_sections(articles: DataFrame, keep: Sequence[str] = ("entity_id",)) -> DataFrame:
-    """One row of ``lang`` and ``heading`` per non-null heading of an article, beside the ``keep`` columns."""
-    rows = articles.select(*keep, F.col("origin").alias("lang"), F.explode("sections").alias("heading"))
+def explode_sections(articles: DataFrame) -> DataFrame:
+    """One section row per non-null heading of the linked articles."""
+    rows = articles.select("entity_id", F.col("origin").alias("lang"), F.explode("sections").alias("heading"))
     return rows.where(F.col("heading").isNotNull())
 
 
@@ -27,22 +27,16 @@ def linked_section_rows(
     return drop_lang_stop_sections(explode_sections(linked), stop_headings)
 
 
-def distinct_section_rows(
+def entity_section_rows(
     article_sections: DataFrame, links: DataFrame, stop_headings: DataFrame, sites: Sequence[str] = SITES
 ) -> DataFrame:
-    """Each entity's set of headings per site, after the stop list.
+    """Section rows for jobs that ask only which headings an entity has, not how often. A heading may still repeat.
 
-    Copies are dropped on both sides before the join, where they would multiply.
+    Copies of articles and of links are dropped before the join, where they would multiply.
     """
     articles = article_sections.select("origin", "title", "sections").distinct()
     linked = link_articles(articles, unpivot_titles(links, sites).distinct())
-    return drop_lang_stop_sections(explode_sections(linked), stop_headings).distinct()
-
-
-def entity_languages(rows: DataFrame, min_langs: int = MIN_LANGUAGES) -> DataFrame:
-    """The entities that have rows in at least ``min_langs`` sites, with those sites sorted in ``langs``."""
-    langs = rows.groupBy("entity_id").agg(F.sort_array(F.collect_set("lang")).alias("langs"))
-    return langs.where(F.size("langs") >= min_langs)
+    return drop_lang_stop_sections(explode_sections(linked), stop_headings)
 
 
 def filter_multilingual(section_rows: DataFrame, min_langs: int = MIN_LANGUAGES) -> DataFrame:
@@ -51,7 +45,8 @@ def filter_multilingual(section_rows: DataFrame, min_langs: int = MIN_LANGUAGES)
     Equal rows cross the shuffles as one row with a count.
     """
     counted = section_rows.groupBy(*section_rows.columns).agg(F.count("*").cast("int").alias("copies"))
-    kept = counted.join(entity_languages(counted, min_langs), "entity_id", "left_semi")
+    entities = counted.groupBy("entity_id").agg(F.size(F.collect_set("lang")).alias("n_langs"))
+    kept = counted.join(entities.where(F.col("n_langs") >= min_langs), "entity_id", "left_semi")
     return kept.withColumn("copy", F.explode(F.array_repeat(F.lit(True), "copies"))).select(*section_rows.columns)
 
 

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectionminer.defaults import MULTILINGUAL_SUPPORT, SITES
 from sectionminer.functions.thresholds import min_count
-from sectionminer.operators.alignment import MATCH, gather_evidence, name_headings
+from sectionminer.operators.alignment import MATCH
+from sectionminer.operators.evidence import Evidence, gather_evidence
 from sectionminer.runtime import checkpoint, with_ids
 
 ITERATIONS = 5
@@ -28,30 +29,43 @@ def translation_probabilities(
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, got {iterations}")
     evidence = gather_evidence(section_rows, sites, min_support=0.0)
+    options = _explanations(evidence)
 
-    # A case is a heading to explain, with the headings that could explain it. Equal cases are solved once.
-    cases = evidence.baskets.select("side_a", F.explode("side_b").alias("id_b")).groupBy("side_a", "id_b").count()
-    options = with_ids(cases, "case_id").select(
-        "case_id", F.col("count").alias("weight"), F.size("side_a").alias("n_options"), F.explode("side_a").alias("id_a"), "id_b"
-    )
-
-    probabilities = _maximise(options.withColumn("share", 1 / F.col("n_options")))
+    probabilities = _maximise(options, evidence)
+    share = F.col("probability") / F.sum("probability").over(Window.partitionBy("case_id"))
     for _ in range(iterations - 1):
-        scored = checkpoint(options.drop("n_options").join(probabilities.drop("freq"), ["id_a", "id_b"]))
-        probabilities = _maximise(_normalize(scored, "probability", "case_id", "share"))
+        probabilities = _maximise(options.join(probabilities, ["id_a", "id_b"]).withColumn("share", share), evidence)
 
-    named = name_headings(probabilities, evidence)
-    return named.where(F.col("freq") >= min_count(F.col("n_baskets"), min_support)).select(*MATCH, "probability")
+    pair_size = evidence.pair_size(evidence.site_of("id_a"), evidence.site_of("id_b"))
+    frequent = probabilities.where(F.col("freq") >= min_count(pair_size, min_support))
+    return evidence.named(frequent).select(*MATCH, "probability")
 
 
-def _maximise(options: DataFrame) -> DataFrame:
-    expected = options.groupBy("id_a", "id_b").agg(
-        F.sum(F.col("weight") * F.col("share")).alias("expected"), F.sum("weight").alias("freq")
+def _explanations(evidence: Evidence) -> DataFrame:
+    """A row per case and heading ``id_a`` that could explain it, with an equal ``share`` to start from.
+
+    A case is a heading ``id_b`` together with an entity's headings in one earlier site. Equal cases are solved once,
+    with their number as ``weight``.
+    """
+    targets = evidence.with_partner_sites(evidence.baskets.withColumn("id_b", F.explode("heading_ids")), "id_b")
+    sources = F.filter("heading_ids", lambda heading_id: evidence.site_of(heading_id) == F.col("partner"))
+    cases = targets.where(F.col("partner") < evidence.site_of("id_b")).groupBy("id_b", sources.alias("sources")).count()
+    return with_ids(cases, "case_id").select(
+        "case_id",
+        F.explode("sources").alias("id_a"),
+        "id_b",
+        F.col("count").alias("weight"),
+        (1 / F.size("sources")).alias("share"),
     )
-    return _normalize(checkpoint(expected), "expected", "id_a", "probability")
 
 
-def _normalize(rows: DataFrame, value: str, group: str, name: str) -> DataFrame:
-    """Replace ``value`` by its share of the group's sum. Unlike a window, a join lets a hot group be split."""
-    totals = rows.groupBy(group).agg(F.sum(value).alias("total"))
-    return rows.join(totals, group).withColumn(name, F.col(value) / F.col("total")).drop(value, "total")
+def _maximise(options: DataFrame, evidence: Evidence) -> DataFrame:
+    expected = checkpoint(
+        options.groupBy("id_a", "id_b").agg(
+            F.sum(F.col("weight") * F.col("share")).alias("expected"), F.sum("weight").alias("freq")
+        )
+    ).withColumn("site_b", evidence.site_of("id_b"))
+    # A common heading has very many partners. Unlike a window, a join with its total lets them be split among tasks.
+    totals = expected.groupBy("id_a", "site_b").agg(F.sum("expected").alias("total"))
+    probability = (F.col("expected") / F.col("total")).alias("probability")
+    return expected.join(totals, ["id_a", "site_b"]).select("id_a", "id_b", "freq", probability)

@@ -16,7 +16,7 @@ from sectionminer.operators.alignment import MATCH, mine_language_pairs, rank_pa
 from sectionminer.operators.baskets import multilingual_baskets
 from sectionminer.operators.patterns import frequent_itemsets
 from sectionminer.operators.rules import rules_from_itemsets
-from sectionminer.operators.sections import distinct_section_rows
+from sectionminer.operators.sections import entity_section_rows
 from sectionminer.operators.stop_lists import default_stop_headings
 from sectionminer.plans.imports import import_articles, import_links, merge_languages
 from sectionminer.plans.steps import run_step
@@ -114,7 +114,7 @@ def dumps_to_alignment(
     corpus, inputs = _prepare(spark, dumps, output, sites, stop_headings)
 
     def write_matches(path: str) -> None:
-        found = mine_language_pairs(distinct_section_rows(*corpus, sites), sites, min_support)
+        found = mine_language_pairs(entity_section_rows(*corpus, sites), sites, min_support)
         write_table(found.select(*MATCH, "freq"), path)
 
     table = run_step(spark, f"{output}/matches", [inputs, min_support], write_matches)

@@ -10,16 +10,24 @@ from sectionminer.defaults import SITES
 from sectionminer.operators.articles import extract_sections, page_status, to_articles, union_languages
 from sectionminer.operators.entities import entity_status, filter_linked_entities, sitelinks_wide
 from sectionminer.runtime import checkpoint
-from sectionminer.sources.dumps import parse_entities, parse_pages, read_entity_dump, read_page_dump
+from sectionminer.sources.dumps import (
+    parse_entities,
+    parse_pages,
+    read_entity_dump,
+    read_page_chunks,
+    split_page_records,
+    valid_pages,
+)
 from sectionminer.sources.files import refuse_existing
 from sectionminer.sources.tables import empty_table, read_table, store_site_tables, store_table, write_table
 
 
 def import_articles(spark: SparkSession, dumps: Mapping[str, str], output: str) -> DataFrame:
     """Read each site's XML dump and write its articles to the table ``<output>/origin=<site>``."""
-    pages = {site: read_page_dump(spark, path) for site, path in dumps.items()}
-    articles = to_articles(union_languages(pages)) if pages else empty_table(spark, schemas.ARTICLES)
-    return store_site_tables(articles, output)
+    if not dumps:
+        return store_site_tables(empty_table(spark, schemas.ARTICLES), output)
+    chunks = union_languages({site: read_page_chunks(spark, path) for site, path in dumps.items()})
+    return store_site_tables(to_articles(valid_pages(split_page_records(chunks))), output)
 
 
 def import_links(spark: SparkSession, dump: str, output: str, sites: Sequence[str] = SITES) -> DataFrame:

@@ -13,11 +13,11 @@ from sectionminer.defaults import (
     SINGLE_LANGUAGE_SUPPORT,
     SITES,
 )
-from sectionminer.operators.alignment import mine_language_pairs, rank_pair_matches
+from sectionminer.operators.alignment import mine_language_pairs
 from sectionminer.operators.baskets import drop_empty_heading
 from sectionminer.operators.patterns import frequent_itemsets
 from sectionminer.operators.rules import rules_from_itemsets
-from sectionminer.operators.sections import distinct_section_rows
+from sectionminer.operators.sections import entity_section_rows
 from sectionminer.runtime import checkpoint
 from sectionminer.sources.files import refuse_existing
 from sectionminer.sources.text import write_baskets, write_itemsets, write_pair_matches, write_rules
@@ -78,7 +78,5 @@ def align_sections(
 ) -> DataFrame:
     """Find the frequent heading matches of every language pair, and write one ranked text output per pair."""
     refuse_existing(links.sparkSession, output)
-    section_rows = distinct_section_rows(article_sections, links, stop_headings, sites)
-    matches = checkpoint(mine_language_pairs(section_rows, sites, min_support, cross_only))
-    write_pair_matches(matches, output)
-    return rank_pair_matches(matches)
+    section_rows = entity_section_rows(article_sections, links, stop_headings, sites)
+    return write_pair_matches(mine_language_pairs(section_rows, sites, min_support, cross_only), output)

@@ -4,20 +4,21 @@ Every update writes only what changed, can be repeated without effect, and leave
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectionminer import schemas
 from sectionminer.defaults import MULTILINGUAL_SUPPORT, SITES
-from sectionminer.functions.sites import PAIR, site_pairs_within
+from sectionminer.functions.sites import PAIR
 from sectionminer.functions.thresholds import min_count
-from sectionminer.operators.alignment import MATCH
-from sectionminer.operators.cooccurrence import count_cooccurrences
+from sectionminer.operators.alignment import MATCH, count_across_sites
 from sectionminer.operators.entities import latest_entity_versions, link_articles, unpivot_titles
+from sectionminer.operators.evidence import gather_evidence, with_site_pairs
 from sectionminer.operators.revisions import PAGE, current_sections, revision_order
-from sectionminer.operators.sections import distinct_section_rows
-from sectionminer.runtime import broadcast_if_small, checkpoint
+from sectionminer.operators.sections import entity_section_rows
+from sectionminer.runtime import checkpoint
 from sectionminer.sources.versioned import KeyedTable
 
 
@@ -91,67 +92,64 @@ class MatchCounts:
     def refresh(self) -> int:
         """Catch up with the headings and return their version. Only entities with a changed article are recounted."""
         counted, current = self.table.version, self.sections.table.version
-        if counted >= current:
-            return counted
+        if current < 0:
+            raise ValueError("The table of headings has not been created yet.")
         if counted < 0:
             self.table.replace(self._count(self.links, {current: 1}), current)
-            return current
-
-        changes = self._count(self._links_affected(counted, current), {counted: -1, current: 1})
-        changes = checkpoint(changes.where(F.col("freq") != 0))
-        stored = self.table.read().join(broadcast_if_small(changes), self.table.key, "left_semi")
-        self.table.upsert(stored.unionByName(changes).groupBy(*self.table.key).agg(F.sum("freq").alias("freq")), current)
+        elif counted < current:
+            changes = self._count(self._links_affected(counted, current), {counted: -1, current: 1})
+            self.table.add(changes.where(F.col("freq") != 0), current)
         return current
 
-    def counts(self, min_support: float = MULTILINGUAL_SUPPORT, as_of: int | None = None) -> DataFrame:
-        """Every occurring heading pair with its ``freq``, and whether that makes it a match (``is_match``)."""
-        stored = self.table.read(as_of)
-        # One row per pair of sites.
-        thresholds = F.broadcast(
-            stored.where("is_total").select(*PAIR, min_count(F.col("freq"), min_support).alias("min_count"))
-        )
-        pairs = stored.where(~F.col("is_total") & (F.col("freq") > 0)).join(thresholds, PAIR)
-        return pairs.select(*MATCH, "freq", (F.col("freq") >= F.col("min_count")).alias("is_match"))
+    def matches(self, min_support: float = MULTILINGUAL_SUPPORT) -> DataFrame:
+        """The current matches, as a full alignment would find them."""
+        pairs = self.table.read().where(~F.col("is_total")).join(self._thresholds(min_support, None, "needed"), PAIR)
+        return pairs.where(F.col("freq") >= F.col("needed")).select(*MATCH, "freq")
 
     def compare(self, before: int, after: int, min_support: float = MULTILINGUAL_SUPPORT) -> DataFrame:
         """The matches of either version, with both counts and the ``status`` ``new``, ``lost`` or ``kept``."""
-        old = self.counts(min_support, before).toDF(*MATCH, "freq_before", "was_match")
-        new = self.counts(min_support, after).toDF(*MATCH, "freq_after", "is_match")
-        was_match, is_match = F.col("was_match"), F.col("is_match")
+        old = self.table.read(before).withColumnRenamed("freq", "freq_before")
+        counts = (
+            old.join(self.table.upserted(before, after), self.table.key, "full")
+            .where(~F.col("is_total"))
+            .withColumn("freq_after", F.coalesce("freq", "freq_before"))
+            .join(self._thresholds(min_support, before, "needed_before"), PAIR, "left")
+            .join(self._thresholds(min_support, after, "needed_after"), PAIR, "left")
+        )
+        was_match = F.col("freq_before") >= F.col("needed_before")
+        is_match = F.col("freq_after") >= F.col("needed_after")
         status = F.when(was_match & is_match, "kept").when(is_match, "new").when(was_match, "lost")
-        compared = old.join(new, MATCH, "full").select(*MATCH, "freq_before", "freq_after", status.alias("status"))
-        return compared.where(F.col("status").isNotNull()).fillna(0)
+        compared = counts.where(was_match | is_match).select(*MATCH, "freq_before", "freq_after", status.alias("status"))
+        return compared.fillna(0)
+
+    def _thresholds(self, min_support: float, as_of: int | None, name: str) -> DataFrame:
+        """The count that a match needs, in one row per pair of sites."""
+        totals = self.table.read(as_of).where("is_total")
+        return F.broadcast(totals.select(*PAIR, min_count(F.col("freq"), min_support, at_least=1).alias(name)))
 
     def _links_affected(self, before: int, after: int) -> DataFrame:
         """All link rows of the entities that name a changed page by its old or its new title."""
-        pages = broadcast_if_small(checkpoint(self.sections.table.changed_keys(before, after)))
-        states = self.sections.read(before).union(self.sections.read(after))
-        titles = states.join(pages, PAGE, "left_semi").select("origin", "title").distinct()
+        changed = self.sections.table.upserted(before, after)
+        replaced = self.sections.read(before).join(changed, PAGE, "left_semi")
+        titles = changed.select("origin", "title").union(replaced.select("origin", "title")).distinct()
         entities = link_articles(titles, unpivot_titles(self.links, self.sections.sites)).select("entity_id").distinct()
         return checkpoint(self.links.join(entities, "entity_id", "left_semi"))
 
     def _count(self, links: DataFrame, signs: dict[int, int]) -> DataFrame:
         """The counts of the linked entities in some versions of the headings, each added or subtracted by its sign."""
         sites = self.sections.sites
-        rows = None
-        for version, sign in signs.items():
-            signed = distinct_section_rows(self.sections.read(version), links, self.stop_headings, sites)
-            signed = signed.withColumn("sign", F.lit(sign))
-            rows = signed if rows is None else rows.union(signed)
-
-        headings = F.col("headings")
-        baskets = checkpoint(
-            rows.groupBy("sign", "entity_id", "lang")
-            .agg(F.sort_array(F.collect_list("heading")).alias("side"))
-            .groupBy("sign", "entity_id")
-            .agg(F.map_from_entries(F.collect_list(F.struct("lang", "side"))).alias("headings"))
-        ).select("sign", headings, F.inline(site_pairs_within(F.map_keys(headings), sites)))
-
-        def side(site: str):
-            return F.transform(headings[F.col(site)], lambda heading: F.struct(site, heading.alias("heading")))
-
-        pairs = count_cooccurrences(
-            baskets.select("sign", side("lang_a").alias("side_a"), side("lang_b").alias("side_b")), weight=F.col("sign")
-        ).select("id_a.lang_a", "id_b.lang_b", "id_a.heading", "id_b.heading", "freq", F.lit(False))
-        totals = baskets.groupBy(*PAIR).agg(F.lit(""), F.lit(""), F.sum("sign"), F.lit(True))
+        states = [
+            entity_section_rows(self.sections.read(version), links, self.stop_headings, sites).withColumn(
+                "entity_id", F.struct("entity_id", F.lit(sign).alias("sign"))
+            )
+            for version, sign in signs.items()
+        ]
+        evidence = gather_evidence(reduce(DataFrame.union, states), sites, min_support=0.0)
+        weight = F.col("entity_id.sign")
+        pairs = evidence.named(count_across_sites(evidence, weight)).select(*MATCH, "freq", F.lit(False))
+        totals = (
+            with_site_pairs(evidence.baskets, len(sites))
+            .groupBy(evidence.site_name(F.col("site_a")), evidence.site_name(F.col("site_b")))
+            .agg(F.lit(""), F.lit(""), F.sum(weight), F.lit(True))
+        )
         return pairs.union(totals).toDF(*self.table.schema.names)

@@ -2,30 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sectionminer.defaults import MIN_BASKETS
 from sectionminer.operators import alignment, dictionary
-from sectionminer.operators.alignment import MATCH
+from sectionminer.operators.evidence import Evidence, gather_evidence
 from sectionminer.operators.matching import greedy_matching
 from sectionminer.operators.translation import translation_probabilities
 from sectionminer.plans import mining
 from sectionminer.queries.inputs import entity_headings, linkable_tables, output_folder
-from sectionminer.runtime import checkpoint
 from sectionminer.sources.tables import store_table
 
 
 def align_sections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The frequent heading matches of every language pair, ranked; also written as one text output per pair."""
-    matches = mining.align_sections(*linkable_tables(spark, data_dir), output_folder(spark, output, "matches"))
-    return matches.select(*MATCH, "freq")
+    return mining.align_sections(*linkable_tables(spark, data_dir), output_folder(spark, output, "matches"))
 
 
 def same_language_pair_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each language pair, the frequent heading pairs within one of its languages, which alignment leaves out."""
-    return alignment.same_language_matches(alignment.gather_evidence(entity_headings(spark, data_dir)))
+    return alignment.same_language_matches(gather_evidence(entity_headings(spark, data_dir)))
 
 
 def alignment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match with measures of association, so that common headings no longer win by count alone."""
-    return alignment.alignment_scores(entity_headings(spark, data_dir))
+    return alignment.score_matches(gather_evidence(entity_headings(spark, data_dir)))
 
 
 def top_heading_translations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -36,7 +35,8 @@ def top_heading_translations(spark: SparkSession, data_dir: str, output: str | N
 
 def mutual_best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches in which each heading is the other's best translation."""
-    return dictionary.mutual_best_matches(alignment_scores(spark, data_dir))
+    best_matches, _ = _mutual_best_matches(spark, data_dir)
+    return best_matches
 
 
 def one_to_one_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,17 +51,19 @@ def heading_translation_probabilities(spark: SparkSession, data_dir: str) -> Dat
 
 def pivot_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches between two other languages made through English, checked against the direct evidence."""
-    rows = checkpoint(entity_headings(spark, data_dir))
-    bridged = dictionary.pivot_translations(dictionary.mutual_best_matches(alignment.alignment_scores(rows)), rows)
-    return bridged.select(*MATCH, "pivot_heading", "direct_freq", "is_confirmed")
+    return dictionary.pivot_translations(*_mutual_best_matches(spark, data_dir))
 
 
 def missing_sections_across_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sections that an article lacks although the same entity's articles in other languages have them."""
-    rows = checkpoint(entity_headings(spark, data_dir))
-    return dictionary.missing_sections(dictionary.mutual_best_matches(alignment.alignment_scores(rows)), rows)
+    return dictionary.missing_sections(*_mutual_best_matches(spark, data_dir))
 
 
 def heading_concept_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairwise dictionaries merged into concepts: groups of headings that mean the same in all languages."""
     return dictionary.concept_clusters(mutual_best_matches(spark, data_dir))
+
+
+def _mutual_best_matches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Evidence]:
+    evidence = gather_evidence(entity_headings(spark, data_dir), min_baskets=MIN_BASKETS)
+    return dictionary.mutual_best_matches(alignment.score_matches(evidence)), evidence

@@ -9,7 +9,7 @@ from sectionminer.operators.rules import rules_as_text
 from sectionminer.plans import end_to_end, imports
 from sectionminer.queries.inputs import load, output_folder
 from sectionminer.runtime import new_folder, run_together
-from sectionminer.sources.dumps import DUMP_FILE_BYTES, valid_entities, valid_pages, write_entity_dump, write_page_dumps
+from sectionminer.sources.dumps import valid_entities, valid_pages, write_entity_dump, write_page_dumps
 from sectionminer.sources.tables import site_folders
 
 
@@ -75,9 +75,9 @@ def dumps_to_alignment(spark: SparkSession, data_dir: str, output: str | None =
     return end_to_end.dumps_to_alignment(spark, _dump_files(spark, data_dir), output, stop_headings=stop_headings)
 
 
-def _page_dump_files(spark: SparkSession, data_dir: str, file_bytes: int = DUMP_FILE_BYTES) -> dict[str, str]:
+def _page_dump_files(spark: SparkSession, data_dir: str, min_files: int = 1) -> dict[str, str]:
     folder = new_folder(spark, "page_dumps")
-    write_page_dumps(load(spark, data_dir, "page_dump"), folder, file_bytes)
+    write_page_dumps(load(spark, data_dir, "page_dump"), folder, min_files=min_files)
     return site_folders(spark, folder)
 
 
@@ -88,6 +88,8 @@ def _entity_dump_files(spark: SparkSession, data_dir: str) -> str:
 
 
 def _dump_files(spark: SparkSession, data_dir: str) -> end_to_end.Dumps:
-    return end_to_end.Dumps(
-        *run_together(spark, lambda: _page_dump_files(spark, data_dir), lambda: _entity_dump_files(spark, data_dir))
+    cores = spark.sparkContext.defaultParallelism
+    pages, entities = run_together(
+        spark, lambda: _page_dump_files(spark, data_dir, cores), lambda: _entity_dump_files(spark, data_dir)
     )
+    return end_to_end.Dumps(pages, entities)

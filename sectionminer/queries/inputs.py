@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sectionminer import schemas
 from sectionminer.operators.baskets import drop_empty_heading, parse_baskets, single_language_baskets
-from sectionminer.operators.sections import distinct_section_rows
+from sectionminer.operators.sections import entity_section_rows
 from sectionminer.runtime import new_folder
 from sectionminer.sources.files import refuse_existing
 from sectionminer.sources.tables import read_table
@@ -47,8 +47,8 @@ def linkable_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def entity_headings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct section rows that alignment starts from."""
-    return distinct_section_rows(*linkable_tables(spark, data_dir))
+    """The section rows that alignment starts from."""
+    return entity_section_rows(*linkable_tables(spark, data_dir))
 
 
 def entity_baskets(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:

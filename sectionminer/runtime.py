@@ -25,6 +25,11 @@ def build_session(app_name: str = "sectionminer", settings: Mapping[str, str] |
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # The jobs explode compact rows, so even a small file or partition is worth a task of its own.
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # The iterative jobs run the same generated code again and again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the Python call site of every column expression costs several JVM calls each.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -59,6 +64,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [action.result() for action in running]
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has fewer partitions than there are cores. A large scan is left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and store them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

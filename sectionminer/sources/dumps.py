@@ -1,6 +1,6 @@
 """The XML page dumps and the JSON entity dump, plain or bz2."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from sectionminer.functions.records import (
     parse_utc_time,
     without_trailing_comma,
 )
+from sectionminer.runtime import spread
 from sectionminer.sources.tables import new_output
 from sectionminer.sources.text import read_lines, write_lines
 
@@ -26,13 +27,13 @@ DUMP_FILE_BYTES = 256 * 1024 * 1024
 FRAME_LINES = ("", "[", "]")
 
 
-def read_page_records(spark: SparkSession, path: str | Sequence[str], row_tag: str = PAGE_TAG) -> DataFrame:
-    """Cut dump files into one unparsed ``page_xml`` per page.
+def read_page_chunks(spark: SparkSession, path: str, row_tag: str = PAGE_TAG) -> DataFrame:
+    """Cut dump files at every end tag of a page; ``value`` is the text in between.
 
     Spark's XML source gives each file to a single task. Read as text with the end tag as line separator, even one
     bz2 file is split among many. Page text is escaped in a dump, so the tag cannot occur inside it.
     """
-    return split_page_records(spark.read.text(path, lineSep=f"</{row_tag}>"), row_tag)
+    return spark.read.text(path, lineSep=f"</{row_tag}>")
 
 
 def split_page_records(chunks: DataFrame, row_tag: str = PAGE_TAG) -> DataFrame:
@@ -81,21 +82,23 @@ def valid_pages(records: DataFrame, row_tag: str = PAGE_TAG) -> DataFrame:
     return parse_pages(records, row_tag).where("is_valid").drop("is_valid", "page_xml")
 
 
-def read_page_dump(spark: SparkSession, path: str | Sequence[str], row_tag: str = PAGE_TAG) -> DataFrame:
+def read_page_dump(spark: SparkSession, path: str, row_tag: str = PAGE_TAG) -> DataFrame:
     """Every valid page of a dump, redirects and other namespaces included."""
-    return valid_pages(read_page_records(spark, path, row_tag), row_tag)
+    return valid_pages(split_page_records(read_page_chunks(spark, path, row_tag), row_tag), row_tag)
 
 
 def write_page_dumps(
-    records: DataFrame, path: str, file_bytes: int = DUMP_FILE_BYTES, compression: str = "bzip2"
+    records: DataFrame, path: str, file_bytes: int = DUMP_FILE_BYTES, min_files: int = 1, compression: str = "bzip2"
 ) -> None:
     """Write ``page_xml`` records as a dump per ``origin``, in ``record_no`` order.
 
     A site with more than ``file_bytes`` of XML gets several files, each a complete document, so that no task has to
-    compress a whole large site.
+    compress a whole large site. Files are made smaller still where that is needed to get ``min_files`` in all.
     """
+    site_bytes = dict(records.groupBy("origin").agg(F.sum(F.octet_length("page_xml"))).collect())
+    file_bytes = min(file_bytes, sum(site_bytes.values()) // min_files + 1)
     first_file, n_files = {}, {}
-    for site, size in sorted(records.groupBy("origin").agg(F.sum(F.octet_length("page_xml"))).collect()):
+    for site, size in sorted(site_bytes.items()):
         first_file[site] = sum(n_files.values())
         n_files[site] = size // file_bytes + 1
     first, count = _site_map(first_file)[F.col("origin")], _site_map(n_files)[F.col("origin")]
@@ -153,4 +156,4 @@ def read_entity_dump(spark: SparkSession, path: str) -> DataFrame:
 
 def write_entity_dump(lines: DataFrame, path: str) -> None:
     """Write each ``raw_line`` to a bz2 text dump."""
-    write_lines(lines, "raw_line", path, compression="bzip2")
+    write_lines(spread(lines), "raw_line", path, compression="bzip2")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sectionminer import schemas
 from sectionminer.functions.tokens import join_items, json_line, line_items, qualify_item
+from sectionminer.runtime import checkpoint
 from sectionminer.sources.tables import new_output
 
 
@@ -60,16 +61,19 @@ def write_rules(rules: DataFrame, path: str) -> None:
     write_lines(rules, json_line("antecedent", F.array("consequent").alias("consequent"), "confidence"), path)
 
 
-def write_pair_matches(matches: DataFrame, path: str) -> None:
-    """Write a folder ``pair=<lang_a>-<lang_b>`` per language pair, with lines of token, token and count.
+def write_pair_matches(matches: DataFrame, path: str) -> DataFrame:
+    """Write a folder ``pair=<lang_a>-<lang_b>`` per language pair, and return the matches in the order written.
 
-    Read in name order, a folder's files run from the highest count to the lowest. The sort is range-partitioned,
-    so a large pair is written by many tasks. The headings' sites are ``site_a`` and ``site_b`` if the matches have
-    these columns, and otherwise the pair's own.
+    A line holds token, token and count. Read in name order, a folder's files run from the highest count to the lowest;
+    the sort is range-partitioned, so a large pair is written by many tasks. The headings' sites are ``site_a`` and
+    ``site_b`` if the matches have these columns, and otherwise the pair's own.
     """
+    order = ["pair", F.desc("freq"), "heading_a", "heading_b"]
+    ranked = checkpoint(matches.withColumn("pair", F.concat_ws("-", "lang_a", "lang_b")).orderBy(*order))
+
     site = "site" if "site_a" in matches.columns else "lang"
     tokens = F.array(qualify_item(f"{site}_a", "heading_a"), qualify_item(f"{site}_b", "heading_b"))
-    ordered = matches.withColumn("pair", F.concat_ws("-", "lang_a", "lang_b")).orderBy(
-        "pair", F.desc("freq"), "heading_a", "heading_b"
-    )
-    new_output(ordered.select("pair", join_items(tokens, F.col("freq")).alias("line"))).partitionBy("pair").text(path)
+    # The writer sorts each task's rows by folder, and keeps their order only if it knows them to be sorted already.
+    lines = ranked.sortWithinPartitions(*order).select("pair", join_items(tokens, F.col("freq")).alias("line"))
+    new_output(lines).partitionBy("pair").text(path)
+    return ranked.drop("pair")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from sectionminer.runtime import broadcast_if_small, checkpoint
 from sectionminer.sources.files import is_complete, list_names
 from sectionminer.sources.tables import empty_table, write_table
 
@@ -101,26 +102,35 @@ class KeyedTable(_VersionedTable):
         if len(changes) >= MAX_CHANGE_FOLDERS:
             self._write(self.read(), changes[0].version, _SNAPSHOT)
 
+    def add(self, counts: DataFrame, version: int) -> None:
+        """Add the rows' numbers to those stored under the same key, unless the table has reached ``version`` already."""
+        counts = checkpoint(counts.select(*self.schema.names))
+        stored = self.read().join(broadcast_if_small(counts.select(*self.key)), self.key, "left_semi")
+        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
+        self.upsert(stored.unionByName(counts).groupBy(*self.key).agg(*sums), version)
+
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were at a version."""
         folders = self._current_folders(as_of)
         if not folders[_CHANGES]:
             return self._scan(folders[_SNAPSHOT]).drop(_VERSION_COLUMN)
-        rows = changes = self._scan(folders[_CHANGES])
-        if len(folders[_CHANGES]) > 1:
-            newest = F.max_by(F.struct(*changes.columns), _VERSION_COLUMN)
-            rows = changes.groupBy(*self.key).agg(newest.alias("newest")).select("newest.*")
+        rows = self._newest_rows(folders[_CHANGES])
         if folders[_SNAPSHOT]:
-            rows = rows.unionByName(self._scan(folders[_SNAPSHOT]).join(changes, self.key, "left_anti"))
-        return rows.drop(_VERSION_COLUMN)
-
-    def changed_keys(self, after: int, up_to: int) -> DataFrame:
-        """The keys whose rows may differ between two versions."""
-        between = [folder for folder in self._newest_first(up_to) if folder.version > after]
-        upserts = [folder for folder in between if folder.kind == _CHANGES]
-        if {folder.version for folder in between} == {folder.version for folder in upserts}:
-            return self._scan(upserts).select(*self.key).distinct()
-        return self.read(after).unionByName(self.read(up_to)).select(*self.key).distinct()
+            untouched = self._scan(folders[_SNAPSHOT]).join(self._scan(folders[_CHANGES]), self.key, "left_anti")
+            rows = rows.unionByName(untouched.drop(_VERSION_COLUMN))
+        return rows
+
+    def upserted(self, after: int, up_to: int) -> DataFrame:
+        """The rows that upserts changed between two versions, as they were at the later one."""
+        folders = self._newest_first(up_to)
+        return self._newest_rows([folder for folder in folders if folder.version > after and folder.kind == _CHANGES])
+
+    def _newest_rows(self, folders: Sequence[_Folder]) -> DataFrame:
+        rows = self._scan(folders)
+        if len(folders) > 1:
+            newest = F.max_by(F.struct(*(name for name in rows.columns if name not in self.key)), _VERSION_COLUMN)
+            rows = rows.groupBy(*self.key).agg(newest.alias("newest")).select(*self.key, "newest.*")
+        return rows.select(*self.schema.names)
 
     def _current_folders(self, as_of: int | None = None) -> dict[str, list[_Folder]]:
         folders = {_SNAPSHOT: [], _CHANGES: []}

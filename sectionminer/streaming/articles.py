@@ -15,11 +15,12 @@ from sectionminer.functions.tokens import distinct_items
 from sectionminer.operators.articles import extract_sections, to_articles
 from sectionminer.operators.recommendations import RuleRecommender
 from sectionminer.operators.revisions import PAGE, current_sections
+from sectionminer.runtime import checkpoint
 from sectionminer.sources.dumps import valid_pages
 from sectionminer.sources.tables import read_table
 from sectionminer.sources.text import read_rules
 from sectionminer.sources.versioned import AppendTable, KeyedTable
-from sectionminer.streaming.job import StreamJob
+from sectionminer.streaming.job import StreamJob, keep_current
 
 MAX_DELAY = timedelta(hours=24)
 
@@ -52,7 +53,7 @@ class CurrentSections(StreamJob):
         return self.table.read()
 
     def _sinks(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"pages": current_sections(arriving).writeStream.outputMode("update").foreachBatch(self.table.upsert)}
+        return {"pages": keep_current(self.table, current_sections(arriving))}
 
 
 class DailyHeadingCounts(StreamJob):
@@ -101,7 +102,7 @@ class DailyHeadingCounts(StreamJob):
         )
         late = arriving.where(is_late).dropDuplicates(["origin", "revision_id"])
         return {
-            "counts": counts.writeStream.outputMode("update").foreachBatch(self.table.upsert),
+            "counts": keep_current(self.table, counts),
             "late": late.writeStream.format("parquet").option("path", self.late_path),
         }
 
@@ -126,4 +127,5 @@ class RevisionRecommendations(StreamJob):
         return {"recommendations": baskets.dropDuplicates(["revision_id"]).writeStream.foreachBatch(self._recommend)}
 
     def _recommend(self, baskets: DataFrame, batch_id: int) -> None:
-        self.table.append(self.recommender.recommend(baskets), batch_id)
+        # The checkpoint runs the batch, and so saves its state, even if the table turns out to have it already.
+        self.table.append(self.recommender.recommend(checkpoint(baskets)), batch_id)

@@ -15,7 +15,7 @@ from sectionminer.operators.sections import linked_section_rows
 from sectionminer.operators.stop_lists import base_stop_list
 from sectionminer.runtime import broadcast_if_small, checkpoint, with_ids
 from sectionminer.sources.versioned import AppendTable, KeyedTable
-from sectionminer.streaming.job import StreamJob
+from sectionminer.streaming.job import StreamJob, keep_current
 
 
 class TokenCounts(StreamJob):
@@ -31,7 +31,7 @@ class TokenCounts(StreamJob):
 
     def _sinks(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         counts = count_items_and_baskets(split_fields(arriving))
-        return {"counts": counts.writeStream.outputMode("update").foreachBatch(self.table.upsert)}
+        return {"counts": keep_current(self.table, counts)}
 
 
 class EntityBaskets(StreamJob):
@@ -53,7 +53,7 @@ class EntityBaskets(StreamJob):
     def _sinks(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         rows = linked_section_rows(arriving, self.links, self.stop_headings, self.sites)
         baskets = group_entity_sections(rows, distinct=True).where(F.col("n_langs") >= MIN_LANGUAGES)
-        return {"baskets": baskets.writeStream.outputMode("update").foreachBatch(self.table.upsert)}
+        return {"baskets": keep_current(self.table, baskets)}
 
 
 class CrossLanguagePairs(StreamJob):
@@ -97,7 +97,7 @@ class CrossLanguagePairs(StreamJob):
         self.archive.append(baskets, batch_id)
 
         tokens = baskets.select(F.explode(F.array_append("items", self._ANY_BASKET)).alias("token"), "weight")
-        _add_counts(self.token_counts, tokens.groupBy("token").agg(F.sum("weight").alias("freq")), batch_id)
+        self.token_counts.add(tokens.groupBy("token").agg(F.sum("weight").alias("freq")), batch_id)
         token_counts = self.token_counts.read(batch_id)
         is_total = F.col("token") == self._ANY_BASKET
         n_baskets = F.coalesce(F.sum("freq"), F.lit(0))
@@ -106,26 +106,18 @@ class CrossLanguagePairs(StreamJob):
         promising = checkpoint(token_counts.where(~is_total & (2 * F.col("freq") >= needed)))
         watched = self.watched.read(batch_id - 1)
         if promising.where(F.col("freq") >= needed).join(watched, "token", "left_anti").isEmpty():
-            _add_counts(self.pair_counts, self._count_pairs(baskets, watched), batch_id)
+            self.pair_counts.add(self._count_pairs(baskets, watched), batch_id)
         else:
             self.watched.replace(promising, batch_id)
             self.pair_counts.replace(self._count_pairs(self.archive.read(batch_id), promising), batch_id)
         self.frequent.replace(self.pair_counts.read(batch_id).where(F.col("freq") >= needed), batch_id)
 
     def _count_pairs(self, baskets: DataFrame, watched: DataFrame) -> DataFrame:
-        sides = (
+        reduced = (
             baskets.select("batch_id", "row_id", "weight", F.explode("items").alias("token"))
             .join(broadcast_if_small(watched), "token", "left_semi")
             .groupBy("batch_id", "row_id", "weight")
-            .agg(F.sort_array(F.collect_list("token")).alias("side_a"))
-            .withColumn("side_b", F.col("side_a"))
+            .agg(F.sort_array(F.collect_list("token")).alias("items"))
         )
         across = item_language("id_a") < item_language("id_b")
-        return count_cooccurrences(sides, across, F.col("weight")).toDF(*self._PAIR, "freq")
-
-
-def _add_counts(table: KeyedTable, counts: DataFrame, batch_id: int) -> None:
-    """Add a batch's ``freq`` per key to the table's counts from before that batch."""
-    counts = checkpoint(counts)
-    before = table.read(batch_id - 1).join(broadcast_if_small(counts), table.key, "left_semi")
-    table.upsert(before.unionByName(counts).groupBy(*table.key).agg(F.sum("freq").alias("freq")), batch_id)
+        return count_cooccurrences(reduced, "items", across, F.col("weight")).toDF(*self._PAIR, "freq")

@@ -3,10 +3,16 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sectionminer.sources.versioned import KeyedTable
+
+# Starting a job changes the session's settings for a moment, so jobs start one at a time.
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its progress under ``output``, and resumes from there when started again.
@@ -30,7 +36,7 @@ class StreamJob(ABC):
     def start(self, arriving: DataFrame, interval: str | None = "1 minute") -> list[StreamingQuery]:
         """Start a batch every ``interval``. Without one, the queries end once they have caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _state_defaults(self.spark):
+        with _STARTING, _state_defaults(self.spark):
             return [
                 sink.option("checkpointLocation", f"{self.output}/progress/{name}").trigger(**trigger).start()
                 for name, sink in self._sinks(arriving).items()
@@ -47,6 +53,19 @@ class StreamJob(ABC):
                 query.stop()
 
 
+def keep_current(table: KeyedTable, aggregated: DataFrame) -> DataStreamWriter:
+    """A sink that upserts the groups of a streaming aggregation into the table as they change."""
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        if batch_id > table.version:
+            table.upsert(changed, batch_id)
+        else:
+            # The batch was stored just before a stop. It must still run, because running it is what saves its state.
+            changed.write.format("noop").mode("append").save()
+
+    return aggregated.writeStream.outputMode("update").foreachBatch(upsert)
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open. A query copies the settings when it starts."""
