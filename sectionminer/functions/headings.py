@@ -5,6 +5,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sectionminer.functions.tokens import join_items
+
 # A level-2 heading is a run without "=" or a line break, between exactly two "=" on each side.
 #
 # The default pattern finds what (^|[^=])==([^=\n\r]+)==([^=]|$) finds. That form uses up a character on each side,
@@ -46,6 +48,11 @@ def page_sections(text: Column | str, adjacent: bool = False) -> Column:
     return F.transform(find_headings(text, adjacent), normalize_heading)
 
 
+def typed_sections(text: Column | str) -> Column:
+    """The headings of a page, trimmed but otherwise as typed, joined by tabs: the single-language miner's input."""
+    return join_items(F.transform(find_headings(text), trim_white_space))
+
+
 def strip_markup(heading: Column | str) -> Column:
     """Delete the markup and upper-case the rest, without trimming.
 

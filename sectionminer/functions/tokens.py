@@ -42,6 +42,11 @@ def qualify_item(lang: Column | str, heading: Column | str) -> Column:
     return F.concat(lang, F.lit(SITE_SEPARATOR), heading)
 
 
+def item_site(token: Column | str) -> Column:
+    """The site that ``qualify_item`` put in front of a heading."""
+    return F.substring_index(token, SITE_SEPARATOR, 1)
+
+
 def tag_sections(lang: Column, sections: Column | str) -> Column:
     """Pair each heading with its site, as structs of ``lang`` and ``heading``."""
     return F.transform(sections, lambda heading: F.struct(lang.alias("lang"), heading.alias("heading")))

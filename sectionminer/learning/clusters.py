@@ -59,6 +59,7 @@ def cluster_outlines(
 def _assign(baskets: DataFrame, n_clusters: int, iterations: int, seed: int) -> DataFrame:
     if baskets.isEmpty():
         return baskets.withColumn("cluster_id", F.lit(0))
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(fit_token_counter(baskets).transform(baskets))
+    counted = fit_token_counter(baskets).transform(baskets)
+    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counted)
     model = KMeans(k=n_clusters, maxIter=iterations, seed=seed, predictionCol="cluster_id").fit(vectors)
     return model.transform(vectors).select(*baskets.columns, "cluster_id")

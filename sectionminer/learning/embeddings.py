@@ -95,7 +95,8 @@ def match_recall(neighbours: DataFrame, vectors: DataFrame, labels: DataFrame) -
     well_known = vectors.where(F.col("occurrences") >= WELL_KNOWN_BASKETS).select("token")
     matches = (
         labels.where("is_match")
-        .select(qualify_item("lang_a", "heading_a").alias("token"), qualify_item("lang_b", "heading_b").alias("neighbour"))
+        .select(qualify_item("lang_a", "heading_a"), qualify_item("lang_b", "heading_b"))
+        .toDF("token", "neighbour")
         .distinct()
         .join(well_known, "token", "left_semi")
         .join(well_known.toDF("neighbour"), "neighbour", "left_semi")

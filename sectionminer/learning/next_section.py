@@ -99,13 +99,17 @@ class NextSectionModel(NamedTuple):
             .join(broadcast_if_small(places), "place")
             .where(_is_missing())
         )
-        return top_per_group(candidates, basket_key(baskets), ["place"], limit).select(*basket_key(baskets), "rank", "heading")
+        key = basket_key(baskets)
+        return top_per_group(candidates, key, ["place"], limit).select(*key, "rank", "heading")
 
 
 def hide_last_heading(baskets: DataFrame) -> DataFrame:
     """The baskets with two or more headings, with the last one moved from ``items`` to ``hidden``."""
     return baskets.where(F.size("items") > 1).withColumns(
-        {"hidden": F.try_element_at("items", F.lit(-1)), "items": F.slice("items", 1, F.greatest(F.size("items") - 1, F.lit(0)))}
+        {
+            "hidden": F.try_element_at("items", F.lit(-1)),
+            "items": F.filter("items", lambda _, position: position < F.size("items") - 1),
+        }
     )
 
 
@@ -114,7 +118,8 @@ def hit_rates(tests: DataFrame, **recommendations: DataFrame) -> DataFrame:
     key = basket_key(tests.drop("hidden"))
     answers = tests.select(*key, F.col("hidden").alias("heading"))
     for method, recommended in recommendations.items():
-        answers = answers.join(recommended.select(*key, "heading", F.col("rank").alias(method)), [*key, "heading"], "left")
+        ranks = recommended.select(*key, "heading", F.col("rank").alias(method))
+        answers = answers.join(ranks, [*key, "heading"], "left")
     hits = answers.agg(F.count("*").alias("n_tests"), *(F.count(method).alias(method) for method in recommendations))
     rates = hits.unpivot("n_tests", list(recommendations), "method", "n_hits")
     return rates.select("method", "n_tests", "n_hits", F.try_divide("n_hits", "n_tests").alias("hit_rate"))

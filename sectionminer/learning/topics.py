@@ -41,11 +41,17 @@ def learn_topics(
     documents = counter.transform(baskets)
     # MLlib's default offset damps the first thousand updates, which suits far longer runs than this.
     model = LDA(
-        k=n_topics, featuresCol="counts", maxIter=iterations, subsamplingRate=1 / iterations, learningOffset=1.0, seed=seed
+        k=n_topics,
+        featuresCol="counts",
+        maxIter=iterations,
+        subsamplingRate=1 / iterations,
+        learningOffset=1.0,
+        seed=seed,
     ).fit(documents)
 
     vocabulary = counter.vocabulary
-    weights = model.describeTopics(len(vocabulary)).select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
+    terms = F.inline(F.arrays_zip("termIndices", "termWeights"))
+    weights = model.describeTopics(len(vocabulary)).select("topic", terms)
     tokens = IndexToString(inputCol="termIndices", outputCol="token", labels=vocabulary).transform(weights)
     mixtures = model.transform(documents).select(
         *key, F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight")

@@ -1,6 +1,6 @@
 """Count which headings occur on the same entities, for all language pairs in one job.
 
-The frequency of a two-heading set is a plain count, so no itemset mining is needed, and no job per language pair.
+The frequency of a two-heading set is a plain count, so matches need no itemset mining, and no job per pair.
 """
 
 from collections.abc import Sequence
@@ -8,10 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectionminer.defaults import MULTILINGUAL_SUPPORT, SITES
+from sectionminer.defaults import MIN_BASKETS, MULTILINGUAL_SUPPORT, SITES
 from sectionminer.functions.sites import PAIR
+from sectionminer.functions.tokens import qualify_item
 from sectionminer.operators.cooccurrence import count_cooccurrences
-from sectionminer.operators.evidence import Evidence, gather_evidence
+from sectionminer.operators.evidence import Evidence, gather_evidence, with_site_pairs
+from sectionminer.operators.patterns import frequent_itemsets
 from sectionminer.runtime import broadcast_if_small, checkpoint
 
 MATCH = [*PAIR, "heading_a", "heading_b"]
@@ -68,6 +70,24 @@ def mine_language_pairs(
     return across.withColumns({"site_a": F.col("lang_a"), "site_b": F.col("lang_b")}).union(within)
 
 
+def language_pair_itemsets(
+    section_rows: DataFrame,
+    sites: Sequence[str] = SITES,
+    min_support: float = MULTILINGUAL_SUPPORT,
+    min_baskets: int = MIN_BASKETS,
+) -> DataFrame:
+    """The frequent token sets, of any size, of every language pair's own baskets."""
+    evidence = gather_evidence(section_rows, sites, min_support, min_baskets)
+    site_a, site_b = F.col("site_a"), F.col("site_b")
+    baskets = with_site_pairs(evidence.baskets, len(sites)).select(
+        evidence.site_name(site_a).alias("lang_a"),
+        evidence.site_name(site_b).alias("lang_b"),
+        F.filter("heading_ids", lambda heading_id: evidence.site_of(heading_id).isin(site_a, site_b)).alias("items"),
+    )
+    tokens = evidence.headings.select("heading_id", qualify_item("lang", "heading")).toDF("item", "name")
+    return frequent_itemsets(baskets, min_support, min_baskets, by=PAIR, names=tokens)
+
+
 def rank_pair_matches(matches: DataFrame) -> DataFrame:
     """Order the matches by language pair, then by falling ``freq``."""
     return matches.orderBy(*PAIR, F.desc("freq"), "heading_a", "heading_b")

@@ -62,7 +62,7 @@ def extract_sections(articles: DataFrame, adjacent: bool = False, keep_empty: bo
 
 
 def recover_adjacent_sections(articles: DataFrame) -> DataFrame:
-    """Extract ``sections`` including adjacent headings; ``n_recovered`` is how many more that finds than the default."""
+    """Extract ``sections`` with adjacent headings; ``n_recovered`` is how many more that finds than the default."""
     extracted = extract_sections(articles.withColumn("original", F.col("text")), adjacent=True)
     n_recovered = F.size("sections") - F.size(find_headings("original"))
     return extracted.withColumn("n_recovered", n_recovered).drop("original")

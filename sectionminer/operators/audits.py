@@ -118,7 +118,7 @@ def stop_list_candidates(
 
 def stop_list_impact(article_sections: DataFrame, stop_headings: DataFrame) -> DataFrame:
     """Per site and stop list, how many headings the list removes and how many articles it leaves without any."""
-    headings = _distinct_articles(article_sections).select("origin", "page_id", F.explode_outer("sections").alias("heading"))
+    headings = _distinct_articles(article_sections).withColumn("heading", F.explode_outer("sections"))
     listing = F.col("alignment_only")
     removed = F.create_map(F.lit("base"), F.count_if(~listing), F.lit("alignment"), F.count(listing))
     return (

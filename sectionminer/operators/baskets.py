@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectionminer.defaults import MIN_LANGUAGES, SINGLE_LANGUAGE_STOP_HEADINGS, SITES
-from sectionminer.functions.headings import strip_markup, trim_white_space
+from sectionminer.functions.headings import strip_markup, trim_white_space, typed_sections
 from sectionminer.functions.records import evaluated_once
 from sectionminer.functions.sites import PAIR, site_pairs_within
-from sectionminer.functions.tokens import distinct_items, line_items, qualify_item, split_items
+from sectionminer.functions.tokens import distinct_items, item_site, line_items, qualify_item, split_items
 from sectionminer.operators.ranking import rank_by_count
 from sectionminer.operators.sections import linked_section_rows, select_language_pair
 from sectionminer.operators.stop_lists import base_stop_list, drop_stop_sections
@@ -51,13 +51,21 @@ def drop_empty_heading(baskets: DataFrame) -> DataFrame:
     return baskets.withColumn("items", F.array_remove("items", ""))
 
 
-def group_entity_sections(section_rows: DataFrame, distinct: bool = False) -> DataFrame:
-    """One row per entity: its tokens sorted in ``items``, and the number of their sites in ``n_langs``."""
+def site_baskets(articles: DataFrame, stop_headings: DataFrame) -> DataFrame:
+    """Replace each article's ``text`` by minable single-language ``items``, less its own site's base stop list."""
+    typed = articles.withColumn("sections", typed_sections("text")).drop("text")
+    listed = base_stop_list(stop_headings).groupBy("origin").agg(F.collect_list("heading").alias("listed"))
+    baskets = drop_empty_heading(single_language_baskets(typed)).join(listed, "origin", "left")
+    return baskets.withColumn("items", F.array_except("items", F.coalesce("listed", F.array()))).drop("listed")
+
+
+def entity_tokens(section_rows: DataFrame, distinct: bool = False, min_langs: int = MIN_LANGUAGES) -> DataFrame:
+    """One row per entity with headings in ``min_langs`` or more sites (``langs``), its tokens sorted in ``items``."""
     gather = F.collect_set if distinct else F.collect_list
-    return section_rows.groupBy("entity_id").agg(
-        F.sort_array(gather(qualify_item("lang", "heading"))).alias("items"),
-        F.size(F.collect_set("lang")).alias("n_langs"),
+    entities = section_rows.groupBy("entity_id").agg(
+        F.sort_array(gather(qualify_item("lang", "heading"))).alias("items"), F.collect_set("lang").alias("langs")
     )
+    return entities.where(F.size("langs") >= min_langs)
 
 
 def multilingual_baskets(
@@ -72,19 +80,14 @@ def multilingual_baskets(
     ``items`` holds every occurrence as a token, sorted.
     """
     rows = linked_section_rows(article_sections, links, base_stop_list(stop_headings), sites)
-    return group_entity_sections(rows).where(F.col("n_langs") >= min_langs).drop("n_langs")
+    return entity_tokens(rows, min_langs=min_langs).drop("langs")
 
 
 def language_pair_baskets(section_rows: DataFrame, sites: Sequence[str] = SITES) -> DataFrame:
     """For each pair of sites, one basket per entity with headings in both: its distinct tokens there, sorted."""
-    tagged = F.struct(qualify_item("lang", "heading").alias("token"), "lang")
-    entities = section_rows.groupBy("entity_id").agg(
-        F.sort_array(F.collect_set(tagged)).alias("tagged"), F.collect_set("lang").alias("langs")
-    )
-    in_pair = F.filter("tagged", lambda item: item["lang"].isin(F.col("lang_a"), F.col("lang_b")))
-    return entities.select("*", F.inline(site_pairs_within("langs", sites))).select(
-        *PAIR, "entity_id", in_pair["token"].alias("items")
-    )
+    in_pair = F.filter("items", lambda token: item_site(token).isin(F.col("lang_a"), F.col("lang_b")))
+    pairs = entity_tokens(section_rows, distinct=True).select("*", F.inline(site_pairs_within("langs", sites)))
+    return pairs.select(*PAIR, "entity_id", in_pair.alias("items"))
 
 
 def pair_baskets(section_rows: DataFrame, lang_a: str, lang_b: str) -> DataFrame:

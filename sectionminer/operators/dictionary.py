@@ -32,10 +32,14 @@ def top_translations(scores: DataFrame, limit: int = TRANSLATIONS) -> DataFrame:
     return _best_partners(scores, limit).select(*_SOURCE, "target_lang", "rank", "target_heading", "freq", "dice")
 
 
+def best_for_either(scores: DataFrame) -> DataFrame:
+    """The matches that are the best translation of one of their headings; ``n_sides`` is 2 if they are of both."""
+    return _best_partners(scores, 1).groupBy(*MATCH, "freq", "dice").agg(F.count("*").alias("n_sides"))
+
+
 def mutual_best_matches(scores: DataFrame, min_freq: int = MIN_BASKETS) -> DataFrame:
     """Among the matches on at least ``min_freq`` entities, those whose headings are each other's best translation."""
-    best = _best_partners(scores.where(F.col("freq") >= min_freq), 1)
-    return best.groupBy(*MATCH, "freq", "dice").count().where(F.col("count") == 2).drop("count")
+    return best_for_either(scores.where(F.col("freq") >= min_freq)).where(F.col("n_sides") == 2).drop("n_sides")
 
 
 def pivot_translations(dictionary: DataFrame, evidence: Evidence, pivot: str = SITES[0]) -> DataFrame:
@@ -99,6 +103,25 @@ def concept_clusters(dictionary: DataFrame) -> DataFrame:
     )
 
 
+def check_against_labels(labels: DataFrame, **methods: DataFrame) -> DataFrame:
+    """The ``precision`` and ``recall`` of each named ``method``'s matches on the labels that have a verdict."""
+    judged = labels.where(F.col("is_match").isNotNull())
+    for method, matches in methods.items():
+        judged = judged.join(matches.select(*MATCH, F.lit(True).alias(method)), MATCH, "left")
+    is_match, is_proposed = F.col("is_match"), F.col("is_proposed")
+    return (
+        judged.unpivot("is_match", list(methods), "method", "is_proposed")
+        .groupBy("method")
+        .agg(
+            F.count_if(is_match).alias("n_true"),
+            F.count_if(is_proposed).alias("n_proposed"),
+            F.count_if(is_proposed & is_match).alias("n_correct"),
+        )
+        .withColumn("precision", F.try_divide("n_correct", "n_proposed"))
+        .withColumn("recall", F.try_divide("n_correct", "n_true"))
+    )
+
+
 def _best_partners(scores: DataFrame, limit: int) -> DataFrame:
     order = [F.desc("dice"), F.desc("freq"), "target_heading"]
     return top_per_group(both_directions(scores), [*_SOURCE, "target_lang"], order, limit)

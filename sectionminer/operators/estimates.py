@@ -35,7 +35,7 @@ _MIN_HASHES = 64
 def estimate_vocabulary(article_sections: DataFrame) -> DataFrame:
     """Per site and for ``ALL_SITES``: the rows, and HyperLogLog estimates of the distinct headings and outlines."""
     # Values are hashed first, because the sketch ignores the empty string and takes no arrays.
-    rows = article_sections.select("origin", F.xxhash64(F.array_compact("sections")).alias("outline"), "sections").select(
+    rows = article_sections.withColumn("outline", F.xxhash64(F.array_compact("sections"))).select(
         "origin", "outline", F.posexplode_outer("sections").alias("position", "heading")
     )
     starts_article = F.coalesce("position", F.lit(0)) == 0

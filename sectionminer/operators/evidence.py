@@ -73,7 +73,8 @@ class Evidence:
         return with_first.join(self._side("b"), ["lang_b", "heading_b"], "left")
 
     def _side(self, side: str) -> DataFrame:
-        return self.headings.select("heading_id", "lang", "heading").toDF(f"id_{side}", f"lang_{side}", f"heading_{side}")
+        headings = self.headings.select("heading_id", "lang", "heading")
+        return headings.toDF(f"id_{side}", f"lang_{side}", f"heading_{side}")
 
     def _by_pair(self, values: dict[tuple[int, int], int], site_a: Column, site_b: Column) -> Column:
         n_sites = len(self.sites)
@@ -114,13 +115,14 @@ def gather_evidence(
     in_pairs = with_site_pairs(rows.groupBy("entity_id").agg(site_mask), len(sites))
     pair_sizes = {(low, high): size for low, high, size in in_pairs.groupBy("site_a", "site_b").count().collect()}
     thresholds = {pair: required_count(size, min_support, min_baskets) for pair, size in pair_sizes.items()}
-    lowest = [min((needed for pair, needed in thresholds.items() if own in pair), default=0) for own in range(len(sites))]
+    lowest = [min((thresholds[pair] for pair in thresholds if own in pair), default=0) for own in range(len(sites))]
 
     common = rows.groupBy("site", "heading").count().where(F.col("count") >= F.get(F.lit(lowest), site))
     common = common.select("site", F.get(F.lit(list(sites)), site).alias("lang"), "heading")
     if among is not None:
         common = common.join(among, ["lang", "heading"], "left_semi")
-    headings = broadcast_if_small(with_ids(common, "number")).withColumn("heading_id", F.col("number") * len(sites) + site)
+    heading_id = F.col("number") * len(sites) + site
+    headings = broadcast_if_small(with_ids(common, "number").withColumn("heading_id", heading_id).drop("number"))
     baskets = (
         rows.join(headings, ["site", "heading"], "left")
         .groupBy("entity_id")

@@ -32,15 +32,20 @@ def frequent_itemsets(
     min_support: float,
     min_baskets: int = MIN_BASKETS,
     by: Sequence[str] = (),
+    names: DataFrame | None = None,
     task_items: int = TASK_ITEMS,
 ) -> DataFrame:
     """Every set of items, of any size, that enough baskets contain: sorted ``items`` and their ``freq``.
 
     Enough is ``min_support`` of all baskets, empty ones included, and at least ``min_baskets``. With ``by``, each
-    group of baskets is mined on its own, against its own size, in the same job.
+    group of baskets is mined on its own, against its own size, in the same job. Where the items are numbers that
+    stand for something, ``names`` gives each ``item`` the ``name`` under which it is returned.
     """
     sets = baskets.select(*by, F.sort_array(distinct_items("items")).alias("items"))
-    return _frequent_patterns(sets, list(by), min_support, min_baskets, task_items, ordered=False)
+    patterns, vocabulary = _frequent_patterns(sets, by, min_support, min_baskets, task_items, ordered=False)
+    if names is not None:
+        vocabulary = broadcast_if_small(checkpoint(names.join(vocabulary, "item").withColumn("item", F.col("name"))))
+    return _spell_out(patterns, vocabulary, by, F.sort_array(F.collect_list("item")))
 
 
 def frequent_sequences(
@@ -55,12 +60,14 @@ def frequent_sequences(
     A repeated item counts where it first appears.
     """
     lists = baskets.select(*by, distinct_items("items").alias("items"))
-    return _frequent_patterns(lists, list(by), min_support, min_baskets, task_items, ordered=True)
+    patterns, vocabulary = _frequent_patterns(lists, by, min_support, min_baskets, task_items, ordered=True)
+    return _spell_out(patterns, vocabulary, by, _in_order("item", "position"))
 
 
 def _frequent_patterns(
-    baskets: DataFrame, by: list[str], min_support: float, min_baskets: int, task_items: int, ordered: bool
-) -> DataFrame:
+    baskets: DataFrame, by: Sequence[str], min_support: float, min_baskets: int, task_items: int, ordered: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Every frequent ``pattern``, as an array of numbers, and the vocabulary that numbers each group's items."""
     scope = (F.struct(*by) if by else F.lit(0)).alias("scope")
     distinct = with_ids(baskets.groupBy(*by, "items").count().select(scope, "items", "count"), "row_id")
     occurrences = distinct.select(
@@ -85,13 +92,17 @@ def _frequent_patterns(
         .withColumn("prefix", F.array().cast("array<bigint>"))
     )
     singles = vocabulary.select(F.array("item_id").alias("pattern"), "freq")
-    patterns = reduce(DataFrame.unionByName, _longer_patterns(rows, task_items), singles)
+    return reduce(DataFrame.unionByName, _longer_patterns(rows, task_items), singles), lookup
+
 
+def _spell_out(patterns: DataFrame, vocabulary: DataFrame, by: Sequence[str], items: Column) -> DataFrame:
+    # Regrouping sorts the rows, and Spark sorts by a leading number much faster than by an array.
     named = (
-        patterns.select("pattern", "freq", F.posexplode("pattern").alias("position", "item_id"))
-        .join(lookup.select("item_id", "scope", "item"), "item_id")
-        .groupBy("scope", "pattern", "freq")
-        .agg((_in_order("item", "position") if ordered else F.sort_array(F.collect_list("item"))).alias("items"))
+        patterns.withColumn("sort_key", F.xxhash64("pattern"))
+        .select("*", F.posexplode("pattern").alias("position", "item_id"))
+        .join(vocabulary.select("item_id", "scope", "item"), "item_id")
+        .groupBy("sort_key", "scope", "pattern", "freq")
+        .agg(items.alias("items"))
     )
     return checkpoint(named.select(*(f"scope.{name}" for name in by), "items", "freq"))
 

@@ -1,4 +1,4 @@
-"""Recommend the headings that an article lacks, from association rules."""
+"""Recommend the headings that an article lacks, from association rules, and say where they belong."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,11 +15,12 @@ class RuleRecommender:
     """Rules, indexed once so that they can be applied to many batches of baskets."""
 
     def __init__(self, rules: DataFrame):
-        rules = checkpoint(rules.select("antecedent", "consequent", "confidence").toDF("items", "heading", "confidence"))
+        rules = checkpoint(rules.withColumnsRenamed({"antecedent": "items", "consequent": "heading"}))
         self._antecedents = SetIndex(rules)
         # An antecedent has at most one rule per frequent heading, which bounds these windows.
         place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("confidence"), "heading"))
-        ranked = rules.join(self._antecedents.sets, "items").select("set_id", place.alias("place"), "heading", "confidence")
+        numbered = rules.join(self._antecedents.sets, "items")
+        ranked = numbered.select("set_id", place.alias("place"), "heading", "confidence")
         self._rules = broadcast_if_small(checkpoint(ranked))
 
     def recommend(self, baskets: DataFrame, limit: int = RECOMMENDATIONS) -> DataFrame:
@@ -44,3 +45,33 @@ class RuleRecommender:
         )
         best = top_per_group(candidates, key, [F.desc("confidence"), "heading"], limit)
         return best.select(*key, "rank", "heading", "confidence")
+
+
+def place_recommendations(recommendations: DataFrame, outlines: DataFrame, sequences: DataFrame) -> DataFrame:
+    """For each recommended ``heading``, after how many of the outline's ``items`` it belongs (``position``).
+
+    Every frequent two-heading sequence votes with its ``freq`` for the places that agree with it. The place with the
+    most votes wins, the latest on a tie. ``after_heading`` is the heading before that place, and null at the top.
+    """
+    key = basket_key(outlines)
+    first, second, freq = F.get("items", 0), F.get("items", 1), F.col("freq")
+    orders = sequences.where(F.size("items") == 2)
+    leads = (
+        orders.select(first.alias("present"), second.alias("heading"), freq)
+        .union(orders.select(second, first, -freq))
+        .groupBy("present", "heading")
+        .agg(F.sum("freq").alias("lead"))
+    )
+    # Moving the new heading past a present one gains the votes for that order and loses those for the opposite.
+    places = F.posexplode(F.array_prepend("items", F.lit(None).cast("string"))).alias("position", "present")
+    votes = F.sum(F.coalesce("lead", F.lit(0))).over(Window.partitionBy(*key, "rank").orderBy("position"))
+    best = F.max(F.struct("votes", "position", F.col("present").alias("after_heading")))
+    return (
+        recommendations.join(outlines, key)
+        .select(*key, "rank", "heading", places)
+        .join(broadcast_if_small(checkpoint(leads)), ["present", "heading"], "left")
+        .withColumn("votes", votes)
+        .groupBy(*key, "rank", "heading")
+        .agg(best.alias("best"))
+        .select(*key, "rank", "heading", "best.position", "best.after_heading")
+    )

@@ -6,8 +6,8 @@ Headings are extracted before any shuffle, so page text never crosses the networ
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectionminer.functions.headings import find_headings, trim_white_space
-from sectionminer.functions.tokens import distinct_items, join_items
+from sectionminer.functions.headings import typed_sections
+from sectionminer.functions.tokens import distinct_items
 from sectionminer.operators.articles import extract_sections
 from sectionminer.runtime import checkpoint
 
@@ -35,7 +35,7 @@ def current_sections(revisions: DataFrame) -> DataFrame:
 
 def last_raw_sections(revisions: DataFrame) -> DataFrame:
     """Like ``current_sections``, but the headings keep their case and are joined by tabs."""
-    sections = join_items(F.transform(find_headings("text"), trim_white_space)).alias("sections")
+    sections = typed_sections("text").alias("sections")
     visible = revisions.where(F.col("text").isNotNull())
     return latest_revisions(visible.select(*PAGE, "revision_id", "edited_at", "title", sections))
 

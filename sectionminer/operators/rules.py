@@ -17,19 +17,30 @@ SWEEP_SUPPORTS_BP = (2, 5, 10, 20, 50, 100)
 _BASIS_POINTS = 10_000
 
 
-def rules_from_itemsets(itemsets: DataFrame, min_confidence: float) -> DataFrame:
-    """For each frequent set and item in it, the rule from the other items to that one, with the set's ``freq``."""
-    antecedents = itemsets.select(F.col("items").alias("antecedent"), F.col("freq").alias("antecedent_freq"))
+def rules_from_itemsets(itemsets: DataFrame, min_confidence: float, by: Sequence[str] = ()) -> DataFrame:
+    """For each frequent set and item in it, the rule from the other items to that one, with the set's ``freq``.
+
+    ``by`` names the groups in which the sets were mined, if any.
+    """
+    antecedents = itemsets.select(*by, F.col("items").alias("antecedent"), F.col("freq").alias("antecedent_freq"))
     confidence = (F.col("freq") / F.col("antecedent_freq")).alias("confidence")
-    rules = leave_one_out(itemsets).join(antecedents, "antecedent").select("antecedent", "consequent", confidence, "freq")
-    return rules.where(F.col("confidence") >= min_confidence)
+    return (
+        leave_one_out(itemsets)
+        .join(antecedents, [*by, "antecedent"])
+        .select(*by, "antecedent", "consequent", confidence, "freq")
+        .where(F.col("confidence") >= min_confidence)
+    )
 
 
 def association_rules(
-    baskets: DataFrame, min_support: float, min_confidence: float, min_baskets: int = MIN_BASKETS
+    baskets: DataFrame,
+    min_support: float,
+    min_confidence: float,
+    min_baskets: int = MIN_BASKETS,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Mine the baskets and form the rules."""
-    return rules_from_itemsets(frequent_itemsets(baskets, min_support, min_baskets), min_confidence)
+    """Mine the baskets, or each group of them on its own, and form the rules."""
+    return rules_from_itemsets(frequent_itemsets(baskets, min_support, min_baskets, by), min_confidence, by)
 
 
 def rules_as_text(rules: DataFrame, *measures: str) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectionminer.defaults import MIN_LANGUAGES, SITES
+from sectionminer.functions.tokens import tag_sections
 from sectionminer.operators.entities import link_articles, unpivot_titles
 from sectionminer.operators.stop_lists import drop_lang_stop_sections
+from sectionminer.runtime import checkpoint
 
 
 def explode_sections(articles: DataFrame) -> DataFrame:
@@ -40,14 +42,16 @@ def entity_section_rows(
 
 
 def filter_multilingual(section_rows: DataFrame, min_langs: int = MIN_LANGUAGES) -> DataFrame:
-    """Keep the rows of the entities whose headings come from at least ``min_langs`` sites.
+    """Keep the rows of the entities whose headings come from at least ``min_langs`` sites."""
+    section_rows = checkpoint(section_rows)
+    entities = section_rows.groupBy("entity_id").agg(F.count_distinct("lang").alias("n_langs"))
+    return section_rows.join(entities.where(F.col("n_langs") >= min_langs), "entity_id", "left_semi")
 
-    Equal rows cross the shuffles as one row with a count.
-    """
-    counted = section_rows.groupBy(*section_rows.columns).agg(F.count("*").cast("int").alias("copies"))
-    entities = counted.groupBy("entity_id").agg(F.size(F.collect_set("lang")).alias("n_langs"))
-    kept = counted.join(entities.where(F.col("n_langs") >= min_langs), "entity_id", "left_semi")
-    return kept.withColumn("copy", F.explode(F.array_repeat(F.lit(True), "copies"))).select(*section_rows.columns)
+
+def group_entity_sections(linked_articles: DataFrame) -> DataFrame:
+    """One row per entity with all headings of its articles in ``sections``, as sorted structs of site and heading."""
+    tagged = tag_sections(F.col("origin"), F.array_compact("sections"))
+    return linked_articles.groupBy("entity_id").agg(F.sort_array(F.flatten(F.collect_list(tagged))).alias("sections"))
 
 
 def select_language_pair(section_rows: DataFrame, lang_a: str, lang_b: str) -> DataFrame:

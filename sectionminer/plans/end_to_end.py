@@ -135,7 +135,9 @@ def _prepare(
         stop_headings = default_stop_headings(spark)
     stop_list_hash = stop_headings.agg(F.bit_xor(F.xxhash64("origin", "heading", "alignment_only"))).first()[0]
     corpus = _Corpus(
-        read_table(spark, sections, schemas.MERGED_SECTIONS), read_table(spark, links, schemas.links(sites)), stop_headings
+        read_table(spark, sections, schemas.MERGED_SECTIONS),
+        read_table(spark, links, schemas.links(sites)),
+        stop_headings,
     )
     return corpus, [sections, links, stop_list_hash]
 

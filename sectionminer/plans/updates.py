@@ -58,7 +58,8 @@ class LinkTable:
 
     def __init__(self, spark: SparkSession, path: str, sites: Sequence[str] = SITES):
         self.sites = sites
-        self.table = KeyedTable(spark, path, f"{schemas.links(sites)}, line_no bigint, is_linked boolean", ["entity_id"])
+        schema = f"{schemas.links(sites)}, line_no bigint, is_linked boolean"
+        self.table = KeyedTable(spark, path, schema, ["entity_id"])
 
     def create(self, links: DataFrame) -> None:
         """Store the distinct imported rows, unless the table exists already."""
@@ -119,7 +120,8 @@ class MatchCounts:
         was_match = F.col("freq_before") >= F.col("needed_before")
         is_match = F.col("freq_after") >= F.col("needed_after")
         status = F.when(was_match & is_match, "kept").when(is_match, "new").when(was_match, "lost")
-        compared = counts.where(was_match | is_match).select(*MATCH, "freq_before", "freq_after", status.alias("status"))
+        either = counts.where(was_match | is_match)
+        compared = either.select(*MATCH, "freq_before", "freq_after", status.alias("status"))
         return compared.fillna(0)
 
     def _thresholds(self, min_support: float, as_of: int | None, name: str) -> DataFrame:

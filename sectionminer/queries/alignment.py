@@ -8,7 +8,8 @@ from sectionminer.operators.evidence import Evidence, gather_evidence
 from sectionminer.operators.matching import greedy_matching
 from sectionminer.operators.translation import translation_probabilities
 from sectionminer.plans import mining
-from sectionminer.queries.inputs import entity_headings, linkable_tables, output_folder
+from sectionminer.queries.inputs import entity_headings, linkable_tables, load, output_folder
+from sectionminer.runtime import checkpoint
 from sectionminer.sources.tables import store_table
 
 
@@ -17,6 +18,12 @@ def align_sections(spark: SparkSession, data_dir: str, output: str | None = None
     return mining.align_sections(*linkable_tables(spark, data_dir), output_folder(spark, output, "matches"))
 
 
+def all_pair_matches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Like ``align_sections``, but each pair's ranking also holds the frequent heading pairs within one language."""
+    output = output_folder(spark, output, "all_matches")
+    return mining.align_sections(*linkable_tables(spark, data_dir), output, cross_only=False)
+
+
 def same_language_pair_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each language pair, the frequent heading pairs within one of its languages, which alignment leaves out."""
     return alignment.same_language_matches(gather_evidence(entity_headings(spark, data_dir)))
@@ -64,6 +71,17 @@ def heading_concept_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary.concept_clusters(mutual_best_matches(spark, data_dir))
 
 
+def alignment_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of three ways to select matches, on the hand-labelled pairs, for choosing among them."""
+    scores = checkpoint(alignment_scores(spark, data_dir))
+    return dictionary.check_against_labels(
+        load(spark, data_dir, "heading_labels"),
+        frequent=scores,
+        best_for_either=dictionary.best_for_either(scores),
+        mutual_best=dictionary.mutual_best_matches(scores),
+    )
+
+
 def _mutual_best_matches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Evidence]:
     evidence = gather_evidence(entity_headings(spark, data_dir), min_baskets=MIN_BASKETS)
     return dictionary.mutual_best_matches(alignment.score_matches(evidence)), evidence

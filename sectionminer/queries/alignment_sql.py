@@ -19,6 +19,12 @@ WHERE x.heading < y.heading
 GROUP BY lang_a, lang_b, lang, heading_1, heading_2, n HAVING count(*) >= ceil(0.0002::DOUBLE * n)
 """
 
+ALL_PAIR_MATCHES = f"""
+SELECT *, lang_a AS site_a, lang_b AS site_b FROM ({MATCHES})
+UNION ALL
+SELECT lang_a, lang_b, heading_1, heading_2, freq, lang, lang FROM ({SAME_LANGUAGE_MATCHES})
+"""
+
 
 def _heading_counts(side: str) -> str:
     return f"""
@@ -40,7 +46,8 @@ WHERE is_match
 def _both_directions(matches: str) -> str:
     return f"""
     WITH one_way AS MATERIALIZED ({matches})
-    SELECT lang_a AS source_lang, heading_a AS source_heading, lang_b AS target_lang, heading_b AS target_heading, freq, dice
+    SELECT lang_a AS source_lang, heading_a AS source_heading, lang_b AS target_lang, heading_b AS target_heading,
+           freq, dice
     FROM one_way
     UNION ALL
     SELECT lang_b, heading_b, lang_a, heading_a, freq, dice FROM one_way
@@ -62,6 +69,25 @@ QUALIFY row_number() OVER (PARTITION BY lang_a, lang_b, heading_a ORDER BY dice
     AND row_number() OVER (PARTITION BY lang_a, lang_b, heading_b ORDER BY dice DESC, freq DESC, heading_a) = 1
 """
 
+ALIGNMENT_ACCURACY = f"""
+WITH proposed AS (
+    SELECT 'frequent' AS method, lang_a, lang_b, heading_a, heading_b, freq FROM ({MATCHES})
+    UNION
+    SELECT 'mutual_best', lang_a, lang_b, heading_a, heading_b, freq FROM ({MUTUAL_BEST_MATCHES})
+    UNION
+    SELECT 'best_for_either', unnest([source_lang, target_lang]), unnest([target_lang, source_lang]),
+           unnest([source_heading, target_heading]), unnest([target_heading, source_heading]), freq
+    FROM ({TOP_TRANSLATIONS}) WHERE rank = 1
+), judged AS (
+    SELECT *, unnest(['frequent', 'best_for_either', 'mutual_best']) AS method
+    FROM heading_labels WHERE is_match IS NOT NULL
+)
+SELECT method, count(*) FILTER (is_match) AS n_true, count(freq) AS n_proposed,
+       count(freq) FILTER (is_match) AS n_correct,
+       n_correct / nullif(n_proposed, 0) AS precision, n_correct / nullif(n_true, 0) AS recall
+FROM judged LEFT JOIN proposed USING (method, lang_a, lang_b, heading_a, heading_b) GROUP BY method
+"""
+
 PIVOT_TRANSLATIONS = f"""
 WITH best AS MATERIALIZED ({MUTUAL_BEST_MATCHES}), bridged AS (
     SELECT x.lang_b AS lang_a, y.lang_b, x.heading_b AS heading_a, y.heading_b, x.heading_a AS pivot_heading
@@ -85,7 +111,8 @@ GROUP BY ALL
 
 CONCEPT_CLUSTERS = f"""
 WITH RECURSIVE edges AS MATERIALIZED ({_both_directions(MUTUAL_BEST_MATCHES)}), reach AS (
-    SELECT source_lang AS lang, source_heading AS heading, source_lang AS far_lang, source_heading AS far_heading FROM edges
+    SELECT source_lang AS lang, source_heading AS heading, source_lang AS far_lang, source_heading AS far_heading
+    FROM edges
     UNION
     SELECT lang, heading, target_lang, target_heading
     FROM reach JOIN edges ON source_lang = far_lang AND source_heading = far_heading

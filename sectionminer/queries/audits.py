@@ -20,7 +20,8 @@ def language_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_list_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's 50 most widespread headings beside the stop list, for keeping that list up to date."""
-    return audits.stop_list_candidates(load(spark, data_dir, "article_sections"), load(spark, data_dir, "stop_headings"))
+    stop_headings = load(spark, data_dir, "stop_headings")
+    return audits.stop_list_candidates(load(spark, data_dir, "article_sections"), stop_headings)
 
 
 def stop_list_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ FROM spread LEFT JOIN stop_headings USING (origin, heading) QUALIFY rank <= 50
 
 STOP_LIST_IMPACT = f"""
 WITH lists AS (
-    SELECT origin, 'base' AS stop_list, list(heading) AS listed FROM stop_headings WHERE NOT alignment_only GROUP BY origin
+    SELECT origin, 'base' AS stop_list, list(heading) AS listed
+    FROM stop_headings WHERE NOT alignment_only GROUP BY origin
     UNION ALL
     SELECT origin, 'alignment', list(heading) FROM stop_headings GROUP BY origin
 )
@@ -59,7 +60,8 @@ SELECT origin, stop_list, count(*) AS n_articles, sum(len(sections))::BIGINT AS
        sum(removed)::BIGINT AS n_removed, count(*) FILTER (removed = len(sections)) AS n_emptied
 FROM (
     SELECT *, len([h FOR h IN sections IF list_contains(listed, h)]) AS removed
-    FROM (SELECT *, unnest(['base', 'alignment']) AS stop_list FROM ({_ARTICLES})) LEFT JOIN lists USING (origin, stop_list)
+    FROM (SELECT *, unnest(['base', 'alignment']) AS stop_list FROM ({_ARTICLES}))
+    LEFT JOIN lists USING (origin, stop_list)
 )
 GROUP BY ALL
 """

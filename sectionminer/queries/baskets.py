@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sectionminer.functions.tokens import join_items
 from sectionminer.operators import baskets, entities, pruning
-from sectionminer.operators.sections import filter_multilingual, linked_section_rows
+from sectionminer.operators.sections import filter_multilingual, group_entity_sections, linked_section_rows
 from sectionminer.plans.mining import export_baskets
 from sectionminer.queries.inputs import (
     basket_file,
@@ -27,6 +27,12 @@ def link_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.link_articles(load(spark, data_dir, "article_sections"), unpivot_titles(spark, data_dir))
 
 
+def entity_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that each linked entity's articles cover, before any stop list: ``headings`` and their ``langs``."""
+    grouped = group_entity_sections(link_articles(spark, data_dir))
+    return grouped.select("entity_id", "sections.lang", "sections.heading").toDF("entity_id", "langs", "headings")
+
+
 def clean_section_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What alignment starts from: every heading occurrence of the multilingual entities, after the whole stop list."""
     return filter_multilingual(linked_section_rows(*linkable_tables(spark, data_dir)))

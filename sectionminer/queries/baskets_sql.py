@@ -17,6 +17,14 @@ SELECT a.page_id, a.origin, a.title, a.sections, t.entity_id
 FROM article_sections a JOIN ({TITLES}) t ON a.origin = t.lang AND a.title = t.title
 """
 
+ENTITY_SECTIONS = f"""
+SELECT entity_id, [t[1] FOR t IN tagged] AS langs, [t[2] FOR t IN tagged] AS headings
+FROM (
+    SELECT entity_id, list_sort(flatten(list([[origin, h] FOR h IN sections IF h IS NOT NULL]))) AS tagged
+    FROM ({LINKED_ARTICLES}) GROUP BY entity_id
+)
+"""
+
 CLEAN_SECTION_ROWS = f"""
 SELECT * FROM ({section_rows_of()}) QUALIFY count(DISTINCT lang) OVER (PARTITION BY entity_id) >= 2
 """

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sectionminer.operators.articles import catalogue_pages
+from sectionminer.defaults import SINGLE_LANGUAGE_CONFIDENCE, SINGLE_LANGUAGE_SUPPORT
+from sectionminer.operators.articles import catalogue_pages, to_articles
+from sectionminer.operators.baskets import site_baskets
 from sectionminer.operators.entities import filter_linked_entities, sitelinks_long, sitelinks_wide, unpivot_titles
 from sectionminer.operators.redirects import resolve_links
-from sectionminer.operators.rules import rules_as_text
+from sectionminer.operators.rules import association_rules, rules_as_text
 from sectionminer.plans import end_to_end, imports
 from sectionminer.queries.inputs import load, output_folder
 from sectionminer.runtime import new_folder, run_together
@@ -43,7 +45,8 @@ def page_dump_report(spark: SparkSession, data_dir: str, output: str | None = No
 
 def entity_dump_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Account for every entity line by what the import does with it. Unusable lines are set aside in ``output``."""
-    return imports.validate_entity_lines(load(spark, data_dir, "entity_dump"), output_folder(spark, output, "bad_lines"))
+    output = output_folder(spark, output, "bad_lines")
+    return imports.validate_entity_lines(load(spark, data_dir, "entity_dump"), output)
 
 
 def resolve_redirected_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +68,8 @@ def dumps_to_multilingual_rules(spark: SparkSession, data_dir: str, output: str
     """Go from the dumps to association rules over all languages."""
     output = output_folder(spark, output, "dumps_to_rules")
     stop_headings = load(spark, data_dir, "stop_headings")
-    return rules_as_text(end_to_end.dumps_to_rules(spark, _dump_files(spark, data_dir), output, stop_headings=stop_headings))
+    rules = end_to_end.dumps_to_rules(spark, _dump_files(spark, data_dir), output, stop_headings=stop_headings)
+    return rules_as_text(rules)
 
 
 def dumps_to_alignment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -75,6 +79,14 @@ def dumps_to_alignment(spark: SparkSession, data_dir: str, output: str | None =
     return end_to_end.dumps_to_alignment(spark, _dump_files(spark, data_dir), output, stop_headings=stop_headings)
 
 
+def dumps_to_site_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from the page dumps to single-language rules for every site, each mined on its own but all in one job."""
+    articles = to_articles(valid_pages(load(spark, data_dir, "page_dump")))
+    baskets = site_baskets(articles.select("origin", "text"), load(spark, data_dir, "stop_headings"))
+    rules = association_rules(baskets, SINGLE_LANGUAGE_SUPPORT, SINGLE_LANGUAGE_CONFIDENCE, by=["origin"])
+    return rules_as_text(rules, "origin")
+
+
 def _page_dump_files(spark: SparkSession, data_dir: str, min_files: int = 1) -> dict[str, str]:
     folder = new_folder(spark, "page_dumps")
     write_page_dumps(load(spark, data_dir, "page_dump"), folder, min_files=min_files)

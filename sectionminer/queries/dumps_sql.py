@@ -8,9 +8,11 @@ from sectionminer.queries.inputs_sql import (
     BASE_STOP_LIST,
     SITE_COLUMNS,
     SITE_LIST,
+    cleaned_headings_of,
     matches_of,
     multilingual_baskets_of,
     patterns_of,
+    raw_headings,
     rules_of,
     section_rows_of,
     sections_of,
@@ -42,7 +44,8 @@ SELECT record_no, origin,
        {_field("<text[^>]*>([^<]*)</text>")} AS text,
        page_id IS NOT NULL AND ns IS NOT NULL
            AND NOT contains(regexp_replace(page_xml, '&(lt|gt|amp|quot|apos|#[0-9]+);', '', 'g'), '&')
-           AND len(regexp_extract_all(page_xml, '<[^/]')) = len(regexp_extract_all(page_xml, '</|<[^<>]*/>')) AS is_valid
+           AND len(regexp_extract_all(page_xml, '<[^/]')) = len(regexp_extract_all(page_xml, '</|<[^<>]*/>'))
+           AS is_valid
 FROM page_dump
 """
 
@@ -51,7 +54,8 @@ SELECT * EXCLUDE (text, is_valid), coalesce(length(text), 0) AS text_chars FROM
 """
 
 IMPORTED_ARTICLES = f"""
-SELECT origin, page_id, title, revision_id, edited_at, text FROM ({_RECORDS}) WHERE is_valid AND ns = 0 AND NOT is_redirect
+SELECT origin, page_id, title, revision_id, edited_at, text
+FROM ({_RECORDS}) WHERE is_valid AND ns = 0 AND NOT is_redirect
 """
 
 PAGE_STATUS_COUNTS = f"""
@@ -117,3 +121,18 @@ FROM ({rules_of(patterns_of(f"SELECT tokens AS items FROM ({BASKETS_FROM_DUMPS})
 """
 
 MATCHES_FROM_DUMPS = matches_of(section_rows_of(IMPORTED_SECTIONS, IMPORTED_LINKS))
+
+_TYPED_SECTIONS = f"""
+SELECT origin, array_to_string({raw_headings("text")}, chr(9)) AS sections FROM ({IMPORTED_ARTICLES})
+"""
+
+_SITE_BASKETS = f"""
+SELECT origin, [h FOR h IN items IF h <> '' AND NOT list_contains(coalesce(listed, []), h)] AS items
+FROM ({cleaned_headings_of(_TYPED_SECTIONS)})
+LEFT JOIN (SELECT origin, list(heading) AS listed FROM ({BASE_STOP_LIST}) GROUP BY origin) USING (origin)
+"""
+
+SITE_RULES = f"""
+SELECT antecedent, consequent, confidence, scope AS origin
+FROM ({rules_of(patterns_of(_SITE_BASKETS, 0.00001, "origin"), 0.001)})
+"""

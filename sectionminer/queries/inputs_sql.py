@@ -38,6 +38,23 @@ def sections_of(text: str) -> str:
     return f"[{upper_cased('s')} FOR s IN {raw_headings(text)}]"
 
 
+def cleaned_headings_of(pages: str) -> str:
+    """The pages with ``items``, the cleaned list of their tab-separated ``sections``."""
+    heading = "h"
+    for marker in ("[[", "]]", "''''", "{{", "}}"):
+        heading = f"replace({heading}, '{marker}', '')"
+    return f"""
+    SELECT *, coalesce(list_filter(cleaned, lambda h, i:
+        i = list_position(cleaned, h)
+        AND NOT regexp_full_match(h, 'REFERENCES|EXTERNAL LINKS|SEE ALSO|[A-Z]|19[0-9][0-9]|200[0-9]|201[0-7]')
+    ), []) AS items
+    FROM (
+        SELECT *, [{upper_cased(heading)} FOR h IN string_split({trimmed("sections")}, chr(9))] AS cleaned
+        FROM ({pages})
+    )
+    """
+
+
 def titles_of(links: str) -> str:
     """The long form of a wide link table."""
     return f"SELECT entity_id, lang, title FROM ({links}) UNPIVOT (title FOR lang IN ({SITE_COLUMNS}))"
@@ -121,9 +138,9 @@ def rules_of(itemsets: str, confidence: float) -> str:
     return f"""
     WITH sets AS MATERIALIZED ({itemsets})
     SELECT array_to_string(a.items, chr(9)) AS antecedent, consequent, s.freq / a.freq AS confidence,
-           a.items AS others, s.freq
+           a.items AS others, s.freq, s.scope
     FROM (SELECT *, unnest(items) AS consequent FROM sets) s
-    JOIN sets a ON a.items = [item FOR item IN s.items IF item <> consequent]
+    JOIN sets a ON a.scope = s.scope AND a.items = [item FOR item IN s.items IF item <> consequent]
     WHERE s.freq / a.freq >= {confidence}::DOUBLE
     """
 
@@ -134,19 +151,7 @@ SELECT line_no,
 FROM basket_lines
 """
 
-_WITHOUT_MARKUP = "replace(replace(replace(replace(replace(h, '[[', ''), ']]', ''), '''''', ''), '{{', ''), '}}', '')"
-
-CLEANED_HEADINGS = f"""
-SELECT page_id, coalesce(list_filter(cleaned, lambda h, i:
-    i = list_position(cleaned, h)
-    AND NOT regexp_full_match(h, 'REFERENCES|EXTERNAL LINKS|SEE ALSO|[A-Z]|19[0-9][0-9]|200[0-9]|201[0-7]')
-), []) AS items
-FROM (
-    SELECT page_id, [{upper_cased(_WITHOUT_MARKUP)} FOR h IN string_split({trimmed("sections")}, chr(9))] AS cleaned
-    FROM last_revisions
-)
-"""
-
+CLEANED_HEADINGS = cleaned_headings_of("FROM last_revisions")
 ARTICLE_BASKETS = f"SELECT page_id, [h FOR h IN items IF h <> ''] AS items FROM ({CLEANED_HEADINGS})"
 
 LATEST_REVISIONS = """

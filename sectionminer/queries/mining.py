@@ -9,12 +9,12 @@ from sectionminer.defaults import (
     SINGLE_LANGUAGE_CONFIDENCE,
     SINGLE_LANGUAGE_SUPPORT,
 )
-from sectionminer.functions.sites import PAIR
-from sectionminer.operators import itemsets, rules
-from sectionminer.operators.baskets import language_pair_baskets, single_language_baskets
+from sectionminer.operators import alignment, itemsets, rules
+from sectionminer.operators.baskets import single_language_baskets
 from sectionminer.operators.itemsets import itemsets_as_text
 from sectionminer.operators.patterns import frequent_itemsets, frequent_sequences
-from sectionminer.operators.recommendations import RuleRecommender
+from sectionminer.operators.pruning import prune_rare_items
+from sectionminer.operators.recommendations import RuleRecommender, place_recommendations
 from sectionminer.operators.rules import rules_as_text, rules_from_itemsets
 from sectionminer.plans import mining
 from sectionminer.queries.inputs import (
@@ -42,6 +42,13 @@ def multilingual_rules(spark: SparkSession, data_dir: str, output: str | None =
     return rules_as_text(mining.multilingual_rules(read_baskets(spark, basket_file(spark, data_dir)), output).rules)
 
 
+def pruned_multilingual_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The multilingual rules of the baskets that are left after rare tokens are pruned; also written as JSON."""
+    output = output_folder(spark, output, "pruned_rules")
+    pruned = prune_rare_items(entity_baskets(spark, data_dir, distinct=False))
+    return rules_as_text(mining.multilingual_rules(pruned, output).rules)
+
+
 def ranked_cross_language_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the multilingual itemsets, reload them, and rank the two-heading sets that span two languages."""
     output = output_folder(spark, output, "multilingual_itemsets")
@@ -70,8 +77,7 @@ def itemset_support_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_pair_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent heading sets of each language pair on its own, which also show one-to-many correspondences."""
-    baskets = language_pair_baskets(entity_headings(spark, data_dir))
-    return itemsets_as_text(frequent_itemsets(baskets, MULTILINGUAL_SUPPORT, by=PAIR))
+    return itemsets_as_text(alignment.language_pair_itemsets(entity_headings(spark, data_dir)))
 
 
 def single_language_itemsets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -116,5 +122,12 @@ def frequent_heading_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return itemsets_as_text(sequences.where(F.size("items") > 1), "headings")
 
 
+def place_recommended_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recommended heading with the place in the article's outline where the usual order of headings puts it."""
+    outlines = article_baskets(spark, data_dir)
+    sequences = frequent_sequences(outlines, SINGLE_LANGUAGE_SUPPORT)
+    return place_recommendations(recommend_sections(spark, data_dir), outlines, sequences)
+
+
 def _exported_article_baskets(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     return mining.export_baskets(single_language_baskets(load(spark, data_dir, "last_revisions")), f"{output}/baskets")

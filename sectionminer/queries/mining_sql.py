@@ -1,6 +1,6 @@
 """The results of the itemset and rule queries in DuckDB SQL."""
 
-from sectionminer.queries.baskets_sql import LANGUAGE_PAIR_BASKETS
+from sectionminer.queries.baskets_sql import LANGUAGE_PAIR_BASKETS, PRUNED_BASKETS
 from sectionminer.queries.inputs_sql import ARTICLE_BASKETS, ENTITY_BASKETS, patterns_of, rules_of
 
 _AS_TEXT = "array_to_string(items, chr(9)) AS itemset, len(items)::INTEGER AS n_items, freq"
@@ -13,6 +13,11 @@ SINGLE_LANGUAGE_ITEMSETS = f"SELECT {_AS_TEXT} FROM ({_SINGLE_LANGUAGE_SETS})"
 MULTILINGUAL_RULES = f"SELECT antecedent, consequent, confidence FROM ({rules_of(_MULTILINGUAL_SETS, 0.005)})"
 SINGLE_LANGUAGE_RULES = f"SELECT antecedent, consequent, confidence FROM ({rules_of(_SINGLE_LANGUAGE_SETS, 0.001)})"
 
+PRUNED_RULES = f"""
+SELECT antecedent, consequent, confidence
+FROM ({rules_of(patterns_of(f"SELECT tokens AS items FROM ({PRUNED_BASKETS})", 0.0002), 0.005)})
+"""
+
 RANKED_CROSS_LANGUAGE_PAIRS = f"""
 SELECT items[1] AS token_a, items[2] AS token_b, freq, rank() OVER (ORDER BY freq DESC) AS rank
 FROM ({_MULTILINGUAL_SETS}) WHERE len(items) = 2 AND left(items[1], 2) <> left(items[2], 2)
@@ -21,7 +26,8 @@ FROM ({_MULTILINGUAL_SETS}) WHERE len(items) = 2 AND left(items[1], 2) <> left(i
 CLOSED_ITEMSETS = f"""
 WITH frequent AS MATERIALIZED ({_MULTILINGUAL_SETS}),
 supersets AS (SELECT others AS items, max(confidence) AS best FROM ({rules_of("FROM frequent", 0)}) GROUP BY others)
-SELECT {_AS_TEXT}, best IS NULL AS is_maximal FROM frequent LEFT JOIN supersets USING (items) WHERE coalesce(best, 0) < 1
+SELECT {_AS_TEXT}, best IS NULL AS is_maximal
+FROM frequent LEFT JOIN supersets USING (items) WHERE coalesce(best, 0) < 1
 """
 
 CROSS_LANGUAGE_RULE_MEASURES = f"""
@@ -98,6 +104,21 @@ def recommendations_for(baskets: str, key: str) -> str:
 
 RECOMMENDED_SECTIONS = recommendations_for(ARTICLE_BASKETS, "page_id")
 
+PLACED_RECOMMENDATIONS = f"""
+WITH orders AS (SELECT items AS two, freq FROM ({patterns_of(ARTICLE_BASKETS, 0.00001, ordered=True)})),
+places AS (
+    SELECT *, unnest(generate_series(0, len(items)))::INTEGER AS position
+    FROM ({RECOMMENDED_SECTIONS}) JOIN ({ARTICLE_BASKETS}) USING (page_id)
+), implied AS (
+    SELECT page_id, rank, heading, position, items[position] AS after_heading,
+           unnest([if(i <= position, [h, heading], [heading, h]) FOR h, i IN items]) AS two
+    FROM places
+)
+SELECT page_id, rank, heading, position, after_heading FROM implied LEFT JOIN orders USING (two)
+GROUP BY page_id, rank, heading, position, after_heading
+QUALIFY row_number() OVER (PARTITION BY page_id, rank ORDER BY coalesce(sum(freq), 0) DESC, position DESC) = 1
+"""
+
 HOLDOUT_CHECK = f"""
 WITH mined AS MATERIALIZED ({rules_of(patterns_of(f"{ARTICLE_BASKETS} WHERE page_id % 5 <> 0", 0.00001), 0.001)})
 SELECT antecedent, consequent, confidence, count(page_id) AS test_covered,

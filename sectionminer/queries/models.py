@@ -23,7 +23,7 @@ from sectionminer.sources.tables import store_table, write_table
 
 
 def heading_match_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn which heading pairs are translations, save the model to ``output``, and score the held-out pairs with it."""
+    """Learn which heading pairs are translations, save the model to ``output``, and score the held-out pairs."""
     output = output_folder(spark, output, "match_classifier")
     described = checkpoint(describe_pairs(load(spark, data_dir, "heading_labels"), entity_headings(spark, data_dir)))
     train_classifier(described.where(~F.col("held_out"))).save(output)

@@ -41,7 +41,9 @@ WITH history AS (
     SELECT origin, page_id,
            [h FOR h IN earlier IF NOT list_contains(later, h)] AS gone,
            [h FOR h IN later IF NOT list_contains(earlier, h)] AS come
-    FROM (SELECT *, lag(later) OVER (PARTITION BY origin, page_id ORDER BY edited_at, revision_id) AS earlier FROM history)
+    FROM (
+        SELECT *, lag(later) OVER (PARTITION BY origin, page_id ORDER BY edited_at, revision_id) AS earlier FROM history
+    )
 )
 SELECT origin, gone[1] AS old_heading, come[1] AS new_heading, count(*) AS n_renames, count(DISTINCT page_id) AS n_pages
 FROM edits WHERE len(gone) = 1 AND len(come) = 1 GROUP BY ALL

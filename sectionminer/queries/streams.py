@@ -1,4 +1,4 @@
-"""Queries that replay a table through a streaming job, with one stop and restart, and return the job's final table."""
+"""Queries that replay a table through a streaming job, stopping and resuming it, and return its final table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -20,7 +20,9 @@ WHERE received_at <= edited_at + INTERVAL 24 HOURS GROUP BY ALL
 """
 
 REVISION_RECOMMENDATIONS = recommendations_for(
-    f"SELECT DISTINCT revision_id, page_id, {sections_of('text')} AS items FROM article_revisions WHERE origin = 'enwiki'",
+    f"""
+    SELECT DISTINCT revision_id, page_id, {sections_of("text")} AS items FROM article_revisions WHERE origin = 'enwiki'
+    """,
     "revision_id, page_id",
 )
 

@@ -126,7 +126,7 @@ def write_page_dumps(
 
 
 def _site_map(numbers: Mapping[str, int]) -> Column:
-    return F.map_from_arrays(F.lit(list(numbers)).cast("array<string>"), F.lit(list(numbers.values())).cast("array<int>"))
+    return F.create_map(*(F.lit(value) for entry in numbers.items() for value in entry)).cast("map<string, int>")
 
 
 def parse_entities(lines: DataFrame) -> DataFrame:

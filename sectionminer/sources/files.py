@@ -30,11 +30,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def count_data_files(spark: SparkSession, path: str) -> int:
-    """The number of files at any depth under ``path`` that Spark would read."""
-    return len(spark.read.text(path, recursiveFileLookup=True).inputFiles())
-
-
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -103,7 +103,7 @@ class KeyedTable(_VersionedTable):
             self._write(self.read(), changes[0].version, _SNAPSHOT)
 
     def add(self, counts: DataFrame, version: int) -> None:
-        """Add the rows' numbers to those stored under the same key, unless the table has reached ``version`` already."""
+        """Add the rows' numbers to those stored under their key, unless the table has reached ``version`` already."""
         counts = checkpoint(counts.select(*self.schema.names))
         stored = self.read().join(broadcast_if_small(counts.select(*self.key)), self.key, "left_semi")
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]

@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sectionminer import schemas
 from sectionminer.defaults import SITES
-from sectionminer.functions.headings import page_sections
 from sectionminer.functions.records import utc_date
 from sectionminer.functions.tokens import distinct_items
 from sectionminer.operators.articles import extract_sections, to_articles
@@ -83,20 +82,16 @@ class DailyHeadingCounts(StreamJob):
         delay = F.unix_micros("received_at") - F.unix_micros("edited_at")
         is_late = delay > self.max_delay // timedelta(microseconds=1)
 
-        # A stream cannot count distinct values. So each heading is sighted once on its revision and once on its page,
-        # repeated sightings are dropped, and the rest is counted.
-        carriers = F.create_map(F.lit(False), F.col("revision_id"), F.lit(True), F.col("page_id"))
+        # A stream cannot count distinct values. So a revision is sighted once with all its headings, and its page once
+        # with each; repeated sightings are dropped, and the headings of the rest are counted.
+        on_page = F.transform("headings", lambda heading: _sighting(True, "page_id", F.array(heading)))
+        sightings = F.array_append(on_page, _sighting(False, "revision_id", F.col("headings")))
         counts = (
-            arriving.where(~is_late)
-            .select(
-                utc_date("edited_at").alias("edit_day"),
-                "origin",
-                "revision_id",
-                "page_id",
-                F.explode(distinct_items(page_sections("text"))).alias("heading"),
-            )
-            .select(*self._KEY, F.explode(carriers).alias("is_page", "carrier_id"))
+            extract_sections(arriving.where(~is_late))
+            .withColumn("headings", distinct_items("sections"))
+            .select(utc_date("edited_at").alias("edit_day"), "origin", F.inline(sightings))
             .dropDuplicates()
+            .withColumn("heading", F.explode("headings"))
             .groupBy(*self._KEY)
             .agg(F.count_if(~F.col("is_page")).alias("n_revisions"), F.count_if("is_page").alias("n_pages"))
         )
@@ -107,6 +102,10 @@ class DailyHeadingCounts(StreamJob):
         }
 
 
+def _sighting(is_page: bool, carrier_id: str, headings: Column) -> Column:
+    return F.struct(F.lit(is_page).alias("is_page"), F.col(carrier_id).alias("carrier_id"), headings.alias("headings"))
+
+
 class RevisionRecommendations(StreamJob):
     """Append the recommended headings of each arriving revision of one site, from the rules at ``rules_path``."""
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sectionminer.defaults import MIN_BASKETS, MIN_LANGUAGES, MULTILINGUAL_SUPPORT, SITES
+from sectionminer.defaults import MIN_BASKETS, MULTILINGUAL_SUPPORT, SITES
 from sectionminer.functions.thresholds import min_count
 from sectionminer.functions.tokens import item_language
-from sectionminer.operators.baskets import count_items_and_baskets, group_entity_sections, parse_baskets, split_fields
+from sectionminer.operators.baskets import count_items_and_baskets, entity_tokens, parse_baskets, split_fields
 from sectionminer.operators.cooccurrence import count_cooccurrences
 from sectionminer.operators.sections import linked_section_rows
 from sectionminer.operators.stop_lists import base_stop_list
@@ -52,7 +52,7 @@ class EntityBaskets(StreamJob):
 
     def _sinks(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         rows = linked_section_rows(arriving, self.links, self.stop_headings, self.sites)
-        baskets = group_entity_sections(rows, distinct=True).where(F.col("n_langs") >= MIN_LANGUAGES)
+        baskets = entity_tokens(rows, distinct=True).withColumn("n_langs", F.size("langs"))
         return {"baskets": keep_current(self.table, baskets)}
 
 
@@ -73,13 +73,18 @@ class CrossLanguagePairs(StreamJob):
     _PAIR = ("token_a", "token_b")
 
     def __init__(
-        self, spark: SparkSession, output: str, min_support: float = MULTILINGUAL_SUPPORT, min_baskets: int = MIN_BASKETS
+        self,
+        spark: SparkSession,
+        output: str,
+        min_support: float = MULTILINGUAL_SUPPORT,
+        min_baskets: int = MIN_BASKETS,
     ):
         super().__init__(spark, output)
         self.min_support = min_support
         self.min_baskets = min_baskets
         pair_schema = "token_a string, token_b string, freq bigint"
-        self.archive = AppendTable(spark, f"{output}/baskets", "batch_id bigint, row_id bigint, items array<string>, weight bigint")
+        basket_schema = "batch_id bigint, row_id bigint, items array<string>, weight bigint"
+        self.archive = AppendTable(spark, f"{output}/baskets", basket_schema)
         self.token_counts = KeyedTable(spark, f"{output}/token_counts", "token string, freq bigint", ["token"])
         self.watched = KeyedTable(spark, f"{output}/watched_tokens", "token string", ["token"])
         self.pair_counts = KeyedTable(spark, f"{output}/pair_counts", pair_schema, self._PAIR)

@@ -74,6 +74,8 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the stored keys for the progress report costs an extra lookup for every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         # Adaptive execution does not merge state partitions, and each one costs a store and a file per batch.
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }

@@ -4,23 +4,23 @@ from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectionminer.runtime import run_together
 from sectionminer.sources.dumps import write_page_dumps
-from sectionminer.sources.files import count_data_files
 from sectionminer.sources.tables import write_table
 from sectionminer.sources.text import write_raw_lines
 from sectionminer.streaming.job import StreamJob
 from sectionminer.streaming.sources import stream_lines, stream_page_records, stream_table
 
+DELIVERIES = 3
+
 
 class FileFormat(NamedTuple):
     """How rows land as files, and how a folder of such files is read as a stream."""
 
     land: Callable[[DataFrame, str], None]
-    stream: Callable[..., DataFrame]
+    stream: Callable[[SparkSession, str], DataFrame]
 
 
 LINE_FILES = FileFormat(write_raw_lines, stream_lines)
@@ -42,19 +42,15 @@ def split_by_arrival(rows: DataFrame, arrival: Column, n_parts: int) -> list[Dat
     return [*parts, rows]
 
 
-def replay(job: StreamJob, rows: DataFrame, arrival: Column, files: FileFormat) -> DataFrame:
-    """Deliver all rows to ``<job output>/landing`` in three parts, and return the job's result.
+def replay(
+    job: StreamJob, rows: DataFrame, arrival: Column, files: FileFormat, n_deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Deliver all rows to ``<job output>/landing`` in successive parts, and return the job's result.
 
-    The job works off the first two deliveries in two batches and stops. It is then started again from its saved
-    progress for the third.
+    Each delivery is one batch. The job stops after it, and resumes from its saved progress for the next.
     """
-    spark = job.spark
     landing = f"{job.output}/landing"
-    parts = split_by_arrival(rows, arrival, 3)
-    *early, late = (partial(files.land, part, f"{landing}/delivery-{number}") for number, part in enumerate(parts))
-
-    run_together(spark, *early)
-    job.catch_up(files.stream(spark, landing, files_per_batch=(count_data_files(spark, landing) + 1) // 2))
-    late()
-    job.catch_up(files.stream(spark, landing))
+    for number, part in enumerate(split_by_arrival(rows, arrival, n_deliveries)):
+        files.land(part, f"{landing}/delivery-{number}")
+        job.catch_up(files.stream(job.spark, landing))
     return job.result()

@@ -46,4 +46,5 @@ def components(edges: Iterable[tuple]) -> dict:
 def area_under_roc(scored: Iterable[tuple[float, bool]]) -> float:
     scored = list(scored)
     matches, others = ([score for score, verdict in scored if verdict is wanted] for wanted in (True, False))
-    return sum((match > other) + (match == other) / 2 for match in matches for other in others) / len(matches) / len(others)
+    wins = sum((match > other) + (match == other) / 2 for match in matches for other in others)
+    return wins / (len(matches) * len(others))

@@ -1,4 +1,4 @@
-"""A small encyclopedia with odd rows of every kind. All of it, the damaged records included, is made up for the tests."""
+"""A small encyclopedia with odd rows of every kind. All of it, damaged records included, is made up for the tests."""
 
 import bz2
 import json
@@ -18,7 +18,8 @@ TOPICS = ["history", "life", "works", "géographie", "climate", "plot", "cast"]
 
 
 def page_xml(page_id, title: str, text: str = "Text.", ns=0, redirect: str | None = None, revision_id=1) -> str:
-    redirect_tag = "" if redirect is None else f"<redirect title={quoteattr(redirect)} />" if redirect else "<redirect />"
+    target = f" title={quoteattr(redirect)}" if redirect else ""
+    redirect_tag = "" if redirect is None else f"<redirect{target} />"
     return (
         f"<page>\n  <title>{escape(title)}</title>\n  <ns>{ns}</ns>\n  <id>{page_id}</id>\n  {redirect_tag}"
         f"<revision>\n<id>{revision_id}</id><timestamp>2024-03-01T10:00:00Z</timestamp>"
@@ -87,7 +88,7 @@ def _outline(rng: random.Random, site: str, topics: list[str]) -> list[str]:
 
 
 def _page_dump(outlines: dict) -> list[tuple]:
-    records = [(site, page_xml(number, title, page_text(outline))) for (site, number, title), outline in outlines.items()]
+    records = [(site, page_xml(*page, page_text(outline))) for (site, *page), outline in outlines.items()]
     odd = [
         page_xml(900, "Talk & more", ns=1),
         page_xml(901, "Old name", redirect="Older name"),

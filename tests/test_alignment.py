@@ -49,7 +49,11 @@ def test_one_job_for_all_pairs_equals_mining_each_pair_with_mllib(spark, cross_o
 
 def test_an_entity_with_only_rare_headings_in_a_site_still_counts_for_that_pair(spark):
     entities = [("A", "X"), ("A", "X"), ("A", "rare"), ("other", "odd")]
-    section_rows = [(f"Q{n}", *placed) for n, entity in enumerate(entities) for placed in zip(SITES, entity, strict=False)]
+    section_rows = [
+        (f"Q{number}", site, heading)
+        for number, entity in enumerate(entities)
+        for site, heading in zip(SITES, entity, strict=False)
+    ]
     scores = score_matches(gather_evidence(frame(spark, section_rows, SECTION_ROWS), SITES, 0.5))
     assert_same_rows(scores, [("enwiki", "itwiki", "A", "X", 2, 3, 2, 2 / 3, 1.0, 4 / 3, 0.8)])
 

@@ -66,7 +66,8 @@ def test_size_quantiles_are_within_their_bounds(spark, data_dir):
 
 
 def test_the_preview_of_a_small_input_is_exact(spark, data_dir):
-    exact = sql_rows(data_dir, f"{mining_sql.MULTILINGUAL_ITEMSETS} WHERE freq >= 10")
+    threshold = max(0.002 * len(line_baskets(data_dir)), 10)
+    exact = sql_rows(data_dir, f"{mining_sql.MULTILINGUAL_ITEMSETS} WHERE freq >= {threshold}")
     assert_same_rows(audits.approx_itemsets(spark, data_dir), exact)
 
 
@@ -88,7 +89,8 @@ def test_the_preview_of_a_large_input_is_sampled_and_within_its_bounds(spark):
 def test_similar_headings_are_exact_and_few_are_missed(spark, data_dir):
     baskets = line_baskets(data_dir).values()
     counts = Counter(token for basket in baskets for token in basket)
-    together = Counter(pair for basket in baskets for pair in combinations(sorted(t for t in basket if counts[t] >= 5), 2))
+    common = (sorted(token for token in basket if counts[token] >= 5) for basket in baskets)
+    together = Counter(pair for tokens in common for pair in combinations(tokens, 2))
     similarity = {(a, b): both / (counts[a] + counts[b] - both) for (a, b), both in together.items() if a[:2] != b[:2]}
     qualifying = {(*pair, jaccard) for pair, jaccard in similarity.items() if jaccard >= 0.2}
 

@@ -30,7 +30,8 @@ def test_page_sections_follow_the_rules_for_level_two_headings(spark):
 
 
 @pytest.mark.parametrize(
-    ("adjacent", "plain_pattern"), [(False, r"(?:^|[^=])==([^=\n\r]+)==(?:[^=]|$)"), (True, r"(?<!=)==([^=\n\r]+)==(?!=)")]
+    ("adjacent", "plain_pattern"),
+    [(False, r"(?:^|[^=])==([^=\n\r]+)==(?:[^=]|$)"), (True, r"(?<!=)==([^=\n\r]+)==(?!=)")],
 )
 def test_the_fast_heading_patterns_find_what_the_plain_ones_find(spark, adjacent, plain_pattern):
     rng = random.Random(1)
@@ -66,7 +67,8 @@ def test_lines_split_into_items(spark):
 
 def test_items_join_into_a_line_with_an_optional_count(spark):
     assert evaluate(spark, tokens.join_items, [["a", "", "b"], []], "array<string>") == ["a\t\tb", ""]
-    assert evaluate(spark, lambda items: tokens.join_items(items, F.lit(3)), [["a", "b"]], "array<string>") == ["a\tb\t3"]
+    with_count = evaluate(spark, lambda items: tokens.join_items(items, F.lit(3)), [["a", "b"]], "array<string>")
+    assert with_count == ["a\tb\t3"]
 
 
 def test_tokens_carry_their_language(spark):

@@ -39,7 +39,8 @@ def test_redirects_are_followed_through_long_chains_to_articles_dead_ends_and_lo
         ("no target", None),
     ]
     pages = [("enwiki", 0, title, True, target) for title, target in redirects]
-    pages += [("enwiki", 0, "step 0", False, None), ("enwiki", 1, "dead 0", False, None), ("itwiki", 0, "dead 0", False, None)]
+    others = [("enwiki", 0, "step 0"), ("enwiki", 1, "dead 0"), ("itwiki", 0, "dead 0")]
+    pages += [(*page, False, None) for page in others]
     expected = {
         "step 0": ("direct", "step 0", 0),
         "step 37": ("redirected", "step 0", 37),
@@ -50,8 +51,9 @@ def test_redirects_are_followed_through_long_chains_to_articles_dead_ends_and_lo
         "ring 1": ("loop", None, None),
         "into the ring": ("loop", None, None),
     }
+    titles = [("Q1", "enwiki", title) for title in [*expected, "fork"]]
     resolved = resolve_links(
-        frame(spark, [("Q1", "enwiki", title) for title in [*expected, "fork"]], "entity_id string, lang string, title string"),
+        frame(spark, titles, "entity_id string, lang string, title string"),
         frame(spark, pages, "origin string, ns bigint, title string, is_redirect boolean, redirect_title string"),
     )
     assert_same_rows(resolved, [("Q1", "enwiki", title, *outcome) for title, outcome in expected.items()])
@@ -60,7 +62,8 @@ def test_redirects_are_followed_through_long_chains_to_articles_dead_ends_and_lo
 @pytest.mark.parametrize("n_slices", [1, 7, 150])
 def test_renames_do_not_depend_on_how_the_history_is_sliced(spark, n_slices):
     rng = random.Random(1)
-    history = sorted((rng.randrange(150), number, frozenset(rng.sample("ABCD", rng.randint(0, 2)))) for number in range(200))
+    outlines = [frozenset(rng.sample("ABCD", rng.randint(0, 2))) for _ in range(200)]
+    history = sorted((rng.randrange(150), number, outline) for number, outline in enumerate(outlines))
     revisions = [
         (number, "enwiki", 1, "Title", START + timedelta(seconds=second), START, page_text(headings))
         for second, number, headings in rng.sample(history, 200) + history[:20]

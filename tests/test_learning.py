@@ -31,16 +31,17 @@ def closest(vectors: dict[str, tuple], limit: int) -> list[tuple]:
     for token, direction in unit.items():
         for lang in {other[:2] for other in unit} - {token[:2]}:
             ranked = sorted((-float(direction @ unit[other]), other) for other in unit if other[:2] == lang)
-            found += [(token, lang, rank, other, -cosine) for rank, (cosine, other) in enumerate(ranked[:limit], start=1)]
+            found += [(token, lang, rank + 1, other, -cosine) for rank, (cosine, other) in enumerate(ranked[:limit])]
     return found
 
 
 def test_the_classifier_separates_held_out_matches_from_non_matches(spark, large_data):
     scores = {label_id: score for label_id, score, _ in rows(models.heading_match_classifier(spark, large_data))}
     entities = Counter(row[1:] for row in set(sql_rows(large_data, baskets_sql.CLEAN_SECTION_ROWS)))
+    labels = table_rows(large_data, "heading_labels")
     well_attested = [
         (scores[label_id], is_match)
-        for label_id, lang_a, heading_a, lang_b, heading_b, is_match, held_out in table_rows(large_data, "heading_labels")
+        for label_id, lang_a, heading_a, lang_b, heading_b, is_match, held_out in labels
         if held_out and min(entities[lang_a, heading_a], entities[lang_b, heading_b]) >= 20
     ]
     assert len(well_attested) >= 200
@@ -50,7 +51,7 @@ def test_the_classifier_separates_held_out_matches_from_non_matches(spark, large
 def test_held_out_verdicts_do_not_influence_the_scores(spark, odd_data, tmp_path):
     tables = odd_tables()
     labels = tables["heading_labels"]
-    tables["heading_labels"] = [(*pair, not is_match if held_out else is_match, held_out) for *pair, is_match, held_out in labels]
+    tables["heading_labels"] = [(*label[:5], not label[5], True) if label[6] else label for label in labels]
     scored = rows(models.heading_match_classifier(spark, odd_data))
     assert_same_rows(models.heading_match_classifier(spark, write_tables(tmp_path, **tables)), scored)
 
@@ -67,7 +68,7 @@ def test_the_classifier_needs_labels(spark, empty_data):
 def test_the_blocked_neighbour_search_is_exact_with_ties_and_zero_vectors(spark):
     directions = [(1, 0), (2, 0), (0, 0), (3, 4), (-1, 0), (0, 1), (1, 0)]
     names = ["a", "b", "c", "d", "e", "Ａ", "\U0001f3b2"]
-    vectors = {f"{lang}:{name}": vector for lang in ("en", "it") for name, vector in zip(names, directions, strict=True)}
+    vectors = {f"{lang}:{name}": directions[place] for lang in ("en", "it") for place, name in enumerate(names)}
     vectors["x"] = (0, -1)
     found = nearest_neighbours(frame(spark, vectors.items(), "token string, vector array<float>"), 4, block_tokens=3)
     assert_same_rows(found, closest(vectors, 4))
@@ -114,7 +115,8 @@ def test_the_recommender_fills_every_list_and_beats_popularity(spark, data_dir,
 def test_hidden_headings_do_not_influence_the_recommendations(spark, tmp_path_factory):
     def recommendations(hidden):
         pages = [(page_id, f"life\tworks {page_id % 3}\t{'end' if page_id % 5 else hidden}") for page_id in range(30)]
-        return rows(models.learned_section_recommender(spark, write_tables(tmp_path_factory.mktemp("data"), last_revisions=pages)))
+        tables = write_tables(tmp_path_factory.mktemp("data"), last_revisions=pages)
+        return rows(models.learned_section_recommender(spark, tables))
 
     found = recommendations("end")
     assert_same_rows(recommendations("surprise"), found)
@@ -124,11 +126,12 @@ def test_hidden_headings_do_not_influence_the_recommendations(spark, tmp_path_fa
 def test_cluster_distances_are_to_the_true_means_and_far_below_one_cluster(spark, data_dir, output):
     members = sorted(rows(models.outline_clusters(spark, data_dir, output)))
     vocabulary = sorted(vocabulary_counts(data_dir))
-    baskets = {line_no: known for line_no, basket in line_baskets(data_dir).items() if (known := basket & set(vocabulary))}
+    baskets = {line: known for line, basket in line_baskets(data_dir).items() if (known := basket & set(vocabulary))}
     assert [line_no for line_no, _, _ in members] == sorted(baskets)
     assert len({(baskets[line_no], cluster) for line_no, cluster, _ in members}) == len(set(baskets.values()))
 
-    vectors = np.array([[(token in baskets[row[0]]) / math.sqrt(len(baskets[row[0]])) for token in vocabulary] for row in members])
+    in_order = [baskets[line_no] for line_no in sorted(baskets)]
+    vectors = np.array([[(token in basket) / math.sqrt(len(basket)) for token in vocabulary] for basket in in_order])
     clusters, distances = np.array([row[1] for row in members]), np.array([row[2] for row in members])
     stored = spark.read.parquet(output).collect()
     assert {row.cluster_id: row.size for row in stored} == Counter(clusters.tolist())
@@ -153,7 +156,7 @@ def test_every_basket_is_a_whole_mixture_of_whole_topics(spark, data_dir, output
 
 def test_topics_recover_planted_groups_of_headings(spark):
     rng = np.random.default_rng(1)
-    groups = [[f"{lang}:{subject} {number}" for lang in ("en", "it") for number in range(4)] for subject in ("film", "town")]
+    groups = [[f"{lang}:{kind} {number}" for lang in ("en", "it") for number in range(4)] for kind in ("film", "town")]
     baskets = [rng.choice(groups[number % 2], 5, replace=False).tolist() for number in range(600)]
     _, mixtures = learn_topics(basket_frame(spark, baskets), n_topics=2)
     leading = Counter((basket_id % 2, topic) for basket_id, topic, _ in rows(mixtures.where("weight > 0.75")))

@@ -39,7 +39,8 @@ def test_sequences_equal_brute_force(spark, task_items):
 @pytest.mark.parametrize("task_items", TASK_SIZES[:2])
 def test_each_group_is_mined_against_its_own_size(spark, task_items):
     groups = {"small": random_lists(3, 12), None: random_lists(4, 120)}
-    baskets = frame(spark, [(name, items) for name in groups for items in groups[name]], "name string, items array<string>")
+    named = [(name, items) for name in groups for items in groups[name]]
+    baskets = frame(spark, named, "name string, items array<string>")
     expected = [
         (name, *itemset)
         for name, members in groups.items()

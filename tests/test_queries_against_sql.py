@@ -34,6 +34,7 @@ SQL = {
     dumps.dumps_to_baskets_resumable: dumps_sql.BASKETS_FROM_DUMPS,
     dumps.dumps_to_multilingual_rules: dumps_sql.RULES_FROM_DUMPS,
     dumps.dumps_to_alignment: dumps_sql.MATCHES_FROM_DUMPS,
+    dumps.dumps_to_site_rules: dumps_sql.SITE_RULES,
     revisions.merge_language_sections: revisions_sql.MERGED_SECTIONS,
     revisions.extract_adjacent_headings: revisions_sql.ADJACENT_SECTIONS,
     revisions.build_last_revisions: revisions_sql.LAST_RAW_SECTIONS,
@@ -43,6 +44,7 @@ SQL = {
     revisions.refresh_alignment: revisions_sql.MATCH_CHANGES,
     baskets.unpivot_titles: baskets_sql.TITLES,
     baskets.link_articles: baskets_sql.LINKED_ARTICLES,
+    baskets.entity_sections: baskets_sql.ENTITY_SECTIONS,
     baskets.clean_section_rows: baskets_sql.CLEAN_SECTION_ROWS,
     baskets.multilingual_baskets: baskets_sql.MULTILINGUAL_BASKETS,
     baskets.language_pair_baskets: baskets_sql.LANGUAGE_PAIR_BASKETS,
@@ -53,6 +55,7 @@ SQL = {
     baskets.prune_cutoff_sweep: baskets_sql.CUTOFF_SWEEP,
     mining.multilingual_itemsets: mining_sql.MULTILINGUAL_ITEMSETS,
     mining.multilingual_rules: mining_sql.MULTILINGUAL_RULES,
+    mining.pruned_multilingual_rules: mining_sql.PRUNED_RULES,
     mining.ranked_cross_language_pairs: mining_sql.RANKED_CROSS_LANGUAGE_PAIRS,
     mining.closed_and_maximal_itemsets: mining_sql.CLOSED_ITEMSETS,
     mining.cross_language_rule_measures: mining_sql.CROSS_LANGUAGE_RULE_MEASURES,
@@ -64,7 +67,9 @@ SQL = {
     mining.recommend_sections: mining_sql.RECOMMENDED_SECTIONS,
     mining.rule_holdout_check: mining_sql.HOLDOUT_CHECK,
     mining.frequent_heading_sequences: mining_sql.HEADING_SEQUENCES,
+    mining.place_recommended_sections: mining_sql.PLACED_RECOMMENDATIONS,
     alignment.align_sections: alignment_sql.MATCHES,
+    alignment.all_pair_matches: alignment_sql.ALL_PAIR_MATCHES,
     alignment.same_language_pair_matches: alignment_sql.SAME_LANGUAGE_MATCHES,
     alignment.alignment_scores: alignment_sql.MATCH_SCORES,
     alignment.top_heading_translations: alignment_sql.TOP_TRANSLATIONS,
@@ -73,6 +78,7 @@ SQL = {
     alignment.pivot_translations: alignment_sql.PIVOT_TRANSLATIONS,
     alignment.missing_sections_across_languages: alignment_sql.MISSING_SECTIONS,
     alignment.heading_concept_clusters: alignment_sql.CONCEPT_CLUSTERS,
+    alignment.alignment_accuracy: alignment_sql.ALIGNMENT_ACCURACY,
     audits.link_coverage: audits_sql.LINK_COVERAGE,
     audits.language_pair_overlap: audits_sql.LANGUAGE_PAIR_OVERLAP,
     audits.stop_list_candidates: audits_sql.STOP_LIST_CANDIDATES,

@@ -22,7 +22,9 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.mark.parametrize(("query", "parser"), [(dumps.read_page_dump, "from_xml"), (dumps.read_entity_sitelinks, "from_json")])
+@pytest.mark.parametrize(
+    ("query", "parser"), [(dumps.read_page_dump, "from_xml"), (dumps.read_entity_sitelinks, "from_json")]
+)
 def test_a_dump_is_parsed_once_without_a_shuffle_or_python(spark, small_data, plan_of, query, parser):
     plan = plan_of(query(spark, small_data))
     assert plan.count(f"{parser}(") == 1

@@ -30,7 +30,7 @@ def test_closed_and_maximal_sets_are_judged_against_all_supersets(itemsets):
 def test_a_productive_rule_beats_every_simpler_rule(itemsets):
     expected = []
     for (antecedent, consequent), confidence in RULES.items():
-        simpler = [value for (other, same), value in RULES.items() if same == consequent and set(other) < set(antecedent)]
+        simpler = [RULES[other, same] for other, same in RULES if same == consequent and set(other) < set(antecedent)]
         best = max([ITEMSETS[consequent,] / len(BASKETS), *simpler])
         if confidence >= 0.5 and confidence > best:
             expected.append((antecedent, consequent, confidence, best))
@@ -60,6 +60,7 @@ def test_the_index_finds_each_contained_set_and_prefix_once(spark):
 
 def test_only_two_token_sets_are_pairs(spark):
     across, within = (["enwiki:A", "eswiki:A:B"], 1), (["enwiki:A", "enwiki:B"], 1)
-    sets = frame(spark, [across, within, (["enwiki:A"], 1), (["dewiki:A", "enwiki:A", "eswiki:A"], 1)], schemas.ITEMSETS)
+    other_sizes = [(["enwiki:A"], 1), (["dewiki:A", "enwiki:A", "eswiki:A"], 1)]
+    sets = frame(spark, [across, within, *other_sizes], schemas.ITEMSETS)
     assert_same_rows(cross_language_pairs(sets), [across])
     assert_same_rows(cross_language_pairs(sets, cross_only=False), [across, within])

@@ -26,7 +26,9 @@ def test_only_a_local_session_falls_back_on_a_temporary_folder():
 
 
 @pytest.mark.parametrize(("text_length", "is_broadcast"), [(10, True), (1000, False)])
-def test_broadcasting_depends_on_the_measured_bytes(spark, without_broadcasts, monkeypatch, capsys, text_length, is_broadcast):
+def test_broadcasting_depends_on_the_measured_bytes(
+    spark, without_broadcasts, monkeypatch, capsys, text_length, is_broadcast
+):
     monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", 5000)
     side = spark.range(10).withColumn("nested", F.array(F.struct(F.lit("x" * text_length).alias("text"))))
     spark.range(100).join(runtime.broadcast_if_small(side), "id").explain()

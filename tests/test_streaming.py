@@ -1,4 +1,3 @@
-from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
@@ -104,8 +103,8 @@ def test_the_published_pairs_are_exact_after_every_batch(spark, landing, output)
         forget_last_commit(output)
 
         seen += batch
-        frequent = Counter(brute_force.itemset_counts(seen, required_count(len(seen), 0.25, 2)))
-        across = [(*items, freq) for items, freq in frequent.items() if len(items) == 2 and items[0][:2] != items[1][:2]]
+        frequent = brute_force.itemset_counts(seen, required_count(len(seen), 0.25, 2))
+        across = [(*items, freq) for items, freq in frequent.items() if len(items) == len({t[:2] for t in items}) == 2]
         assert_same_rows(job.result(), across)
         drawn_up.append(job.watched.version)
     assert drawn_up == [0, 0, 2, 2]

@@ -25,18 +25,21 @@ def test_itemsets_are_valid_json_and_come_back_unchanged(spark, output):
 def test_rules_are_valid_json_and_come_back_unchanged(spark, output):
     rule = (AWKWARD[1:], AWKWARD[0], 1 / 3)
     text.write_rules(frame(spark, [rule], "antecedent array<string>, consequent string, confidence double"), output)
-    assert json.loads(*text_lines(output)) == {"antecedent": AWKWARD[1:], "consequent": AWKWARD[:1], "confidence": 1 / 3}
+    stored = json.loads(*text_lines(output))
+    assert stored == {"antecedent": AWKWARD[1:], "consequent": AWKWARD[:1], "confidence": 1 / 3}
     assert_same_rows(text.read_rules(spark, output), [rule])
 
 
 def test_a_pair_written_by_several_tasks_is_still_in_order(spark, output):
     rng = random.Random(1)
-    matches = [("enwiki", site, f"A{n}", f"B{n}", rng.randint(1, 500)) for site in ("itwiki", "dewiki") for n in range(20_000)]
+    sites = ("itwiki", "dewiki")
+    matches = [("enwiki", site, f"A{n}", f"B{n}", rng.randint(1, 500)) for site in sites for n in range(20_000)]
     returned = text.write_pair_matches(frame(spark, matches, schemas.MATCHES), output)
 
     ranked = sorted(matches, key=lambda match: (match[1], -match[4], match[2]))
     assert rows(returned) == ranked
-    for site in ("itwiki", "dewiki"):
+    for site in sites:
         folder = Path(output, f"pair=enwiki-{site}")
         assert len(list(folder.glob("part-*"))) > 1
-        assert text_lines(folder) == [f"enwiki:{a}\t{site}:{b}\t{freq}" for _, lang, a, b, freq in ranked if lang == site]
+        expected = [f"enwiki:{a}\t{site}:{b}\t{freq}" for _, lang, a, b, freq in ranked if lang == site]
+        assert text_lines(folder) == expected

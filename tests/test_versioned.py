@@ -41,7 +41,7 @@ def test_a_numbered_write_takes_effect_once(spark, table, tmp_path):
 def test_a_failed_or_unfinished_write_leaves_the_table_as_it_was(spark, table):
     table.replace(frame(spark, [("a", 1)], SCHEMA))
     with pytest.raises(Exception, match="stopped on purpose"):
-        table.upsert(spark.range(1).select(F.lit("a").alias("name"), F.raise_error("stopped on purpose").alias("amount")))
+        table.upsert(spark.range(1).select(F.lit("a"), F.raise_error("stopped on purpose")).toDF("name", "amount"))
     table.upsert(frame(spark, [("a", 2)], SCHEMA))
     next(Path(table.path).glob("*-changes-*/_SUCCESS")).unlink()
     assert table.version == 0
