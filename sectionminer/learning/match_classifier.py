@@ -1,5 +1,6 @@
 """Tell true translations from chance co-occurrences, learning from hand-labelled heading pairs."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -8,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectionminer.defaults import SITES
-from sectionminer.operators.alignment import count_given_matches, with_heading_counts
+from sectionminer.operators.alignment import MATCH, count_given_matches, with_heading_counts
 from sectionminer.operators.evidence import gather_evidence
 
 DECISION_THRESHOLD = 0.5
 
+_EXAMPLES_PER_TASK = 100_000
+
 
 def describe_pairs(pairs: DataFrame, section_rows: DataFrame, sites: Sequence[str] = SITES) -> DataFrame:
     """Add ``features`` to each heading pair. They come from the section rows and the spelling, never from labels."""
@@ -42,9 +45,13 @@ def describe_pairs(pairs: DataFrame, section_rows: DataFrame, sites: Sequence[st
 def train_classifier(described: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression to the described pairs that have a verdict. Repeated verdicts all count."""
     examples = described.where(F.col("is_match").isNotNull()).withColumn("label", F.col("is_match").cast("double"))
-    if examples.isEmpty():
+    n_examples = examples.count()
+    if not n_examples:
         raise ValueError("There is no labelled heading pair to learn from.")
-    return LogisticRegression(maxIter=30, regParam=0.001, family="binomial").fit(examples)
+    # A fixed order makes the fit depend on the examples alone, and not on where earlier joins happened to put them.
+    arranged = examples.repartition(math.ceil(n_examples / _EXAMPLES_PER_TASK), *MATCH)
+    regression = LogisticRegression(maxIter=30, regParam=0.001, family="binomial")
+    return regression.fit(arranged.sortWithinPartitions(*MATCH, "label"))
 
 
 def score_pairs(model: LogisticRegressionModel, described: DataFrame) -> DataFrame:

@@ -84,7 +84,9 @@ class NextSectionModel(NamedTuple):
             .select(*key, "heading", (F.col("say") * F.col("weight")).alias("score"))
         )
         fallback = self.most_popular(baskets, limit).select(*key, "heading", _MIN_WEIGHT / F.col("rank"))
-        scores = votes.union(fallback).groupBy(*key, "heading").agg(F.sum("score").alias("score"))
+        # A sum of decimals does not depend on its order, so near ties fall the same way in every run.
+        total = F.sum(F.col("score").cast("decimal(8, 7)")).cast("double")
+        scores = votes.union(fallback).groupBy(*key, "heading").agg(total.alias("score"))
         return top_per_group(scores, key, [F.desc("score"), "heading"], limit).select(*key, "rank", "heading", "score")
 
     def most_popular(self, baskets: DataFrame, limit: int = RECOMMENDATIONS) -> DataFrame:

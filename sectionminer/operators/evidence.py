@@ -5,6 +5,7 @@ their site are dropped before any basket is formed. Thresholds grow with the dat
 remain does not. That bounds every basket, however many articles one entity has, and every table joined to them.
 """
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -115,8 +116,12 @@ def gather_evidence(
     in_pairs = with_site_pairs(rows.groupBy("entity_id").agg(site_mask), len(sites))
     pair_sizes = {(low, high): size for low, high, size in in_pairs.groupBy("site_a", "site_b").count().collect()}
     thresholds = {pair: required_count(size, min_support, min_baskets) for pair, size in pair_sizes.items()}
-    lowest = [min((thresholds[pair] for pair in thresholds if own in pair), default=0) for own in range(len(sites))]
+    lowest = [
+        min((needed for pair, needed in thresholds.items() if number in pair), default=sys.maxsize)
+        for number in range(len(sites))
+    ]
 
+    # Repeats make these counts too high, never too low, so no heading of a frequent match is lost.
     common = rows.groupBy("site", "heading").count().where(F.col("count") >= F.get(F.lit(lowest), site))
     common = common.select("site", F.get(F.lit(list(sites)), site).alias("lang"), "heading")
     if among is not None:

@@ -25,6 +25,7 @@ from sectionminer.runtime import broadcast_if_small, checkpoint, with_ids
 
 # The most tail items that one prefix may bring into a task, and about what a task holds in all.
 TASK_ITEMS = 2_000_000
+_PORTIONS_PER_TASK = 16
 
 
 def frequent_itemsets(
@@ -161,63 +162,89 @@ def _in_order(value: str, order: str) -> Column:
 
 def _finish_in_tasks(branches: DataFrame, load: int, task_items: int) -> DataFrame:
     """Deal the prefixes out in shares of about ``task_items`` tail items, and find all extensions of each."""
+    portion_items = task_items // _PORTIONS_PER_TASK + 1
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share = list(batches)
-        if share:
-            yield from _grow(*_unpack(pa.concat_batches(share)), task_items)
+        pending = [_unpack(pa.concat_batches(share))] if share else []
+        # Working depth-first on small portions keeps the memory bounded however much the tails fan out.
+        while pending:
+            portion, rest = _take_portion(pending.pop(), portion_items)
+            grown, freq = _grow(portion)
+            pending += [projection for projection in (rest, grown) if len(projection.tails)]
+            if len(freq):
+                offsets = np.arange(0, grown.prefixes.size + 1, grown.prefixes.shape[1])
+                patterns = pa.ListArray.from_arrays(offsets, grown.prefixes.ravel())
+                yield pa.record_batch({"pattern": patterns, "freq": freq})
 
     n_shares = max(branches.sparkSession.sparkContext.defaultParallelism, load // task_items + 1)
     shares = branches.drop("n_tail").repartition(n_shares, "prefix")
     return shares.mapInArrow(finish, "pattern array<bigint>, freq bigint")
 
 
-class _Tails(NamedTuple):
-    """Per tail: the number of its prefix, its weight, and where it lies in a flat array of item codes."""
+class _Projection(NamedTuple):
+    """Some prefixes with their tails, as arrays.
 
-    prefix_no: np.ndarray
-    weight: np.ndarray
-    start: np.ndarray
-    length: np.ndarray
+    ``prefixes`` has a row of item numbers for each, and ``needed`` the count that an extension of it needs. ``tails``
+    has a record for each tail, ordered by ``prefix_no``, with its ``weight`` and the ``start`` and ``length`` of its
+    items in ``codes``. A code is a position in ``item_ids``.
+    """
+
+    prefixes: np.ndarray
+    needed: np.ndarray
+    tails: np.recarray
+    codes: np.ndarray
+    item_ids: np.ndarray
+
+
+def _tail_records(prefix_no: np.ndarray, weight: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.recarray:
+    alive = np.flatnonzero(length)
+    order = alive[np.argsort(prefix_no[alive])]
+    columns = [column[order] for column in (prefix_no, weight, start, length)]
+    return np.rec.fromarrays(columns, names="prefix_no, weight, start, length")
+
+
+def _number(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and each value's position among them."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
 
 
-def _unpack(share: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, _Tails, np.ndarray, np.ndarray]:
+def _unpack(share: pa.RecordBatch) -> _Projection:
     row_prefixes = share["prefix"].flatten().to_numpy().reshape(share.num_rows, -1)
-    prefixes, first_row, prefix_no = np.unique(row_prefixes, axis=0, return_index=True, return_inverse=True)
-    item_ids, codes = np.unique(share["tail"].flatten().to_numpy(), return_inverse=True)
+    prefix_no = np.zeros(share.num_rows, np.int64)
+    for items in row_prefixes.T:
+        _, prefix_no = _number(prefix_no * share.num_rows + _number(items)[1])
+    _, first_row = np.unique(prefix_no, return_index=True)
+
+    item_ids, codes = _number(share["tail"].flatten().to_numpy())
     length = share["tail"].value_lengths().to_numpy().astype(np.int64)
-    tails = _Tails(prefix_no.ravel(), share["weight"].to_numpy(), np.cumsum(length) - length, length)
-    return prefixes, share["min_count"].to_numpy()[first_row], tails, codes, item_ids
-
-
-def _grow(
-    prefixes: np.ndarray, needed: np.ndarray, tails: _Tails, codes: np.ndarray, item_ids: np.ndarray, limit: int
-) -> Iterator[pa.RecordBatch]:
-    """Count the tail items of all prefixes at once, emit the frequent extensions, and grow those in turn."""
-    tail_no = np.repeat(np.arange(len(tails.length)), tails.length)
-    offset = tails.start - (np.cumsum(tails.length) - tails.length)
-    codes = codes[np.arange(len(tail_no)) + offset[tail_no]]
-    candidates, candidate_no = np.unique(tails.prefix_no[tail_no] * len(item_ids) + codes, return_inverse=True)
+    tails = _tail_records(prefix_no, share["weight"].to_numpy(), np.cumsum(length) - length, length)
+    return _Projection(row_prefixes[first_row], share["min_count"].to_numpy()[first_row], tails, codes, item_ids)
+
+
+def _take_portion(projection: _Projection, n_items: int) -> tuple[_Projection, _Projection]:
+    """Split off the first prefixes, whole, whose tails add up to about ``n_items``."""
+    tails = projection.tails
+    last = min(np.searchsorted(np.cumsum(tails.length[:n_items]), n_items), len(tails) - 1)
+    cut = np.searchsorted(tails.prefix_no, tails.prefix_no[last], side="right")
+    return projection._replace(tails=tails[:cut]), projection._replace(tails=tails[cut:])
+
+
+def _grow(projection: _Projection) -> tuple[_Projection, np.ndarray]:
+    """Count the tail items of all prefixes at once, and return the frequent extensions and their counts."""
+    prefixes, needed, tails, codes, item_ids = projection
+    tail_no = np.repeat(np.arange(len(tails)), tails.length)
+    codes = codes[np.arange(len(tail_no)) + (tails.start + tails.length - np.cumsum(tails.length))[tail_no]]
+    candidates, candidate_no = _number(tails.prefix_no[tail_no] * len(item_ids) + codes)
     parent, code = np.divmod(candidates, len(item_ids))
     freq = np.bincount(candidate_no, tails.weight[tail_no]).astype(np.int64)
     frequent = freq >= needed[parent]
-    if not frequent.any():
-        return
-
-    patterns = np.column_stack([prefixes[parent[frequent]], item_ids[code[frequent]]])
-    as_lists = pa.ListArray.from_arrays(np.arange(0, patterns.size + 1, patterns.shape[1]), patterns.ravel())
-    yield pa.record_batch({"pattern": as_lists, "freq": freq[frequent]})
+    extensions = np.column_stack([prefixes[parent[frequent]], item_ids[code[frequent]]])
 
     # Every surviving item starts a new tail: the survivors after it in its own tail.
     survives = frequent[candidate_no]
-    tail_no, codes = tail_no[survives], codes[survives]
-    pattern_no = (np.cumsum(frequent) - 1)[candidate_no[survives]]
-    start = np.arange(1, len(codes) + 1)
-    children = _Tails(pattern_no, tails.weight[tail_no], start, np.cumsum(np.bincount(tail_no))[tail_no] - start)
-
-    # Going depth-first through portions of about ``limit`` items keeps memory bounded however much the tails fan out.
-    portion = (np.cumsum(np.bincount(pattern_no, children.length)) // limit)[pattern_no]
-    for number in np.unique(portion[children.length > 0]):
-        chosen = (portion == number) & (children.length > 0)
-        chosen_tails = _Tails(*(column[chosen] for column in children))
-        yield from _grow(patterns, needed[parent[frequent]], chosen_tails, codes, item_ids, limit)
+    tail_no, extension_no = tail_no[survives], (np.cumsum(frequent) - 1)[candidate_no[survives]]
+    start = np.arange(1, len(tail_no) + 1)
+    tails = _tail_records(extension_no, tails.weight[tail_no], start, np.cumsum(np.bincount(tail_no))[tail_no] - start)
+    return _Projection(extensions, needed[parent[frequent]], tails, codes[survives], item_ids), freq[frequent]

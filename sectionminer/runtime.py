@@ -28,6 +28,8 @@ def build_session(app_name: str = "sectionminer", settings: Mapping[str, str] |
         # The jobs explode compact rows, so even a small file or partition is worth a task of its own.
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Where the measured partitions of one side are small, a hash join saves sorting both by text or by arrays.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
         # The iterative jobs run the same generated code again and again.
         "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the Python call site of every column expression costs several JVM calls each.
