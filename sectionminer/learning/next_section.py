@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sectionminer.operators.baskets import basket_key, count_items
 from sectionminer.operators.ranking import rank_by_count, top_per_group
-from sectionminer.runtime import broadcast_if_small, checkpoint, run_together
+from sectionminer.runtime import broadcast_if_small, checkpoint, lookup_table, run_together
 from sectionminer.sources.tables import read_table, write_table
 
 RECOMMENDATIONS = 5
@@ -51,7 +51,7 @@ class NextSectionModel(NamedTuple):
         )
         totals = counts.groupBy("kind", "context").agg(F.sum("count").alias("total"))
         weight = (F.col("count") / (F.col("total") + _SMOOTHING)).alias("weight")
-        weights = counts.join(totals, ["kind", "context"]).select("kind", "context", "heading", weight)
+        weights = counts.join(lookup_table(totals), ["kind", "context"]).select("kind", "context", "heading", weight)
         return cls(weights.where(F.col("weight") >= _MIN_WEIGHT), count_items(baskets).toDF("heading", "occurrences"))
 
     @classmethod

@@ -14,7 +14,7 @@ from sectionminer.functions.tokens import qualify_item
 from sectionminer.operators.cooccurrence import count_cooccurrences
 from sectionminer.operators.evidence import Evidence, gather_evidence, with_site_pairs
 from sectionminer.operators.patterns import frequent_itemsets
-from sectionminer.runtime import broadcast_if_small, checkpoint
+from sectionminer.runtime import broadcast_if_small, checkpoint, lookup_table
 
 MATCH = [*PAIR, "heading_a", "heading_b"]
 
@@ -111,7 +111,7 @@ def score_matches(evidence: Evidence) -> DataFrame:
 
 def with_heading_counts(pairs: DataFrame, evidence: Evidence) -> DataFrame:
     """Add ``n_a`` and ``n_b``: how many entities of the language pair have ``id_a``, and how many have ``id_b``."""
-    counts = broadcast_if_small(checkpoint(evidence.heading_counts()))
+    counts = lookup_table(evidence.heading_counts())
     for own, other in ("ab", "ba"):
         own_counts = counts.toDF(f"id_{own}", "partner", f"n_{own}")
         with_partner = pairs.withColumn("partner", evidence.site_of(f"id_{other}"))

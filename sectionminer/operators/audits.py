@@ -13,7 +13,7 @@ from sectionminer.functions.tokens import distinct_items
 from sectionminer.operators.entities import unpivot_titles
 from sectionminer.operators.graphs import connected_components
 from sectionminer.operators.ranking import top_per_group
-from sectionminer.runtime import checkpoint
+from sectionminer.runtime import checkpoint, lookup_table
 
 STOP_LIST_CANDIDATES = 50
 
@@ -69,7 +69,7 @@ def language_pair_overlap(
     }
     profiles = (
         unpivot_titles(links, sites)
-        .join(articles, ["lang", "title"], "left")
+        .join(lookup_table(articles), ["lang", "title"], "left")
         .groupBy("entity_id")
         .agg(*(F.sort_array(F.collect_set(F.when(met, F.col("lang")))).alias(name) for name, met in stages.items()))
         .groupBy(*stages)
@@ -147,7 +147,7 @@ def spelling_variants(article_sections: DataFrame) -> DataFrame:
     ).where(F.col("folded") != "")
     usual = F.min_by("heading", F.struct(-F.col("occurrences"), "heading"))
     groups = spellings.groupBy("origin", "folded").agg(usual.alias("usual_heading"), F.count("*").alias("n_spellings"))
-    variants = spellings.join(groups.where(F.col("n_spellings") > 1), ["origin", "folded"])
+    variants = spellings.join(lookup_table(groups.where(F.col("n_spellings") > 1)), ["origin", "folded"])
     return variants.select("origin", "heading", "occurrences", "usual_heading")
 
 
@@ -162,10 +162,10 @@ def conflicting_entities(links: DataFrame, sites: Sequence[str] = SITES) -> Data
         .agg(F.min("entity_id").alias("neighbour"), F.max("entity_id").alias("last"))
         .where(F.col("neighbour") != F.col("last"))
     )
-    edges = claims.join(contested, ["lang", "title"]).select(F.col("entity_id").alias("node"), "neighbour")
+    edges = claims.withColumnRenamed("entity_id", "node").join(lookup_table(contested), ["lang", "title"])
     members = connected_components(edges).toDF("entity_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_id").select("entity_id", "group_id", "group_size")
+    return members.join(lookup_table(sizes), "group_id").select("entity_id", "group_id", "group_size")
 
 
 def _distinct_articles(article_sections: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sectionminer.functions.records import evaluated_once
 from sectionminer.functions.tokens import distinct_items
-from sectionminer.runtime import broadcast_if_small, checkpoint, with_ids
+from sectionminer.runtime import lookup_table, with_ids
 
 _EMPTY_SET_ID = -1
 
@@ -30,7 +30,7 @@ class SetIndex:
             F.col("set_id").alias("child_id"),
         )
         edges = children.join(self.sets, "items", "left").fillna(_EMPTY_SET_ID, ["set_id"]).drop("items")
-        self._edges = broadcast_if_small(checkpoint(edges))
+        self._edges = lookup_table(edges)
 
     def contained_in(self, baskets: DataFrame) -> DataFrame:
         """One row per basket and ``set_id`` whose set lies within the basket's ``items``, which come back sorted."""

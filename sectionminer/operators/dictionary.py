@@ -10,7 +10,7 @@ from sectionminer.operators.alignment import MATCH, count_given_matches
 from sectionminer.operators.evidence import Evidence, has_site
 from sectionminer.operators.graphs import connected_components
 from sectionminer.operators.ranking import top_per_group
-from sectionminer.runtime import broadcast_if_small, checkpoint
+from sectionminer.runtime import checkpoint, lookup_table
 
 TRANSLATIONS = 3
 _SOURCE = ["source_lang", "source_heading"]
@@ -77,7 +77,7 @@ def missing_sections(dictionary: DataFrame, evidence: Evidence) -> DataFrame:
     )
     return (
         evidence.baskets.withColumn("source_id", F.explode("heading_ids"))
-        .join(broadcast_if_small(checkpoint(entries)), "source_id")
+        .join(lookup_table(entries), "source_id")
         .where(has_site(evidence.site_of("target_id")) & ~F.array_contains("heading_ids", F.col("target_id")))
         .groupBy("entity_id", "lang", "heading")
         .agg(F.count("*").cast("int").alias("n_sources"))
@@ -94,11 +94,11 @@ def concept_clusters(dictionary: DataFrame) -> DataFrame:
             qualify_item(*_TARGET).alias("neighbour"),
         )
     )
-    members = ends.drop("neighbour").distinct().join(connected_components(ends), "node")
+    members = checkpoint(ends.drop("neighbour").distinct().join(connected_components(ends), "node"))
     sizes = members.groupBy("component").agg(
         F.count("*").alias("n_headings"), F.size(F.collect_set("lang")).alias("n_langs")
     )
-    return members.join(sizes, "component").select(
+    return members.join(lookup_table(sizes), "component").select(
         "lang", "heading", F.col("component").alias("concept"), "n_headings", "n_langs"
     )
 

@@ -11,7 +11,7 @@ from sectionminer.functions.tokens import count_languages, item_language
 from sectionminer.operators.baskets import basket_key, count_items
 from sectionminer.operators.cooccurrence import count_cooccurrences
 from sectionminer.operators.patterns import frequent_itemsets
-from sectionminer.runtime import broadcast_if_small, checkpoint
+from sectionminer.runtime import broadcast_if_small, checkpoint, lookup_table
 
 ALL_SITES = "*"
 QUANTILE_PERMILLES = (500, 900, 990, 999)
@@ -120,7 +120,7 @@ def similar_tokens(
     in_both = F.col("count")
     similarities = (
         baskets.select("items", F.explode("items").alias("rarer"))
-        .join(broadcast_if_small(checkpoint(candidates)), "rarer")
+        .join(lookup_table(candidates), "rarer")
         .where(F.array_contains("items", F.col("commoner")))
         .groupBy("rarer", "commoner", "summed_baskets")
         .count()

@@ -1,38 +1,65 @@
 """Connected components by alternating star contractions (Kiveris et al. 2014)."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectionminer.runtime import checkpoint
+from sectionminer.runtime import checkpoint, lookup_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` with an edge to another (its ``neighbour``), the smallest node of its ``component``.
 
-    Edges are rewired until every component is a star around its smallest node. Chains shrink geometrically, so the
-    passes grow with the logarithm of their length. A node's neighbours are only ever reduced to their minimum, never
-    gathered, so a hub costs no more memory than any other node.
+    Each task first merges what it can see within a batch of its edges. Then edges are rewired across tasks until every
+    component is a star around its smallest node. Chains shrink geometrically, so the passes grow with the logarithm
+    of their length. A node's neighbours are only ever reduced to their minimum, never gathered, so a hub costs no more
+    memory than any other node.
     """
     ends = [F.greatest("node", "neighbour").alias("high"), F.least("node", "neighbour").alias("low")]
-    links = checkpoint(edges.where(F.col("node") != F.col("neighbour")).select(*ends).distinct())
+    links = edges.where(F.col("node") != F.col("neighbour")).select(*ends).distinct()
+    links = checkpoint(links.mapInArrow(_stars_within_batches, links.schema))
     while not _all_stars(links):
         links = checkpoint(_small_star(_large_star(links)))
     return links.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component")).distinct()
 
 
+def _stars_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        parents = {}
+        for ends in zip(batch["high"].to_pylist(), batch["low"].to_pylist(), strict=True):
+            low, high = sorted(_root(parents, end) for end in ends)
+            if low != high:
+                parents[high] = low
+        nodes = list(parents)
+        yield pa.record_batch([nodes, [_root(parents, node) for node in nodes]], schema=batch.schema)
+
+
+def _root(parents: dict, node: str) -> str:
+    while node in parents:
+        parents[node] = parents.get(parents[node], parents[node])
+        node = parents[node]
+    return node
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours over to its smallest neighbour."""
-    lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
+    lowest = _lowest_neighbours(links).toDF("low", "lowest")
     return links.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Every node ties itself and its smaller neighbours to the smallest of them."""
-    lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
+    lowest = _lowest_neighbours(links)
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return links.join(lowest, "high").select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    return lookup_table(links.groupBy("high").agg(F.min("low").alias("lowest")))
+
+
 def _all_stars(links: DataFrame) -> bool:
     """Whether each node that has a smaller neighbour has no other edge."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))

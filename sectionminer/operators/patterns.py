@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sectionminer.defaults import MIN_BASKETS
 from sectionminer.functions.thresholds import min_count
 from sectionminer.functions.tokens import distinct_items
-from sectionminer.runtime import broadcast_if_small, checkpoint, with_ids
+from sectionminer.runtime import broadcast_if_small, checkpoint, lookup_table, with_ids
 
 # The most tail items that one prefix may bring into a task, and about what a task holds in all.
 TASK_ITEMS = 2_000_000
@@ -45,7 +45,7 @@ def frequent_itemsets(
     sets = baskets.select(*by, F.sort_array(distinct_items("items")).alias("items"))
     patterns, vocabulary = _frequent_patterns(sets, by, min_support, min_baskets, task_items, ordered=False)
     if names is not None:
-        vocabulary = broadcast_if_small(checkpoint(names.join(vocabulary, "item").withColumn("item", F.col("name"))))
+        vocabulary = lookup_table(names.join(vocabulary, "item").withColumn("item", F.col("name")))
     return _spell_out(patterns, vocabulary, by, F.sort_array(F.collect_list("item")))
 
 
@@ -118,7 +118,7 @@ def _longer_patterns(rows: DataFrame, task_items: int) -> Iterator[DataFrame]:
         if not n_heavy:
             yield _finish_in_tasks(branches, light_load or 0, task_items)
             return
-        heavy = broadcast_if_small(checkpoint(loads.where(is_heavy).select("prefix")))
+        heavy = lookup_table(loads.where(is_heavy).select("prefix"))
         if light_load:
             yield _finish_in_tasks(branches.join(heavy, "prefix", "left_anti"), light_load, task_items)
         extended, rows = _extend(branches.join(heavy, "prefix", "left_semi"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sectionminer.defaults import MIN_LANGUAGES, RARE_TOKEN_CUTOFF
 from sectionminer.functions.tokens import count_languages, item_language
 from sectionminer.operators.baskets import basket_key, count_items
-from sectionminer.runtime import broadcast_if_small, checkpoint
+from sectionminer.runtime import broadcast_if_small, checkpoint, lookup_table
 
 SWEEP_CUTOFFS = (0, 1, 2, 5, 10, 20, 50, 100)
 
@@ -28,7 +28,7 @@ def frequent_items(item_counts: DataFrame, more_than: int = RARE_TOKEN_CUTOFF) -
 
 def keep_frequent_items(item_rows: DataFrame, frequent: DataFrame) -> DataFrame:
     """Keep the occurrences of the tokens in ``frequent``."""
-    tokens = broadcast_if_small(checkpoint(frequent.select("token")))
+    tokens = lookup_table(frequent.select("token"))
     return item_rows.join(tokens, "token", "left_semi")
 
 

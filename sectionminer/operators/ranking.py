@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectionminer.runtime import broadcast_if_small, checkpoint
+from sectionminer.runtime import checkpoint, lookup_table
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -34,4 +34,4 @@ def rank_by_count(rows: DataFrame, count: str) -> DataFrame:
     )
     so_far = F.sum("n_rows").over(Window.partitionBy("band").orderBy(F.desc_nulls_first(count)))
     ranks = bands.select(count, (so_far - F.col("n_rows") + 1).alias("rank")).where(F.col(count).isNotNull())
-    return rows.join(broadcast_if_small(checkpoint(ranks)), count).select(*rows.columns, "rank")
+    return rows.join(lookup_table(ranks), count).select(*rows.columns, "rank")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sectionminer.operators.baskets import basket_key
 from sectionminer.operators.containment import SetIndex
 from sectionminer.operators.ranking import top_per_group
-from sectionminer.runtime import broadcast_if_small, checkpoint
+from sectionminer.runtime import checkpoint, lookup_table
 
 RECOMMENDATIONS = 3
 
@@ -21,7 +21,7 @@ class RuleRecommender:
         place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("confidence"), "heading"))
         numbered = rules.join(self._antecedents.sets, "items")
         ranked = numbered.select("set_id", place.alias("place"), "heading", "confidence")
-        self._rules = broadcast_if_small(checkpoint(ranked))
+        self._rules = lookup_table(ranked)
 
     def recommend(self, baskets: DataFrame, limit: int = RECOMMENDATIONS) -> DataFrame:
         """Up to ``limit`` missing headings per basket, ranked by their most confident applying rule.
@@ -69,7 +69,7 @@ def place_recommendations(recommendations: DataFrame, outlines: DataFrame, seque
     return (
         recommendations.join(outlines, key)
         .select(*key, "rank", "heading", places)
-        .join(broadcast_if_small(checkpoint(leads)), ["present", "heading"], "left")
+        .join(lookup_table(leads), ["present", "heading"], "left")
         .withColumn("votes", votes)
         .groupBy(*key, "rank", "heading")
         .agg(best.alias("best"))

@@ -12,7 +12,7 @@ from sectionminer.defaults import MIN_LANGUAGES, SITES
 from sectionminer.functions.tokens import tag_sections
 from sectionminer.operators.entities import link_articles, unpivot_titles
 from sectionminer.operators.stop_lists import drop_lang_stop_sections
-from sectionminer.runtime import checkpoint
+from sectionminer.runtime import checkpoint, lookup_table
 
 
 def explode_sections(articles: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def filter_multilingual(section_rows: DataFrame, min_langs: int = MIN_LANGUAGES)
     """Keep the rows of the entities whose headings come from at least ``min_langs`` sites."""
     section_rows = checkpoint(section_rows)
     entities = section_rows.groupBy("entity_id").agg(F.count_distinct("lang").alias("n_langs"))
-    return section_rows.join(entities.where(F.col("n_langs") >= min_langs), "entity_id", "left_semi")
+    return section_rows.join(lookup_table(entities.where(F.col("n_langs") >= min_langs)), "entity_id", "left_semi")
 
 
 def group_entity_sections(linked_articles: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from sectionminer.defaults import MULTILINGUAL_SUPPORT, SITES
 from sectionminer.functions.thresholds import min_count
 from sectionminer.operators.alignment import MATCH
 from sectionminer.operators.evidence import Evidence, gather_evidence
-from sectionminer.runtime import checkpoint, with_ids
+from sectionminer.runtime import checkpoint, lookup_table, with_ids
 
 ITERATIONS = 5
 
@@ -68,4 +68,4 @@ def _maximise(options: DataFrame, evidence: Evidence) -> DataFrame:
     # A common heading has very many partners. Unlike a window, a join with its total lets them be split among tasks.
     totals = expected.groupBy("id_a", "site_b").agg(F.sum("expected").alias("total"))
     probability = (F.col("expected") / F.col("total")).alias("probability")
-    return expected.join(totals, ["id_a", "site_b"]).select("id_a", "id_b", "freq", probability)
+    return expected.join(lookup_table(totals), ["id_a", "site_b"]).select("id_a", "id_b", "freq", probability)

@@ -93,6 +93,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Prepare computed rows to be joined to a larger, possibly skewed table: checkpoint them, and broadcast if small.
+
+    The checkpoint matters for large rows too. Adaptive execution does not split a hot key in a join whose other side
+    is an aggregation on that key, but it does once that side is stored.
+    """
+    return broadcast_if_small(checkpoint(rows))
+
+
 def _stored_bytes(value: Column, data_type: DataType) -> Column:
     word = F.lit(_WORD_BYTES).cast("bigint")
     if isinstance(data_type, StringType):

@@ -27,7 +27,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # The paths are joined in the JVM: a long-running stream leaves too many to fetch one by one.
+    java, hadoop = spark._jvm.java, spark._jvm.org.apache.hadoop
+    paths = java.util.Arrays.asList(hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location)))
+    return sorted(path.rpartition("/")[2] for path in hadoop.util.StringUtils.join("\n", paths).splitlines())
 
 
 def _resolve(spark: SparkSession, path: str):

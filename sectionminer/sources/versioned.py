@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -102,12 +102,20 @@ class KeyedTable(_VersionedTable):
         if len(changes) >= MAX_CHANGE_FOLDERS:
             self._write(self.read(), changes[0].version, _SNAPSHOT)
 
-    def add(self, counts: DataFrame, version: int) -> None:
-        """Add the rows' numbers to those stored under their key, unless the table has reached ``version`` already."""
-        counts = checkpoint(counts.select(*self.schema.names))
-        stored = self.read().join(broadcast_if_small(counts.select(*self.key)), self.key, "left_semi")
+    def merge(self, rows: DataFrame, combined: Sequence[Column], version: int, within: Column | None = None) -> None:
+        """Upsert the ``combined`` aggregates of each row and the stored row with its key.
+
+        ``within`` is a condition that all the rows meet. It lets the scan skip the stored rows that do not.
+        """
+        rows = checkpoint(rows.select(*self.schema.names))
+        stored = self.read() if within is None else self.read().where(within)
+        touched = stored.join(broadcast_if_small(rows.select(*self.key)), self.key, "left_semi")
+        self.upsert(touched.unionByName(rows).groupBy(*self.key).agg(*combined), version)
+
+    def add(self, counts: DataFrame, version: int, within: Column | None = None) -> None:
+        """``merge`` by adding up every column outside the key."""
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
-        self.upsert(stored.unionByName(counts).groupBy(*self.key).agg(*sums), version)
+        self.merge(counts, sums, version, within)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were at a version."""

@@ -14,12 +14,10 @@ from sectionminer.functions.tokens import distinct_items
 from sectionminer.operators.articles import extract_sections, to_articles
 from sectionminer.operators.recommendations import RuleRecommender
 from sectionminer.operators.revisions import PAGE, current_sections
-from sectionminer.runtime import checkpoint
 from sectionminer.sources.dumps import valid_pages
-from sectionminer.sources.tables import read_table
 from sectionminer.sources.text import read_rules
 from sectionminer.sources.versioned import AppendTable, KeyedTable
-from sectionminer.streaming.job import StreamJob, keep_current
+from sectionminer.streaming.job import StreamJob, first_arrivals
 
 MAX_DELAY = timedelta(hours=24)
 
@@ -30,15 +28,15 @@ class SectionImport(StreamJob):
     def __init__(self, spark: SparkSession, output: str, sites: Sequence[str] = SITES):
         super().__init__(spark, output)
         self.sites = sites
-        self.table_path = f"{output}/sections"
+        self.table = AppendTable(spark, f"{output}/sections", schemas.MERGED_SECTIONS)
 
     def result(self) -> DataFrame:
-        return read_table(self.spark, self.table_path, schemas.MERGED_SECTIONS)
+        return self.table.read()
 
     def _sinks(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         articles = to_articles(valid_pages(arriving.where(F.col("origin").isin(*self.sites))))
-        sections = extract_sections(articles.select(*PAGE, "revision_id", "title", "text")).dropDuplicates()
-        return {"sections": sections.writeStream.format("parquet").option("path", self.table_path)}
+        sections = extract_sections(articles.select(*PAGE, "revision_id", "title", "text"))
+        return {"sections": self._each_batch(first_arrivals(sections), self.table.append)}
 
 
 class CurrentSections(StreamJob):
@@ -52,14 +50,14 @@ class CurrentSections(StreamJob):
         return self.table.read()
 
     def _sinks(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"pages": keep_current(self.table, current_sections(arriving))}
+        return {"pages": self._each_batch(current_sections(arriving), self.table.upsert)}
 
 
 class DailyHeadingCounts(StreamJob):
     """Count per UTC day, site and heading the revisions and the pages that carry it.
 
-    A revision received more than ``max_delay`` after its edit goes to a side table instead. That is decided from the
-    row itself and not by a watermark, so the counts do not depend on the order of arrival.
+    A revision received more than ``max_delay`` after its edit goes to the table ``late`` instead. That is decided from
+    the row itself and not by a watermark, so the counts do not depend on the order of arrival.
     """
 
     _KEY = ("edit_day", "origin", "heading")
@@ -69,15 +67,11 @@ class DailyHeadingCounts(StreamJob):
         super().__init__(spark, output)
         self.max_delay = max_delay
         self.table = KeyedTable(spark, f"{output}/daily_counts", self._SCHEMA, self._KEY)
-        self.late_path = f"{output}/late_revisions"
+        self.late = KeyedTable(spark, f"{output}/late_revisions", schemas.REVISIONS, ["origin", "revision_id"])
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def late_revisions(self) -> DataFrame:
-        """The revisions that were set aside, each once."""
-        return read_table(self.spark, self.late_path, schemas.REVISIONS)
-
     def _sinks(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         delay = F.unix_micros("received_at") - F.unix_micros("edited_at")
         is_late = delay > self.max_delay // timedelta(microseconds=1)
@@ -86,21 +80,28 @@ class DailyHeadingCounts(StreamJob):
         # with each; repeated sightings are dropped, and the headings of the rest are counted.
         on_page = F.transform("headings", lambda heading: _sighting(True, "page_id", F.array(heading)))
         sightings = F.array_append(on_page, _sighting(False, "revision_id", F.col("headings")))
-        counts = (
+        sighted = (
             extract_sections(arriving.where(~is_late))
             .withColumn("headings", distinct_items("sections"))
             .select(utc_date("edited_at").alias("edit_day"), "origin", F.inline(sightings))
-            .dropDuplicates()
-            .withColumn("heading", F.explode("headings"))
-            .groupBy(*self._KEY)
-            .agg(F.count_if(~F.col("is_page")).alias("n_revisions"), F.count_if("is_page").alias("n_pages"))
         )
-        late = arriving.where(is_late).dropDuplicates(["origin", "revision_id"])
         return {
-            "counts": keep_current(self.table, counts),
-            "late": late.writeStream.format("parquet").option("path", self.late_path),
+            "counts": self._each_batch(first_arrivals(sighted), self._count),
+            "late": self._each_batch(arriving.where(is_late), self._set_aside),
         }
 
+    def _set_aside(self, revisions: DataFrame, batch_id: int) -> None:
+        self.late.upsert(revisions.distinct(), batch_id)
+
+    def _count(self, sightings: DataFrame, batch_id: int) -> None:
+        counts = (
+            sightings.withColumn("heading", F.explode("headings"))
+            .groupBy(*self._KEY)
+            .agg(F.count_if(~F.col("is_page")).alias("n_revisions"), F.count_if("is_page").alias("n_pages"))
+        )
+        first_day = sightings.agg(F.min("edit_day")).first()[0]
+        self.table.add(counts, batch_id, within=F.col("edit_day") >= F.lit(first_day))
+
 
 def _sighting(is_page: bool, carrier_id: str, headings: Column) -> Column:
     return F.struct(F.lit(is_page).alias("is_page"), F.col(carrier_id).alias("carrier_id"), headings.alias("headings"))
@@ -123,8 +124,7 @@ class RevisionRecommendations(StreamJob):
     def _sinks(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         revisions = extract_sections(arriving.where(F.col("origin") == self.site))
         baskets = revisions.select("revision_id", "page_id", distinct_items("sections").alias("items"))
-        return {"recommendations": baskets.dropDuplicates(["revision_id"]).writeStream.foreachBatch(self._recommend)}
+        return {"recommendations": self._each_batch(first_arrivals(baskets), self._recommend)}
 
     def _recommend(self, baskets: DataFrame, batch_id: int) -> None:
-        # The checkpoint runs the batch, and so saves its state, even if the table turns out to have it already.
-        self.table.append(self.recommender.recommend(checkpoint(baskets)), batch_id)
+        self.table.append(self.recommender.recommend(baskets), batch_id)

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sectionminer.defaults import MIN_BASKETS, MULTILINGUAL_SUPPORT, SITES
+from sectionminer.defaults import MIN_BASKETS, MIN_LANGUAGES, MULTILINGUAL_SUPPORT, SITES
 from sectionminer.functions.thresholds import min_count
-from sectionminer.functions.tokens import item_language
+from sectionminer.functions.tokens import distinct_items, item_language
 from sectionminer.operators.baskets import count_items_and_baskets, entity_tokens, parse_baskets, split_fields
 from sectionminer.operators.cooccurrence import count_cooccurrences
 from sectionminer.operators.sections import linked_section_rows
 from sectionminer.operators.stop_lists import base_stop_list
 from sectionminer.runtime import broadcast_if_small, checkpoint, with_ids
 from sectionminer.sources.versioned import AppendTable, KeyedTable
-from sectionminer.streaming.job import StreamJob, keep_current
+from sectionminer.streaming.job import StreamJob
 
 
 class TokenCounts(StreamJob):
@@ -31,11 +31,15 @@ class TokenCounts(StreamJob):
 
     def _sinks(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         counts = count_items_and_baskets(split_fields(arriving))
-        return {"counts": keep_current(self.table, counts)}
+        return {"counts": self._each_batch(counts, self.table.upsert)}
 
 
 class EntityBaskets(StreamJob):
-    """Keep one basket of distinct tokens per multilingual entity while its sites' articles arrive."""
+    """Keep one basket of distinct tokens per multilingual entity while its sites' articles arrive.
+
+    The table is the state: it also holds the entities that still wait for a second site. Articles are linked inside
+    each batch, because a join on the stream itself could not split a hot title.
+    """
 
     def __init__(
         self, spark: SparkSession, output: str, links: DataFrame, stop_headings: DataFrame, sites: Sequence[str] = SITES
@@ -44,16 +48,22 @@ class EntityBaskets(StreamJob):
         self.links = checkpoint(links.distinct())
         self.stop_headings = base_stop_list(stop_headings)
         self.sites = sites
-        schema = "entity_id string, items array<string>, n_langs int"
+        schema = "entity_id string, items array<string>, langs array<string>"
         self.table = KeyedTable(spark, f"{output}/baskets", schema, ["entity_id"])
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        baskets = self.table.read().select("entity_id", "items", F.size("langs").alias("n_langs"))
+        return baskets.where(F.col("n_langs") >= MIN_LANGUAGES)
 
     def _sinks(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
-        rows = linked_section_rows(arriving, self.links, self.stop_headings, self.sites)
-        baskets = entity_tokens(rows, distinct=True).withColumn("n_langs", F.size("langs"))
-        return {"baskets": keep_current(self.table, baskets)}
+        return {"baskets": self._each_batch(arriving.select("origin", "title", "sections"), self._add_articles)}
+
+    def _add_articles(self, articles: DataFrame, batch_id: int) -> None:
+        rows = linked_section_rows(articles.distinct(), self.links, self.stop_headings, self.sites)
+        unions = [
+            F.sort_array(distinct_items(F.flatten(F.collect_list(name)))).alias(name) for name in ("items", "langs")
+        ]
+        self.table.merge(entity_tokens(rows, distinct=True, min_langs=1), unions, batch_id)
 
 
 class CrossLanguagePairs(StreamJob):

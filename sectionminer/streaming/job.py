@@ -1,14 +1,16 @@
 """What all streaming jobs share: saved progress, state on disk, and two ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sectionminer.sources.versioned import KeyedTable
+from sectionminer.runtime import checkpoint
+from sectionminer.sources.tables import empty_table
 
 # Starting a job changes the session's settings for a moment, so jobs start one at a time.
 _STARTING = Lock()
@@ -52,18 +54,26 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def _each_batch(self, changes: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        """A sink that calls ``store`` with each batch's new or changed rows and its number, which may come twice."""
 
-def keep_current(table: KeyedTable, aggregated: DataFrame) -> DataStreamWriter:
-    """A sink that upserts the groups of a streaming aggregation into the table as they change."""
+        def hand_over(batch: DataFrame, batch_id: int) -> None:
+            # Running a batch is what saves its state, so it runs here, once, whatever ``store`` makes of it. The union
+            # brings it into the job's own session: the stream's has adaptive execution turned off.
+            store(empty_table(self.spark, batch.schema).union(checkpoint(batch)), batch_id)
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        if batch_id > table.version:
-            table.upsert(changed, batch_id)
-        else:
-            # The batch was stored just before a stop. It must still run, because running it is what saves its state.
-            changed.write.format("noop").mode("append").save()
+        return changes.writeStream.outputMode("update").foreachBatch(hand_over)
 
-    return aggregated.writeStream.outputMode("update").foreachBatch(upsert)
+
+def first_arrivals(arriving: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    A stream's ``dropDuplicates`` sends all copies of a row to one task. An aggregation merges them before the shuffle.
+    It puts out every row of the current batch, and the new ones are those that carry no other batch's time.
+    """
+    stamped = arriving.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*arriving.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return seen.where("is_new").drop("is_new")
 
 
 @contextmanager

@@ -1,7 +1,7 @@
 """The session and the input folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -59,9 +59,21 @@ def output(tmp_path) -> str:
 
 
 @pytest.fixture
-def without_broadcasts(spark, monkeypatch) -> Iterator[None]:
+def settings(spark) -> Iterator[Callable[[dict], None]]:
+    """Change session settings for one test."""
+    previous = {}
+
+    def change(values: dict) -> None:
+        for key, value in values.items():
+            previous.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    change(previous)
+
+
+@pytest.fixture
+def without_broadcasts(settings, monkeypatch) -> None:
     """Treat every table as too large to broadcast, as it may be on a cluster."""
     monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", -1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

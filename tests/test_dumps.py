@@ -71,17 +71,14 @@ def test_a_record_that_lost_a_page_tag_does_not_take_its_neighbours_along(spark,
     assert_same_rows(pages.select("page_id"), [(0,), (2,), (4,), (5,)])
 
 
-def test_one_compressed_dump_file_is_read_by_many_tasks(spark, tmp_path):
+def test_one_compressed_dump_file_is_read_by_many_tasks(spark, settings, tmp_path):
     rng = random.Random(1)
     pages = [(number, rng.randbytes(rng.randint(1, 400)).hex()) for number in range(3000)]
     path = write_page_dump(tmp_path / "dump.xml.bz2", [page_xml(number, "Title", text) for number, text in pages])
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
-    try:
-        read = dumps.read_page_dump(spark, path).select("page_id", "revision.text")
-        assert read.rdd.getNumPartitions() > 10
-        assert_same_rows(read, pages)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    settings({"spark.sql.files.maxPartitionBytes": "50k"})
+    read = dumps.read_page_dump(spark, path).select("page_id", "revision.text")
+    assert read.rdd.getNumPartitions() > 10
+    assert_same_rows(read, pages)
 
 
 def test_a_site_is_written_as_one_file_until_it_grows_too_large(spark, output):

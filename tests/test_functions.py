@@ -100,13 +100,10 @@ def test_site_pairs_follow_the_site_order(spark):
         site_pairs(["a", "a"])
 
 
-def test_times_are_utc_in_any_session_time_zone(spark):
+def test_times_are_utc_in_any_session_time_zone(spark, settings):
     late = datetime(2024, 3, 1, 23, 30, tzinfo=UTC)
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
-    try:
-        readable = ["2024-03-01T23:30:00Z", " 2024-03-01T23:30:00\n", "2024-03-02T00:30:00+01:00"]
-        assert evaluate(spark, records.parse_utc_time, readable) == [late] * 3
-        assert evaluate(spark, records.parse_utc_time, ["2024", "T10:00", "2024-02-30T00:00:00Z", ""]) == [None] * 4
-        assert evaluate(spark, records.utc_date, [late], "timestamp") == [date(2024, 3, 1)]
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    settings({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    readable = ["2024-03-01T23:30:00Z", " 2024-03-01T23:30:00\n", "2024-03-02T00:30:00+01:00"]
+    assert evaluate(spark, records.parse_utc_time, readable) == [late] * 3
+    assert evaluate(spark, records.parse_utc_time, ["2024", "T10:00", "2024-02-30T00:00:00Z", ""]) == [None] * 4
+    assert evaluate(spark, records.utc_date, [late], "timestamp") == [date(2024, 3, 1)]

@@ -16,7 +16,9 @@ from tests.corpus import START, page_text
 from tests.helpers import assert_same_rows, frame, table_rows
 
 
-def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
+@pytest.mark.parametrize("edges_per_batch", [1, 100, 10_000])
+def test_components_of_a_long_chain_a_hub_and_random_edges(spark, settings, edges_per_batch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
     rng = random.Random(1)
     chain = list(pairwise(rng.sample(range(300), 300)))
     hub = [(1500, leaf) for leaf in range(1000, 2000)]

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from sectionminer.operators.ranking import top_per_group
+from sectionminer.operators.sections import filter_multilingual
 from sectionminer.queries import baskets, dumps, revisions
 from sectionminer.queries.catalog import all_queries
 from sectionminer.queries.inputs import entity_headings, load
@@ -52,6 +53,21 @@ def test_a_hot_group_is_cut_down_before_the_shuffle(spark, small_data, plan_of):
     assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan)
 
 
+def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_aggregate(spark, settings, plan_of, without_broadcasts):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    rows = spark.range(0, 30_000, numPartitions=4).selectExpr(
+        "greatest(id, 25000) AS entity_id", "id % 2 AS lang", "string(id) AS heading"
+    )
+    kept = filter_multilingual(rows)
+    assert len(kept.collect()) == 25_001
+    assert "skew=true" in plan_of(kept)
+
+
 @pytest.mark.parametrize("query", WRITING_QUERIES)
 def test_a_query_refuses_an_existing_output(spark, small_data, tmp_path, query):
     with pytest.raises(FileExistsError):

@@ -59,7 +59,7 @@ def test_only_revisions_over_a_day_late_are_set_aside(spark, landing, output):
     job = DailyHeadingCounts(spark, output)
     job.catch_up(stream_table(spark, str(landing), schemas.REVISIONS))
     assert_same_rows(job.result(), [(START.date(), "enwiki", "A", 1, 1)])
-    assert_same_rows(job.late_revisions(), [too_late])
+    assert_same_rows(job.late.read(), [too_late])
 
 
 def test_a_batch_that_is_run_twice_is_counted_once(spark, landing, output):
@@ -72,8 +72,26 @@ def test_a_batch_that_is_run_twice_is_counted_once(spark, landing, output):
     assert_same_rows(job.result(), [("a", 6, 3), ("b", 3, 3), ("", 3, 3)])
 
 
+def test_a_row_is_new_again_if_its_batch_failed_but_not_if_it_is_only_delivered_again(spark, landing, output):
+    def fail(*_):
+        raise InterruptedError("stopped on purpose")
+
+    (landing / "itwiki").mkdir()
+    write_page_dump(landing / "itwiki" / "0.xml.bz2", [page_xml(1, "Uno", page_text("a"))])
+    stopped = SectionImport(spark, output)
+    stopped.table.append = fail
+    with pytest.raises(Exception, match="stopped on purpose"):
+        stopped.catch_up(stream_page_records(spark, str(landing)))
+
+    write_page_dump(landing / "itwiki" / "1.xml.bz2", [page_xml(1, "Uno", page_text("a"))])
+    job = SectionImport(spark, output)
+    job.catch_up(stream_page_records(spark, str(landing), files_per_batch=1))
+    assert job.table.version == 1
+    assert_same_rows(job.result(), [("itwiki", 1, 1, "Uno", ["A"])])
+
+
 def test_a_running_job_picks_up_new_files_and_leaves_the_session_settings_alone(spark, landing, output):
-    settings = spark.conf.getAll
+    before = spark.conf.getAll
     job = TokenCounts(spark, output)
     (query,) = job.start(stream_lines(spark, str(landing)), interval="100 milliseconds")
     try:
@@ -84,7 +102,7 @@ def test_a_running_job_picks_up_new_files_and_leaves_the_session_settings_alone(
     finally:
         query.stop()
     assert_same_rows(job.result(), [("a", 1, 1)])
-    assert spark.conf.getAll == settings
+    assert spark.conf.getAll == before
 
 
 def test_the_published_pairs_are_exact_after_every_batch(spark, landing, output):
