@@ -21,6 +21,9 @@ from sectionminer.sources.tables import empty_table, write_table
 # Changes are folded into a new snapshot once there are this many folders of them.
 MAX_CHANGE_FOLDERS = 16
 
+# Versions are grouped in parent folders, so that finding the newest stays cheap after a stream has run for years.
+_VERSIONS_PER_SHELF = 1000
+
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _FOLDER_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES})-[0-9a-f]+")
 _VERSION_COLUMN = "table_version"
@@ -44,11 +47,12 @@ class _VersionedTable:
         return next((folder.version for folder in self._newest_first()), -1)
 
     def _newest_first(self, as_of: int | None = None) -> Iterator[_Folder]:
-        names = filter(None, map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path)))
-        folders = [_Folder(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names]
-        for folder in sorted(folders, key=lambda folder: (folder.version, folder.kind == _SNAPSHOT), reverse=True):
-            if (as_of is None or folder.version <= as_of) and is_complete(self.spark, folder.path):
-                yield folder
+        for shelf in reversed([name for name in list_names(self.spark, self.path) if name.isdigit()]):
+            names = filter(None, map(_FOLDER_NAME.fullmatch, list_names(self.spark, f"{self.path}/{shelf}")))
+            folders = [_Folder(int(name[1]), name[2], f"{self.path}/{shelf}/{name[0]}") for name in names]
+            for folder in sorted(folders, key=lambda folder: (folder.version, folder.kind == _SNAPSHOT), reverse=True):
+                if (as_of is None or folder.version <= as_of) and is_complete(self.spark, folder.path):
+                    yield folder
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         stored = StructType([*self.schema, StructField(_VERSION_COLUMN, LongType())])
@@ -60,7 +64,7 @@ class _VersionedTable:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         write_table(
             rows.select(*columns, F.lit(version).cast("bigint").alias(_VERSION_COLUMN)),
-            f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:12]}",
+            f"{self.path}/{version // _VERSIONS_PER_SHELF:08d}/{version:010d}-{kind}-{uuid.uuid4().hex[:12]}",
         )
 
     def _write_once(self, rows: DataFrame, version: int | None, kind: str) -> None:

@@ -43,7 +43,7 @@ def test_a_failed_or_unfinished_write_leaves_the_table_as_it_was(spark, table):
     with pytest.raises(Exception, match="stopped on purpose"):
         table.upsert(spark.range(1).select(F.lit("a"), F.raise_error("stopped on purpose")).toDF("name", "amount"))
     table.upsert(frame(spark, [("a", 2)], SCHEMA))
-    next(Path(table.path).glob("*-changes-*/_SUCCESS")).unlink()
+    next(Path(table.path).glob("*/*-changes-*/_SUCCESS")).unlink()
     assert table.version == 0
     assert_same_rows(table.read(), [("a", 1)])
 
@@ -53,6 +53,7 @@ def test_a_failed_or_unfinished_write_leaves_the_table_as_it_was(spark, table):
 
 def test_many_changes_are_folded_into_a_snapshot(spark, table, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 3)
+    monkeypatch.setattr(versioned, "_VERSIONS_PER_SHELF", 3)
     for amount, name in enumerate("abab"):
         table.upsert(frame(spark, [(name, amount)], SCHEMA))
     folders_read = {Path(file).parent.name.rpartition("-")[0] for file in table.read().inputFiles()}
