@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from sectionminer.defaults import MULTILINGUAL_SUPPORT, RARE_TOKEN_CUTOFF
 from sectionminer.functions.thresholds import required_count
-from sectionminer.operators.baskets import count_items
+from sectionminer.operators.baskets import basket_key, count_items
 from sectionminer.operators.pruning import explode_items, keep_frequent_items, regroup_baskets
-from sectionminer.runtime import checkpoint
+from sectionminer.runtime import checkpoint, task_count
 
 _NO_VOCABULARY_LIMIT = 2**30
 
@@ -23,7 +23,9 @@ def vocabulary_baskets(
     """
     needed = required_count(baskets.count(), min_support, more_than + 1)
     vocabulary = count_items(baskets).where(F.col("occurrences") >= needed)
-    return checkpoint(regroup_baskets(keep_frequent_items(explode_items(baskets), vocabulary)))
+    # Training is heavy for the size of these rows, so the number of tasks is not left to adaptive execution.
+    by_basket = baskets.repartition(task_count(baskets), *basket_key(baskets))
+    return checkpoint(regroup_baskets(keep_frequent_items(explode_items(by_basket), vocabulary)))
 
 
 def fit_token_counter(baskets: DataFrame) -> CountVectorizerModel:

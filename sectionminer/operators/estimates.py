@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sectionminer.defaults import MIN_BASKETS
 from sectionminer.functions.tokens import count_languages, item_language
-from sectionminer.operators.baskets import basket_key, count_items
+from sectionminer.operators.baskets import basket_key, count_items, parse_baskets
 from sectionminer.operators.cooccurrence import count_cooccurrences
 from sectionminer.operators.patterns import frequent_itemsets
 from sectionminer.runtime import broadcast_if_small, checkpoint, lookup_table
@@ -91,16 +91,16 @@ def estimate_size_quantiles(baskets: DataFrame, permilles: Sequence[int] = QUANT
     )
 
 
-def preview_itemsets(baskets: DataFrame, min_support: float = 0.002, min_baskets: int = 10, seed: int = 0) -> DataFrame:
-    """The strongest itemsets with an ``approx_freq``, mined from a random sample (Toivonen 1996).
+def preview_itemsets(lines: DataFrame, min_support: float = 0.002, min_baskets: int = 10, seed: int = 0) -> DataFrame:
+    """The strongest itemsets with an ``approx_freq``, mined from a random sample of basket lines (Toivonen 1996).
 
     With t the threshold, sets in 1.5 t baskets are found, sets below 0.5 t are not, and counts are within 0.5 t or
     20%. Each of these margins is seven or more standard deviations. The sample does not grow with the data; an
     input no larger than it is mined exactly.
     """
-    threshold = max(min_support * baskets.count(), min_baskets)
+    threshold = max(min_support * lines.count(), min_baskets)
     rate = min(1.0, _SAMPLED_AT_THRESHOLD / threshold)
-    sample = baskets.sample(rate, seed) if rate < 1 else baskets
+    sample = parse_baskets(lines.sample(rate, seed) if rate < 1 else lines)
     itemsets = frequent_itemsets(sample, 0.0, math.ceil(threshold * rate))
     return itemsets.select("items", F.rint(F.col("freq") / rate).cast("bigint").alias("approx_freq"))
 

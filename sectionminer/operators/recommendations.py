@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sectionminer.operators.baskets import basket_key
 from sectionminer.operators.containment import SetIndex
 from sectionminer.operators.ranking import top_per_group
-from sectionminer.runtime import checkpoint, lookup_table
+from sectionminer.runtime import checkpoint, lookup_table, task_count
 
 RECOMMENDATIONS = 3
 
@@ -34,9 +34,10 @@ class RuleRecommender:
         """
         key = basket_key(baskets)
         last_place = limit + F.size("items") - 1
-        # Partitioned by basket from the start, the far more numerous candidates need no shuffle of their own.
+        # Partitioned by basket from the start, the far more numerous candidates need no shuffle of their own. The
+        # number of tasks is fixed, because adaptive execution would size them by the baskets alone.
         candidates = (
-            self._antecedents.contained_in(baskets.repartition(*key))
+            self._antecedents.contained_in(baskets.repartition(task_count(baskets), *key))
             .withColumn("place", F.explode(F.sequence(F.lit(1), last_place)))
             .join(self._rules, ["set_id", "place"])
             .where(~F.array_contains("items", F.col("heading")))

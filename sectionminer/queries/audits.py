@@ -56,7 +56,7 @@ def approx_basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the strongest multilingual itemsets, with estimated counts."""
-    return itemsets_as_text(estimates.preview_itemsets(entity_baskets(spark, data_dir)))
+    return itemsets_as_text(estimates.preview_itemsets(load(spark, data_dir, "basket_lines")))
 
 
 def approx_similar_headings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,26 +16,40 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # Spark's row format spends one word on each value, plus the content of strings and arrays.
 _WORD_BYTES = 8
 
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The iterative jobs run the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression costs several JVM calls each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_TUNING = {
+    "spark.sql.session.timeZone": "UTC",
+    # The jobs explode compact rows, so even a small file or partition is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Where the measured partitions of one side are small, a hash join saves sorting both by text or by arrays.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 T = TypeVar("T")
 
 
 def build_session(app_name: str = "sectionminer", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. The master and resources are left to ``spark-submit`` or to ``settings``."""
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.ui.enabled": "false",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        # The jobs explode compact rows, so even a small file or partition is worth a task of its own.
-        "spark.sql.files.openCostInBytes": "512k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-        # Where the measured partitions of one side are small, a hash join saves sorting both by text or by arrays.
-        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-        # The iterative jobs run the same generated code again and again.
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        # Recording the Python call site of every column expression costs several JVM calls each.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    set_where_unset(spark, _TUNING)
+    return spark
+
+
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings on which neither the cluster nor the user has decided, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,10 +80,15 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [action.result() for action in running]
 
 
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks for heavy work on a scan or a checkpoint: one per partition, and at least one per core."""
+    return max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer partitions than there are cores. A large scan is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    """Give every core a share of a scan or a checkpoint with few partitions. One that has enough is left alone."""
+    n_tasks = task_count(rows)
+    return rows if rows.rdd.getNumPartitions() == n_tasks else rows.repartition(n_tasks)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sectionminer.runtime import checkpoint
+from sectionminer.runtime import checkpoint, set_where_unset
 from sectionminer.sources.tables import empty_table
 
 # Starting a job changes the session's settings for a moment, so jobs start one at a time.
@@ -89,9 +89,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         # Adaptive execution does not merge state partitions, and each one costs a store and a file per batch.
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    unset = set_where_unset(spark, defaults)
     try:
         yield
     finally:

@@ -151,7 +151,7 @@ def _article_sections(outlines: dict) -> list[tuple]:
         *articles,
         *articles[:4],
         (700, site, title, ["SECOND PAGE OF THIS TITLE", "HISTORY"]),
-        (701, "enwiki", None, ["HISTORY", "GEOGRAPHIE", "GÉO-GRAPHIE", "..."]),
+        (701, "enwiki", None, ["HISTORY", "GEOGRAPHIE", "GE\u0301O-GRAPHIE", "..."]),
         (702, "enwiki", "Near miß", [None]),
         (703, "enwiki", "", ["LINK", "L.I.N.K.", "L.I.N.K."]),
     ]

@@ -1,7 +1,9 @@
 """The damaged XML and JSON in this module is made up for the tests."""
 
 import bz2
+import json
 import random
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 from xml.etree import ElementTree
@@ -11,7 +13,7 @@ from pyspark.errors import AnalysisException
 
 from sectionminer import schemas
 from sectionminer.operators.articles import catalogue_pages
-from sectionminer.operators.entities import entity_status
+from sectionminer.operators.entities import entity_status, sitelinks_long
 from sectionminer.plans import imports
 from sectionminer.sources import dumps
 from sectionminer.sources.tables import site_folders
@@ -25,6 +27,49 @@ def parsed(spark, records):
     return dumps.parse_pages(frame(spark, [(record,) for record in records], "page_xml string"))
 
 
+def mutations(text: str, insertions: list[str], count: int) -> list[str]:
+    """Copies of the text with a piece cut out, put in or replaced."""
+    rng = random.Random(1)
+    cuts = [(rng.randrange(len(text) + 1), rng.choice([0, 0, 1, 1, 2, 8, 30, 999])) for _ in range(count)]
+    return [text[:start] + rng.choice(["", *insertions]) + text[start + length :] for start, length in cuts]
+
+
+def test_randomly_damaged_pages_are_read_as_a_strict_xml_parser_reads_them(spark):
+    def strictly(record):
+        try:
+            page = ElementTree.fromstring(record)
+            numbers = int(page.findtext("ns")), int(page.findtext("id"))
+        except (ElementTree.ParseError, TypeError, ValueError):
+            return []
+        title, text = page.findtext("title") or None, page.findtext("revision/text") or None
+        return [(record, *numbers, title, page.find("redirect") is not None, text)]
+
+    insertions = [*"<>&\"'/= \n1-x\x01\ufffe", "&amp;", "&#0;", "<!--", "]]>", "</page>", "\U0001f3b2"]
+    records = mutations(page_xml(12, "A & B", "== x ==\n<y>", redirect="C"), insertions, 20_000)
+    found = parsed(spark, records).where("is_valid")
+    found = found.select("page_xml", "ns", "page_id", "title", "is_redirect", "revision.text")
+    accepted, expected = set(rows(found)), {page for record in records for page in strictly(record)}
+    assert accepted >= expected
+
+    # Spark's parser also lets through U+FFFE, an emoji in a name, a stray "]]>" and a bad prefixed name.
+    tolerated = re.compile(r"[\ufffe\U0001f3b2]|]]>|<text +(?!xml:space)[\w-]+:[\w-]+=")
+    assert [record for record, *_ in accepted - expected if not tolerated.search(record)] == []
+
+
+def test_randomly_damaged_entities_are_read_as_a_strict_json_parser_reads_them(spark):
+    def strictly(line):
+        try:
+            entity = json.loads(line.removesuffix(","))
+            return [(line, entity["id"], site, (link or {}).get("title")) for site, link in entity["sitelinks"].items()]
+        except (ValueError, KeyError, TypeError):
+            return []
+
+    line = '{"id":"Q1","claims":[1.5,true,{"id":"Q2"}],"sitelinks":{"enwiki":{"title":"\\u00e9\\""},"itwiki":null}},'
+    lines = mutations(line, [*"{}[],:\"'\\ \t0x\x01", "//", "\U0001f3b2"], 20_000)
+    entities = dumps.valid_entities(frame(spark, zip(lines, lines, strict=True), "line string, raw_line string"))
+    assert set(rows(sitelinks_long(entities))) == {link for line in lines for link in strictly(line)}
+
+
 def test_damaged_records_are_not_valid_pages(spark):
     damaged = [
         "",

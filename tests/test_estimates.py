@@ -74,7 +74,8 @@ def test_the_preview_of_a_small_input_is_exact(spark, data_dir):
 def test_the_preview_of_a_large_input_is_sampled_and_within_its_bounds(spark):
     n_baskets, divisors = 200_000, (2, 3, 5, 7, 11, 13)
     items = F.filter(F.lit(list(divisors)), lambda divisor: F.col("id") % divisor == 0).cast("array<string>")
-    found = dict(rows(preview_itemsets(spark.range(1, n_baskets + 1).select(items.alias("items")), min_support=0.02)))
+    lines = spark.range(1, n_baskets + 1).select(F.array_join(items, "\t").alias("raw_line"))
+    found = dict(rows(preview_itemsets(lines, min_support=0.02)))
 
     threshold = 0.02 * n_baskets
     subsets = (subset for size in range(len(divisors)) for subset in combinations(divisors, size + 1))

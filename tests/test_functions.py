@@ -35,7 +35,7 @@ def test_page_sections_follow_the_rules_for_level_two_headings(spark):
 )
 def test_the_fast_heading_patterns_find_what_the_plain_ones_find(spark, adjacent, plain_pattern):
     rng = random.Random(1)
-    pieces = ["==", "==", "==", "=", "a", "b", " ", "\n", "\r", " ", "\U0001f3b2"]
+    pieces = ["==", "==", "==", "=", "a", "b", " ", "\n", "\r", "\u2028", "\U0001f3b2"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 16))) for _ in range(20_000)]
     found = evaluate(spark, lambda text: headings.find_headings(text, adjacent), texts)
     assert found == [tuple(re.findall(plain_pattern, text)) for text in texts]
@@ -51,7 +51,7 @@ def test_markup_is_deleted_marker_by_marker_without_trimming(spark):
 
 
 def test_folding_keeps_letters_and_numbers_and_their_case(spark):
-    cases = {"[[GÉO-graphie]] 2": "GEOgraphie2", "É": "E", "آب": "اب", "Ａ½": "Ａ½", "\U0001f3b2": "", None: None}
+    cases = {"[[GÉO-graphie]] 2": "GEOgraphie2", "E\u0301": "E", "آب": "اب", "Ａ½": "Ａ½", "\U0001f3b2": "", None: None}
     assert evaluate(spark, headings.fold_spelling, cases) == list(cases.values())
 
 
