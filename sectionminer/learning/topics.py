@@ -17,6 +17,9 @@ TOPICS = 20
 ITERATIONS = 20
 LABEL_TOKENS = 5
 
+# Updates from fewer baskets than this are too noisy: held-out headings are then predicted much worse.
+_MIN_BATCH_BASKETS = 4000
+
 
 class HeadingTopics(NamedTuple):
     """``tokens`` has the ``weight`` of each ``token`` in each ``topic``; a topic's weights add up to 1.
@@ -31,9 +34,10 @@ class HeadingTopics(NamedTuple):
 def learn_topics(
     baskets: DataFrame, n_topics: int = TOPICS, iterations: int = ITERATIONS, seed: int = 0
 ) -> HeadingTopics:
-    """Learn topics from vocabulary baskets. The iterations' mini-batches add up to one pass over the baskets."""
+    """Learn topics from vocabulary baskets, in mini-batches that add up to one pass, or to several over few baskets."""
     key = basket_key(baskets)
-    if baskets.isEmpty():
+    n_baskets = baskets.count()
+    if not n_baskets:
         nothing = baskets.withColumns({"topic": F.lit(0), "token": F.lit(""), "weight": F.lit(0.0)})
         return HeadingTopics(nothing.select("topic", "token", "weight"), nothing.select(*key, "topic", "weight"))
 
@@ -44,7 +48,7 @@ def learn_topics(
         k=n_topics,
         featuresCol="counts",
         maxIter=iterations,
-        subsamplingRate=1 / iterations,
+        subsamplingRate=min(1.0, max(1 / iterations, _MIN_BATCH_BASKETS / n_baskets)),
         learningOffset=1.0,
         seed=seed,
     ).fit(documents)

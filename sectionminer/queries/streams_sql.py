@@ -19,12 +19,14 @@ FROM (SELECT *, unnest({sections_of("text")}) AS heading FROM article_revisions)
 WHERE received_at <= edited_at + INTERVAL 24 HOURS GROUP BY ALL
 """
 
-REVISION_RECOMMENDATIONS = recommendations_for(
-    f"""
-    SELECT DISTINCT revision_id, page_id, {sections_of("text")} AS items FROM article_revisions WHERE origin = 'enwiki'
-    """,
-    "revision_id, page_id",
-)
+_ENGLISH_BASKETS = f"""
+SELECT DISTINCT revision_id, page_id, {sections_of("text")} AS items FROM article_revisions WHERE origin = 'enwiki'
+"""
+
+REVISION_RECOMMENDATIONS = f"""
+SELECT revision_id, rank, page_id, heading, confidence
+FROM ({recommendations_for(_ENGLISH_BASKETS, "revision_id, page_id")})
+"""
 
 TOKEN_COUNTS = """
 SELECT token, count(*) AS occurrences, count(DISTINCT line_no) AS n_baskets

@@ -53,11 +53,14 @@ def line_baskets(data_dir: str) -> dict[int, frozenset[str]]:
     return {line_no: frozenset(line.strip(padding).split("\t")) - {""} for line_no, line in lines}
 
 
-def sql_rows(data_dir: str, sql: str, columns: Sequence[str] = ("*",)) -> list[tuple]:
+def sql_rows(data_dir: str, sql: str, columns: list[str] | None = None) -> list[tuple]:
+    """The rows of DuckDB SQL over the input tables, which must have the ``columns`` if these are given."""
     with duckdb.connect() as connection:
         for name in TABLES:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return [_plain(list(row)) for row in connection.sql(f"SELECT {', '.join(columns)} FROM ({sql})").fetchall()]
+        result = connection.sql(sql)
+        assert columns is None or result.columns == columns
+        return [_plain(row) for row in result.fetchall()]
 
 
 def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, value_type: str = "string"):

@@ -8,7 +8,9 @@ import pytest
 
 from sectionminer.learning.embeddings import nearest_neighbours
 from sectionminer.learning.topics import learn_topics
+from sectionminer.learning.vocabulary import vocabulary_baskets
 from sectionminer.queries import baskets_sql, inputs_sql, models
+from sectionminer.queries.inputs import entity_baskets
 from tests import brute_force
 from tests.corpus import odd_tables
 from tests.helpers import assert_same_rows, basket_frame, frame, line_baskets, rows, sql_rows, table_rows, write_tables
@@ -154,6 +156,22 @@ def test_every_basket_is_a_whole_mixture_of_whole_topics(spark, data_dir, output
     assert_same_rows(topics, [(topic, 1.0) for topic in range(20) if lines])
 
 
+def test_topics_predict_a_hidden_heading_of_unseen_baskets_better_than_its_frequency_does(spark, medium_data):
+    training = vocabulary_baskets(entity_baskets(spark, medium_data).where("line_no % 5 <> 0"))
+    topics = learn_topics(training).tokens.toPandas().pivot(index="token", columns="topic", values="weight")
+    counts = Counter(token for _, items in rows(training) for token in items)
+
+    gains = []
+    for line_no, basket in line_baskets(medium_data).items():
+        known = sorted(basket & counts.keys())
+        if line_no % 5 == 0 and len(known) > 2:
+            hidden = known.pop(line_no % len(known))
+            weights = topics.loc[known].to_numpy()
+            mixture = (weights / weights.sum(axis=1, keepdims=True)).mean(axis=0)
+            gains.append(math.log(mixture @ topics.loc[hidden].to_numpy() / (counts[hidden] / counts.total())))
+    assert math.exp(np.mean(gains)) > 1.5
+
+
 def test_topics_recover_planted_groups_of_headings(spark):
     rng = np.random.default_rng(1)
     groups = [[f"{lang}:{kind} {number}" for lang in ("en", "it") for number in range(4)] for kind in ("film", "town")]
