@@ -29,6 +29,7 @@ class Evidence:
     ``headings`` gives each ``lang`` and ``heading`` a ``heading_id``, from which its site can be read off.
     ``baskets`` has a row per multilingual ``entity_id``, with its sorted ``heading_ids`` and, as bits of
     ``site_mask``, every site in which it has a heading, even one too rare to be numbered.
+    ``pair_sizes`` and ``thresholds`` hold, for every two sites, their common entities and the count a match needs.
     """
 
     sites: Sequence[str]
@@ -113,6 +114,7 @@ def gather_evidence(
     rows = checkpoint(rows.where(site >= 0))
     site_mask = F.expr("bit_or(shiftleft(1L, site)) AS site_mask")
 
+    # One number per pair of sites is all that is collected.
     in_pairs = with_site_pairs(rows.groupBy("entity_id").agg(site_mask), len(sites))
     pair_sizes = {(low, high): size for low, high, size in in_pairs.groupBy("site_a", "site_b").count().collect()}
     thresholds = {pair: required_count(size, min_support, min_baskets) for pair, size in pair_sizes.items()}

@@ -97,12 +97,10 @@ def _frequent_patterns(
 
 
 def _spell_out(patterns: DataFrame, vocabulary: DataFrame, by: Sequence[str], items: Column) -> DataFrame:
-    # Regrouping sorts the rows, and Spark sorts by a leading number much faster than by an array.
     named = (
-        patterns.withColumn("sort_key", F.xxhash64("pattern"))
-        .select("*", F.posexplode("pattern").alias("position", "item_id"))
+        patterns.select("*", F.posexplode("pattern").alias("position", "item_id"))
         .join(vocabulary.select("item_id", "scope", "item"), "item_id")
-        .groupBy("sort_key", "scope", "pattern", "freq")
+        .groupBy("scope", "pattern", "freq")
         .agg(items.alias("items"))
     )
     return checkpoint(named.select(*(f"scope.{name}" for name in by), "items", "freq"))

@@ -1,5 +1,7 @@
 """The input tables of the queries, and the few starting points that many queries share."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +37,9 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
     """The given output folder, which must not exist yet, or else a new one in the shared folder."""
-    if output is None:
-        return new_folder(spark, name)
+    output = output or new_folder(spark, name)
     refuse_existing(spark, output)
+    logging.getLogger(__name__).info("Writing %s to %s", name, output)
     return output
 
 

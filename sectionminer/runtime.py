@@ -52,6 +52,11 @@ def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[st
     return unset
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process, and not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -60,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="sectionminer-")
     if context.getCheckpointDir() is None:

@@ -9,9 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sectionminer.runtime import checkpoint, set_where_unset
+from sectionminer.runtime import checkpoint, is_local, set_where_unset
 from sectionminer.sources.tables import empty_table
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored keys for the progress report costs an extra lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# A cluster may have few executors when a job starts and many later.
+_MIN_CLUSTER_PARTITIONS = 200
+
 # Starting a job changes the session's settings for a moment, so jobs start one at a time.
 _STARTING = Lock()
 
@@ -79,17 +91,10 @@ def first_arrivals(arriving: DataFrame) -> DataFrame:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open. A query copies the settings when it starts."""
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Counting the stored keys for the progress report costs an extra lookup for every write.
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        # Adaptive execution does not merge state partitions, and each one costs a store and a file per batch.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = set_where_unset(spark, defaults)
+    # The number of state partitions is fixed for good at the first start, and each costs a store and a file per batch.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+    unset = set_where_unset(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)})
     try:
         yield
     finally:
