@@ -1,14 +1,14 @@
 """What alignment knows about the entities: one compact basket each, shared by all language pairs.
 
-A match cannot be more frequent than either of its headings, so headings that are too rare for every language pair of
-their site are dropped before any basket is formed. Thresholds grow with the data, so the number of headings that
-remain does not. That bounds every basket, however many articles one entity has, and every table joined to them.
+A match cannot be more frequent than either of its headings, so headings that reach the threshold of no language pair
+are dropped before any basket is formed. In each pair, at most (mean headings per entity) / support headings can reach
+it, however large the data is. That bounds every basket, even of an entity with countless articles, and every table
+that is joined to the baskets.
 """
 
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,9 @@ from sectionminer.runtime import broadcast_if_small, checkpoint, with_ids
 # An entity's sites are the bits of one number.
 MAX_SITES = 63
 
+# A number for every two numbered sites, the lower first.
+PerPair = dict[tuple[int, int], int]
+
 
 @dataclass(frozen=True)
 class Evidence:
@@ -35,8 +38,8 @@ class Evidence:
     sites: Sequence[str]
     headings: DataFrame
     baskets: DataFrame
-    pair_sizes: dict[tuple[int, int], int]
-    thresholds: dict[tuple[int, int], int]
+    pair_sizes: PerPair
+    thresholds: PerPair
 
     def site_of(self, heading_id: Column | str) -> Column:
         """The number of a heading's site."""
@@ -47,17 +50,16 @@ class Evidence:
         return F.get(F.lit(list(self.sites)), site)
 
     def pair_size(self, site_a: Column, site_b: Column) -> Column:
-        """The number of entities with a heading in both sites; ``site_a`` is the lower."""
-        return self._by_pair(self.pair_sizes, site_a, site_b)
+        """The number of entities with a heading in both sites."""
+        return _by_pair(self.pair_sizes, site_a, site_b, len(self.sites))
 
     def threshold(self, site_a: Column, site_b: Column) -> Column:
-        """The count that a match needs in the pair of the two sites; ``site_a`` is the lower."""
-        return self._by_pair(self.thresholds, site_a, site_b)
+        """The count that a match needs in the pair of the two sites."""
+        return _by_pair(self.thresholds, site_a, site_b, len(self.sites))
 
     def with_partner_sites(self, rows: DataFrame, heading_id: str) -> DataFrame:
         """Repeat each row for every site (``partner``) in its ``site_mask`` other than the heading's own."""
-        partners = rows.withColumn("partner", F.explode(F.lit(list(range(len(self.sites))))))
-        return partners.where(has_site("partner") & (F.col("partner") != self.site_of(heading_id)))
+        return _with_partners(rows, self.site_of(heading_id), len(self.sites))
 
     def heading_counts(self) -> DataFrame:
         """How many entities (``n_entities``) have a ``heading_id`` and any heading in the ``partner`` site."""
@@ -78,11 +80,6 @@ class Evidence:
         headings = self.headings.select("heading_id", "lang", "heading")
         return headings.toDF(f"id_{side}", f"lang_{side}", f"heading_{side}")
 
-    def _by_pair(self, values: dict[tuple[int, int], int], site_a: Column, site_b: Column) -> Column:
-        n_sites = len(self.sites)
-        table = ", ".join(f"{values.get(divmod(cell, n_sites), 0)}L" for cell in range(n_sites**2))
-        return F.get(F.expr(f"array({table})"), site_a * n_sites + site_b)
-
 
 def has_site(site: Column | str) -> Column:
     """Whether the numbered site is in the row's ``site_mask``."""
@@ -113,27 +110,47 @@ def gather_evidence(
     rows = section_rows.select("entity_id", (site_position("lang", sites) - 1).cast("int").alias("site"), "heading")
     rows = checkpoint(rows.where(site >= 0))
     site_mask = F.expr("bit_or(shiftleft(1L, site)) AS site_mask")
+    is_multilingual = F.bit_count("site_mask") > 1
+    entities = checkpoint(rows.groupBy("entity_id").agg(site_mask).where(is_multilingual))
 
     # One number per pair of sites is all that is collected.
-    in_pairs = with_site_pairs(rows.groupBy("entity_id").agg(site_mask), len(sites))
-    pair_sizes = {(low, high): size for low, high, size in in_pairs.groupBy("site_a", "site_b").count().collect()}
+    sizes = with_site_pairs(entities, len(sites)).groupBy("site_a", "site_b").count().collect()
+    pair_sizes = {(site_a, site_b): size for site_a, site_b, size in sizes}
     thresholds = {pair: required_count(size, min_support, min_baskets) for pair, size in pair_sizes.items()}
-    lowest = [
-        min((needed for pair, needed in thresholds.items() if number in pair), default=sys.maxsize)
-        for number in range(len(sites))
-    ]
-
-    # Repeats make these counts too high, never too low, so no heading of a frequent match is lost.
-    common = rows.groupBy("site", "heading").count().where(F.col("count") >= F.get(F.lit(lowest), site))
-    common = common.select("site", F.get(F.lit(list(sites)), site).alias("lang"), "heading")
+
+    chosen = _frequent_headings(rows, entities, thresholds, len(sites))
+    chosen = chosen.withColumn("lang", F.get(F.lit(list(sites)), site))
     if among is not None:
-        common = common.join(among, ["lang", "heading"], "left_semi")
+        chosen = chosen.join(among, ["lang", "heading"], "left_semi")
     heading_id = F.col("number") * len(sites) + site
-    headings = broadcast_if_small(with_ids(common, "number").withColumn("heading_id", heading_id).drop("number"))
+    headings = broadcast_if_small(with_ids(chosen, "number").withColumn("heading_id", heading_id).drop("number"))
     baskets = (
         rows.join(headings, ["site", "heading"], "left")
         .groupBy("entity_id")
         .agg(site_mask, F.sort_array(F.collect_set("heading_id")).alias("heading_ids"))
-        .where(F.bit_count("site_mask") > 1)
+        .where(is_multilingual)
     )
     return Evidence(sites, headings, checkpoint(baskets), pair_sizes, thresholds)
+
+
+def _frequent_headings(rows: DataFrame, entities: DataFrame, thresholds: PerPair, n_sites: int) -> DataFrame:
+    """The headings that reach the threshold of some language pair among that pair's entities.
+
+    Repeated rows make the counts too high, never too low, so no heading of a frequent match is lost.
+    """
+    if max(thresholds.values(), default=0) > 1:
+        site, partner = F.col("site"), F.col("partner")
+        in_pairs = _with_partners(rows.join(entities, "entity_id"), site, n_sites)
+        counts = in_pairs.groupBy(site, "heading", partner).count()
+        rows = counts.where(F.col("count") >= _by_pair(thresholds, site, partner, n_sites))
+    return rows.select("site", "heading").distinct()
+
+
+def _with_partners(rows: DataFrame, site: Column, n_sites: int) -> DataFrame:
+    partners = rows.withColumn("partner", F.explode(F.lit(list(range(n_sites)))))
+    return partners.where(has_site("partner") & (F.col("partner") != site))
+
+
+def _by_pair(values: PerPair, one_site: Column, other_site: Column, n_sites: int) -> Column:
+    cells = (values.get((min(pair), max(pair)), 0) for pair in product(range(n_sites), repeat=2))
+    return F.get(F.expr(f"array({', '.join(f'{cell}L' for cell in cells)})"), one_site * n_sites + other_site)

@@ -65,6 +65,12 @@ def test_the_basket_of_an_entity_with_most_of_the_rows_stays_small(spark):
     assert evidence.baskets.agg(F.max(F.size("heading_ids"))).first()[0] <= 12
 
 
+def test_a_tiny_language_pair_does_not_keep_the_rare_headings_of_a_large_one(spark):
+    large = [(f"Q{n}", site, heading) for n in range(100) for site in SITES[:2] for heading in ("COMMON", f"rare {n}")]
+    evidence = gather_evidence(frame(spark, [*large, ("Q0", "dewiki", "ONLY")], SECTION_ROWS), SITES, 0.05)
+    assert {heading for (heading,) in rows(evidence.headings.select("heading"))} == {"COMMON", "rare 0", "ONLY"}
+
+
 def test_a_basket_longer_than_a_block_is_counted_whole(spark):
     section_rows = [("Q1", site, f"H{number}") for site in SITES[:2] for number in range(45)]
     found = rank_pair_matches(mine_language_pairs(frame(spark, section_rows, SECTION_ROWS), SITES))
