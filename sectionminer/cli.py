@@ -1,177 +1,14 @@
-"""The command line: one command per batch job. A command's parameters are its function's parameters."""
+"""The command line. Each parameter of a function in ``commands`` becomes an option of its command."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from sectionminer import defaults
-from sectionminer.functions.tokens import join_items
-from sectionminer.operators import baskets as basket_operators
-from sectionminer.operators.itemsets import ranked_cross_language_pairs
-from sectionminer.operators.pruning import prune_rare_items, prune_until_stable
-from sectionminer.operators.stop_lists import default_stop_headings
-from sectionminer.plans import end_to_end, imports, mining
+from sectionminer.commands import COMMANDS
 from sectionminer.queries.catalog import all_queries
-from sectionminer.runtime import build_session, with_ids
-from sectionminer.sources.tables import read_table, site_folders, write_table
-from sectionminer.sources.text import read_baskets, read_itemsets, read_lines, write_baskets, write_lines
-
-SitePaths = Sequence[tuple[str, str]]
-
-
-def import_articles(spark: SparkSession, pages: SitePaths, output: str) -> None:
-    """Import XML page dumps into one Parquet table of articles per site."""
-    imports.import_articles(spark, dict(pages), output)
-
-
-def import_links(spark: SparkSession, entities: str, output: str, sites: Sequence[str] = defaults.SITES) -> None:
-    """Import the JSON entity dump into a Parquet table of article titles per site."""
-    imports.import_links(spark, entities, output, sites)
-
-
-def merge_languages(
-    spark: SparkSession, articles: str, output: str, sites: Sequence[str] = defaults.SITES, adjacent: bool = False
-) -> None:
-    """Merge the imported articles of the sites into one Parquet table of headings."""
-    tables = {site: path for site, path in site_folders(spark, articles).items() if site in sites}
-    if not tables:
-        raise FileNotFoundError(f"{articles} holds no table of the sites {', '.join(sites)}.")
-    imports.merge_languages(spark, tables, output, adjacent)
-
-
-def multilingual_baskets(
-    spark: SparkSession,
-    sections: str,
-    links: str,
-    output: str,
-    sites: Sequence[str] = defaults.SITES,
-    stop_headings: str | None = None,
-) -> None:
-    """Write one line of site-tagged headings per multilingual entity."""
-    tables = read_table(spark, sections), _links(spark, links), _stop_headings(spark, stop_headings)
-    write_baskets(basket_operators.multilingual_baskets(*tables, sites), output)
-
-
-def single_language_baskets(spark: SparkSession, last_revisions: str, output: str) -> None:
-    """Write one line of cleaned headings per article of one language."""
-    write_baskets(basket_operators.single_language_baskets(read_table(spark, last_revisions)), output)
-
-
-def multilingual_rules(
-    spark: SparkSession,
-    baskets: str,
-    output: str,
-    min_support: float = defaults.MULTILINGUAL_SUPPORT,
-    min_confidence: float = defaults.MULTILINGUAL_CONFIDENCE,
-    min_baskets: int = defaults.MIN_BASKETS,
-) -> None:
-    """Mine multilingual baskets, and write itemsets and rules as JSON lines."""
-    mining.mine_rules(read_baskets(spark, baskets), output, min_support, min_confidence, min_baskets)
-
-
-def single_language_rules(
-    spark: SparkSession,
-    baskets: str,
-    output: str,
-    min_support: float = defaults.SINGLE_LANGUAGE_SUPPORT,
-    min_confidence: float = defaults.SINGLE_LANGUAGE_CONFIDENCE,
-    min_baskets: int = defaults.MIN_BASKETS,
-) -> None:
-    """Mine one language's baskets, and write itemsets and rules as JSON lines."""
-    mining.mine_rules(read_baskets(spark, baskets), output, min_support, min_confidence, min_baskets)
-
-
-def align_sections(
-    spark: SparkSession,
-    sections: str,
-    links: str,
-    output: str,
-    sites: Sequence[str] = defaults.SITES,
-    stop_headings: str | None = None,
-    min_support: float = defaults.MULTILINGUAL_SUPPORT,
-    same_language: bool = False,
-) -> None:
-    """Write the ranked heading matches of every language pair."""
-    tables = read_table(spark, sections), _links(spark, links), _stop_headings(spark, stop_headings)
-    mining.align_sections(*tables, output, sites, min_support, cross_only=not same_language)
-
-
-def section_stats(spark: SparkSession, baskets: str, output: str) -> None:
-    """Write a Parquet table of the tokens of a basket file, ranked by their occurrences."""
-    lines = read_lines(spark, baskets, line_end=None)
-    write_table(basket_operators.section_stats(basket_operators.split_fields(lines)), output)
-
-
-def prune_baskets(
-    spark: SparkSession,
-    baskets: str,
-    output: str,
-    more_than: int = defaults.RARE_TOKEN_CUTOFF,
-    until_stable: bool = False,
-) -> None:
-    """Write the baskets without their rare tokens, if they are still multilingual."""
-    prune = prune_until_stable if until_stable else prune_rare_items
-    write_baskets(prune(with_ids(read_baskets(spark, baskets, distinct=False), "basket_id"), more_than), output)
-
-
-def cross_language_pairs(spark: SparkSession, itemsets: str, output: str) -> None:
-    """Write the stored two-token itemsets that span two languages, by falling count."""
-    pairs = ranked_cross_language_pairs(read_itemsets(spark, itemsets))
-    write_lines(pairs, join_items(F.array("token_a", "token_b"), F.col("freq")), output)
-
-
-def dumps_to_baskets(
-    spark: SparkSession, pages: SitePaths, entities: str, output: str, stop_headings: str | None = None
-) -> None:
-    """Go from the dumps to multilingual baskets; run it again to resume."""
-    dumps = end_to_end.Dumps(dict(pages), entities)
-    end_to_end.dumps_to_baskets(spark, dumps, output, list(dumps.pages), _stop_headings(spark, stop_headings))
-
-
-def dumps_to_rules(
-    spark: SparkSession,
-    pages: SitePaths,
-    entities: str,
-    output: str,
-    stop_headings: str | None = None,
-    min_support: float = defaults.MULTILINGUAL_SUPPORT,
-    min_confidence: float = defaults.MULTILINGUAL_CONFIDENCE,
-    min_baskets: int = defaults.MIN_BASKETS,
-) -> None:
-    """Go from the dumps to multilingual association rules; run it again to resume."""
-    dumps, stop = end_to_end.Dumps(dict(pages), entities), _stop_headings(spark, stop_headings)
-    end_to_end.dumps_to_rules(spark, dumps, output, list(dumps.pages), stop, min_support, min_confidence, min_baskets)
-
-
-def dumps_to_alignment(
-    spark: SparkSession,
-    pages: SitePaths,
-    entities: str,
-    output: str,
-    stop_headings: str | None = None,
-    min_support: float = defaults.MULTILINGUAL_SUPPORT,
-) -> None:
-    """Go from the dumps to the ranked heading matches of every language pair; run it again to resume."""
-    dumps, stop = end_to_end.Dumps(dict(pages), entities), _stop_headings(spark, stop_headings)
-    end_to_end.dumps_to_alignment(spark, dumps, output, list(dumps.pages), stop, min_support)
-
-
-def query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
-    """Run a named query on a folder of tables. Its rows go to OUTPUT/result, its other files to OUTPUT/files."""
-    function = all_queries()[name]
-    files = {"output": f"{output}/files"} if "output" in inspect.signature(function).parameters else {}
-    write_table(function(spark, data_dir, **files), f"{output}/result")
-
-
-def _links(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path).withColumnRenamed("id", "entity_id")
-
-
-def _stop_headings(spark: SparkSession, path: str | None) -> DataFrame:
-    return default_stop_headings(spark) if path is None else read_table(spark, path)
+from sectionminer.runtime import build_session
 
 
 def _site_and_path(text: str) -> tuple[str, str]:
@@ -181,24 +18,6 @@ def _site_and_path(text: str) -> tuple[str, str]:
     return site, path
 
 
-COMMANDS = (
-    import_articles,
-    import_links,
-    merge_languages,
-    multilingual_baskets,
-    single_language_baskets,
-    multilingual_rules,
-    single_language_rules,
-    align_sections,
-    section_stats,
-    prune_baskets,
-    cross_language_pairs,
-    dumps_to_baskets,
-    dumps_to_rules,
-    dumps_to_alignment,
-    query,
-)
-
 _OPTIONS = {
     "pages": {"help": "each site's XML dump", "nargs": "+", "type": _site_and_path, "metavar": "SITE=PATH"},
     "entities": {"help": "the JSON entity dump"},
@@ -208,6 +27,12 @@ _OPTIONS = {
     "last_revisions": {"help": "a table whose column sections holds an article's headings, separated by tabs"},
     "baskets": {"help": "text files with one tab-separated basket per line"},
     "itemsets": {"help": "JSON lines with items and freq"},
+    "rules": {"help": "JSON lines with antecedent, consequent and confidence"},
+    "revisions": {"help": "a table with origin, page_id, revision_id, edited_at, title and text"},
+    "table": {"help": "the folder of the stored table"},
+    "counts": {"help": "the folder of the stored match counts"},
+    "landing": {"help": "the folder in which complete files arrive"},
+    "interval": {"help": "keep running with a batch this often, such as '1 minute'; without it, catch up and stop"},
     "data_dir": {"help": "the folder of the input tables"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(all_queries()), "metavar": "NAME"},
     "output": {"help": "the folder to write to"},

@@ -13,7 +13,7 @@ from sectionminer.functions.records import (
     parse_utc_time,
     without_trailing_comma,
 )
-from sectionminer.runtime import spread
+from sectionminer.runtime import checkpoint, spread, with_ids
 from sectionminer.sources.tables import new_output
 from sectionminer.sources.text import read_lines, write_lines
 
@@ -154,6 +154,13 @@ def read_entity_dump(spark: SparkSession, path: str) -> DataFrame:
     return valid_entities(read_lines(spark, path))
 
 
+def read_numbered_entities(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_entity_dump``, with a ``line_no`` that rises, with gaps, through the files in name order."""
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    entities = checkpoint(valid_entities(read_lines(spark, path).withColumn("place", place)))
+    return with_ids(entities.orderBy("place"), "line_no").drop("place")
+
+
 def write_entity_dump(lines: DataFrame, path: str) -> None:
     """Write each ``raw_line`` to a bz2 text dump."""
     write_lines(spread(lines), "raw_line", path, compression="bzip2")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sectionminer.cli import main
 from sectionminer.queries.inputs import TABLES
 
 
@@ -69,6 +70,11 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], values:
     return [value for (value,) in rows(result)]
 
 
+def run(command: str) -> None:
+    """Run a command line whose arguments hold no spaces."""
+    main(command.split())
+
+
 def text_lines(folder: str | Path) -> list[str]:
     """The lines of a text output, file by file in name order."""
     parts = sorted(Path(folder).glob("part-*"))

@@ -126,6 +126,14 @@ def test_one_compressed_dump_file_is_read_by_many_tasks(spark, settings, tmp_pat
     assert_same_rows(read, pages)
 
 
+def test_entities_are_numbered_in_file_order_however_the_files_are_split(spark, settings, tmp_path):
+    for name, numbers in {"a.json": range(300), "b.json": range(300, 2000)}.items():
+        (tmp_path / name).write_text("".join(f'{{"id":"Q{number}"}},\n' for number in numbers))
+    settings({"spark.sql.files.maxPartitionBytes": "3k"})
+    numbered = dumps.read_numbered_entities(spark, str(tmp_path))
+    assert rows(numbered.orderBy("line_no").select("entity_id")) == [(f"Q{number}",) for number in range(2000)]
+
+
 def test_a_site_is_written_as_one_file_until_it_grows_too_large(spark, output):
     records = [(number, "small" if number < 3 else "large", page_xml(number, "Title")) for number in range(40)]
     dumps.write_page_dumps(frame(spark, records[::-1], schemas.PAGE_RECORDS), output, file_bytes=10 * len(PAGE))

@@ -1,14 +1,13 @@
-"""Fifteen pages whose results were worked out by hand, run from compressed dumps through every command."""
+"""Fifteen pages whose results were worked out by hand, run from compressed dumps through the batch commands."""
 
 import json
 from pathlib import Path
 
 import pytest
 
-from sectionminer.cli import main
 from sectionminer.plans import end_to_end
 from tests.corpus import entity_line, page_text, page_xml, write_entity_dump, write_page_dump
-from tests.helpers import assert_same_rows, frame, rows, text_lines
+from tests.helpers import assert_same_rows, frame, rows, run, text_lines
 
 ARTICLES = {
     "enwiki": {
@@ -64,10 +63,6 @@ RULES = [
 HALF = "--min-support 0.5 --min-confidence 0.5 --min-baskets 1"
 
 
-def run(command: str) -> None:
-    main(command.split())
-
-
 def dump_options(dumps: end_to_end.Dumps) -> str:
     return "--pages " + " ".join(f"{site}={path}" for site, path in dumps.pages.items())
 
