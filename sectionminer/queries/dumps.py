@@ -82,7 +82,7 @@ def dumps_to_alignment(spark: SparkSession, data_dir: str, output: str | None =
 def dumps_to_site_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the page dumps to single-language rules for every site, each mined on its own but all in one job."""
     articles = to_articles(valid_pages(load(spark, data_dir, "page_dump")))
-    baskets = site_baskets(articles.select("origin", "text"), load(spark, data_dir, "stop_headings"))
+    baskets = site_baskets(articles.select("origin", "page_id", "text"), load(spark, data_dir, "stop_headings"))
     rules = association_rules(baskets, SINGLE_LANGUAGE_SUPPORT, SINGLE_LANGUAGE_CONFIDENCE, by=["origin"])
     return rules_as_text(rules, "origin")
 

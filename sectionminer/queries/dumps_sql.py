@@ -123,7 +123,7 @@ FROM ({rules_of(patterns_of(f"SELECT tokens AS items FROM ({BASKETS_FROM_DUMPS})
 MATCHES_FROM_DUMPS = matches_of(section_rows_of(IMPORTED_SECTIONS, IMPORTED_LINKS))
 
 _TYPED_SECTIONS = f"""
-SELECT origin, array_to_string({raw_headings("text")}, chr(9)) AS sections FROM ({IMPORTED_ARTICLES})
+SELECT DISTINCT origin, page_id, array_to_string({raw_headings("text")}, chr(9)) AS sections FROM ({IMPORTED_ARTICLES})
 """
 
 _SITE_BASKETS = f"""
