@@ -9,6 +9,8 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sectionminer.defaults import SINGLE_LANGUAGE_SUPPORT
+from sectionminer.functions.thresholds import required_count
 from sectionminer.operators.baskets import basket_key, count_items
 from sectionminer.operators.ranking import rank_by_count, top_per_group
 from sectionminer.runtime import broadcast_if_small, checkpoint, lookup_table, run_together
@@ -19,7 +21,7 @@ RECOMMENDATIONS = 5
 # Imagined occurrences that are added to every context, so that one seen once or twice says little.
 _SMOOTHING = 3
 
-# Weights below this are not stored, so no context has more than its inverse in followers.
+# A smaller weight is not stored: it would count for less than being the most popular heading does.
 _MIN_WEIGHT = 0.01
 
 # The two kinds of context: the heading just before, and any earlier heading of an outline that is ending.
@@ -36,8 +38,13 @@ class NextSectionModel(NamedTuple):
     popular: DataFrame
 
     @classmethod
-    def train(cls, baskets: DataFrame) -> Self:
-        """Count what follows what. Each heading gives two observations, however long its outline is."""
+    def train(cls, baskets: DataFrame, min_support: float = SINGLE_LANGUAGE_SUPPORT) -> Self:
+        """Count what follows what. Each heading gives two observations, however long its outline is.
+
+        Only what is seen in ``min_support`` of the baskets, and more than once, gets a weight. So the number of
+        weights does not grow with the data.
+        """
+        needed = required_count(baskets.count(), min_support, at_least=2)
         position = F.col("position")
         followers = F.create_map(
             F.lit(_PREVIOUS), F.get("items", position + 1), F.lit(_EARLIER), F.try_element_at("items", F.lit(-1))
@@ -49,9 +56,10 @@ class NextSectionModel(NamedTuple):
             .groupBy("kind", "context", "heading")
             .count()
         )
-        totals = counts.groupBy("kind", "context").agg(F.sum("count").alias("total"))
+        totals = counts.groupBy("kind", "context").agg(F.sum("count").alias("total")).where(F.col("total") >= needed)
         weight = (F.col("count") / (F.col("total") + _SMOOTHING)).alias("weight")
-        weights = counts.join(lookup_table(totals), ["kind", "context"]).select("kind", "context", "heading", weight)
+        common = counts.where(F.col("count") >= needed)
+        weights = common.join(lookup_table(totals), ["kind", "context"]).select("kind", "context", "heading", weight)
         return cls(weights.where(F.col("weight") >= _MIN_WEIGHT), count_items(baskets).toDF("heading", "occurrences"))
 
     @classmethod
@@ -74,14 +82,15 @@ class NextSectionModel(NamedTuple):
         """The ``limit`` likeliest headings that each basket lacks, with ``rank`` and ``score``."""
         key = basket_key(baskets)
         is_last = F.col("position") == F.size("items") - 1
-        says = F.create_map(F.lit(_PREVIOUS), is_last.cast("double"), F.lit(_EARLIER), 1 / F.size("items"))
+        # The last heading has one vote as the previous heading, and all headings share one vote as earlier ones.
+        shares = F.create_map(F.lit(_PREVIOUS), is_last.cast("double"), F.lit(_EARLIER), 1 / F.size("items"))
         votes = (
             baskets.select("*", F.posexplode("items").alias("position", "context"))
-            .select("*", F.explode(says).alias("kind", "say"))
-            .where(F.col("say") > 0)
+            .select("*", F.explode(shares).alias("kind", "share"))
+            .where(F.col("share") > 0)
             .join(broadcast_if_small(self.weights), ["kind", "context"])
             .where(_is_missing())
-            .select(*key, "heading", (F.col("say") * F.col("weight")).alias("score"))
+            .select(*key, "heading", (F.col("share") * F.col("weight")).alias("score"))
         )
         fallback = self.most_popular(baskets, limit).select(*key, "heading", _MIN_WEIGHT / F.col("rank"))
         # A sum of decimals does not depend on its order, so near ties fall the same way in every run.

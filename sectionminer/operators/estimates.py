@@ -67,6 +67,8 @@ def estimate_frequent_tokens(baskets: DataFrame, min_share: float = 0.001, error
     # The sketch gets half the error, so a cut midway separates what must be reported from what must not.
     tracked = math.ceil(_TOP_K_ERROR_FACTOR / (error / 2))
     most_reported = math.ceil(1 / (min_share - error))
+    # The tasks' sketches are merged in two steps, so that no task merges thousands. The second groups by a constant,
+    # because Spark cannot estimate from the sketch that a global aggregate makes of no rows.
     return (
         baskets.select(F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)).alias("merger"), "items")
         .select("merger", F.explode("items").alias("token"))
