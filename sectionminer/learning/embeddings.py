@@ -41,7 +41,7 @@ def learn_vectors(
         return vocabulary.select("token", "occurrences", F.array().cast("array<float>").alias("vector"))
 
     # A token is counted with itself too, which draws it towards the tokens that it occurs with.
-    counts = count_cooccurrences(baskets, "items", wanted=F.lit(True))
+    counts = count_cooccurrences(baskets, "items", "items")
     lookup = broadcast_if_small(vocabulary)
     expected = F.col("n_a") / n_baskets * F.col("n_b")
     associations = (

@@ -21,8 +21,7 @@ MATCH = [*PAIR, "heading_a", "heading_b"]
 
 def count_across_sites(evidence: Evidence, weight: Column | None = None) -> DataFrame:
     """The ``freq`` of every occurring ``id_a`` with an ``id_b`` of a later site."""
-    in_site_order = evidence.site_of("id_a") < evidence.site_of("id_b")
-    return count_cooccurrences(evidence.baskets, "heading_ids", in_site_order, weight)
+    return count_cooccurrences(evidence.baskets_by_site(), "own_ids", "later_ids", weight=weight)
 
 
 def cross_language_matches(evidence: Evidence) -> DataFrame:
@@ -33,8 +32,8 @@ def cross_language_matches(evidence: Evidence) -> DataFrame:
 def same_language_matches(evidence: Evidence) -> DataFrame:
     """The frequent matches within either site (``lang``) of each language pair; ``heading_1`` is the smaller."""
     site, partner = evidence.site_of("id_a"), F.col("partner")
-    in_one_site = (site == evidence.site_of("id_b")) & (F.col("id_a") < F.col("id_b"))
-    counts = count_cooccurrences(evidence.baskets, "heading_ids", in_one_site, by=["site_mask"])
+    each_once = F.col("id_a") < F.col("id_b")
+    counts = count_cooccurrences(evidence.baskets_by_site(), "own_ids", "own_ids", each_once, by=["site_mask"])
     pair = F.least(site, partner), F.greatest(site, partner)
     frequent = (
         evidence.with_partner_sites(counts, "id_a")

@@ -5,32 +5,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A long basket is cut into blocks of this many items, which go to different tasks.
+# A long side is cut into blocks of this many items, which go to different tasks.
 BLOCK_ITEMS = 32
 
 
 def count_cooccurrences(
-    baskets: DataFrame, items: str, wanted: Column, weight: Column | None = None, by: Sequence[str] = ()
+    baskets: DataFrame,
+    side_a: str,
+    side_b: str,
+    wanted: Column | None = None,
+    weight: Column | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """The ``freq`` of the baskets whose array ``items`` has both ``id_a`` and ``id_b``, where these are ``wanted``.
+    """The ``freq`` of the baskets that have ``id_a`` in the array ``side_a`` and ``id_b`` in ``side_b``.
 
-    A basket counts ``weight`` times, and the columns ``by`` keep counts apart.
+    ``wanted`` is a condition on the two that limits what is counted. A basket counts ``weight`` times, and the columns
+    ``by`` keep counts apart.
 
-    This is the sparse product of the basket-by-item matrix with itself. Callers first reduce the baskets to the items
-    that can reach their threshold. Equal baskets are merged into one weighted row, long ones are spread over tasks in
-    blocks, and the products are summed in the task that forms them, so only partial counts are shuffled.
+    This is the sparse product of two basket-by-item matrices. Callers first reduce the baskets to the items that can
+    reach their threshold. Equal baskets are merged into one weighted row, long ones are spread over tasks in blocks,
+    and the products are summed in the task that forms them, so only partial counts are shuffled.
     """
     blocks = (
-        baskets.where(F.size(items) > 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(items), F.lit(BLOCK_ITEMS))))
-        .groupBy(*by, items, "start")
+        baskets.where((F.size(side_a) > 0) & (F.size(side_b) > 0))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(side_a), F.lit(BLOCK_ITEMS))))
+        .groupBy(*by, F.slice(side_a, F.col("start"), BLOCK_ITEMS).alias("block"), side_b)
         .agg(F.sum(F.lit(1) if weight is None else weight).alias("weight"))
         .where(F.col("weight") != 0)
     )
-    return (
-        blocks.withColumn("id_a", F.explode(F.slice(items, F.col("start"), BLOCK_ITEMS)))
-        .withColumn("id_b", F.explode(items))
-        .where(wanted)
-        .groupBy(*by, "id_a", "id_b")
-        .agg(F.sum("weight").alias("freq"))
-    )
+    products = blocks.withColumn("id_a", F.explode("block")).withColumn("id_b", F.explode(side_b))
+    if wanted is not None:
+        products = products.where(wanted)
+    return products.groupBy(*by, "id_a", "id_b").agg(F.sum("weight").alias("freq"))

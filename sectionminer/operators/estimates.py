@@ -156,7 +156,7 @@ def _similar_candidates(baskets: DataFrame, min_jaccard: float, min_baskets: int
         & (item_language(rarer["token"]) != item_language(commoner["token"]))
         & (rarer["occurrences"] / commoner["occurrences"] >= min_jaccard)
     )
-    agreeing = count_cooccurrences(buckets, "members", could_qualify).where(F.col("freq") >= agreements)
+    agreeing = count_cooccurrences(buckets, "members", "members", could_qualify).where(F.col("freq") >= agreements)
     return agreeing.select(
         rarer["token"].alias("rarer"),
         commoner["token"].alias("commoner"),

@@ -61,6 +61,16 @@ class Evidence:
         """Repeat each row for every site (``partner``) in its ``site_mask`` other than the heading's own."""
         return _with_partners(rows, self.site_of(heading_id), len(self.sites))
 
+    def baskets_by_site(self) -> DataFrame:
+        """Each basket once per site in it, split into that site's ``own_ids`` and the later sites' ``later_ids``."""
+        site = F.col("site")
+        sides = F.struct(
+            F.filter("heading_ids", lambda heading_id: self.site_of(heading_id) == site).alias("own_ids"),
+            F.filter("heading_ids", lambda heading_id: self.site_of(heading_id) > site).alias("later_ids"),
+        )
+        per_site = self.baskets.withColumn("site", _each_site(len(self.sites))).where(has_site(site))
+        return per_site.select("entity_id", "site_mask", F.inline(F.array(sides)))
+
     def heading_counts(self) -> DataFrame:
         """How many entities (``n_entities``) have a ``heading_id`` and any heading in the ``partner`` site."""
         members = self.baskets.select("site_mask", F.explode("heading_ids").alias("heading_id"))
@@ -146,8 +156,12 @@ def _frequent_headings(rows: DataFrame, entities: DataFrame, thresholds: PerPair
     return rows.select("site", "heading").distinct()
 
 
+def _each_site(n_sites: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n_sites - 1)))
+
+
 def _with_partners(rows: DataFrame, site: Column, n_sites: int) -> DataFrame:
-    partners = rows.withColumn("partner", F.explode(F.lit(list(range(n_sites)))))
+    partners = rows.withColumn("partner", _each_site(n_sites))
     return partners.where(has_site("partner") & (F.col("partner") != site))
 
 

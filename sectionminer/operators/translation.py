@@ -47,9 +47,8 @@ def _explanations(evidence: Evidence) -> DataFrame:
     A case is a heading ``id_b`` together with an entity's headings in one earlier site. Equal cases are solved once,
     with their number as ``weight``.
     """
-    targets = evidence.with_partner_sites(evidence.baskets.withColumn("id_b", F.explode("heading_ids")), "id_b")
-    sources = F.filter("heading_ids", lambda heading_id: evidence.site_of(heading_id) == F.col("partner"))
-    cases = targets.where(F.col("partner") < evidence.site_of("id_b")).groupBy("id_b", sources.alias("sources")).count()
+    targets = evidence.baskets_by_site().select(F.col("own_ids").alias("sources"), F.explode("later_ids").alias("id_b"))
+    cases = targets.groupBy("id_b", "sources").count()
     return with_ids(cases, "case_id").select(
         "case_id",
         F.explode("sources").alias("id_a"),

@@ -26,6 +26,7 @@ from sectionminer.queries.inputs import (
     output_folder,
     split_for_testing,
 )
+from sectionminer.runtime import run_together
 from sectionminer.sources.text import read_baskets, read_itemsets
 
 
@@ -125,8 +126,12 @@ def frequent_heading_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_recommended_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recommended heading with the place in the article's outline where the usual order of headings puts it."""
     outlines = article_baskets(spark, data_dir)
-    sequences = frequent_sequences(outlines, SINGLE_LANGUAGE_SUPPORT)
-    return place_recommendations(recommend_sections(spark, data_dir), outlines, sequences)
+    recommended, sequences = run_together(
+        spark,
+        lambda: recommend_sections(spark, data_dir),
+        lambda: frequent_sequences(outlines, SINGLE_LANGUAGE_SUPPORT),
+    )
+    return place_recommendations(recommended, outlines, sequences)
 
 
 def _exported_article_baskets(spark: SparkSession, data_dir: str, output: str) -> DataFrame:

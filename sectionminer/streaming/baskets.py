@@ -135,4 +135,4 @@ class CrossLanguagePairs(StreamJob):
             .agg(F.sort_array(F.collect_list("token")).alias("items"))
         )
         across = item_language("id_a") < item_language("id_b")
-        return count_cooccurrences(reduced, "items", across, F.col("weight")).toDF(*self._PAIR, "freq")
+        return count_cooccurrences(reduced, "items", "items", across, F.col("weight")).toDF(*self._PAIR, "freq")
