@@ -36,6 +36,7 @@ def cluster_outlines(
     )
 
     # The fitted centres are the means of the assignment before the last, so the means are taken once more.
+    # The sizes and the norms have one row per cluster.
     sizes = F.broadcast(assigned.groupBy("cluster_id").agg(F.count("*").alias("size")))
     means = checkpoint(
         cells.groupBy("cluster_id", "token")
