@@ -109,8 +109,7 @@ def count_items_and_baskets(baskets: DataFrame) -> DataFrame:
     both = F.posexplode(F.concat("items", distinct_items("items"))).alias("position", "token")
     is_occurrence = F.col("position") < F.col("n_items")
     return (
-        baskets.select(F.size("items").alias("n_items"), "items")
-        .select("n_items", both)
+        baskets.select(F.size("items").alias("n_items"), both)
         .groupBy("token")
         .agg(F.count_if(is_occurrence).alias("occurrences"), F.count_if(~is_occurrence).alias("n_baskets"))
     )

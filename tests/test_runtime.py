@@ -35,6 +35,20 @@ def test_broadcasting_depends_on_the_measured_bytes(
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
 
 
+def test_numbered_rows_need_neither_their_input_nor_anything_held_by_an_executor(spark, tmp_path):
+    source = tmp_path / "lines.txt"
+    source.write_text("a\nb\nc\n")
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    held_before = set(cached())
+    numbered = runtime.with_ids(spark.read.text(str(source)).repartition(3), "number")
+    first_read = numbered.collect()
+
+    source.write_text("")
+    assert numbered.collect() == first_read
+    assert len({row.number for row in first_read}) == 3
+    assert set(cached()) <= held_before
+
+
 def test_only_a_narrow_scan_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert runtime.spread(spark.range(0, 100, numPartitions=1)).rdd.getNumPartitions() == cores

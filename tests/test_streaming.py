@@ -90,6 +90,14 @@ def test_a_row_is_new_again_if_its_batch_failed_but_not_if_it_is_only_delivered_
     assert_same_rows(job.result(), [("itwiki", 1, 1, "Uno", ["A"])])
 
 
+def test_the_batches_of_a_stateful_job_are_stored_with_adaptive_execution(spark, landing, output):
+    (landing / "0.txt").write_text("a\n")
+    job, seen = TokenCounts(spark, output), []
+    job.table.upsert = lambda batch, _: seen.append(batch._jdf.sparkSession().conf().get("spark.sql.adaptive.enabled"))
+    job.catch_up(stream_lines(spark, str(landing)))
+    assert seen == ["true"]
+
+
 def test_a_running_job_picks_up_new_files_and_leaves_the_session_settings_alone(spark, landing, output):
     before = spark.conf.getAll
     job = TokenCounts(spark, output)
