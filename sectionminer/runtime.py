@@ -102,6 +102,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows``, and free the shuffle files behind them now, not when Spark next collects its garbage."""
+    stored = checkpoint(rows)
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return stored
+
+
 def with_ids(rows: DataFrame, name: str) -> DataFrame:
     """Give each row a unique number. The result is checkpointed, so a retried task can never renumber rows."""
     return checkpoint(rows.withColumn(name, F.monotonically_increasing_id()))

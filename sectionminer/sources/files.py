@@ -1,4 +1,6 @@
-"""Look at folders on whatever file system the cluster uses."""
+"""Files and folders on whatever file system the cluster uses."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +32,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small new file, and return its full address."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
