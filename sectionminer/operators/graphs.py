@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectionminer.runtime import checkpoint, lookup_table
+from sectionminer.runtime import broadcast_if_small, checkpoint, compact
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = [F.greatest("node", "neighbour").alias("high"), F.least("node", "neighbour").alias("low")]
     links = edges.where(F.col("node") != F.col("neighbour")).select(*ends).distinct()
+    links = compact(checkpoint(links))
     links = checkpoint(links.mapInArrow(_stars_within_batches, links.schema))
     while not _all_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = compact(checkpoint(_small_star(_large_star(links))))
     return links.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component")).distinct()
 
 
@@ -57,7 +58,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return lookup_table(links.groupBy("high").agg(F.min("low").alias("lowest")))
+    return broadcast_if_small(compact(checkpoint(links.groupBy("high").agg(F.min("low").alias("lowest")))))
 
 
 def _all_stars(links: DataFrame) -> bool:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+_COMPACT_PARTITION_BYTES = 8 * 1024 * 1024
 
 # Spark's row format spends one word on each value, plus the content of strings and arrays.
 _WORD_BYTES = 8
@@ -109,6 +110,18 @@ def checkpoint_and_release(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def compact(stored: DataFrame) -> DataFrame:
+    """Read a checkpoint in no more partitions than its size calls for, or than there are cores.
+
+    Shuffle partitions are sized for a job's largest table. Every shuffle of a small one that is cut as finely would
+    move their number squared of nearly empty blocks.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    if task_count(stored) == cores:
+        return stored
+    return stored.coalesce(max(cores, _measure(stored.coalesce(cores)) // _COMPACT_PARTITION_BYTES))
+
+
 def with_ids(rows: DataFrame, name: str) -> DataFrame:
     """Give each row a unique number. The result is checkpointed, so a retried task can never renumber rows."""
     return checkpoint(rows.withColumn(name, F.monotonically_increasing_id()))
@@ -120,8 +133,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Larger rows come back unmarked: joins with them shuffle, and adaptive execution splits the hot keys.
     Measuring reads the rows once, so pass a checkpoint or a stored table.
     """
-    size = rows.agg(F.sum(_stored_bytes(F.struct("*"), rows.schema))).first()[0] or 0
-    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+    return F.broadcast(rows) if _measure(rows) <= BROADCAST_LIMIT_BYTES else rows
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -133,6 +145,10 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpoint(rows))
 
 
+def _measure(rows: DataFrame) -> int:
+    return rows.agg(F.sum(_stored_bytes(F.struct("*"), rows.schema))).first()[0] or 0
+
+
 def _stored_bytes(value: Column, data_type: DataType) -> Column:
     word = F.lit(_WORD_BYTES).cast("bigint")
     if isinstance(data_type, StringType):
