@@ -19,7 +19,7 @@ from sectionminer.llm.batches import arrow_schema, to_batch, with_results
 from sectionminer.llm.documents import row_key, spare_name, whole_text
 from sectionminer.llm.shingles import Similarity, as_lists, compare_texts, shingle_sets, sketch_texts, spanning_links
 from sectionminer.operators.graphs import connected_components
-from sectionminer.runtime import checkpoint, lookup_table, with_ids
+from sectionminer.runtime import broadcast_if_small, checkpoint, compact, lookup_table, with_ids
 
 # About how many shingles a block of the last step holds. Each text also counts as some, which bounds their number.
 BLOCK_SHINGLES = 300_000
@@ -69,25 +69,29 @@ def _with_first_rows(docs: DataFrame, similarity: Similarity, block_shingles: in
     sketched = with_results(keyed, sketch, [F.col("text")], "n_shingles bigint, digest binary, sketch array<bigint>")
     rows = checkpoint(sketched.drop("text"))
     sets = rows.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles", "sketch")
-    nodes = with_ids(sets.agg(F.min("key").alias("key")), "node")
+    nodes = compact(with_ids(sets.agg(F.min("key").alias("key")), "node"))
 
-    stars = checkpoint(_followers(nodes, similarity))
+    stars = _store(_followers(nodes, similarity))
     involved = nodes.join(stars.select(F.explode(F.array("leader", "node")).alias("node")).distinct(), "node")
-    texts = keyed.join(lookup_table(involved.select("key", "node", "n_shingles")), "key")
-    texts = checkpoint(texts.select("node", "n_shingles", "text").dropDuplicates(["node"]))
+    texts = keyed.join(broadcast_if_small(_store(involved.select("key", "node", "n_shingles"))), "key")
+    texts = _store(texts.select("node", "n_shingles", "text").dropDuplicates(["node"]))
 
-    components = checkpoint(connected_components(_confirmed(_plausible(stars, nodes, similarity), texts, similarity)))
-    more_links = checkpoint(_links_between_followers(stars, components, texts, similarity, block_shingles))
-    merged = checkpoint(connected_components(more_links).toDF("component", "merged"))
+    components = _store(connected_components(_confirmed(_plausible(stars, nodes, similarity), texts, similarity)))
+    more_links = _links_between_followers(stars, components, texts, similarity, block_shingles)
+    merged = _store(connected_components(more_links).toDF("component", "merged"))
     members = components.join(nodes.select("node", "digest", "key"), "node", "right")
     members = members.withColumn("component", F.coalesce("component", "node")).join(merged, "component", "left")
-    members = checkpoint(members.select("digest", "key", F.coalesce("merged", "component").alias("component")))
+    members = _store(members.select("digest", "key", F.coalesce("merged", "component").alias("component")))
 
-    firsts = checkpoint(members.groupBy("component").agg(F.min("key").alias("first")))
+    firsts = _store(members.groupBy("component").agg(F.min("key").alias("first")))
     located = rows.join(members.join(firsts, "component").select("digest", "first"), "digest", "left")
     return located.select("doc_id", "n_shingles", "key", F.coalesce("first", "key").alias("first"))
 
 
+def _store(rows: DataFrame) -> DataFrame:
+    return compact(checkpoint(rows))
+
+
 def _least_shared(n_values: Column, similarity: Similarity) -> Column:
     return F.ceil(n_values * similarity.least_shared_values() / similarity.sketch_size).cast("int")
 
@@ -99,18 +103,18 @@ def _followers(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     That keeps documents off the lists of a passage that is common but only a small part of them.
     """
     postings = nodes.select("node", F.size("sketch").alias("n_values"), F.explode("sketch").alias("value"))
-    lengths = checkpoint(postings.groupBy("value").agg(F.count("*").alias("length")).where(F.col("length") > 1))
+    lengths = _store(postings.groupBy("value").agg(F.count("*").alias("length")).where(F.col("length") > 1))
     lists = F.sort_array(F.collect_list(F.struct("length", "value"))).alias("lists")
     shared = postings.join(lengths, "value").groupBy("node", "n_values").agg(lists, F.sum("length").alias("overlaps"))
     n_rarest = F.size("lists") - _least_shared(F.col("n_values"), similarity) + 1
-    entries = checkpoint(
+    entries = _store(
         shared.where(n_rarest > 0).select(
             "node",
             (F.col("overlaps") / F.col("n_values")).alias("typicality"),
             F.explode(F.slice("lists.value", 1, n_rarest)).alias("value"),
         )
     )
-    leaders = checkpoint(entries.groupBy("value").agg(F.max(F.struct("typicality", "node"))["node"].alias("leader")))
+    leaders = _store(entries.groupBy("value").agg(F.max(F.struct("typicality", "node"))["node"].alias("leader")))
     return entries.join(leaders, "value").where(F.col("node") != F.col("leader")).select("leader", "node").distinct()
 
 
@@ -142,13 +146,13 @@ def _links_between_followers(
     The followers outside the largest component are the strays. Each block of strays meets each later block once.
     """
     followers = stars.join(texts.drop("text"), "node").join(components, "node", "left")
-    followers = checkpoint(followers.withColumn("component", F.coalesce("component", "node")))
-    blocks = checkpoint(_in_blocks(followers, block_shingles))
+    followers = _store(followers.withColumn("component", F.coalesce("component", "node")))
+    blocks = _store(_in_blocks(followers, block_shingles))
     crowded = blocks.where(F.col("n_stray_blocks") > 1)
     if not crowded.isEmpty():
         hopeful = crowded.join(_hopeful_nodes(crowded, texts, similarity), "node", "left_semi")
         remaining = blocks.where(F.col("n_stray_blocks") == 1).unionByName(hopeful)
-        blocks = _in_blocks(checkpoint(remaining.select(*followers.columns)), block_shingles)
+        blocks = _in_blocks(_store(remaining.select(*followers.columns)), block_shingles)
 
     block, partner = F.col("block"), F.col("partner")
     n_partners = F.when(block < F.col("n_stray_blocks"), F.col("n_blocks")).otherwise(F.col("n_stray_blocks"))
@@ -179,7 +183,7 @@ def _in_blocks(followers: DataFrame, block_shingles: int) -> DataFrame:
     n_stray, n_core, scattered = F.col("n_stray_blocks"), F.col("n_core_blocks"), F.xxhash64("node")
     block = F.when(F.col("component") == F.col("core"), n_stray + F.pmod(scattered, n_core))
     placed = {"block": block.otherwise(F.pmod(scattered, n_stray)), "n_blocks": n_stray + n_core}
-    return followers.join(checkpoint(layout.where(n_stray > 0)), "leader").withColumns(placed)
+    return followers.join(_store(layout.where(n_stray > 0)), "leader").withColumns(placed)
 
 
 def _hopeful_nodes(followers: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -192,8 +196,8 @@ def _hopeful_nodes(followers: DataFrame, texts: DataFrame, similarity: Similarit
         return [as_lists(shingle_sets(portion, similarity.shingle_words))]
 
     members = followers.select("node", "component").distinct().join(texts, "node")
-    sets = checkpoint(with_results(members, full_sets, [F.col("text")], "shingles array<bigint>").drop("text"))
+    sets = _store(with_results(members, full_sets, [F.col("text")], "shingles array<bigint>").drop("text"))
     shingles = sets.select("node", "component", "n_shingles", F.explode("shingles").alias("shingle"))
     spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
-    shared = shingles.join(checkpoint(spread.where("is_shared")), "shingle").groupBy("node", "n_shingles").count()
+    shared = shingles.join(_store(spread.where("is_shared")), "shingle").groupBy("node", "n_shingles").count()
     return shared.where(100 * F.col("count") >= similarity.percent * F.col("n_shingles")).select("node")
