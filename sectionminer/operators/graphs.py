@@ -1,6 +1,8 @@
 """Connected components by alternating star contractions (Kiveris et al. 2014)."""
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,11 +10,14 @@ from pyspark.sql import functions as F
 
 from sectionminer.runtime import broadcast_if_small, checkpoint, compact
 
+# About how many edges a task merges in memory at a time.
+TASK_EDGES = 200_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """For each ``node`` with an edge to another (its ``neighbour``), the smallest node of its ``component``.
 
-    Each task first merges what it can see within a batch of its edges. Then edges are rewired across tasks until every
+    Each task first merges what it can see among ``task_edges`` edges. Then edges are rewired across tasks until every
     component is a star around its smallest node. Chains shrink geometrically, so the passes grow with the logarithm
     of their length. A node's neighbours are only ever reduced to their minimum, never gathered, so a hub costs no more
     memory than any other node.
@@ -20,21 +25,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = [F.greatest("node", "neighbour").alias("high"), F.least("node", "neighbour").alias("low")]
     links = edges.where(F.col("node") != F.col("neighbour")).select(*ends).distinct()
     links = compact(checkpoint(links))
-    links = checkpoint(links.mapInArrow(_stars_within_batches, links.schema))
+    shares = links.coalesce(links.count() // task_edges + 1)
+    links = checkpoint(shares.mapInArrow(partial(_stars_within_shares, task_edges), links.schema))
     while not _all_stars(links):
         links = compact(checkpoint(_small_star(_large_star(links))))
     return links.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component")).distinct()
 
 
-def _stars_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _stars_within_shares(task_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first = next(batches, None)
+    columns = (batch.to_pydict() for batch in chain([first], batches) if batch is not None)
+    for share in batched(chain.from_iterable(zip(*ends.values(), strict=True) for ends in columns), task_edges):
         parents = {}
-        for ends in zip(batch["high"].to_pylist(), batch["low"].to_pylist(), strict=True):
+        for ends in share:
             low, high = sorted(_root(parents, end) for end in ends)
             if low != high:
                 parents[high] = low
         nodes = list(parents)
-        yield pa.record_batch([nodes, [_root(parents, node) for node in nodes]], schema=batch.schema)
+        yield pa.record_batch([nodes, [_root(parents, node) for node in nodes]], schema=first.schema)
 
 
 def _root(parents: dict, node: str) -> str:

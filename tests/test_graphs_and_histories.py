@@ -16,15 +16,14 @@ from tests.corpus import START, page_text
 from tests.helpers import assert_same_rows, frame, table_rows
 
 
-@pytest.mark.parametrize("edges_per_batch", [1, 100, 10_000])
-def test_components_of_a_long_chain_a_hub_and_random_edges(spark, settings, edges_per_batch):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
+@pytest.mark.parametrize("task_edges", [1, 100, 10_000])
+def test_components_of_a_long_chain_a_hub_and_random_edges(spark, task_edges):
     rng = random.Random(1)
     chain = list(pairwise(rng.sample(range(300), 300)))
     hub = [(1500, leaf) for leaf in range(1000, 2000)]
     scattered = [(rng.randrange(3000, 3200), rng.randrange(3000, 3200)) for _ in range(120)]
     edges = [(f"Q{first}", f"Q{second}") for first, second in [*chain, *hub, *scattered, *scattered, (9999, 9999)]]
-    found = connected_components(frame(spark, edges, "node string, neighbour string"))
+    found = connected_components(frame(spark, edges, "node string, neighbour string"), task_edges)
     assert_same_rows(found, brute_force.components(edges).items())
 
 
