@@ -172,7 +172,8 @@ def _seat_root(model: PitmanYor, before: _Root, shard: Inbox) -> Iterator[Parcel
     same_in_all_shards = _generator(model, "root openness", sweep, 0)
     openness = sample_openness(before.tables, model.root_discount, model.root_strength, same_in_all_shards)
     log_appeal = np.full(len(tables), np.log(openness / (before.vocabulary + 1)))
-    root_tables = sample_tables(tables, log_appeal, model.root_discount, _generator(model, "root", sweep, shard.address))
+    rng = _generator(model, "root", sweep, shard.address)
+    root_tables = sample_tables(tables, log_appeal, model.root_discount, rng)
     yield parcel("token_tables", shard.address, sweep, tables=tables, root_tables=root_tables)
     yield amount("root_customers", tables.sum())
     yield amount("root_tables", root_tables.sum())
