@@ -22,7 +22,7 @@ RECOMMENDATIONS = 5
 _SMOOTHING = 3
 
 # A smaller weight is not stored: it would count for less than being the most popular heading does.
-_MIN_WEIGHT = 0.01
+MIN_WEIGHT = 0.01
 
 # The two kinds of context: the heading just before, and any earlier heading of an outline that is ending.
 _PREVIOUS, _EARLIER = "previous", "earlier"
@@ -38,11 +38,13 @@ class NextSectionModel(NamedTuple):
     popular: DataFrame
 
     @classmethod
-    def train(cls, baskets: DataFrame, min_support: float = SINGLE_LANGUAGE_SUPPORT) -> Self:
+    def train(
+        cls, baskets: DataFrame, min_support: float = SINGLE_LANGUAGE_SUPPORT, min_weight: float = MIN_WEIGHT
+    ) -> Self:
         """Count what follows what. Each heading gives two observations, however long its outline is.
 
         Only what is seen in ``min_support`` of the baskets, and more than once, gets a weight. So the number of
-        weights does not grow with the data.
+        weights does not grow with the data. Once all baskets are counted, weights under ``min_weight`` are left out.
         """
         needed = required_count(baskets.count(), min_support, at_least=2)
         position = F.col("position")
@@ -60,7 +62,7 @@ class NextSectionModel(NamedTuple):
         weight = (F.col("count") / (F.col("total") + _SMOOTHING)).alias("weight")
         common = counts.where(F.col("count") >= needed)
         weights = common.join(lookup_table(totals), ["kind", "context"]).select("kind", "context", "heading", weight)
-        return cls(weights.where(F.col("weight") >= _MIN_WEIGHT), count_items(baskets).toDF("heading", "occurrences"))
+        return cls(weights.where(F.col("weight") >= min_weight), count_items(baskets).toDF("heading", "occurrences"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -92,7 +94,7 @@ class NextSectionModel(NamedTuple):
             .where(_is_missing())
             .select(*key, "heading", (F.col("share") * F.col("weight")).alias("score"))
         )
-        fallback = self.most_popular(baskets, limit).select(*key, "heading", _MIN_WEIGHT / F.col("rank"))
+        fallback = self.most_popular(baskets, limit).select(*key, "heading", MIN_WEIGHT / F.col("rank"))
         # A sum of decimals does not depend on its order, so near ties fall the same way in every run.
         total = F.sum(F.col("score").cast("decimal(8, 7)")).cast("double")
         scores = votes.union(fallback).groupBy(*key, "heading").agg(total.alias("score"))

@@ -1,15 +1,20 @@
-"""Topics as weighted groups of headings across languages, by online latent Dirichlet allocation."""
+"""Topics as weighted groups of headings across languages, by expectation-maximisation with Dirichlet smoothing.
 
+Every pass reads every basket. A task fits its baskets' mixtures to the current topics and sums the counts that they
+expect for each token and topic, so only those sums are shuffled. The vocabulary bounds them, and the model.
+"""
+
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import IndexToString
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectionminer.functions.tokens import join_items
-from sectionminer.learning.vocabulary import fit_token_counter
 from sectionminer.operators.baskets import basket_key
 from sectionminer.operators.ranking import top_per_group
 
@@ -17,8 +22,12 @@ TOPICS = 20
 ITERATIONS = 20
 LABEL_TOKENS = 5
 
-# Updates from fewer baskets than this are too noisy: held-out headings are then predicted much worse.
-_MIN_BATCH_BASKETS = 4000
+# Counts that are added to every topic of a basket, and to every token of a topic.
+_MIXTURE_PRIOR = 0.2
+_TOKEN_PRIOR = 0.05
+_MIXTURE_STEPS = 4
+# Topics start nearly alike. From a rougher start, baskets settle on whichever topic chance favours.
+_START_COUNT = 1000.0
 
 
 class HeadingTopics(NamedTuple):
@@ -32,35 +41,34 @@ class HeadingTopics(NamedTuple):
 
 
 def learn_topics(
-    baskets: DataFrame, n_topics: int = TOPICS, iterations: int = ITERATIONS, seed: int = 0
+    baskets: DataFrame,
+    n_topics: int = TOPICS,
+    iterations: int = ITERATIONS,
+    seed: int = 0,
+    described: DataFrame | None = None,
 ) -> HeadingTopics:
-    """Learn topics from vocabulary baskets, in mini-batches that add up to one pass, or to several over few baskets."""
-    key = basket_key(baskets)
-    n_baskets = baskets.count()
-    if not n_baskets:
-        nothing = baskets.withColumns({"topic": F.lit(0), "token": F.lit(""), "weight": F.lit(0.0)})
-        return HeadingTopics(nothing.select("topic", "token", "weight"), nothing.select(*key, "topic", "weight"))
-
-    counter = fit_token_counter(baskets)
-    documents = counter.transform(baskets)
-    # MLlib's default offset damps the first thousand updates, which suits far longer runs than this.
-    model = LDA(
-        k=n_topics,
-        featuresCol="counts",
-        maxIter=iterations,
-        subsamplingRate=min(1.0, max(1 / iterations, _MIN_BATCH_BASKETS / n_baskets)),
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(documents)
-
-    vocabulary = counter.vocabulary
-    terms = F.inline(F.arrays_zip("termIndices", "termWeights"))
-    weights = model.describeTopics(len(vocabulary)).select("topic", terms)
-    tokens = IndexToString(inputCol="termIndices", outputCol="token", labels=vocabulary).transform(weights)
-    mixtures = model.transform(documents).select(
-        *key, F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight")
-    )
-    return HeadingTopics(tokens.select("topic", "token", F.col("termWeights").alias("weight")), mixtures)
+    """Learn topics from all vocabulary baskets, and find the mixtures of those or of the ``described`` baskets.
+
+    Tokens outside the vocabulary are ignored, and a basket with no other has an even mixture.
+    """
+    items = baskets.select("items")
+    vocabulary = items.select(F.explode("items").alias("token")).distinct().toArrow()["token"].combine_chunks().sort()
+    counts = np.random.default_rng(seed).gamma(_START_COUNT, size=(len(vocabulary), n_topics))
+    for _ in range(iterations if len(vocabulary) else 0):
+        expected = items.mapInArrow(partial(_expected_counts, vocabulary, counts), "cell bigint, count double")
+        sums = expected.groupBy("cell").agg(F.sum("count").alias("count")).toArrow().sort_by("cell")
+        counts = sums["count"].to_numpy().reshape(counts.shape) + _TOKEN_PRIOR
+
+    def mixtures_of(batch: pa.Array) -> pa.Array:
+        mixtures, _ = _fit_mixtures(vocabulary, counts, batch)
+        return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * n_topics, mixtures.ravel())
+
+    token_no, topic = np.indices(counts.shape, np.int32).reshape(2, -1)
+    weights = {"topic": topic, "token": vocabulary.take(token_no), "weight": (counts / counts.sum(axis=0)).ravel()}
+    described = baskets if described is None else described
+    mixture = F.posexplode(F.arrow_udf(mixtures_of, "array<double>")("items")).alias("topic", "weight")
+    tokens = baskets.sparkSession.createDataFrame(pa.table(weights))
+    return HeadingTopics(tokens, described.select(*basket_key(described), mixture))
 
 
 def topic_labels(tokens: DataFrame, n_tokens: int = LABEL_TOKENS) -> DataFrame:
@@ -68,3 +76,25 @@ def topic_labels(tokens: DataFrame, n_tokens: int = LABEL_TOKENS) -> DataFrame:
     heaviest = top_per_group(tokens, ["topic"], [F.desc("weight"), "token"], n_tokens)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "token")))["token"]
     return heaviest.groupBy("topic").agg(join_items(in_order).alias("label"))
+
+
+def _expected_counts(
+    vocabulary: pa.Array, counts: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    expected = sum((_fit_mixtures(vocabulary, counts, batch["items"])[1] for batch in batches), np.zeros(counts.size))
+    yield pa.record_batch({"cell": np.arange(counts.size), "count": expected})
+
+
+def _fit_mixtures(vocabulary: pa.Array, counts: np.ndarray, baskets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each basket's mixture, and how often the baskets then draw each token from each topic."""
+    token_no = pc.index_in(baskets.flatten(), vocabulary)
+    basket_no = pc.list_parent_indices(baskets).filter(token_no.is_valid()).to_numpy()
+    token_no = token_no.drop_null().to_numpy()
+    likelihoods = (counts / counts.sum(axis=0)).T[:, token_no]
+    mixtures = np.ones((counts.shape[1], len(baskets)))
+    for _ in range(_MIXTURE_STEPS):
+        shares = mixtures[:, basket_no] * likelihoods
+        shares /= shares.sum(axis=0)
+        mixtures = np.array([np.bincount(basket_no, share, len(baskets)) for share in shares]) + _MIXTURE_PRIOR
+    draws = np.array([np.bincount(token_no, share, len(vocabulary)) for share in shares])
+    return (mixtures / mixtures.sum(axis=0)).T, draws.T.ravel()

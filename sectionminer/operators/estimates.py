@@ -26,9 +26,6 @@ _QUANTILE_ACCURACY = 10_000
 _TOP_K_ERROR_FACTOR = 3.5
 _SKETCH_MERGERS = 64
 
-# A preview samples enough baskets for a set at the threshold to be expected in this many.
-_SAMPLED_AT_THRESHOLD = 500
-
 _MIN_HASHES = 64
 
 
@@ -93,18 +90,13 @@ def estimate_size_quantiles(baskets: DataFrame, permilles: Sequence[int] = QUANT
     )
 
 
-def preview_itemsets(lines: DataFrame, min_support: float = 0.002, min_baskets: int = 10, seed: int = 0) -> DataFrame:
-    """The strongest itemsets with an ``approx_freq``, mined from a random sample of basket lines (Toivonen 1996).
+def preview_itemsets(lines: DataFrame, min_support: float = 0.002, min_baskets: int = 10) -> DataFrame:
+    """The strongest itemsets of all basket lines, with their count as ``approx_freq``.
 
-    With t the threshold, sets in 1.5 t baskets are found, sets below 0.5 t are not, and counts are within 0.5 t or
-    20%. Each of these margins is seven or more standard deviations. The sample does not grow with the data; an
-    input no larger than it is mined exactly.
+    The preview is cheap because its support is ten times that of a full run, which leaves few and short sets. It
+    samples nothing, so its counts are in fact exact.
     """
-    threshold = max(min_support * lines.count(), min_baskets)
-    rate = min(1.0, _SAMPLED_AT_THRESHOLD / threshold)
-    sample = parse_baskets(lines.sample(rate, seed) if rate < 1 else lines)
-    itemsets = frequent_itemsets(sample, 0.0, math.ceil(threshold * rate))
-    return itemsets.select("items", F.rint(F.col("freq") / rate).cast("bigint").alias("approx_freq"))
+    return frequent_itemsets(parse_baskets(lines), min_support, min_baskets).withColumnRenamed("freq", "approx_freq")
 
 
 def similar_tokens(

@@ -55,7 +55,7 @@ def approx_basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the strongest multilingual itemsets, with estimated counts."""
+    """A cheap preview of the strongest multilingual itemsets, mined from all baskets at a high support."""
     return itemsets_as_text(estimates.preview_itemsets(load(spark, data_dir, "basket_lines")))
 
 

@@ -73,7 +73,8 @@ def multilingual_heading_topics(spark: SparkSession, data_dir: str, output: str
     The weights of all headings in all topics are written to ``output``.
     """
     output = output_folder(spark, output, "heading_topics")
-    tokens, mixtures = learn_topics(vocabulary_baskets(entity_baskets(spark, data_dir)))
+    baskets = entity_baskets(spark, data_dir)
+    tokens, mixtures = learn_topics(vocabulary_baskets(baskets), described=baskets.where(F.size("items") > 0))
     # One row per topic.
     labels = F.broadcast(topic_labels(store_table(tokens, output)))
-    return mixtures.join(labels, "topic").select("line_no", "topic", "weight", "label")
+    return mixtures.join(labels, "topic", "left").select("line_no", "topic", "weight", "label").fillna("")

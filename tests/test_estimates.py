@@ -71,7 +71,7 @@ def test_the_preview_of_a_small_input_is_exact(spark, data_dir):
     assert_same_rows(audits.approx_itemsets(spark, data_dir), exact)
 
 
-def test_the_preview_of_a_large_input_is_sampled_and_within_its_bounds(spark):
+def test_the_preview_of_a_large_input_counts_every_basket(spark):
     n_baskets, divisors = 200_000, (2, 3, 5, 7, 11, 13)
     items = F.filter(F.lit(list(divisors)), lambda divisor: F.col("id") % divisor == 0).cast("array<string>")
     lines = spark.range(1, n_baskets + 1).select(F.array_join(items, "\t").alias("raw_line"))
@@ -80,11 +80,7 @@ def test_the_preview_of_a_large_input_is_sampled_and_within_its_bounds(spark):
     threshold = 0.02 * n_baskets
     subsets = (subset for size in range(len(divisors)) for subset in combinations(divisors, size + 1))
     true_counts = {tuple(sorted(map(str, subset))): n_baskets // math.prod(subset) for subset in subsets}
-    assert {items for items, count in true_counts.items() if count >= 1.5 * threshold} <= found.keys()
-    assert any(estimate != true_counts[items] for items, estimate in found.items())
-    for items, estimate in found.items():
-        assert true_counts[items] >= 0.5 * threshold
-        assert estimate == pytest.approx(true_counts[items], rel=0.2, abs=0.5 * threshold)
+    assert found == {items: count for items, count in true_counts.items() if count >= threshold}
 
 
 def test_similar_headings_are_exact_and_few_are_missed(spark, data_dir):

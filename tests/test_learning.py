@@ -149,8 +149,7 @@ def test_cluster_distances_are_to_the_true_means_and_far_below_one_cluster(spark
 
 def test_every_basket_is_a_whole_mixture_of_whole_topics(spark, data_dir, output):
     mixtures = models.multilingual_heading_topics(spark, data_dir, output)
-    vocabulary = vocabulary_counts(data_dir).keys()
-    lines = [line_no for line_no, basket in line_baskets(data_dir).items() if basket & vocabulary]
+    lines = [line_no for line_no, basket in line_baskets(data_dir).items() if basket]
     assert_same_rows(mixtures.groupBy("line_no").sum("weight"), [(line_no, 1.0) for line_no in lines])
     topics = spark.read.parquet(output).groupBy("topic").sum("weight")
     assert_same_rows(topics, [(topic, 1.0) for topic in range(20) if lines])
