@@ -21,7 +21,7 @@ def _site_and_path(text: str) -> tuple[str, str]:
 _OPTIONS = {
     "pages": {"help": "each site's XML dump", "nargs": "+", "type": _site_and_path, "metavar": "SITE=PATH"},
     "entities": {"help": "the JSON entity dump"},
-    "articles": {"help": "the output of import-articles"},
+    "articles": {"help": "the output of import-articles, or a folder of tables named SITE.parquet"},
     "sections": {"help": "a table with origin, title and sections, such as the output of merge-languages"},
     "links": {"help": "a table with entity_id (or id) and a title column per site, such as the output of import-links"},
     "last_revisions": {"help": "a table whose column sections holds an article's headings, separated by tabs"},

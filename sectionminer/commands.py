@@ -12,12 +12,12 @@ from sectionminer.operators import baskets as basket_operators
 from sectionminer.operators.itemsets import ranked_cross_language_pairs
 from sectionminer.operators.pruning import prune_rare_items, prune_until_stable
 from sectionminer.operators.stop_lists import default_stop_headings
-from sectionminer.plans import end_to_end, imports, mining
+from sectionminer.plans import end_to_end, imports, mining, site_pair
 from sectionminer.plans.updates import LinkTable, MatchCounts, SectionTable
 from sectionminer.queries.catalog import all_queries
 from sectionminer.runtime import with_ids
 from sectionminer.sources.dumps import read_numbered_entities
-from sectionminer.sources.tables import read_table, site_folders, write_table
+from sectionminer.sources.tables import article_tables, read_table, write_table
 from sectionminer.sources.text import (
     read_baskets,
     read_itemsets,
@@ -48,7 +48,7 @@ def merge_languages(
     spark: SparkSession, articles: str, output: str, sites: Sequence[str] = defaults.SITES, adjacent: bool = False
 ) -> None:
     """Merge the imported articles of the sites into one Parquet table of headings."""
-    tables = {site: path for site, path in site_folders(spark, articles).items() if site in sites}
+    tables = {site: path for site, path in article_tables(spark, articles).items() if site in sites}
     if not tables:
         raise FileNotFoundError(f"{articles} holds no table of the sites {', '.join(sites)}.")
     imports.merge_languages(spark, tables, output, adjacent)
@@ -171,6 +171,47 @@ def dumps_to_alignment(
     end_to_end.dumps_to_alignment(spark, dumps, output, list(dumps.pages), stop, min_support)
 
 
+def dumps_to_redirect_alignment(
+    spark: SparkSession,
+    pages: SitePaths,
+    entities: str,
+    output: str,
+    stop_headings: str | None = None,
+    min_support: float = defaults.MULTILINGUAL_SUPPORT,
+) -> None:
+    """Align from the dumps with the links moved along redirects, and store what that gains; run it again to resume."""
+    dumps, stop = end_to_end.Dumps(dict(pages), entities), _stop_headings(spark, stop_headings)
+    end_to_end.dumps_to_redirect_alignment(spark, dumps, output, list(dumps.pages), stop, min_support)
+
+
+def dumps_to_section_texts(
+    spark: SparkSession,
+    pages: SitePaths,
+    entities: str,
+    output: str,
+    stop_headings: str | None = None,
+    min_support: float = defaults.MULTILINGUAL_SUPPORT,
+    min_baskets: int = defaults.MIN_BASKETS,
+) -> None:
+    """Go from the dumps to the texts of corresponding sections, side by side; run it again to resume."""
+    dumps, stop = end_to_end.Dumps(dict(pages), entities), _stop_headings(spark, stop_headings)
+    end_to_end.dumps_to_section_texts(spark, dumps, output, list(dumps.pages), stop, min_support, min_baskets)
+
+
+def align_pair(
+    spark: SparkSession,
+    articles: str,
+    links: str,
+    sites: Sequence[str],
+    output: str,
+    stop_headings: str | None = None,
+    min_support: float = defaults.MULTILINGUAL_SUPPORT,
+) -> None:
+    """Write the ranked heading matches of two sites, straight from their article tables."""
+    stop = _stop_headings(spark, stop_headings)
+    site_pair.align_site_pair(articles, _links(spark, links), stop, sites, output, min_support)
+
+
 def update_sections(
     spark: SparkSession, table: str, revisions: str, sections: str | None = None, sites: Sequence[str] = defaults.SITES
 ) -> None:
@@ -302,6 +343,9 @@ COMMANDS = (
     dumps_to_baskets,
     dumps_to_rules,
     dumps_to_alignment,
+    dumps_to_redirect_alignment,
+    dumps_to_section_texts,
+    align_pair,
     update_sections,
     update_links,
     refresh_alignment,

@@ -48,6 +48,19 @@ def page_sections(text: Column | str, adjacent: bool = False) -> Column:
     return F.transform(find_headings(text, adjacent), normalize_heading)
 
 
+def sections_with_texts(text: Column) -> Column:
+    """Each normalized ``heading`` of a page with its trimmed ``text``, which runs to the next heading or to the end."""
+
+    def section(match: Column, rest: Column) -> Column:
+        # A match takes along the character after the heading, which is the first of the text.
+        heading, first = (F.split_part(match, F.lit("=="), F.lit(part)) for part in (2, 3))
+        body = trim_white_space(F.concat(first, rest))
+        return F.struct(normalize_heading(heading).alias("heading"), body.alias("text"))
+
+    after_each = F.filter(F.split(text, HEADING_PATTERN), lambda _, number: number > 0)
+    return F.zip_with(F.regexp_extract_all(text, F.lit(HEADING_PATTERN), 0), after_each, section)
+
+
 def typed_sections(text: Column | str) -> Column:
     """The headings of a page, trimmed but otherwise as typed, joined by tabs: the single-language miner's input."""
     return join_items(F.transform(find_headings(text), trim_white_space))

@@ -13,6 +13,13 @@ PAGE_SCHEMA = (
 )
 _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unreadable", "ignoreSurroundingSpaces": "false"}
 
+# CDATA, comments and processing instructions, in which what looks like a tag is none.
+_LITERAL_TEXT = r"(?s)<!(\[)CDATA\[.*?]]>|<!--(?:[^-]++|-(?!-))*+-->|<\?.*?\?>"
+_QUOTED = "\"[^\"]*+\"|'[^']*+'"
+_TAG = f"<(?:[^<>\"']++|{_QUOTED})*+>"
+_NOT_IN_NAMES = r":\x{10000}-\x{10FFFF}"
+_BAD_NAME = rf"<(?:[^<>\"'{_NOT_IN_NAMES}]++|{_QUOTED}|(?<=[\s</]xml):(?=[\pL_]))*+[{_NOT_IN_NAMES}]"
+
 # ``sitelinks`` is a variant because dumps write an empty one as a list, which must not pass for broken JSON.
 ENTITY_SCHEMA = "struct<id: string, sitelinks: variant>"
 SITELINKS_TYPE = "map<string, struct<title: string>>"
@@ -37,7 +44,43 @@ def parse_page(xml: Column | str) -> Column:
 
 def is_single_element(xml: Column, tag: str) -> Column:
     """Whether the text is one ``tag`` element and nothing more. The XML parser checks neither its name nor the rest."""
-    return xml.rlike(rf"\A\s*(<\?xml[^>]*>\s*)?<{tag}[\s>]") & ~xml.rlike(rf"</{tag}>\s*\S")
+    markup = _without_literal_text(xml)
+    return markup.rlike(rf"\A\s*<{tag}[\s>]") & ~markup.rlike(rf"</{tag}\s*>\s*\S")
+
+
+def has_overlooked_fault(xml: Column) -> Column:
+    """Whether the text breaks one of the rules of XML that Spark's parser does not enforce.
+
+    They forbid the characters U+FFFE and U+FFFF, ``]]>`` in text, and names with an undeclared prefix or a character
+    beyond U+FFFF.
+    """
+    markup = _without_literal_text(xml)
+    bad_character = xml.contains("\ufffe") | xml.contains("\uffff")
+    stray_ending = xml.contains("]]>") & F.regexp_replace(markup, _TAG, " ").contains("]]>")
+    return bad_character | stray_ending | (markup.rlike(_BAD_NAME) & ~xml.contains("xmlns:"))
+
+
+def with_literal_tags_broken(xml: Column, tag: str) -> Column:
+    """The same XML, written so that the start and end tags of ``tag`` are spelled out only where they are markup.
+
+    Inside CDATA they are cut across two sections, and inside comments and processing instructions they get a blank.
+    """
+
+    def broken(piece: Column) -> Column:
+        gap = F.when(piece.startswith("<!["), "<]]><![CDATA[").otherwise("< ")
+        return F.regexp_replace(piece, rf"(?<!\A)<(?=/?{tag})", gap)
+
+    pieces = F.regexp_extract_all(xml, F.lit(f"{_LITERAL_TEXT}|<?[^<]*+"), 0)
+    return F.when(_may_hold_literal_text(xml), F.array_join(F.transform(pieces, broken), "")).otherwise(xml)
+
+
+def _may_hold_literal_text(xml: Column) -> Column:
+    return xml.contains("<!") | xml.contains("<?")
+
+
+def _without_literal_text(xml: Column) -> Column:
+    """Comments and processing instructions become white space, and CDATA becomes one character of text."""
+    return F.when(_may_hold_literal_text(xml), F.regexp_replace(xml, _LITERAL_TEXT, " $1 ")).otherwise(xml)
 
 
 def parse_utc_time(text: Column) -> Column:

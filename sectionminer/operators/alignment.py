@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectionminer.defaults import MIN_BASKETS, MULTILINGUAL_SUPPORT, SITES
-from sectionminer.functions.sites import PAIR
+from sectionminer.functions.sites import PAIR, site_position
 from sectionminer.functions.tokens import qualify_item
 from sectionminer.operators.cooccurrence import count_cooccurrences
 from sectionminer.operators.evidence import Evidence, gather_evidence, with_site_pairs
@@ -29,6 +29,19 @@ def cross_language_matches(evidence: Evidence) -> DataFrame:
     return evidence.named(_frequent_across_sites(evidence)).select(*MATCH, "freq")
 
 
+def matches_with_examples(evidence: Evidence) -> DataFrame:
+    """The ``cross_language_matches``, each with the smallest entity that has it as ``example_entity_id``."""
+    counts = count_cooccurrences(evidence.baskets_by_site(), "own_ids", "later_ids", least=["entity_id"])
+    frequent = counts.where(F.col("freq") >= evidence.threshold(evidence.site_of("id_a"), evidence.site_of("id_b")))
+    return evidence.named(frequent).select(*MATCH, "freq", F.col("entity_id").alias("example_entity_id"))
+
+
+def matched_headings(matches: DataFrame) -> DataFrame:
+    """Each ``lang`` and ``heading`` that is on either side of a match."""
+    sides = (F.struct(F.col(f"lang_{side}").alias("lang"), F.col(f"heading_{side}").alias("heading")) for side in "ab")
+    return matches.select(F.inline(F.array(*sides))).distinct()
+
+
 def same_language_matches(evidence: Evidence) -> DataFrame:
     """The frequent matches within either site (``lang``) of each language pair; ``heading_1`` is the smaller."""
     site, partner = evidence.site_of("id_a"), F.col("partner")
@@ -69,6 +82,27 @@ def mine_language_pairs(
     return across.withColumns({"site_a": F.col("lang_a"), "site_b": F.col("lang_b")}).union(within)
 
 
+def compare_alignments(
+    before: DataFrame, after: DataFrame, sites: Sequence[str] = SITES, min_support: float = MULTILINGUAL_SUPPORT
+) -> DataFrame:
+    """The matches of either of two states of the section rows, with the ``status`` ``new``, ``lost`` or ``kept``.
+
+    ``freq_before`` and ``freq_after`` are true counts, even below the state's threshold. ``n_before`` and ``n_after``
+    are the entities of the language pair. Only headings of some match are counted without a threshold.
+    """
+    states = {"before": checkpoint(before), "after": checkpoint(after)}
+    was, now = (mine_language_pairs(rows, sites, min_support).toDF(*MATCH, name) for name, rows in states.items())
+    status = F.when(F.col("before").isNull(), "new").when(F.col("after").isNull(), "lost").otherwise("kept")
+    compared = checkpoint(was.join(now, MATCH, "full").select(*MATCH, status.alias("status")))
+    headings = checkpoint(matched_headings(compared))
+    pair = [(site_position(lang, sites) - 1).cast("int") for lang in PAIR]
+    for name, rows in states.items():
+        evidence = gather_evidence(rows, sites, min_support=0.0, among=headings)
+        counts = evidence.named(count_across_sites(evidence)).select(*MATCH, F.col("freq").alias(f"freq_{name}"))
+        compared = compared.join(counts, MATCH, "left").withColumn(f"n_{name}", evidence.pair_size(*pair))
+    return compared.fillna(0).select(*MATCH, "freq_before", "freq_after", "n_before", "n_after", "status")
+
+
 def language_pair_itemsets(
     section_rows: DataFrame,
     sites: Sequence[str] = SITES,

@@ -54,7 +54,8 @@ def drop_empty_heading(baskets: DataFrame) -> DataFrame:
 def site_baskets(articles: DataFrame, stop_headings: DataFrame) -> DataFrame:
     """Replace each article's ``text`` by minable single-language ``items``, less its own site's base stop list.
 
-    An article that comes twice with the same headings gives one basket.
+    The single-language stop list applies to every site as well. An article that comes twice with the same headings
+    gives one basket.
     """
     typed = articles.withColumn("sections", typed_sections("text")).drop("text").distinct()
     listed = base_stop_list(stop_headings).groupBy("origin").agg(F.collect_list("heading").alias("listed"))

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A long side is cut into blocks of this many items, which go to different tasks.
-BLOCK_ITEMS = 32
+# Long sides are cut into blocks of this many items. Each two blocks may go to a different task.
+BLOCK_ITEMS = 128
 
 
 def count_cooccurrences(
@@ -16,24 +16,32 @@ def count_cooccurrences(
     wanted: Column | None = None,
     weight: Column | None = None,
     by: Sequence[str] = (),
+    least: Sequence[str] = (),
 ) -> DataFrame:
     """The ``freq`` of the baskets that have ``id_a`` in the array ``side_a`` and ``id_b`` in ``side_b``.
 
     ``wanted`` is a condition on the two that limits what is counted. A basket counts ``weight`` times, and the columns
-    ``by`` keep counts apart.
+    ``by`` keep counts apart. Of the columns ``least``, each count gets the smallest value among its baskets.
 
     This is the sparse product of two basket-by-item matrices. Callers first reduce the baskets to the items that can
     reach their threshold. Equal baskets are merged into one weighted row, long ones are spread over tasks in blocks,
     and the products are summed in the task that forms them, so only partial counts are shuffled.
     """
+    smallest = [F.min(name).alias(name) for name in least]
     blocks = (
         baskets.where((F.size(side_a) > 0) & (F.size(side_b) > 0))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(side_a), F.lit(BLOCK_ITEMS))))
-        .groupBy(*by, F.slice(side_a, F.col("start"), BLOCK_ITEMS).alias("block"), side_b)
-        .agg(F.sum(F.lit(1) if weight is None else weight).alias("weight"))
+        .transform(_with_each_block, side_a, "block_a")
+        .transform(_with_each_block, side_b, "block_b")
+        .groupBy(*by, "block_a", "block_b")
+        .agg(F.sum(F.lit(1) if weight is None else weight).alias("weight"), *smallest)
         .where(F.col("weight") != 0)
     )
-    products = blocks.withColumn("id_a", F.explode("block")).withColumn("id_b", F.explode(side_b))
+    products = blocks.withColumn("id_a", F.explode("block_a")).withColumn("id_b", F.explode("block_b"))
     if wanted is not None:
         products = products.where(wanted)
-    return products.groupBy(*by, "id_a", "id_b").agg(F.sum("weight").alias("freq"))
+    return products.groupBy(*by, "id_a", "id_b").agg(F.sum("weight").alias("freq"), *smallest)
+
+
+def _with_each_block(baskets: DataFrame, side: str, name: str) -> DataFrame:
+    starts = baskets.withColumn(name, F.explode(F.sequence(F.lit(1), F.size(side), F.lit(BLOCK_ITEMS))))
+    return starts.withColumn(name, F.slice(side, F.col(name), BLOCK_ITEMS))

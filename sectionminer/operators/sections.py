@@ -15,9 +15,9 @@ from sectionminer.operators.stop_lists import drop_lang_stop_sections
 from sectionminer.runtime import checkpoint, lookup_table
 
 
-def explode_sections(articles: DataFrame) -> DataFrame:
-    """One section row per non-null heading of the linked articles."""
-    rows = articles.select("entity_id", F.col("origin").alias("lang"), F.explode("sections").alias("heading"))
+def explode_sections(articles: DataFrame, *kept: str) -> DataFrame:
+    """One section row per non-null heading of the linked articles, with their columns that are to be ``kept``."""
+    rows = articles.select("entity_id", F.col("origin").alias("lang"), F.explode("sections").alias("heading"), *kept)
     return rows.where(F.col("heading").isNotNull())
 
 
@@ -36,9 +36,13 @@ def entity_section_rows(
 
     Copies of articles and of links are dropped before the join, where they would multiply.
     """
+    return titled_section_rows(article_sections, unpivot_titles(links, sites), stop_headings)
+
+
+def titled_section_rows(article_sections: DataFrame, titles: DataFrame, stop_headings: DataFrame) -> DataFrame:
+    """Like ``entity_section_rows``, for links that come as rows of ``entity_id``, ``lang`` and ``title``."""
     articles = article_sections.select("origin", "title", "sections").distinct()
-    linked = link_articles(articles, unpivot_titles(links, sites).distinct())
-    return drop_lang_stop_sections(explode_sections(linked), stop_headings)
+    return drop_lang_stop_sections(explode_sections(link_articles(articles, titles.distinct())), stop_headings)
 
 
 def filter_multilingual(section_rows: DataFrame, min_langs: int = MIN_LANGUAGES) -> DataFrame:

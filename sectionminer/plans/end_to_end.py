@@ -1,7 +1,8 @@
 """From the raw dumps to baskets, rules or heading matches in one run.
 
 Every step is stored under ``<output>/<step>``. A job that is started again with the same output runs only the steps
-that are unfinished or whose settings changed, and the three jobs share the steps that they have in common.
+that are unfinished or whose settings or dump files changed, and the jobs share the steps that they have in common. A
+dump file has changed if its address, length or modification time has.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,16 +13,28 @@ from pyspark.sql import functions as F
 
 from sectionminer import schemas
 from sectionminer.defaults import MIN_BASKETS, MULTILINGUAL_CONFIDENCE, MULTILINGUAL_SUPPORT, SITES
-from sectionminer.operators.alignment import MATCH, mine_language_pairs, rank_pair_matches
+from sectionminer.operators.alignment import (
+    MATCH,
+    compare_alignments,
+    mine_language_pairs,
+    rank_pair_matches,
+    score_matches,
+)
 from sectionminer.operators.baskets import multilingual_baskets
+from sectionminer.operators.dictionary import mutual_best_matches
+from sectionminer.operators.entities import unpivot_titles
+from sectionminer.operators.evidence import gather_evidence
 from sectionminer.operators.patterns import frequent_itemsets
+from sectionminer.operators.redirects import resolve_links
 from sectionminer.operators.rules import rules_from_itemsets
-from sectionminer.operators.sections import entity_section_rows
+from sectionminer.operators.section_texts import pair_section_texts
+from sectionminer.operators.sections import entity_section_rows, titled_section_rows
 from sectionminer.operators.stop_lists import default_stop_headings
-from sectionminer.plans.imports import import_articles, import_links, merge_languages
+from sectionminer.plans.imports import import_articles, import_links, merge_languages, read_site_pages
 from sectionminer.plans.steps import run_step
 from sectionminer.runtime import run_together
-from sectionminer.sources.tables import read_table, site_folders, write_table
+from sectionminer.sources.files import describe_files
+from sectionminer.sources.tables import new_output, read_table, site_folders, write_table
 from sectionminer.sources.text import (
     read_itemsets,
     read_rules,
@@ -38,6 +51,10 @@ class Dumps(NamedTuple):
     pages: Mapping[str, str]
     entities: str
 
+    def pages_of(self, sites: Sequence[str]) -> dict[str, str]:
+        """The page dumps of those of the sites that have one."""
+        return {site: self.pages[site] for site in sites if site in self.pages}
+
 
 class _Corpus(NamedTuple):
     article_sections: DataFrame
@@ -47,14 +64,15 @@ class _Corpus(NamedTuple):
 
 def import_dumps(spark: SparkSession, dumps: Dumps, output: str, sites: Sequence[str] = SITES) -> list[str]:
     """Run the first two steps, ``articles`` and ``links``, and return the paths of their tables."""
-    pages = {site: dumps.pages[site] for site in sites if site in dumps.pages}
+    pages = dumps.pages_of(sites)
+    page_files = {site: describe_files(spark, path) for site, path in pages.items()}
     return run_together(
         spark,
-        lambda: run_step(spark, f"{output}/articles", pages, lambda path: import_articles(spark, pages, path)),
+        lambda: run_step(spark, f"{output}/articles", page_files, lambda path: import_articles(spark, pages, path)),
         lambda: run_step(
             spark,
             f"{output}/links",
-            [dumps.entities, sites],
+            [describe_files(spark, dumps.entities), sites],
             lambda path: import_links(spark, dumps.entities, path, sites),
         ),
     )
@@ -123,6 +141,64 @@ def dumps_to_alignment(
     return rank_pair_matches(matches)
 
 
+def dumps_to_redirect_alignment(
+    spark: SparkSession,
+    dumps: Dumps,
+    output: str,
+    sites: Sequence[str] = SITES,
+    stop_headings: DataFrame | None = None,
+    min_support: float = MULTILINGUAL_SUPPORT,
+) -> DataFrame:
+    """Align the headings before and after moving the links along redirects, and return how the matches changed.
+
+    Stores the tables ``moved_links`` and ``match_changes``, and the later matches as the texts ``moved_match_lines``.
+    """
+    corpus, inputs = _prepare(spark, dumps, output, sites, stop_headings)
+    titles = unpivot_titles(corpus.links, sites)
+
+    def write_moved_links(path: str) -> None:
+        write_table(resolve_links(titles, read_site_pages(spark, dumps.pages_of(sites))), path)
+
+    moved = run_step(spark, f"{output}/moved_links", inputs, write_moved_links)
+
+    def write_changes(path: str) -> None:
+        final_titles = read_table(spark, moved).select("entity_id", "lang", F.col("final_title").alias("title"))
+        after = titled_section_rows(corpus.article_sections, final_titles, corpus.stop_headings)
+        write_table(compare_alignments(entity_section_rows(*corpus, sites), after, sites, min_support), path)
+
+    table = run_step(spark, f"{output}/match_changes", [moved, min_support], write_changes)
+    changes = read_table(spark, table)
+    matches = changes.where(F.col("status") != "lost").withColumnRenamed("freq_after", "freq")
+    run_step(spark, f"{output}/moved_match_lines", table, lambda path: write_pair_matches(matches, path))
+    return changes
+
+
+def dumps_to_section_texts(
+    spark: SparkSession,
+    dumps: Dumps,
+    output: str,
+    sites: Sequence[str] = SITES,
+    stop_headings: DataFrame | None = None,
+    min_support: float = MULTILINGUAL_SUPPORT,
+    min_baskets: int = MIN_BASKETS,
+) -> DataFrame:
+    """Pair the texts of the sections whose headings are each other's best translation, and return them.
+
+    They are stored under ``section_texts``, as one table per language pair.
+    """
+    corpus, inputs = _prepare(spark, dumps, output, sites, stop_headings)
+
+    def write_texts(path: str) -> None:
+        articles = read_table(spark, import_dumps(spark, dumps, output, sites)[0], schemas.ARTICLES)
+        evidence = gather_evidence(entity_section_rows(*corpus, sites), sites, min_support, min_baskets)
+        dictionary = mutual_best_matches(score_matches(evidence), min_baskets)
+        texts = pair_section_texts(articles, unpivot_titles(corpus.links, sites), dictionary)
+        new_output(texts.withColumn("pair", F.concat_ws("-", "lang_a", "lang_b"))).partitionBy("pair").parquet(path)
+
+    table = run_step(spark, f"{output}/section_texts", [inputs, min_support, min_baskets], write_texts)
+    return read_table(spark, table, schemas.PAIRED_SECTIONS)
+
+
 def _prepare(
     spark: SparkSession, dumps: Dumps, output: str, sites: Sequence[str], stop_headings: DataFrame | None
 ) -> tuple[_Corpus, list]:

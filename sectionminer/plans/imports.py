@@ -19,15 +19,19 @@ from sectionminer.sources.dumps import (
     valid_pages,
 )
 from sectionminer.sources.files import refuse_existing
-from sectionminer.sources.tables import empty_table, read_table, store_site_tables, store_table, write_table
+from sectionminer.sources.tables import empty_table, read_site_articles, store_site_tables, store_table, write_table
+
+
+def read_site_pages(spark: SparkSession, dumps: Mapping[str, str]) -> DataFrame:
+    """Every valid page of each site's XML dump, with its ``origin``."""
+    sites = {site: read_page_chunks(spark, path) for site, path in dumps.items()}
+    chunks = union_languages(sites) if sites else empty_table(spark, "origin string, value string")
+    return valid_pages(split_page_records(chunks))
 
 
 def import_articles(spark: SparkSession, dumps: Mapping[str, str], output: str) -> DataFrame:
     """Read each site's XML dump and write its articles to the table ``<output>/origin=<site>``."""
-    if not dumps:
-        return store_site_tables(empty_table(spark, schemas.ARTICLES), output)
-    chunks = union_languages({site: read_page_chunks(spark, path) for site, path in dumps.items()})
-    return store_site_tables(to_articles(valid_pages(split_page_records(chunks))), output)
+    return store_site_tables(to_articles(read_site_pages(spark, dumps)), output)
 
 
 def import_links(spark: SparkSession, dump: str, output: str, sites: Sequence[str] = SITES) -> DataFrame:
@@ -38,7 +42,7 @@ def import_links(spark: SparkSession, dump: str, output: str, sites: Sequence[st
 
 def merge_languages(spark: SparkSession, tables: Mapping[str, str], output: str, adjacent: bool = False) -> DataFrame:
     """Read each site's article table and write one table with the headings of every article that has any."""
-    sites = {site: read_table(spark, path, schemas.SITE_ARTICLES) for site, path in tables.items()}
+    sites = {site: read_site_articles(spark, path) for site, path in tables.items()}
     articles = union_languages(sites) if sites else empty_table(spark, schemas.ARTICLES)
     sections = extract_sections(articles.select("origin", "page_id", "revision_id", "title", "text"), adjacent)
     return store_table(sections, output)

@@ -80,16 +80,34 @@ def dumps_to_alignment(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def dumps_to_site_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from the page dumps to single-language rules for every site, each mined on its own but all in one job."""
+    """Go from the page dumps to single-language rules for every site, each mined on its own but all in one job.
+
+    A site loses the headings of its own base stop list, and those of the single-language list: letters, years and
+    three English headings.
+    """
     articles = to_articles(valid_pages(load(spark, data_dir, "page_dump")))
     baskets = site_baskets(articles.select("origin", "page_id", "text"), load(spark, data_dir, "stop_headings"))
     rules = association_rules(baskets, SINGLE_LANGUAGE_SUPPORT, SINGLE_LANGUAGE_CONFIDENCE, by=["origin"])
     return rules_as_text(rules, "origin")
 
 
-def _page_dump_files(spark: SparkSession, data_dir: str, min_files: int = 1) -> dict[str, str]:
+def redirect_aware_alignment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Align from the dumps before and after moving the links along redirects, and show the evidence gained."""
+    output = output_folder(spark, output, "redirect_alignment")
+    dumps, stop_headings = _dump_files(spark, data_dir), load(spark, data_dir, "stop_headings")
+    return end_to_end.dumps_to_redirect_alignment(spark, dumps, output, stop_headings=stop_headings)
+
+
+def aligned_section_texts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Go from the dumps to the texts of each entity's corresponding sections, side by side, for editors to compare."""
+    output = output_folder(spark, output, "section_texts")
+    dumps, stop_headings = _dump_files(spark, data_dir), load(spark, data_dir, "stop_headings")
+    return end_to_end.dumps_to_section_texts(spark, dumps, output, stop_headings=stop_headings)
+
+
+def _page_dump_files(spark: SparkSession, data_dir: str) -> dict[str, str]:
     folder = new_folder(spark, "page_dumps")
-    write_page_dumps(load(spark, data_dir, "page_dump"), folder, min_files=min_files)
+    write_page_dumps(load(spark, data_dir, "page_dump"), folder)
     return site_folders(spark, folder)
 
 
@@ -100,8 +118,7 @@ def _entity_dump_files(spark: SparkSession, data_dir: str) -> str:
 
 
 def _dump_files(spark: SparkSession, data_dir: str) -> end_to_end.Dumps:
-    cores = spark.sparkContext.defaultParallelism
     pages, entities = run_together(
-        spark, lambda: _page_dump_files(spark, data_dir, cores), lambda: _entity_dump_files(spark, data_dir)
+        spark, lambda: _page_dump_files(spark, data_dir), lambda: _entity_dump_files(spark, data_dir)
     )
     return end_to_end.Dumps(pages, entities)

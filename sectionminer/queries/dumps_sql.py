@@ -11,12 +11,16 @@ from sectionminer.queries.inputs_sql import (
     cleaned_headings_of,
     matches_of,
     multilingual_baskets_of,
+    pair_counts_of,
+    pair_sides_of,
     patterns_of,
     raw_headings,
     rules_of,
     section_rows_of,
     sections_of,
     titles_of,
+    trimmed,
+    upper_cased,
 )
 
 _XML_ESCAPES = {"&lt;": 60, "&gt;": 62, "&quot;": 34, "&apos;": 39, "&#13;": 13, "&amp;": 38}
@@ -120,7 +124,56 @@ SELECT antecedent, consequent, confidence
 FROM ({rules_of(patterns_of(f"SELECT tokens AS items FROM ({BASKETS_FROM_DUMPS})", 0.0002), 0.005)})
 """
 
-MATCHES_FROM_DUMPS = matches_of(section_rows_of(IMPORTED_SECTIONS, IMPORTED_LINKS))
+_SECTION_ROWS = section_rows_of(IMPORTED_SECTIONS, IMPORTED_LINKS)
+
+MATCHES_FROM_DUMPS = matches_of(_SECTION_ROWS)
+
+_MOVED_LINKS = f"""
+SELECT entity_id, {", ".join(f"if(lang = '{site}', final_title, NULL) AS {site}" for site in SITE_COLUMNS.split(", "))}
+FROM ({RESOLVED_LINKS})
+"""
+
+MATCH_CHANGES_BY_REDIRECTS = f"""
+WITH was AS MATERIALIZED ({pair_counts_of(_SECTION_ROWS)}),
+moved AS MATERIALIZED ({pair_counts_of(section_rows_of(IMPORTED_SECTIONS, _MOVED_LINKS))})
+SELECT lang_a, lang_b, heading_a, heading_b, coalesce(was.freq, 0) AS freq_before, moved.freq AS freq_after,
+       coalesce(sizes.n, 0) AS n_before, moved.n AS n_after,
+       CASE WHEN NOT moved.is_match THEN 'lost' WHEN was.is_match THEN 'kept' ELSE 'new' END AS status
+FROM moved LEFT JOIN was USING (lang_a, lang_b, heading_a, heading_b)
+LEFT JOIN (SELECT DISTINCT lang_a, lang_b, n FROM was) sizes USING (lang_a, lang_b)
+WHERE moved.is_match OR was.is_match
+"""
+
+# XML holds no control characters, so two of them can mark where each heading starts and ends.
+_MARKED_TEXT = r"""
+regexp_replace(text, '(^|[^=])==([^=\n\r]+)==([^=]|$)', '\1' || chr(1) || '\2' || chr(2) || '\3', 'g')
+"""
+
+PAIRED_SECTION_TEXTS = f"""
+WITH sides AS MATERIALIZED ({pair_sides_of(_SECTION_ROWS)}), scored AS (
+    SELECT *, 2 * freq / (n_a + n_b) AS dice FROM ({MATCHES_FROM_DUMPS})
+    NATURAL JOIN (SELECT lang_a, lang_b, heading_a, count(*) n_a FROM sides, unnest(side_a) a(heading_a) GROUP BY ALL)
+    NATURAL JOIN (SELECT lang_a, lang_b, heading_b, count(*) n_b FROM sides, unnest(side_b) b(heading_b) GROUP BY ALL)
+    WHERE freq >= 5
+), best AS (
+    SELECT * FROM scored
+    QUALIFY row_number() OVER (PARTITION BY lang_a, lang_b, heading_a ORDER BY dice DESC, freq DESC, heading_b) = 1
+        AND row_number() OVER (PARTITION BY lang_a, lang_b, heading_b ORDER BY dice DESC, freq DESC, heading_a) = 1
+), sections AS (
+    SELECT lang, title, {upper_cased(trimmed("split_part(piece, chr(2), 1)"))} AS heading,
+           {trimmed("split_part(piece, chr(2), 2)")} AS body
+    FROM (
+        SELECT origin AS lang, title, unnest(string_split({_MARKED_TEXT}, chr(1))[2:]) AS piece
+        FROM ({IMPORTED_ARTICLES})
+    )
+), texts AS MATERIALIZED (
+    SELECT entity_id, lang, heading, first(body ORDER BY length(body) DESC, body) AS body
+    FROM sections JOIN ({titles_of(IMPORTED_LINKS)}) USING (lang, title) GROUP BY entity_id, lang, heading
+)
+SELECT a.entity_id, lang_a, lang_b, heading_a, heading_b, a.body AS text_a, b.body AS text_b
+FROM best JOIN texts a ON a.lang = lang_a AND a.heading = heading_a
+JOIN texts b ON b.lang = lang_b AND b.heading = heading_b AND b.entity_id = a.entity_id
+"""
 
 _TYPED_SECTIONS = f"""
 SELECT DISTINCT origin, page_id, array_to_string({raw_headings("text")}, chr(9)) AS sections FROM ({IMPORTED_ARTICLES})

@@ -1,5 +1,7 @@
 """Queries on page revisions, and the updates that revisions and newer dumps make to stored tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from sectionminer.defaults import SITES
 from sectionminer.operators import revisions
 from sectionminer.operators.articles import recover_adjacent_sections
 from sectionminer.plans.imports import merge_languages
+from sectionminer.plans.site_pair import align_site_pair, export_article_tables
 from sectionminer.plans.updates import LinkTable, MatchCounts, SectionTable
 from sectionminer.queries.inputs import linkable_tables, load, output_folder
 from sectionminer.runtime import checkpoint, new_folder
@@ -37,6 +40,17 @@ def build_last_revisions(spark: SparkSession, data_dir: str, output: str | None
     return store_site_tables(latest, output_folder(spark, output, "last_revisions"))
 
 
+def article_tables_to_pair_alignment(
+    spark: SparkSession, data_dir: str, output: str | None = None, sites: Sequence[str] = SITES[:2]
+) -> DataFrame:
+    """Export two sites' latest articles as tables, and align that one pair from them, with example pages per match."""
+    output = output_folder(spark, output, "pair_alignment")
+    tables = new_folder(spark, "article_tables")
+    export_article_tables(load(spark, data_dir, "article_revisions"), tables, sites)
+    links, stop_headings = (load(spark, data_dir, name) for name in ("entity_links", "stop_headings"))
+    return align_site_pair(tables, links, stop_headings, sites, output)
+
+
 def heading_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synonyms within a language, from the edits that replace one heading by another."""
     return revisions.heading_renames(load(spark, data_dir, "article_revisions"))

@@ -9,6 +9,7 @@ from sectionminer.queries.inputs_sql import (
     raw_headings,
     section_rows_of,
     sections_of,
+    titles_of,
     trimmed,
     upper_cased,
 )
@@ -76,3 +77,20 @@ FROM ({pair_counts_of(section_rows_of())}) b
 FULL JOIN ({pair_counts_of(section_rows_of(UPDATED_SECTIONS))}) a USING (lang_a, lang_b, heading_a, heading_b)
 WHERE b.is_match OR a.is_match
 """
+
+PAIR_MATCHES_WITH_EXAMPLES = f"""
+WITH headings AS MATERIALIZED (
+    SELECT entity_id, origin, heading, min(page_id) AS page_id
+    FROM (SELECT origin, title, page_id, unnest({sections_of("text")}) AS heading FROM ({LATEST_REVISIONS}))
+    JOIN (SELECT entity_id, lang AS origin, title FROM ({titles_of("FROM entity_links")})) USING (origin, title)
+    ANTI JOIN stop_headings USING (origin, heading) GROUP BY ALL
+), pairs AS MATERIALIZED (
+    SELECT entity_id, a.origin AS lang_a, b.origin AS lang_b, a.heading AS heading_a, b.heading AS heading_b,
+           a.page_id AS page_a, b.page_id AS page_b
+    FROM headings a JOIN headings b USING (entity_id) WHERE a.origin = 'enwiki' AND b.origin = 'itwiki'
+)
+SELECT lang_a, lang_b, heading_a, heading_b, count(*) AS freq, min(entity_id) AS example_entity_id,
+       arg_min(page_a, entity_id) AS page_id_a, arg_min(page_b, entity_id) AS page_id_b
+FROM pairs GROUP BY lang_a, lang_b, heading_a, heading_b
+HAVING count(*) >= ceil(0.0002::DOUBLE * (SELECT count(DISTINCT entity_id) FROM pairs))
+"""

@@ -36,6 +36,9 @@ HEADING_LABELS = (
 ITEMSETS = "items array<string>, freq bigint"
 STORED_RULES = "antecedent array<string>, consequent array<string>, confidence double"
 MATCHES = "lang_a string, lang_b string, heading_a string, heading_b string, freq bigint"
+PAIRED_SECTIONS = (
+    "entity_id string, lang_a string, lang_b string, heading_a string, heading_b string, text_a string, text_b string"
+)
 
 
 def links(sites: Sequence[str] = SITES) -> str:

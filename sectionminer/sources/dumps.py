@@ -1,27 +1,35 @@
 """The XML page dumps and the JSON entity dump, plain or bz2."""
 
-from collections.abc import Mapping
+import bz2
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectionminer.functions.records import (
     evaluated_once,
+    has_overlooked_fault,
     is_single_element,
     parse_entity,
     parse_page,
     parse_utc_time,
+    with_literal_tags_broken,
     without_trailing_comma,
 )
-from sectionminer.runtime import checkpoint, spread, with_ids
-from sectionminer.sources.tables import new_output
+from sectionminer.runtime import checkpoint, set_where_unset, spread, with_ids
+from sectionminer.sources.files import name_only_part
+from sectionminer.sources.tables import new_output, site_folders
 from sectionminer.sources.text import read_lines, write_lines
 
 ROOT_TAG = "mediawiki"
 PAGE_TAG = "page"
+DUMP_FILE = "pages.xml.bz2"
 
-# A site's dump is one file up to this much XML, and comes in numbered parts beyond it.
-DUMP_FILE_BYTES = 256 * 1024 * 1024
+# Spark's text writer ends every row with a separator. So each compressed row ends in an empty stream that lacks its
+# last byte, and that byte is the separator.
+_EMPTY_STREAM = bz2.compress(b"")
 
 # The lines of an entity dump that only frame its array.
 FRAME_LINES = ("", "[", "]")
@@ -42,7 +50,8 @@ def split_page_records(chunks: DataFrame, row_tag: str = PAGE_TAG) -> DataFrame:
     What precedes the first start tag is the dump's header. A chunk holds several records where one lost its end tag;
     cutting at every start tag keeps the damage to that record.
     """
-    pieces = F.split(F.concat("value", F.lit(f"</{row_tag}>")), rf"<{row_tag}(?=[\s>])")
+    chunk = with_literal_tags_broken(F.col("value"), row_tag)
+    pieces = F.split(F.concat(chunk, F.lit(f"</{row_tag}>")), rf"<{row_tag}(?=[\s>])")
     return (
         chunks.select("*", F.posexplode(pieces).alias("piece_no", "piece"))
         .where(F.col("piece_no") > 0)
@@ -59,7 +68,7 @@ def parse_pages(records: DataFrame, row_tag: str = PAGE_TAG) -> DataFrame:
     """
     xml, page = F.col("page_xml"), F.col("page")
     page_id, namespace, revision = page["id"].try_cast("bigint"), page["ns"].try_cast("bigint"), page["revision"]
-    well_formed = page["unreadable"].isNull() & is_single_element(xml, row_tag)
+    well_formed = page["unreadable"].isNull() & is_single_element(xml, row_tag) & ~has_overlooked_fault(xml)
     empty = F.lit("")
     return records.select("*", evaluated_once(parse_page(xml)).alias("page")).select(
         *records.columns,
@@ -87,53 +96,49 @@ def read_page_dump(spark: SparkSession, path: str, row_tag: str = PAGE_TAG) -> D
     return valid_pages(split_page_records(read_page_chunks(spark, path, row_tag), row_tag), row_tag)
 
 
-def write_page_dumps(
-    records: DataFrame, path: str, file_bytes: int = DUMP_FILE_BYTES, min_files: int = 1, compression: str = "bzip2"
-) -> None:
-    """Write ``page_xml`` records as a dump per ``origin``, in ``record_no`` order.
+def write_page_dumps(records: DataFrame, path: str) -> None:
+    """Write ``page_xml`` records as one bz2 dump file per site, ``<path>/origin=<site>/pages.xml.bz2``.
 
-    A site with more than ``file_bytes`` of XML gets several files, each a complete document, so that no task has to
-    compress a whole large site. Files are made smaller still where that is needed to get ``min_files`` in all.
+    Every task compresses the records that it holds into bz2 streams. Only those are shuffled, and a site's are laid end
+    to end, which makes a multistream file that many tasks can read. Records that are stored in ``record_no`` order keep
+    it. A record that is not one page element is written as text, so that no part of it can pass for a page.
     """
-    site_bytes = dict(records.groupBy("origin").agg(F.sum(F.octet_length("page_xml"))).collect())
-    file_bytes = min(file_bytes, sum(site_bytes.values()) // min_files + 1)
-    first_file, n_files = {}, {}
-    for site, size in sorted(site_bytes.items()):
-        first_file[site] = sum(n_files.values())
-        n_files[site] = size // file_bytes + 1
-    first, count = _site_map(first_file)[F.col("origin")], _site_map(n_files)[F.col("origin")]
-
-    pages = records.select(
-        "origin",
-        (first + F.pmod(F.hash("record_no"), count)).alias("file_no"),
-        F.lit(0).alias("place"),
-        "record_no",
-        F.col("page_xml").alias("line"),
-    )
-    root_tags = F.create_map(F.lit(-1), F.lit(f"<{ROOT_TAG}>"), F.lit(1), F.lit(f"</{ROOT_TAG}>"))
-    frames = (
-        records.sparkSession.range(0, 1, numPartitions=1)
-        .select(F.explode(F.map_keys(_site_map(n_files))).alias("origin"))
-        .select("origin", F.explode(F.sequence(first, first + count - 1)).alias("file_no"))
-        .select("*", F.explode(root_tags).alias("place", "line"))
-    )
-    lines = (
-        pages.unionByName(frames, allowMissingColumns=True)
-        .repartitionById(max(1, sum(n_files.values())), "file_no")
-        .sortWithinPartitions("origin", "place", "record_no")
-    )
-    new_output(lines.select("origin", "line")).partitionBy("origin").text(path, compression=compression)
+    xml = F.col("page_xml")
+    with_plain_end = F.regexp_replace(with_literal_tags_broken(xml, PAGE_TAG), rf"</{PAGE_TAG}\s+>", f"</{PAGE_TAG}>")
+    as_text = F.replace(xml, F.lit("<"), F.lit("&lt;"))
+    record = F.when(is_single_element(xml, PAGE_TAG), with_plain_end).otherwise(as_text)
+    pages = records.where(xml.isNotNull()).select("origin", "record_no", record.cast("binary").alias("line"))
+    streams = pages.mapInArrow(_compress_by_site, "origin string, record_no bigint, stream binary")
+
+    opening, closing = (F.lit(_bz2_stream([tag.encode()])) for tag in (f"<{ROOT_TAG}>", f"</{ROOT_TAG}>"))
+    root_tags = F.explode(F.create_map(F.lit(-1), opening, F.lit(1), closing)).alias("place", "stream")
+    frames = records.select("origin").distinct().select("origin", root_tags)
+    parts = streams.withColumn("place", F.lit(0)).unionByName(frames, allowMissingColumns=True)
+    in_order = parts.repartition("origin").sortWithinPartitions("origin", "place", "record_no")
+    writer = new_output(in_order.select("origin", F.col("stream").cast("string"))).option("maxRecordsPerFile", 0)
+    writer.partitionBy("origin").text(path, compression="none", lineSep=_EMPTY_STREAM[-1:].decode())
+    for folder in site_folders(records.sparkSession, path).values():
+        name_only_part(records.sparkSession, folder, DUMP_FILE)
+
+
+def _bz2_stream(lines: Sequence[bytes]) -> bytes:
+    return bz2.compress(b"\n".join([*lines, b""])) + _EMPTY_STREAM[:-1]
 
 
-def _site_map(numbers: Mapping[str, int]) -> Column:
-    return F.create_map(*(F.lit(value) for entry in numbers.items() for value in entry)).cast("map<string, int>")
+def _compress_by_site(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for site in batch["origin"].unique():
+            own = batch.filter(pc.equal(batch["origin"], site)).sort_by("record_no")
+            yield own[:1].drop_columns("line").append_column("stream", pa.array([_bz2_stream(own["line"].to_pylist())]))
 
 
 def parse_entities(lines: DataFrame) -> DataFrame:
     """Add ``entity_id`` and ``sitelinks`` to each ``raw_line``, and ``defect``, which is null for an entity.
 
     The defects are ``frame`` (a bracket or blank line), ``malformed`` (not one complete JSON object) and ``no_id``.
+    Of a key that an object repeats, the last value counts.
     """
+    set_where_unset(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
     line, entity = F.col("raw_line"), F.col("entity")
     no_object = F.when(without_trailing_comma(line).isin(*FRAME_LINES), "frame").otherwise("malformed")
     return lines.select("*", evaluated_once(parse_entity(line)).alias("entity")).select(

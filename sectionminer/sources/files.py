@@ -32,6 +32,32 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def describe_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """The address, length and modification time of every file in a folder or matched by a glob, in order."""
+    file_system, location = _resolve(spark, path)
+    described = []
+    for match in file_system.globStatus(location) or ():
+        files = file_system.listFiles(match.getPath(), True)
+        while files.hasNext():
+            file = files.next()
+            described.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return sorted(described)
+
+
+def name_only_part(spark: SparkSession, folder: str, name: str) -> None:
+    """Give a name to the single file that Spark has just written to the folder."""
+    (part,) = (own for own in list_names(spark, folder) if own.startswith("part-"))
+    file_system, location = _resolve(spark, f"{folder}/{part}")
+    if not file_system.rename(location, _resolve(spark, f"{folder}/{name}")[1]):
+        raise OSError(f"{folder}/{part} could not be named {name}.")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     """Write a small new file, and return its full address."""
     file_system, location = _resolve(spark, path)

@@ -3,11 +3,17 @@
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sectionminer import schemas
 from sectionminer.sources.files import list_names
 
 _SITE_FOLDER_PREFIX = "origin="
+_SITE_TABLE_SUFFIX = ".parquet"
+
+# Article tables made by other tools may call these columns as the dumps do.
+DUMP_COLUMN_NAMES = {"page_id": "id", "edited_at": "timestamp"}
 
 
 def new_output(rows: DataFrame) -> DataFrameWriter:
@@ -53,3 +59,21 @@ def site_folders(spark: SparkSession, path: str) -> dict[str, str]:
         for name in list_names(spark, path)
         if name.startswith(_SITE_FOLDER_PREFIX)
     }
+
+
+def article_tables(spark: SparkSession, path: str) -> dict[str, str]:
+    """The sites that have a table ``<site>.parquet`` or ``origin=<site>`` under ``path``, each with that table."""
+    names = [name for name in list_names(spark, path) if name.endswith(_SITE_TABLE_SUFFIX)]
+    return {name.removesuffix(_SITE_TABLE_SUFFIX): f"{path}/{name}" for name in names} | site_folders(spark, path)
+
+
+def read_site_articles(spark: SparkSession, path: str) -> DataFrame:
+    """One site's articles, under either set of column names. A table that lacks a column is refused."""
+    table, columns = read_table(spark, path), []
+    for field in StructType.fromDDL(schemas.SITE_ARTICLES):
+        names = list(dict.fromkeys([field.name, DUMP_COLUMN_NAMES.get(field.name, field.name)]))
+        present = [name for name in names if name in table.columns]
+        if not present:
+            raise ValueError(f"The article table {path} lacks the column {' or '.join(names)}.")
+        columns.append(F.col(present[0]).try_cast(field.dataType).alias(field.name))
+    return table.select(*columns)

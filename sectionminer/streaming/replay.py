@@ -24,7 +24,7 @@ class FileFormat(NamedTuple):
 
 
 LINE_FILES = FileFormat(write_raw_lines, stream_lines)
-DUMP_FILES = FileFormat(partial(write_page_dumps, compression="none"), stream_page_records)
+DUMP_FILES = FileFormat(write_page_dumps, stream_page_records)
 
 
 def parquet_files(schema: str) -> FileFormat:

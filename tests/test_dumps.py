@@ -3,7 +3,6 @@
 import bz2
 import json
 import random
-import re
 from datetime import UTC, datetime
 from pathlib import Path
 from xml.etree import ElementTree
@@ -15,10 +14,11 @@ from sectionminer import schemas
 from sectionminer.operators.articles import catalogue_pages
 from sectionminer.operators.entities import entity_status, sitelinks_long
 from sectionminer.plans import imports
+from sectionminer.queries import dumps as queries
 from sectionminer.sources import dumps
 from sectionminer.sources.tables import site_folders
 from tests.corpus import page_xml, write_page_dump
-from tests.helpers import assert_same_rows, frame, rows
+from tests.helpers import assert_same_rows, frame, rows, write_tables
 
 PAGE = page_xml(1, "Title")
 
@@ -49,11 +49,34 @@ def test_randomly_damaged_pages_are_read_as_a_strict_xml_parser_reads_them(spark
     found = parsed(spark, records).where("is_valid")
     found = found.select("page_xml", "ns", "page_id", "title", "is_redirect", "revision.text")
     accepted, expected = set(rows(found)), {page for record in records for page in strictly(record)}
-    assert accepted >= expected
+    assert accepted == expected
+
+
+def test_all_readers_agree_on_cdata_comments_and_forbidden_characters(spark, tmp_path):
+    texts = {
+        PAGE.replace("Text.", "a<![CDATA[<page> & <page >]]>b"): "a<page> & <page >b",
+        PAGE.replace("Text.", "<![CDATA[<!-- </page> x]]>"): "<!-- </page> x",
+        PAGE.replace("Text.", "a<!-- <page></page> <![CDATA[ -->b<?note </page> ?>"): "ab",
+        f"<?xml version='1.0'?><!-- before -->{PAGE}<!-- <page> after -->": "Text.",
+        PAGE.replace("</page>", "</page >"): "Text.",
+        PAGE.replace("Text.", "\ufffe"): None,
+        PAGE.replace("Text.", "]]>"): None,
+        PAGE + PAGE: None,
+        PAGE + "junk": None,
+        PAGE + "<![CDATA[]]>": None,
+    }
+    data_dir = write_tables(tmp_path, page_dump=[(number, "enwiki", xml) for number, xml in enumerate(texts)])
+    kept = [(text,) for text in texts.values() if text]
+    assert_same_rows(parsed(spark, texts).where("is_valid").select("revision.text"), kept)
+    assert_same_rows(queries.import_articles(spark, data_dir).select("text"), kept)
+    assert_same_rows(queries.page_dump_report(spark, data_dir), [("enwiki", "article", 5, 1), ("enwiki", "bad", 5, 0)])
+
 
-    # Spark's parser also lets through U+FFFE, an emoji in a name, a stray "]]>" and a bad prefixed name.
-    tolerated = re.compile(r"[\ufffe\U0001f3b2]|]]>|<text +(?!xml:space)[\w-]+:[\w-]+=")
-    assert [record for record, *_ in accepted - expected if not tolerated.search(record)] == []
+def test_the_last_value_of_a_repeated_json_key_counts(spark):
+    link = '{"title":"Old","badges":[],"badges":[],"title":"New"}'
+    line = '{"id":"Q0","id":"Q1","sitelinks":{"itwiki":{"title":"Uno"},"enwiki":' + link + ',"itwiki":null}},'
+    entities = dumps.valid_entities(frame(spark, [(line,)], "raw_line string"))
+    assert_same_rows(sitelinks_long(entities), [("Q1", "enwiki", "New"), ("Q1", "itwiki", None)])
 
 
 def test_randomly_damaged_entities_are_read_as_a_strict_json_parser_reads_them(spark):
@@ -134,18 +157,21 @@ def test_entities_are_numbered_in_file_order_however_the_files_are_split(spark,
     assert rows(numbered.orderBy("line_no").select("entity_id")) == [(f"Q{number}",) for number in range(2000)]
 
 
-def test_a_site_is_written_as_one_file_until_it_grows_too_large(spark, output):
-    records = [(number, "small" if number < 3 else "large", page_xml(number, "Title")) for number in range(40)]
-    dumps.write_page_dumps(frame(spark, records[::-1], schemas.PAGE_RECORDS), output, file_bytes=10 * len(PAGE))
-
-    def page_ids(folder):
-        documents = [ElementTree.fromstring(bz2.decompress(file.read_bytes())) for file in Path(folder).glob("part-*")]
-        return [[int(page.findtext("id")) for page in document] for document in documents]
-
-    files = {site: page_ids(folder) for site, folder in site_folders(spark, output).items()}
-    assert files["small"] == [[0, 1, 2]]
-    assert len(files["large"]) == 4
-    assert sorted(sum(files["large"], [])) == list(range(3, 40))
+def test_a_site_that_many_tasks_compress_is_one_file_that_many_tasks_read(spark, settings, output):
+    rng = random.Random(1)
+    texts = [rng.randbytes(rng.randint(1, 400)).hex() for _ in range(1000)]
+    records = [(n, "small" if n < 3 else "large", page_xml(n, "Title", text)) for n, text in enumerate(texts)]
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 30, "spark.sql.files.maxPartitionBytes": "10k"})
+    dumps.write_page_dumps(frame(spark, records, schemas.PAGE_RECORDS), output)
+
+    folders = site_folders(spark, output)
+    for site, page_ids in {"small": range(3), "large": range(3, 1000)}.items():
+        (file,) = Path(folders[site]).glob("[!.]*")
+        document = ElementTree.fromstring(bz2.decompress(file.read_bytes()))
+        assert [int(page.findtext("id")) for page in document] == list(page_ids)
+    read = dumps.read_page_dump(spark, folders["large"]).select("page_id", "revision.text")
+    assert read.rdd.getNumPartitions() > 10
+    assert_same_rows(read, list(enumerate(texts))[3:])
 
 
 def test_every_entity_line_gets_the_first_status_that_applies(spark):
