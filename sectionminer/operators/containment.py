@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sectionminer.functions.records import evaluated_once
 from sectionminer.functions.tokens import distinct_items
-from sectionminer.runtime import lookup_table, with_ids
+from sectionminer.runtime import SaltedLookup, with_ids
 
 _EMPTY_SET_ID = -1
 
@@ -28,9 +28,10 @@ class SetIndex:
             F.slice("items", 1, F.size("items") - 1).alias("items"),
             F.try_element_at("items", F.lit(-1)).alias("item"),
             F.col("set_id").alias("child_id"),
+            F.size("items").alias("level"),
         )
         edges = children.join(self.sets, "items", "left").fillna(_EMPTY_SET_ID, ["set_id"]).drop("items")
-        self._edges = lookup_table(edges)
+        self._edges = SaltedLookup(edges, ["set_id", "item"])
 
     def contained_in(self, baskets: DataFrame) -> DataFrame:
         """One row per basket and ``set_id`` whose set lies within the basket's ``items``, which come back sorted."""
@@ -39,12 +40,14 @@ class SetIndex:
         walk = walk.withColumns({"set_id": F.lit(_EMPTY_SET_ID).cast("bigint"), "next": F.lit(0)})
 
         # Taking the position just past the last item means: add nothing more. Finished subsets so stay among the
-        # rows, and the search is one chain of joins instead of a union of one chain per length.
+        # rows, and the search is one chain of joins instead of a union of one chain per length. They are
+        # scattered over all tasks, and the empty subset, which is not wanted, never reaches the first join.
         taken, end = F.col("taken"), F.size("items")
         choices, item = F.explode(F.sequence("next", end)).alias("taken"), F.get("items", taken).alias("item")
         reached = F.when(taken == end, F.col("set_id")).otherwise(F.col("child_id")).alias("set_id")
         following = F.least(taken + 1, end).alias("next")
-        for _ in range(self._depth):
-            steps = walk.select("*", choices).select("*", item).join(self._edges, ["set_id", "item"], "left")
+        for level in range(1, self._depth + 1):
+            steps = walk.select("*", choices).select("*", item)
+            steps = self._edges.join(steps, "inner" if level == 1 else "left", needed=F.col("level") == level)
             walk = steps.select(*others, "items", reached, following).where(F.col("set_id") != _EMPTY_SET_ID)
         return walk.drop("next")

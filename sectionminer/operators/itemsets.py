@@ -1,4 +1,4 @@
-"""Select, condense and rank frequent itemsets (sorted ``items`` with their ``freq``)."""
+"""Select and rank frequent itemsets (sorted ``items`` with their ``freq``)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,14 +37,3 @@ def ranked_cross_language_pairs(itemsets: DataFrame) -> DataFrame:
     """The two-token sets that span two languages, by falling ``freq``; ``token_a`` is the smaller token."""
     ranked = rank_itemsets(cross_language_pairs(itemsets))
     return ranked.select(F.array_min("items").alias("token_a"), F.array_max("items").alias("token_b"), "freq", "rank")
-
-
-def closed_itemsets(itemsets: DataFrame) -> DataFrame:
-    """Keep the sets that no superset equals in ``freq``; ``is_maximal`` says that no superset is frequent at all.
-
-    Counts only fall as a set grows, so the supersets with one more item decide both.
-    """
-    supersets = leave_one_out(itemsets).groupBy(F.col("antecedent").alias("items")).agg(F.max("freq").alias("best"))
-    is_maximal = F.col("best").isNull()
-    closed = itemsets.join(supersets, "items", "left").where(is_maximal | (F.col("best") < F.col("freq")))
-    return closed.select("items", "freq", is_maximal.alias("is_maximal"))

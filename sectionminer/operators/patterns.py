@@ -4,9 +4,10 @@ The working rows hold a frequent ``prefix``, the ``tail`` of items that follow i
 number of baskets that the row stands for. Counting the tail items of a prefix gives its frequent extensions.
 
 Prefixes are independent of each other, so Spark spreads them over tasks, and a task finishes its prefixes in memory.
-The tails of each prefix are measured first. A prefix with too many is not given to a task: it is extended by one item
-with a grouping and a join, which splits it into smaller prefixes, until all fit. MLlib's FP-Growth has no such bound
-on what one task holds, and it can neither mine several groups at once nor keep the order of items.
+The tails of each prefix are measured first, and so are the patterns that they are sure to yield. A prefix with too many
+is not given to a task: it is extended by one item with a grouping and a join, which splits it into smaller prefixes,
+until all fit. MLlib's FP-Growth has no such bound on what one task holds, and it can neither mine several groups at
+once nor keep the order of items.
 """
 
 from collections.abc import Iterator, Sequence
@@ -26,6 +27,8 @@ from sectionminer.runtime import broadcast_if_small, checkpoint, lookup_table, w
 # The most tail items that one prefix may bring into a task, and about what a task holds in all.
 TASK_ITEMS = 2_000_000
 _PORTIONS_PER_TASK = 16
+# Finding, naming and storing a pattern costs about as much as counting this many tail items.
+_ITEMS_PER_PATTERN = 32
 
 
 def frequent_itemsets(
@@ -49,6 +52,19 @@ def frequent_itemsets(
     return _spell_out(patterns, vocabulary, by, F.sort_array(F.collect_list("item")))
 
 
+def frequent_generators(
+    baskets: DataFrame, min_support: float, min_baskets: int = MIN_BASKETS, task_items: int = TASK_ITEMS
+) -> DataFrame:
+    """Some of the ``frequent_itemsets``, among them all that are rarer than each of their subsets.
+
+    A task does not extend a prefix by an item that all its baskets have. Every closed set is still the common part of
+    the baskets of one of these sets.
+    """
+    sets = baskets.select(F.sort_array(distinct_items("items")).alias("items"))
+    found = _frequent_patterns(sets, (), min_support, min_baskets, task_items, ordered=False, skip_implied=True)
+    return _spell_out(*found, (), F.sort_array(F.collect_list("item")))
+
+
 def frequent_sequences(
     baskets: DataFrame,
     min_support: float,
@@ -66,7 +82,13 @@ def frequent_sequences(
 
 
 def _frequent_patterns(
-    baskets: DataFrame, by: Sequence[str], min_support: float, min_baskets: int, task_items: int, ordered: bool
+    baskets: DataFrame,
+    by: Sequence[str],
+    min_support: float,
+    min_baskets: int,
+    task_items: int,
+    ordered: bool,
+    skip_implied: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Every frequent ``pattern``, as an array of numbers, and the vocabulary that numbers each group's items."""
     scope = (F.struct(*by) if by else F.lit(0)).alias("scope")
@@ -93,7 +115,7 @@ def _frequent_patterns(
         .withColumn("prefix", F.array().cast("array<bigint>"))
     )
     singles = vocabulary.select(F.array("item_id").alias("pattern"), "freq")
-    return reduce(DataFrame.unionByName, _longer_patterns(rows, task_items), singles), lookup
+    return reduce(DataFrame.unionByName, _longer_patterns(rows, task_items, skip_implied), singles), lookup
 
 
 def _spell_out(patterns: DataFrame, vocabulary: DataFrame, by: Sequence[str], items: Column) -> DataFrame:
@@ -106,19 +128,23 @@ def _spell_out(patterns: DataFrame, vocabulary: DataFrame, by: Sequence[str], it
     return checkpoint(named.select(*(f"scope.{name}" for name in by), "items", "freq"))
 
 
-def _longer_patterns(rows: DataFrame, task_items: int) -> Iterator[DataFrame]:
+def _longer_patterns(rows: DataFrame, task_items: int, skip_implied: bool) -> Iterator[DataFrame]:
     """The patterns that add two or more items to a prefix, given rows whose tail items are all frequent there."""
+    # A row that is frequent by itself, as a template is, yields every subset of its tail.
+    n_subsets = F.pow(2, F.least("n_tail", F.lit(task_items.bit_length()))).cast("bigint")
+    is_template = F.lit(not skip_implied) & (F.col("weight") >= F.col("min_count"))
+    load = F.sum(F.col("n_tail") + F.when(is_template, _ITEMS_PER_PATTERN * n_subsets).otherwise(0))
     while True:
         branches = _branch(checkpoint(rows.where(F.size("tail") > 1)))
-        loads = branches.groupBy("prefix").agg(F.sum("n_tail").alias("load"))
+        loads = branches.groupBy("prefix").agg(load.alias("load"))
         is_heavy = F.col("load") > task_items
         n_heavy, light_load = loads.agg(F.count_if(is_heavy), F.sum(F.when(~is_heavy, F.col("load")))).first()
         if not n_heavy:
-            yield _finish_in_tasks(branches, light_load or 0, task_items)
+            yield _finish_in_tasks(branches, light_load or 0, task_items, skip_implied)
             return
         heavy = lookup_table(loads.where(is_heavy).select("prefix"))
         if light_load:
-            yield _finish_in_tasks(branches.join(heavy, "prefix", "left_anti"), light_load, task_items)
+            yield _finish_in_tasks(branches.join(heavy, "prefix", "left_anti"), light_load, task_items, skip_implied)
         extended, rows = _extend(branches.join(heavy, "prefix", "left_semi"))
         yield extended
 
@@ -158,7 +184,7 @@ def _in_order(value: str, order: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(order, value)))[value]
 
 
-def _finish_in_tasks(branches: DataFrame, load: int, task_items: int) -> DataFrame:
+def _finish_in_tasks(branches: DataFrame, load: int, task_items: int, skip_implied: bool) -> DataFrame:
     """Deal the prefixes out in shares of about ``task_items`` tail items, and find all extensions of each."""
     portion_items = task_items // _PORTIONS_PER_TASK + 1
 
@@ -168,12 +194,12 @@ def _finish_in_tasks(branches: DataFrame, load: int, task_items: int) -> DataFra
         # Working depth-first on small portions keeps the memory bounded however much the tails fan out.
         while pending:
             portion, rest = _take_portion(pending.pop(), portion_items)
-            grown, freq = _grow(portion)
+            grown = _grow(portion, skip_implied)
             pending += [projection for projection in (rest, grown) if len(projection.tails)]
-            if len(freq):
+            if len(grown.freq):
                 offsets = np.arange(0, grown.prefixes.size + 1, grown.prefixes.shape[1])
                 patterns = pa.ListArray.from_arrays(offsets, grown.prefixes.ravel())
-                yield pa.record_batch({"pattern": patterns, "freq": freq})
+                yield pa.record_batch({"pattern": patterns, "freq": grown.freq})
 
     n_shares = max(branches.sparkSession.sparkContext.defaultParallelism, load // task_items + 1)
     shares = branches.drop("n_tail").repartition(n_shares, "prefix")
@@ -185,7 +211,7 @@ class _Projection(NamedTuple):
 
     ``prefixes`` has a row of item numbers for each, and ``needed`` the count that an extension of it needs. ``tails``
     has a record for each tail, ordered by ``prefix_no``, with its ``weight`` and the ``start`` and ``length`` of its
-    items in ``codes``. A code is a position in ``item_ids``.
+    items in ``codes``. A code is a position in ``item_ids``. ``freq`` is a prefix's count, or 0 if Spark counted it.
     """
 
     prefixes: np.ndarray
@@ -193,6 +219,7 @@ class _Projection(NamedTuple):
     tails: np.recarray
     codes: np.ndarray
     item_ids: np.ndarray
+    freq: np.ndarray
 
 
 def _tail_records(prefix_no: np.ndarray, weight: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.recarray:
@@ -218,7 +245,8 @@ def _unpack(share: pa.RecordBatch) -> _Projection:
     item_ids, codes = _number(share["tail"].flatten().to_numpy())
     length = share["tail"].value_lengths().to_numpy().astype(np.int64)
     tails = _tail_records(prefix_no, share["weight"].to_numpy(), np.cumsum(length) - length, length)
-    return _Projection(row_prefixes[first_row], share["min_count"].to_numpy()[first_row], tails, codes, item_ids)
+    needed = share["min_count"].to_numpy()[first_row]
+    return _Projection(row_prefixes[first_row], needed, tails, codes, item_ids, np.zeros_like(needed))
 
 
 def _take_portion(projection: _Projection, n_items: int) -> tuple[_Projection, _Projection]:
@@ -229,15 +257,17 @@ def _take_portion(projection: _Projection, n_items: int) -> tuple[_Projection, _
     return projection._replace(tails=tails[:cut]), projection._replace(tails=tails[cut:])
 
 
-def _grow(projection: _Projection) -> tuple[_Projection, np.ndarray]:
-    """Count the tail items of all prefixes at once, and return the frequent extensions and their counts."""
-    prefixes, needed, tails, codes, item_ids = projection
+def _grow(projection: _Projection, skip_implied: bool) -> _Projection:
+    """Count the tail items of all prefixes at once, and return the frequent extensions."""
+    prefixes, needed, tails, codes, item_ids, prefix_freq = projection
     tail_no = np.repeat(np.arange(len(tails)), tails.length)
     codes = codes[np.arange(len(tail_no)) + (tails.start + tails.length - np.cumsum(tails.length))[tail_no]]
     candidates, candidate_no = _number(tails.prefix_no[tail_no] * len(item_ids) + codes)
     parent, code = np.divmod(candidates, len(item_ids))
     freq = np.bincount(candidate_no, tails.weight[tail_no]).astype(np.int64)
     frequent = freq >= needed[parent]
+    if skip_implied:
+        frequent &= freq != prefix_freq[parent]
     extensions = np.column_stack([prefixes[parent[frequent]], item_ids[code[frequent]]])
 
     # Every surviving item starts a new tail: the survivors after it in its own tail.
@@ -245,4 +275,4 @@ def _grow(projection: _Projection) -> tuple[_Projection, np.ndarray]:
     tail_no, extension_no = tail_no[survives], (np.cumsum(frequent) - 1)[candidate_no[survives]]
     start = np.arange(1, len(tail_no) + 1)
     tails = _tail_records(extension_no, tails.weight[tail_no], start, np.cumsum(np.bincount(tail_no))[tail_no] - start)
-    return _Projection(extensions, needed[parent[frequent]], tails, codes[survives], item_ids), freq[frequent]
+    return _Projection(extensions, needed[parent[frequent]], tails, codes[survives], item_ids, freq[frequent])

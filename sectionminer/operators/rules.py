@@ -100,7 +100,8 @@ def productive_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float)
 def check_rules(rules: DataFrame, itemsets: DataFrame, baskets: DataFrame) -> DataFrame:
     """Try the rules of ``itemsets`` on other baskets: add ``test_covered``, ``test_hits`` and ``test_confidence``."""
     index = SetIndex(itemsets)
-    counts = index.contained_in(baskets.select("items")).groupBy("set_id").count()
+    merged = baskets.groupBy(F.sort_array("items").alias("items")).count()
+    counts = index.contained_in(merged).groupBy("set_id").agg(F.sum("count").alias("count"))
     found = checkpoint(index.sets.join(counts, "set_id").select("items", "count"))
     covered = found.toDF("antecedent", "test_covered")
     hits = leave_one_out(found.toDF("items", "test_hits"))

@@ -11,6 +11,7 @@ from sectionminer.defaults import (
 )
 from sectionminer.operators import alignment, itemsets, rules
 from sectionminer.operators.baskets import single_language_baskets
+from sectionminer.operators.closures import closed_itemsets
 from sectionminer.operators.itemsets import itemsets_as_text
 from sectionminer.operators.patterns import frequent_itemsets, frequent_sequences
 from sectionminer.operators.pruning import prune_rare_items
@@ -59,8 +60,7 @@ def ranked_cross_language_pairs(spark: SparkSession, data_dir: str, output: str
 
 def closed_and_maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The multilingual itemsets condensed to the closed ones; the maximal ones among them reveal article templates."""
-    frequent = frequent_itemsets(entity_baskets(spark, data_dir), MULTILINGUAL_SUPPORT)
-    return itemsets_as_text(itemsets.closed_itemsets(frequent))
+    return itemsets_as_text(closed_itemsets(entity_baskets(spark, data_dir), MULTILINGUAL_SUPPORT))
 
 
 def cross_language_rule_measures(spark: SparkSession, data_dir: str) -> DataFrame:

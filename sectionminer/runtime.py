@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 _COMPACT_PARTITION_BYTES = 8 * 1024 * 1024
+_SALTS = 16
 
 # Spark's row format spends one word on each value, plus the content of strings and arrays.
 _WORD_BYTES = 8
@@ -145,6 +146,28 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpoint(rows))
 
 
+class SaltedLookup:
+    """A table for joins whose hot keys adaptive execution cannot split, as on a stream or in a chain of joins.
+
+    It is broadcast if it is small. Otherwise its rows are copied, and the rows of each key are dealt over the copies.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str]):
+        self._rows, self._key = checkpoint(rows), list(key)
+        self._is_small = _measure(self._rows) <= BROADCAST_LIMIT_BYTES
+
+    def join(self, rows: DataFrame, how: str = "inner", needed: Column | None = None) -> DataFrame:
+        """An ``inner`` or ``left`` join of the rows with the table, of which only what is ``needed`` can match."""
+        if self._is_small:
+            return rows.join(F.broadcast(self._rows), self._key, how)
+        table = self._rows if needed is None else self._rows.where(needed)
+        copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        # A null key matches nothing, so such rows may go anywhere.
+        scattered, has_null = F.hash(*rows.columns), F.array_contains(F.array(*map(F.isnull, self._key)), True)
+        salt = F.when(has_null, scattered).otherwise(F.pmod(scattered, F.lit(_SALTS)))
+        return rows.withColumn("salt", salt).join(copies, [*self._key, "salt"], how).drop("salt")
+
+
 def _measure(rows: DataFrame) -> int:
     return rows.agg(F.sum(_stored_bytes(F.struct("*"), rows.schema))).first()[0] or 0
 

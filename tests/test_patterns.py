@@ -4,6 +4,7 @@ import pytest
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
+from sectionminer.operators import patterns
 from sectionminer.operators.patterns import TASK_ITEMS, frequent_itemsets, frequent_sequences
 from sectionminer.operators.rules import rules_from_itemsets
 from sectionminer.queries.inputs import entity_baskets
@@ -69,3 +70,15 @@ def test_itemsets_and_rules_equal_those_of_mllib(spark, medium_data):
         rules_from_itemsets(itemsets, 0.25).drop("freq"),
         model.associationRules.select(F.sort_array("antecedent"), F.get("consequent", 0), "confidence").collect(),
     )
+
+
+def test_a_long_template_is_split_until_no_prefix_yields_a_large_share(spark, monkeypatch):
+    longest_tails, finish = [], patterns._finish_in_tasks
+
+    def watch(branches, *arguments):
+        longest_tails.append(branches.agg(F.max("n_tail")).first()[0])
+        return finish(branches, *arguments)
+
+    monkeypatch.setattr(patterns, "_finish_in_tasks", watch)
+    assert frequent_itemsets(basket_frame(spark, [list(map(str, range(19)))] * 5), 0.0).count() == 2**19 - 1
+    assert max(longest_tails) <= 15

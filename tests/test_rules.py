@@ -1,14 +1,17 @@
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from sectionminer import schemas
+from sectionminer.operators.closures import closed_itemsets
 from sectionminer.operators.containment import SetIndex
-from sectionminer.operators.itemsets import closed_itemsets, cross_language_pairs
+from sectionminer.operators.itemsets import cross_language_pairs
 from sectionminer.operators.recommendations import RuleRecommender
 from sectionminer.operators.rules import productive_rules, rules_from_itemsets
 from tests import brute_force
-from tests.helpers import assert_same_rows, basket_frame, frame
+from tests.helpers import assert_same_rows, basket_frame, frame, rows
 
 _RNG = random.Random(1)
 BASKETS = [_RNG.sample([*"abcdefgh", "Ａ", "\U0001f3b2"], _RNG.randint(0, 6)) for _ in range(80)] + [[*"abcxy"]] * 10
@@ -21,10 +24,27 @@ def itemsets(spark):
     return frame(spark, ITEMSETS.items(), schemas.ITEMSETS)
 
 
-def test_closed_and_maximal_sets_are_judged_against_all_supersets(itemsets):
+def test_closed_and_maximal_sets_are_judged_against_all_supersets(spark):
     supersets = {items: [freq for other, freq in ITEMSETS.items() if set(items) < set(other)] for items in ITEMSETS}
     expected = [(items, freq, not supersets[items]) for items, freq in ITEMSETS.items() if freq not in supersets[items]]
-    assert_same_rows(closed_itemsets(itemsets), expected)
+    assert_same_rows(closed_itemsets(basket_frame(spark, BASKETS), 0.0, 3), expected)
+
+
+def test_a_long_template_is_one_closed_set_even_if_its_headings_also_occur_alone(spark):
+    template = [f"H{number:02}" for number in range(40)]
+    baskets = basket_frame(spark, [template] * 5 + [[heading] for heading in template])
+    assert_same_rows(closed_itemsets(baskets, 0.0), [(template, 5, True), *(([item], 6, False) for item in template)])
+
+
+def test_no_partition_of_the_search_holds_a_large_share_when_one_heading_is_everywhere(
+    spark, settings, without_broadcasts
+):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    baskets = basket_frame(spark, [["common", f"rare {number % 3}"] for number in range(6000)])
+    for indexed in (["common"], ["common", "other"]):
+        found = SetIndex(basket_frame(spark, [indexed])).contained_in(baskets)
+        sizes = Counter(rows(found.select(F.spark_partition_id())))
+        assert sizes.total() == 6000 and max(sizes.values()) < 0.2 * 6000
 
 
 def test_a_productive_rule_beats_every_simpler_rule(itemsets):
