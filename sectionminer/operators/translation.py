@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectionminer.defaults import MULTILINGUAL_SUPPORT, SITES
 from sectionminer.functions.thresholds import min_count
 from sectionminer.operators.alignment import MATCH
 from sectionminer.operators.evidence import Evidence, gather_evidence
-from sectionminer.runtime import checkpoint, lookup_table, with_ids
+from sectionminer.runtime import broadcast_if_small, checkpoint, lookup_table, task_count, with_ids
 
 ITERATIONS = 5
 
@@ -29,41 +29,44 @@ def translation_probabilities(
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, got {iterations}")
     evidence = gather_evidence(section_rows, sites, min_support=0.0)
-    options = _explanations(evidence)
+    cases, sources = _cases(evidence)
+    options = cases.join(sources, "outline_id")
+    pair, weight = ["id_a", "id_b"], F.col("weight")
 
-    probabilities = _maximise(options, evidence)
-    share = F.col("probability") / F.sum("probability").over(Window.partitionBy("case_id"))
+    equal_shares = F.sum(weight / F.col("n_sources")).alias("expected")
+    probabilities = _maximise(options.groupBy(*pair).agg(equal_shares, F.sum(weight).alias("freq")), evidence)
     for _ in range(iterations - 1):
-        probabilities = _maximise(options.join(probabilities, ["id_a", "id_b"]).withColumn("share", share), evidence)
+        # A share is a probability over its case's total. So a pair's expected count is its probability times a sum of
+        # numbers that belong to the cases, and those are summed in the tasks that form the pairs.
+        explained = options.join(lookup_table(probabilities.drop("freq")), pair).groupBy("outline_id", "id_b")
+        factors = explained.agg((F.max(weight) / F.sum("probability")).alias("factor"))
+        terms = factors.join(sources, "outline_id").select(*pair, "factor")
+        expected = (F.max("probability") * F.sum("factor")).alias("expected")
+        sums = terms.unionByName(probabilities, allowMissingColumns=True).groupBy(*pair)
+        probabilities = _maximise(sums.agg(expected, F.max("freq").alias("freq")), evidence)
 
     pair_size = evidence.pair_size(evidence.site_of("id_a"), evidence.site_of("id_b"))
     frequent = probabilities.where(F.col("freq") >= min_count(pair_size, min_support))
     return evidence.named(frequent).select(*MATCH, "probability")
 
 
-def _explanations(evidence: Evidence) -> DataFrame:
-    """A row per case and heading ``id_a`` that could explain it, with an equal ``share`` to start from.
+def _cases(evidence: Evidence) -> tuple[DataFrame, DataFrame]:
+    """The cases, and the headings ``id_a`` of each ``outline_id``, which are ``n_sources`` in all.
 
-    A case is a heading ``id_b`` together with an entity's headings in one earlier site. Equal cases are solved once,
-    with their number as ``weight``.
+    An outline is an entity's headings in one site, and a case is an outline with a heading ``id_b`` of a later site.
+    Equal outlines are stored once, and equal cases are solved once, with their number as ``weight``.
     """
-    targets = evidence.baskets_by_site().select(F.col("own_ids").alias("sources"), F.explode("later_ids").alias("id_b"))
-    cases = targets.groupBy("id_b", "sources").count()
-    return with_ids(cases, "case_id").select(
-        "case_id",
-        F.explode("sources").alias("id_a"),
-        "id_b",
-        F.col("count").alias("weight"),
-        (1 / F.size("sources")).alias("share"),
-    )
+    sides = checkpoint(evidence.baskets_by_site().where(F.size("later_ids") > 0).select("own_ids", "later_ids"))
+    outlines = with_ids(sides.select("own_ids").distinct(), "outline_id")
+    targets = sides.join(broadcast_if_small(outlines), "own_ids").withColumn("id_b", F.explode("later_ids"))
+    cases = checkpoint(targets.groupBy("outline_id", "id_b").agg(F.count("*").alias("weight")))
+    sources = outlines.select("outline_id", F.size("own_ids").alias("n_sources"), F.explode("own_ids").alias("id_a"))
+    # Partitioned by case, the cases of a long outline spread over tasks, and their totals need no shuffle of their own.
+    return cases.repartition(task_count(cases), "outline_id", "id_b"), lookup_table(sources)
 
 
-def _maximise(options: DataFrame, evidence: Evidence) -> DataFrame:
-    expected = checkpoint(
-        options.groupBy("id_a", "id_b").agg(
-            F.sum(F.col("weight") * F.col("share")).alias("expected"), F.sum("weight").alias("freq")
-        )
-    ).withColumn("site_b", evidence.site_of("id_b"))
+def _maximise(counts: DataFrame, evidence: Evidence) -> DataFrame:
+    expected = checkpoint(counts).withColumn("site_b", evidence.site_of("id_b"))
     # A common heading has very many partners. Unlike a window, a join with its total lets them be split among tasks.
     totals = expected.groupBy("id_a", "site_b").agg(F.sum("expected").alias("total"))
     probability = (F.col("expected") / F.col("total")).alias("probability")

@@ -18,7 +18,7 @@ from sectionminer.operators.entities import latest_entity_versions, link_article
 from sectionminer.operators.evidence import gather_evidence, with_site_pairs
 from sectionminer.operators.revisions import PAGE, current_sections, revision_order
 from sectionminer.operators.sections import entity_section_rows
-from sectionminer.runtime import checkpoint
+from sectionminer.runtime import checkpoint, lookup_table
 from sectionminer.sources.versioned import KeyedTable
 
 
@@ -104,18 +104,27 @@ class MatchCounts:
 
     def matches(self, min_support: float = MULTILINGUAL_SUPPORT) -> DataFrame:
         """The current matches, as a full alignment would find them."""
-        pairs = self.table.read().where(~F.col("is_total")).join(self._thresholds(min_support, None, "needed"), PAIR)
+        needed = lookup_table(self._thresholds(min_support, None, "needed"))
+        pairs = self.table.read().where(~F.col("is_total")).join(needed, PAIR)
         return pairs.where(F.col("freq") >= F.col("needed")).select(*MATCH, "freq")
 
     def compare(self, before: int, after: int, min_support: float = MULTILINGUAL_SUPPORT) -> DataFrame:
         """The matches of either version, with both counts and the ``status`` ``new``, ``lost`` or ``kept``."""
-        old = self.table.read(before).withColumnRenamed("freq", "freq_before")
+        was_needed = self._thresholds(min_support, before, "needed_before")
+        needed = lookup_table(was_needed.join(self._thresholds(min_support, after, "needed_after"), PAIR, "full"))
+        versions = (self.table.read(before), self.table.upserted(before, after))
+        old, changed = (counts.where(~F.col("is_total")).drop("is_total") for counts in versions)
+
+        # Nearly all stored pairs are rare. Only those that reach a threshold in some version are joined.
+        lowest = F.least("needed_before", "needed_after")
+        reaching = old.union(changed).join(needed, PAIR).where(F.col("freq") >= lowest)
+        candidates = lookup_table(reaching.select(*MATCH).distinct())
+        old, changed = (counts.join(candidates, MATCH, "left_semi") for counts in (old, changed))
         counts = (
-            old.join(self.table.upserted(before, after), self.table.key, "full")
-            .where(~F.col("is_total"))
+            old.withColumnRenamed("freq", "freq_before")
+            .join(changed, MATCH, "full")
             .withColumn("freq_after", F.coalesce("freq", "freq_before"))
-            .join(self._thresholds(min_support, before, "needed_before"), PAIR, "left")
-            .join(self._thresholds(min_support, after, "needed_after"), PAIR, "left")
+            .join(needed, PAIR)
         )
         was_match = F.col("freq_before") >= F.col("needed_before")
         is_match = F.col("freq_after") >= F.col("needed_after")
@@ -127,7 +136,7 @@ class MatchCounts:
     def _thresholds(self, min_support: float, as_of: int | None, name: str) -> DataFrame:
         """The count that a match needs, in one row per pair of sites."""
         totals = self.table.read(as_of).where("is_total")
-        return F.broadcast(totals.select(*PAIR, min_count(F.col("freq"), min_support, at_least=1).alias(name)))
+        return totals.select(*PAIR, min_count(F.col("freq"), min_support, at_least=1).alias(name))
 
     def _links_affected(self, before: int, after: int) -> DataFrame:
         """All link rows of the entities that name a changed page by its old or its new title."""
