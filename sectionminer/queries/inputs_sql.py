@@ -38,18 +38,22 @@ def sections_of(text: str) -> str:
     return f"[{upper_cased('s')} FOR s IN {raw_headings(text)}]"
 
 
-def cleaned_headings_of(pages: str) -> str:
-    """The pages with ``items``, the cleaned list of their tab-separated ``sections``."""
-    heading = "h"
+def without_markup(heading: str) -> str:
+    """``heading`` without markup, in upper case."""
     for marker in ("[[", "]]", "''''", "{{", "}}"):
         heading = f"replace({heading}, '{marker}', '')"
+    return upper_cased(heading)
+
+
+def cleaned_headings_of(pages: str) -> str:
+    """The pages with ``items``, the cleaned list of their tab-separated ``sections``."""
     return f"""
     SELECT *, coalesce(list_filter(cleaned, lambda h, i:
         i = list_position(cleaned, h)
         AND NOT regexp_full_match(h, 'REFERENCES|EXTERNAL LINKS|SEE ALSO|[A-Z]|19[0-9][0-9]|200[0-9]|201[0-7]')
     ), []) AS items
     FROM (
-        SELECT *, [{upper_cased(heading)} FOR h IN string_split({trimmed("sections")}, chr(9))] AS cleaned
+        SELECT *, [{without_markup("h")} FOR h IN string_split({trimmed("sections")}, chr(9))] AS cleaned
         FROM ({pages})
     )
     """

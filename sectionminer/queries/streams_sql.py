@@ -2,7 +2,7 @@
 
 from sectionminer.queries.baskets_sql import MULTILINGUAL_BASKETS
 from sectionminer.queries.dumps_sql import IMPORTED_SECTIONS
-from sectionminer.queries.inputs_sql import LATEST_REVISIONS, sections_of
+from sectionminer.queries.inputs_sql import LATEST_REVISIONS, sections_of, without_markup
 from sectionminer.queries.mining_sql import RANKED_CROSS_LANGUAGE_PAIRS, recommendations_for
 
 DISTINCT_IMPORTED_SECTIONS = f"SELECT DISTINCT * FROM ({IMPORTED_SECTIONS})"
@@ -20,7 +20,8 @@ WHERE received_at <= edited_at + INTERVAL 24 HOURS GROUP BY ALL
 """
 
 _ENGLISH_BASKETS = f"""
-SELECT DISTINCT revision_id, page_id, {sections_of("text")} AS items FROM article_revisions WHERE origin = 'enwiki'
+SELECT DISTINCT revision_id, page_id, [{without_markup("item")} FOR item IN {sections_of("text")}] AS items
+FROM article_revisions WHERE origin = 'enwiki'
 """
 
 REVISION_RECOMMENDATIONS = f"""

@@ -3,11 +3,15 @@
 Plain Parquet cannot be updated in place, and overwriting a folder leaves no table at all if the job stops midway.
 So every change goes to a new, numbered folder, which counts once Spark has marked it complete. A stopped write is
 ignored, a repeated one is recognised by its number, and nothing is ever deleted. A table has one writer at a time.
+
+So that a reader opens few folders, runs of them are merged into one of the next tier. A row is thus written again only
+as often as there are tiers, whose number grows with the logarithm of the number of changes.
 """
 
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,23 +19,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from sectionminer.runtime import broadcast_if_small, checkpoint
-from sectionminer.sources.files import is_complete, list_names
+from sectionminer.sources.files import folder_bytes, is_complete, list_names
 from sectionminer.sources.tables import empty_table, write_table
 
-# Changes are folded into a new snapshot once there are this many folders of them.
+# This many folders of changes of one tier are merged into one.
 MAX_CHANGE_FOLDERS = 16
 
 # Versions are grouped in parent folders, so that finding the newest stays cheap after a stream has run for years.
 _VERSIONS_PER_SHELF = 1000
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
-_FOLDER_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES})-[0-9a-f]+")
+# Version and kind, and for merged changes their tier and first version.
+_FOLDER_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES})(?:-tier(\d+)-from(\d+))?-[0-9a-f]+")
 _VERSION_COLUMN = "table_version"
 
 
 class _Folder(NamedTuple):
     version: int
     kind: str
+    tier: int
+    first_version: int
     path: str
 
 
@@ -46,13 +53,40 @@ class _VersionedTable:
         """The number of the last complete write; -1 before the first."""
         return next((folder.version for folder in self._newest_first()), -1)
 
-    def _newest_first(self, as_of: int | None = None) -> Iterator[_Folder]:
+    def _newest_first(self, as_of: int | None = None, as_written: bool = False) -> Iterator[_Folder]:
+        """The complete folders that make up the table, or with ``as_written``, those of the single changes."""
+        newest = float("inf") if as_of is None else as_of
         for shelf in reversed([name for name in list_names(self.spark, self.path) if name.isdigit()]):
-            names = filter(None, map(_FOLDER_NAME.fullmatch, list_names(self.spark, f"{self.path}/{shelf}")))
-            folders = [_Folder(int(name[1]), name[2], f"{self.path}/{shelf}/{name[0]}") for name in names]
-            for folder in sorted(folders, key=lambda folder: (folder.version, folder.kind == _SNAPSHOT), reverse=True):
-                if (as_of is None or folder.version <= as_of) and is_complete(self.spark, folder.path):
+            for folder in self._on_shelf(shelf) if int(shelf) * _VERSIONS_PER_SHELF <= newest else ():
+                is_wanted = not as_written or (folder.kind, folder.tier) == (_CHANGES, 0)
+                if is_wanted and folder.version <= newest and is_complete(self.spark, folder.path):
                     yield folder
+                    newest = folder.first_version - 1
+
+    def _on_shelf(self, shelf: str) -> list[_Folder]:
+        """Newest first, and within a version, the folder that reaches back the furthest."""
+        folders = []
+        for name in filter(None, map(_FOLDER_NAME.fullmatch, list_names(self.spark, f"{self.path}/{shelf}"))):
+            version, kind, tier, first = name.groups()
+            first_version = 0 if kind == _SNAPSHOT else int(first or version)
+            folders.append(_Folder(int(version), kind, int(tier or 0), first_version, f"{self.path}/{shelf}/{name[0]}"))
+        return sorted(folders, key=lambda folder: (-folder.version, folder.first_version))
+
+    def _current_folders(self, as_of: int | None = None) -> dict[str, list[_Folder]]:
+        folders = list(self._newest_first(as_of))
+        return {kind: [folder for folder in folders if folder.kind == kind] for kind in (_SNAPSHOT, _CHANGES)}
+
+    def _full_tier(self) -> list[_Folder]:
+        """The newest folders of changes, back to the oldest of a tier that has enough to be merged; else none."""
+        changes = self._current_folders()[_CHANGES]
+        for tier in sorted({folder.tier for folder in changes}):
+            places = [place for place, folder in enumerate(changes) if folder.tier == tier]
+            if len(places) >= MAX_CHANGE_FOLDERS:
+                return changes[: places[-1] + 1]
+        return []
+
+    def _write_merged(self, rows: DataFrame, folders: Sequence[_Folder]) -> None:
+        self._write(rows, folders[0].version, f"{_CHANGES}-tier{folders[-1].tier + 1}-from{folders[-1].first_version}")
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         stored = StructType([*self.schema, StructField(_VERSION_COLUMN, LongType())])
@@ -79,6 +113,8 @@ class AppendTable(_VersionedTable):
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add the rows, unless the table has reached ``version`` already."""
         self._write_once(rows, version, _CHANGES)
+        while folders := self._full_tier():
+            self._write_merged(self._scan(folders), folders)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """All rows, or those up to a version."""
@@ -99,12 +135,17 @@ class KeyedTable(_VersionedTable):
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Put each row in place of all stored rows with its key, unless the table has reached ``version`` already.
 
-        The rows' keys must be distinct and not null.
+        The rows' keys must be distinct and not null. The whole table is written anew only once the changes since it
+        last was have grown as large as it.
         """
         self._write_once(rows, version, _CHANGES)
-        changes = self._current_folders()[_CHANGES]
-        if len(changes) >= MAX_CHANGE_FOLDERS:
-            self._write(self.read(), changes[0].version, _SNAPSHOT)
+        while folders := self._full_tier():
+            current = self._current_folders()
+            sizes = {kind: sum(folder_bytes(self.spark, folder.path) for folder in current[kind]) for kind in current}
+            if sizes[_CHANGES] >= sizes[_SNAPSHOT]:
+                self._write(self.read(), folders[0].version, _SNAPSHOT)
+            else:
+                self._write_merged(self._newest_rows(folders), folders)
 
     def merge(self, rows: DataFrame, combined: Sequence[Column], version: int, within: Column | None = None) -> None:
         """Upsert the ``combined`` aggregates of each row and the stored row with its key.
@@ -134,8 +175,8 @@ class KeyedTable(_VersionedTable):
 
     def upserted(self, after: int, up_to: int) -> DataFrame:
         """The rows that upserts changed between two versions, as they were at the later one."""
-        folders = self._newest_first(up_to)
-        return self._newest_rows([folder for folder in folders if folder.version > after and folder.kind == _CHANGES])
+        folders = self._newest_first(up_to, as_written=True)
+        return self._newest_rows(list(takewhile(lambda folder: folder.version > after, folders)))
 
     def _newest_rows(self, folders: Sequence[_Folder]) -> DataFrame:
         rows = self._scan(folders)
@@ -143,11 +184,3 @@ class KeyedTable(_VersionedTable):
             newest = F.max_by(F.struct(*(name for name in rows.columns if name not in self.key)), _VERSION_COLUMN)
             rows = rows.groupBy(*self.key).agg(newest.alias("newest")).select(*self.key, "newest.*")
         return rows.select(*self.schema.names)
-
-    def _current_folders(self, as_of: int | None = None) -> dict[str, list[_Folder]]:
-        folders = {_SNAPSHOT: [], _CHANGES: []}
-        for folder in self._newest_first(as_of):
-            folders[folder.kind].append(folder)
-            if folder.kind == _SNAPSHOT:
-                break
-        return folders

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sectionminer import schemas
 from sectionminer.defaults import SITES
+from sectionminer.functions.headings import strip_markup
 from sectionminer.functions.records import utc_date
 from sectionminer.functions.tokens import distinct_items
 from sectionminer.operators.articles import extract_sections, to_articles
@@ -123,7 +124,9 @@ class RevisionRecommendations(StreamJob):
 
     def _sinks(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         revisions = extract_sections(arriving.where(F.col("origin") == self.site))
-        baskets = revisions.select("revision_id", "page_id", distinct_items("sections").alias("items"))
+        # The rules were mined from headings without markup.
+        items = distinct_items(F.transform("sections", strip_markup))
+        baskets = revisions.select("revision_id", "page_id", items.alias("items"))
         return {"recommendations": self._each_batch(first_arrivals(baskets), self._recommend)}
 
     def _recommend(self, baskets: DataFrame, batch_id: int) -> None:

@@ -8,12 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sectionminer.defaults import MIN_BASKETS, MIN_LANGUAGES, MULTILINGUAL_SUPPORT, SITES
 from sectionminer.functions.thresholds import min_count
-from sectionminer.functions.tokens import distinct_items, item_language
+from sectionminer.functions.tokens import item_language
 from sectionminer.operators.baskets import count_items_and_baskets, entity_tokens, parse_baskets, split_fields
 from sectionminer.operators.cooccurrence import count_cooccurrences
-from sectionminer.operators.sections import linked_section_rows
-from sectionminer.operators.stop_lists import base_stop_list
-from sectionminer.runtime import broadcast_if_small, checkpoint, with_ids
+from sectionminer.operators.entities import unpivot_titles
+from sectionminer.operators.sections import explode_sections
+from sectionminer.operators.stop_lists import base_stop_list, drop_lang_stop_sections
+from sectionminer.runtime import SaltedLookup, broadcast_if_small, checkpoint, lookup_table, with_ids
 from sectionminer.sources.versioned import AppendTable, KeyedTable
 from sectionminer.streaming.job import StreamJob
 
@@ -37,17 +38,17 @@ class TokenCounts(StreamJob):
 class EntityBaskets(StreamJob):
     """Keep one basket of distinct tokens per multilingual entity while its sites' articles arrive.
 
-    The table is the state: it also holds the entities that still wait for a second site. Articles are linked inside
-    each batch, because a join on the stream itself could not split a hot title.
+    The baskets are held in keyed streaming state, so a batch writes those that it changes and reads no others. The
+    table also holds the entities that still wait for a second site.
     """
 
     def __init__(
         self, spark: SparkSession, output: str, links: DataFrame, stop_headings: DataFrame, sites: Sequence[str] = SITES
     ):
         super().__init__(spark, output)
-        self.links = checkpoint(links.distinct())
+        titles = unpivot_titles(links, sites).distinct().withColumnRenamed("lang", "origin")
+        self.titles = SaltedLookup(titles, ["origin", "title"])
         self.stop_headings = base_stop_list(stop_headings)
-        self.sites = sites
         schema = "entity_id string, items array<string>, langs array<string>"
         self.table = KeyedTable(spark, f"{output}/baskets", schema, ["entity_id"])
 
@@ -56,24 +57,17 @@ class EntityBaskets(StreamJob):
         return baskets.where(F.col("n_langs") >= MIN_LANGUAGES)
 
     def _sinks(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"baskets": self._each_batch(arriving.select("origin", "title", "sections"), self._add_articles)}
-
-    def _add_articles(self, articles: DataFrame, batch_id: int) -> None:
-        rows = linked_section_rows(articles.distinct(), self.links, self.stop_headings, self.sites)
-        unions = [
-            F.sort_array(distinct_items(F.flatten(F.collect_list(name)))).alias(name) for name in ("items", "langs")
-        ]
-        self.table.merge(entity_tokens(rows, distinct=True, min_langs=1), unions, batch_id)
+        rows = drop_lang_stop_sections(explode_sections(self.titles.join(arriving)), self.stop_headings)
+        return {"baskets": self._each_batch(entity_tokens(rows, distinct=True, min_langs=1), self.table.upsert)}
 
 
 class CrossLanguagePairs(StreamJob):
     """Publish, after each batch of basket lines, the token pairs across languages that are frequent so far.
 
     Counting every pair would take state that grows with the square of the vocabulary. But a frequent pair has two
-    frequent tokens, so only the pairs of watched tokens are counted: those that had half the needed count when the
-    watch list was last drawn up. When an unwatched token becomes frequent, the list is drawn up anew and the counts
-    are taken again from the archived baskets, which keeps them exact. The margin makes that rare once the tokens'
-    shares have settled.
+    frequent tokens, so only the pairs of watched tokens are counted. When an unwatched token becomes frequent, all
+    tokens with half the needed count join the watch list. The stored counts stay. Only the pairs of the joining tokens
+    are filled in, from the archived baskets that hold one, which keeps every count exact.
 
     Every table is written once per batch number, from the tables of the batch before, so a batch can be repeated.
     """
@@ -81,6 +75,7 @@ class CrossLanguagePairs(StreamJob):
     # Baskets hold no empty token, so it is free to stand for "any basket" and count them all.
     _ANY_BASKET = ""
     _PAIR = ("token_a", "token_b")
+    _BASKET = ("batch_id", "row_id")
 
     def __init__(
         self,
@@ -118,21 +113,33 @@ class CrossLanguagePairs(StreamJob):
         n_baskets = F.coalesce(F.sum("freq"), F.lit(0))
         needed = token_counts.where(is_total).agg(min_count(n_baskets, self.min_support, self.min_baskets)).first()[0]
 
-        promising = checkpoint(token_counts.where(~is_total & (2 * F.col("freq") >= needed)))
         watched = self.watched.read(batch_id - 1)
-        if promising.where(F.col("freq") >= needed).join(watched, "token", "left_anti").isEmpty():
-            self.pair_counts.add(self._count_pairs(baskets, watched), batch_id)
-        else:
-            self.watched.replace(promising, batch_id)
-            self.pair_counts.replace(self._count_pairs(self.archive.read(batch_id), promising), batch_id)
+        promising = token_counts.where(~is_total & (2 * F.col("freq") >= needed))
+        joining = checkpoint(promising.join(watched, "token", "left_anti"))
+        counts = self._count_pairs(baskets, watched.withColumn("is_due", F.lit(True)))
+        if not joining.where(F.col("freq") >= needed).isEmpty():
+            self.watched.upsert(joining, batch_id)
+            counts = counts.union(self._fill_in(joining.select("token"), watched, self.archive.read(batch_id)))
+        self.pair_counts.add(counts, batch_id)
         self.frequent.replace(self.pair_counts.read(batch_id).where(F.col("freq") >= needed), batch_id)
 
-    def _count_pairs(self, baskets: DataFrame, watched: DataFrame) -> DataFrame:
+    def _fill_in(self, joining: DataFrame, watched: DataFrame, archive: DataFrame) -> DataFrame:
+        """The counts, over the whole stream, of the pairs that have a joining token."""
+        sightings = archive.select(*self._BASKET, F.explode("items").alias("token"))
+        holders = lookup_table(sightings.join(broadcast_if_small(joining), "token").select(*self._BASKET).distinct())
+        tokens = joining.withColumn("is_due", F.lit(True)).union(watched.withColumn("is_due", F.lit(False)))
+        return self._count_pairs(archive.join(holders, list(self._BASKET), "left_semi"), tokens)
+
+    def _count_pairs(self, baskets: DataFrame, tokens: DataFrame) -> DataFrame:
+        """Count the pairs of the tokens, across languages, of which at least one ``is_due``."""
         reduced = (
-            baskets.select("batch_id", "row_id", "weight", F.explode("items").alias("token"))
-            .join(broadcast_if_small(watched), "token", "left_semi")
-            .groupBy("batch_id", "row_id", "weight")
-            .agg(F.sort_array(F.collect_list("token")).alias("items"))
+            baskets.select(*self._BASKET, "weight", F.explode("items").alias("token"))
+            .join(lookup_table(tokens), "token")
+            .groupBy(*self._BASKET, "weight")
+            .agg(F.sort_array(F.collect_list(F.struct("token", "is_due"))).alias("items"))
+            .withColumn("due", F.filter("items", lambda item: item["is_due"]))
         )
-        across = item_language("id_a") < item_language("id_b")
-        return count_cooccurrences(reduced, "items", "items", across, F.col("weight")).toDF(*self._PAIR, "freq")
+        one, other = F.col("id_a.token"), F.col("id_b.token")
+        once_across = (item_language(one) != item_language(other)) & ((one < other) | ~F.col("id_b.is_due"))
+        counts = count_cooccurrences(reduced, "due", "items", once_across, F.col("weight"))
+        return counts.select(F.least(one, other), F.greatest(one, other), "freq").toDF(*self._PAIR, "freq")

@@ -35,6 +35,9 @@ SQL = {
     dumps.dumps_to_multilingual_rules: dumps_sql.RULES_FROM_DUMPS,
     dumps.dumps_to_alignment: dumps_sql.MATCHES_FROM_DUMPS,
     dumps.dumps_to_site_rules: dumps_sql.SITE_RULES,
+    dumps.redirect_aware_alignment: dumps_sql.MATCH_CHANGES_BY_REDIRECTS,
+    dumps.aligned_section_texts: dumps_sql.PAIRED_SECTION_TEXTS,
+    revisions.article_tables_to_pair_alignment: revisions_sql.PAIR_MATCHES_WITH_EXAMPLES,
     revisions.merge_language_sections: revisions_sql.MERGED_SECTIONS,
     revisions.extract_adjacent_headings: revisions_sql.ADJACENT_SECTIONS,
     revisions.build_last_revisions: revisions_sql.LAST_RAW_SECTIONS,
@@ -102,6 +105,8 @@ SIZE_CHECKED = [
     baskets.section_stats,
     mining.recommend_sections,
     revisions.refresh_alignment,
+    alignment.heading_translation_probabilities,
+    streams.stream_entity_baskets,
 ]
 
 

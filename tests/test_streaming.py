@@ -5,8 +5,10 @@ import pytest
 
 from sectionminer import schemas
 from sectionminer.functions.thresholds import required_count
-from sectionminer.streaming.articles import CurrentSections, DailyHeadingCounts, SectionImport
-from sectionminer.streaming.baskets import CrossLanguagePairs, TokenCounts
+from sectionminer.operators.stop_lists import default_stop_headings
+from sectionminer.sources.text import write_rules
+from sectionminer.streaming.articles import CurrentSections, DailyHeadingCounts, RevisionRecommendations, SectionImport
+from sectionminer.streaming.baskets import CrossLanguagePairs, EntityBaskets, TokenCounts
 from sectionminer.streaming.sources import stream_lines, stream_page_records, stream_table
 from tests import brute_force
 from tests.corpus import START, page_text, page_xml, write_page_dump
@@ -134,3 +136,36 @@ def test_the_published_pairs_are_exact_after_every_batch(spark, landing, output)
         assert_same_rows(job.result(), across)
         drawn_up.append(job.watched.version)
     assert drawn_up == [0, 0, 2, 2]
+
+
+def test_tokens_that_join_late_have_their_pairs_filled_in_without_a_rebuild(spark, landing, output):
+    batches = [[("en:A", f"it:{number}", f"de:{number + 1}")] + [(f"de:{number}", "en:A")] * 3 for number in range(4)]
+    job = CrossLanguagePairs(spark, output, min_support=0.0, min_baskets=3)
+    job.pair_counts.replace = lambda *_: pytest.fail("The counts were rebuilt.")
+    for number, batch in enumerate(batches):
+        (landing / f"{number}.txt").write_text("".join("\t".join(basket) + "\n" for basket in batch))
+        job.catch_up(stream_lines(spark, str(landing)))
+    assert job.watched.version == 3
+    assert_same_rows(job.result(), [(f"de:{number}", "en:A", 4 if number else 3) for number in range(4)])
+
+
+def test_entity_baskets_grow_across_restarts_without_reading_their_table(spark, landing, output):
+    sites = ["enwiki", "itwiki"]
+    links = frame(spark, [("Q1", "One", "Uno"), ("Q2", "Two", "Due")], schemas.links(sites))
+    deliveries = [[(1, "enwiki", "One", ["A", "NOTES"]), (2, "enwiki", "Two", ["B"])], [(1, "itwiki", "Uno", ["C"])]]
+    for number, articles in enumerate(deliveries):
+        frame(spark, articles, schemas.ARTICLE_SECTIONS).write.parquet(f"{landing}/{number}")
+        job = EntityBaskets(spark, output, links, default_stop_headings(spark), sites)
+        job.table.read = lambda *_: pytest.fail("The table was read.")
+        job.catch_up(stream_table(spark, str(landing), schemas.ARTICLE_SECTIONS))
+    assert_same_rows(job.table.upserted(0, 1).drop("langs"), [("Q1", ["enwiki:A", "itwiki:C"])])
+
+
+def test_a_heading_with_markup_applies_its_rules_and_is_not_recommended(spark, landing, output):
+    schema = "antecedent array<string>, consequent string, confidence double"
+    write_rules(frame(spark, [(["A"], "B", 0.9), (["A"], "C", 0.5)], schema), f"{output}/rules")
+    revision = (7, "enwiki", 1, "Title", START, START, page_text(["''a''", "[[b]]"]))
+    frame(spark, [revision], schemas.REVISIONS).write.parquet(f"{landing}/0")
+    job = RevisionRecommendations(spark, output, f"{output}/rules")
+    job.catch_up(stream_table(spark, str(landing), schemas.REVISIONS))
+    assert_same_rows(job.result(), [(7, 1, 1, "C", 0.5)])

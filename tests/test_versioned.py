@@ -60,3 +60,26 @@ def test_many_changes_are_folded_into_a_snapshot(spark, table, monkeypatch):
     assert folders_read == {"0000000002-snapshot", "0000000003-changes"}
     assert_same_rows(table.read(), [("a", 2), ("b", 3)])
     assert_same_rows(table.upserted(1, 2), [("a", 2)])
+
+
+def test_reading_many_appended_batches_checks_few_folders(spark, output, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 3)
+    monkeypatch.setattr(versioned, "_VERSIONS_PER_SHELF", 4)
+    log, checked = AppendTable(spark, output, SCHEMA), []
+    for amount in range(13):
+        log.append(frame(spark, [("a", amount)], SCHEMA))
+    assert_same_rows(log.read(as_of=7), [("a", amount) for amount in range(8)])
+
+    monkeypatch.setattr(versioned, "is_complete", lambda _, path: checked.append(path) or True)
+    assert_same_rows(log.read(), [("a", amount) for amount in range(13)])
+    assert len(checked) == 3
+
+
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 2)
+    table.replace(spark.range(20_000).selectExpr("string(id) AS name", "0 AS amount"))
+    for amount, name in enumerate("71717", start=1):
+        table.upsert(frame(spark, [(name, amount)], SCHEMA))
+    assert len(list(Path(table.path).glob("*/*-snapshot-*"))) == 1
+    assert table.read().count() == 20_000
+    assert_same_rows(table.read().where("amount > 0"), [("1", 4), ("7", 5)])
