@@ -65,6 +65,21 @@ def decode(rows: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
     return with_results(rows, partial(_decode, vocabulary), [F.col("ids")], "decoded string", PORTION_BYTES // 4)
 
 
+def encode_and_verify(docs: DataFrame, vocabulary: BpeVocabulary, lexicon: str | None = None) -> DataFrame:
+    """Like ``encode``, and also add whether decoding the ids ``round_trips`` to the text.
+
+    It takes one Python worker per task, where ``encode`` followed by ``decode`` takes two.
+    """
+    name = lexicon or build_lexicon(docs, vocabulary)
+
+    def round_trip(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        (ids,) = _encode(vocabulary, name, texts)
+        (decoded,) = _decode(vocabulary, ids)
+        return ids, pc.equal(pa.array(decoded, texts.type), texts)
+
+    return with_results(docs, round_trip, [whole_text()], "ids array<int>, round_trips boolean")
+
+
 def _count_words(vocabulary: BpeVocabulary, texts: pa.Array) -> list[pa.Array]:
     counts = pc.value_counts(vocabulary.split(texts)[0])
     return counts.filter(pc.less_equal(pc.binary_length(counts.field("values")), _LEXICON_WORD_BYTES)).flatten()
