@@ -8,9 +8,8 @@ back, so that a lost executor costs no more than part of one stage. Every stage
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectionminer.llm.bpe import decode, encode
+from sectionminer.llm.bpe import encode_and_verify
 from sectionminer.llm.decontamination import drop_contaminated
-from sectionminer.llm.documents import whole_text
 from sectionminer.llm.languages import keep_known_languages, learn_profiles
 from sectionminer.llm.near_duplicates import drop_near_duplicates
 from sectionminer.llm.queries import load, load_tokenizer
@@ -45,11 +44,9 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's ``ids``, ``n_tokens``, and whether decoding ``round_trips`` to the text.
 
-    A null text has no tokens. Columns of these names are replaced, and one named ``decoded`` is dropped.
+    A null text has no tokens. Columns of these names are replaced.
     """
-    vocabulary = load_tokenizer()
-    checks = {"n_tokens": F.size("ids").cast("bigint"), "round_trips": F.col("decoded") == whole_text()}
-    return decode(encode(docs, vocabulary), vocabulary).withColumns(checks).drop("decoded")
+    return encode_and_verify(docs, load_tokenizer()).withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 STAGES = [
