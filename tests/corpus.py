@@ -138,7 +138,13 @@ def _revisions(rng: random.Random, outlines: dict) -> list[tuple]:
             delay = rng.choice([timedelta(seconds=3)] * 4 + [timedelta(days=1), timedelta(days=1, seconds=1)])
             named = rng.choice([title] * 6 + [None, f"{title} (moved)"])
             revisions.append((len(revisions), site, page_id, named, edited_at, edited_at + delay, text))
-    return [*revisions, *rng.sample(revisions, 8)]
+    # Some entities are edited in all their sites.
+    in_all_sites = [
+        (1000 + number, *page, START, START, page_text(outline))
+        for number, (page, outline) in enumerate(outlines.items())
+        if page[1] % 5 == 0
+    ]
+    return [*revisions, *rng.sample(revisions, 8), *in_all_sites]
 
 
 def _article_sections(outlines: dict) -> list[tuple]:
