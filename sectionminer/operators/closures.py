@@ -18,24 +18,26 @@ def closed_itemsets(baskets: DataFrame, min_support: float, min_baskets: int = M
     of their baskets are then counted. A long template costs a few generators instead of all its subsets.
     """
     generators = frequent_generators(baskets, min_support, min_baskets)
-    frequent = broadcast_if_small(generators.where(F.size("items") == 1).select(F.get("items", 0).alias("item")))
+    singles = generators.where(F.size("items") == 1).select(F.get("items", 0).alias("item"))
+    frequent = broadcast_if_small(with_ids(singles, "item_id"))
     merged = with_ids(baskets.groupBy(F.sort_array(distinct_items("items")).alias("items")).count(), "row_id")
     needed = required_count(merged.agg(F.sum("count")).first()[0] or 0, min_support, min_baskets)
     # The search is heavy for the size of these rows, so the number of tasks is not left to adaptive execution.
     reduced = (
         merged.repartition(task_count(merged), "row_id")
         .select("row_id", "count", F.explode("items").alias("item"))
-        .join(frequent, "item", "left_semi")
+        .join(frequent, "item")
         .groupBy("row_id", "count")
-        .agg(F.collect_list("item").alias("items"))
+        .agg(F.collect_list("item").alias("items"), F.collect_list("item_id").alias("item_ids"))
     )
     companions = (
         SetIndex(generators)
         .contained_in(reduced)
-        .select("set_id", "count", F.explode("items").alias("item"))
-        .groupBy("set_id", "item")
+        .select("set_id", "count", F.explode("item_ids").alias("item_id"))
+        .groupBy("set_id", "item_id")
         .agg(F.sum("count").alias("freq"))
         .where(F.col("freq") >= needed)
+        .join(frequent, "item_id")
         .groupBy("set_id")
         .agg(F.max("freq").alias("freq"), F.collect_list(F.struct("item", "freq")).alias("companions"))
     )

@@ -118,8 +118,10 @@ class MatchCounts:
         # Nearly all stored pairs are rare. Only those that reach a threshold in some version are joined.
         lowest = F.least("needed_before", "needed_after")
         reaching = old.union(changed).join(needed, PAIR).where(F.col("freq") >= lowest)
-        candidates = lookup_table(reaching.select(*MATCH).distinct())
-        old, changed = (counts.join(candidates, MATCH, "left_semi") for counts in (old, changed))
+        # A pair that merely shares its hash with a candidate is let through here, and dropped below.
+        candidates = lookup_table(reaching.select(F.xxhash64(*MATCH).alias("candidate")))
+        is_candidate = F.xxhash64(*MATCH) == F.col("candidate")
+        old, changed = (counts.join(candidates, is_candidate, "left_semi") for counts in (old, changed))
         counts = (
             old.withColumnRenamed("freq", "freq_before")
             .join(changed, MATCH, "full")
