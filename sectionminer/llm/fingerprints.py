@@ -1,7 +1,8 @@
 """Fingerprint documents with Merkle trees, in built-in Spark functions alone.
 
-The leaves of a tree are the paragraphs of a text, one per line. Runs of paragraphs form sections, and the sections
-form the root. Two texts are equal exactly if their roots are, and an edit changes only the branches above it.
+A text has one paragraph per line. Runs of paragraphs form sections, and the sections form the root. The leaves under a
+paragraph are its sentences, so that a small edit to a long paragraph stays small. Two texts are equal exactly if their
+roots are, and an edit changes only the branches above it.
 
 A section begins at a heading or after a blank line. So that plain running text has sections too, one also begins after
 every paragraph whose digest starts with one of a quarter of the hex digits. These borders depend on content and not on
@@ -17,6 +18,9 @@ from sectionminer.llm.documents import whole_text
 
 _HEADING = r"^(#{1,6} |==)"
 _BLANK = r"^\s*$"
+# Cuts a paragraph without a remainder. Stops among a sentence's first 16 characters do not end it, which bounds the
+# number of leaves, and a run of 200 characters ends even without a stop. An empty paragraph is one empty sentence.
+_SENTENCE = r"(?s)\A\z|.{1,16}[^.!?。！？]{0,184}[.!?。！？]* *"
 _CLOSING_DIGITS = ("0", "1", "2", "3")
 _DIGEST_CHARS = 64
 
@@ -25,17 +29,17 @@ def with_trees(docs: DataFrame, text: str = "text", name: str = "tree") -> DataF
     """Add the Merkle tree of each whole ``text`` as the column ``name``, replacing one of that name.
 
     A tree has a ``root`` digest and ``sections``. A section has a ``digest``, the number of its ``first`` paragraph,
-    counted from 0, and its ``paragraphs``, each with a ``digest`` and ``n_chars``. A null text has the tree of the
-    empty text, which is one empty paragraph. Rows are independent, so repeated rows, null ids and empty tables need no
-    care.
+    counted from 0, and its ``paragraphs``. Each of those, and each of its ``sentences``, has a ``digest`` and
+    ``n_chars``. A null text has the tree of the empty text, which is one empty paragraph. Rows are independent, so
+    repeated rows, null ids and empty tables need no care.
     """
     return docs.withColumn(name, _let(F.split(whole_text(text), "\n"), _tree))
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The share of two texts that lies in paragraphs which both have: 1 for equal texts, 0 if they have none in common.
+    """The share of two texts that lies in sentences which both have: 1 for equal texts, 0 if they have none in common.
 
-    A paragraph weighs its length plus one for the line break, and counts once however often a text repeats it.
+    A sentence weighs its length plus one, and counts once however often a text repeats it.
     """
     leaves, other_leaves = _distinct_leaves(tree), _distinct_leaves(other)
     share = 2 * _weight(F.array_intersect(leaves, other_leaves)) / (_weight(leaves) + _weight(other_leaves))
@@ -50,19 +54,40 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     paragraph. A paragraph that only moved is no edit. A document that one version lacks, or whose id is null, is
     removed or added as a whole.
     """
+    return _changes(_edited_paragraphs(before, after), "section_no", "paragraph_no", "n_chars")
+
+
+def locate_sentence_edits(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Like ``locate_edits``, one level down: the sentences in which the removed and the added paragraphs differ.
+
+    ``sentence_no`` counts from 0 within the paragraph, and ``n_chars`` is the length of the sentence.
+    """
+    place = ("section_no", "paragraph_no")
+    sentences = F.posexplode("sentences").alias("sentence_no", "sentence")
+    sides = [
+        side.select("doc_id", *place, sentences).select("*", "sentence.*") for side in _edited_paragraphs(before, after)
+    ]
+    return _changes(_unmatched(*sides), *place, "sentence_no", "n_chars")
+
+
+def _edited_paragraphs(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
     sides = [side.select("doc_id", F.col("tree.root").alias("digest"), "tree.sections") for side in (before, after)]
     sides = [
         side.select("doc_id", F.posexplode("sections").alias("section_no", "section")).select("*", "section.*")
         for side in _unmatched(*sides)
     ]
+    paragraph_no = (F.col("first") + F.col("pos")).alias("paragraph_no")
     sides = [
-        side.select("doc_id", "section_no", "first", F.posexplode("paragraphs")).select("*", "col.*")
+        side.select("doc_id", "section_no", "first", F.posexplode("paragraphs")).select("*", paragraph_no, "col.*")
         for side in _unmatched(*sides)
     ]
-    paragraph_no = (F.col("first") + F.col("pos")).alias("paragraph_no")
+    return _unmatched(*sides)
+
+
+def _changes(sides: tuple[DataFrame, DataFrame], *columns: str) -> DataFrame:
     removed, added = (
-        side.select("doc_id", F.lit(change).alias("change"), "section_no", paragraph_no, "n_chars")
-        for change, side in zip(("removed", "added"), _unmatched(*sides), strict=True)
+        side.select("doc_id", F.lit(change).alias("change"), *columns)
+        for change, side in zip(("removed", "added"), sides, strict=True)
     )
     return removed.unionByName(added)
 
@@ -78,28 +103,35 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _digest(level: str, content: Column) -> Column:
-    """Naming the level keeps a paragraph from ever having the digest of a section or a root."""
+    """Naming the level keeps a node from ever having the digest of one on another level."""
     return F.sha2(F.concat_ws("", F.lit(f"{level}:"), content), 256)
 
 
 def _tree(lines: Column) -> Column:
-    def leaf(line: Column) -> Column:
-        return F.struct(_digest("paragraph", line).alias("digest"), F.length(line).alias("n_chars"))
+    def leaf(sentence: Column) -> Column:
+        return F.struct(_digest("sentence", sentence).alias("digest"), F.length(sentence).alias("n_chars"))
+
+    def paragraph(line: Column) -> Column:
+        n_chars = F.length(line).alias("n_chars")
+        return _let(
+            F.transform(F.regexp_extract_all(line, F.lit(_SENTENCE), 0), leaf),
+            lambda own: F.struct(_digest("paragraph", own["digest"]).alias("digest"), n_chars, own.alias("sentences")),
+        )
 
     def root(sections: Column) -> Column:
         return F.struct(_digest("root", sections["digest"]).alias("root"), sections.alias("sections"))
 
-    return _let(_let(F.transform(lines, leaf), lambda leaves: _sections(lines, leaves)), root)
+    return _let(_let(F.transform(lines, paragraph), lambda paragraphs: _sections(lines, paragraphs)), root)
 
 
-def _sections(lines: Column, leaves: Column) -> Column:
+def _sections(lines: Column, paragraphs: Column) -> Column:
     def begins_section(number: Column) -> Column:
-        follows_closing = F.substring(F.get(leaves, number - 1)["digest"], 1, 1).isin(*_CLOSING_DIGITS)
+        follows_closing = F.substring(F.get(paragraphs, number - 1)["digest"], 1, 1).isin(*_CLOSING_DIGITS)
         return (number == 0) | follows_closing | F.get(lines, number - 1).rlike(_BLANK) | lines[number].rlike(_HEADING)
 
     def section(first: Column, next_first: Column) -> Column:
         return _let(
-            F.slice(leaves, first + 1, F.coalesce(next_first, F.size(leaves)) - first),
+            F.slice(paragraphs, first + 1, F.coalesce(next_first, F.size(paragraphs)) - first),
             lambda own: F.struct(
                 _digest("section", own["digest"]).alias("digest"), first.alias("first"), own.alias("paragraphs")
             ),
@@ -113,7 +145,7 @@ def _sections(lines: Column, leaves: Column) -> Column:
 
 def _distinct_leaves(tree: Column) -> Column:
     """Each leaf as its digest followed by its length. Spark compares strings by hashing, but structs pair by pair."""
-    leaves = F.flatten(tree["sections"]["paragraphs"])
+    leaves = F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"])
     return F.array_distinct(F.transform(leaves, lambda leaf: F.concat(leaf["digest"], leaf["n_chars"].cast("string"))))
 
 

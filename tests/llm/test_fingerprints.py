@@ -4,11 +4,21 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from sectionminer.llm.fingerprints import likeness, locate_edits, with_trees
+from sectionminer.llm.fingerprints import likeness, locate_edits, locate_sentence_edits, with_trees
 from tests.helpers import frame, rows
 from tests.llm.corpus import prose, sample_texts, texts_frame
 
 
+def plain_sentences(line: str) -> list[str]:
+    sentences, stops = [], ".!?。！？"
+    while line:
+        body = next((place for place in range(16, min(len(line), 200)) if line[place] in stops), 200)
+        rest = line[body:].lstrip(stops).lstrip(" ")
+        sentences.append(line[: len(line) - len(rest)])
+        line = rest
+    return sentences or [""]
+
+
 def plain_root(text: str | None) -> str:
     def digest(content: str) -> str:
         return hashlib.sha256(content.encode()).hexdigest()
@@ -17,13 +27,15 @@ def plain_root(text: str | None) -> str:
     for line in (text or "").split("\n"):
         if is_closed or line.startswith(("# ", "## ", "==")):
             sections.append("")
-        sections[-1] += digest(f"paragraph:{line}")
+        leaves = "".join(digest(f"sentence:{sentence}") for sentence in plain_sentences(line))
+        sections[-1] += digest(f"paragraph:{leaves}")
         is_closed = sections[-1][-64] in "0123" or not line.strip()
     return digest("root:" + "".join(digest(f"section:{section}") for section in sections))
 
 
 def test_roots_equal_a_plain_tree_and_tell_texts_apart(spark, small_data):
     texts = [None, "", "\n", "a", "a\n", "a\r\n", "a\nb", "b\na", "a\n\nb", "a\n# b\nc\n== d ==\n😀", "a\na"]
+    texts += ["\r", "😀" * 401, "." * 500, "a. " * 90, "x" * 200 + "?!  y", "第一句话" * 5 + "。第二句\u2028话"]
     texts += sample_texts(small_data).values()
     trees = with_trees(texts_frame(spark, texts))
     roots = dict(rows(trees.select("doc_id", "tree.root")))
@@ -53,3 +65,15 @@ def test_edits_are_located_and_leave_other_sections_alone(spark):
     ]
     old, new = (set(side.where("doc_id = 0").select("tree.sections.digest").first()[0]) for side in (before, after))
     assert len(old) > 30 and len(old - new) <= 3
+
+
+def test_an_edit_within_one_long_paragraph_stays_small(spark):
+    sentences = [f"This is sentence number {number:02d}. " for number in range(40)]
+    changed = [*sentences[:7], "Another one has come in here! ", *sentences[7:30], *sentences[31:]]
+    before, after = (with_trees(texts_frame(spark, ["".join(text)])) for text in (sentences, changed))
+    assert sorted(rows(locate_sentence_edits(before, after))) == [
+        (0, "added", 0, 0, 7, 30),
+        (0, "removed", 0, 0, 30, 28),
+    ]
+    both = before.join(after.select("doc_id", F.col("tree").alias("other")), "doc_id")
+    assert both.select(likeness(F.col("tree"), F.col("other"))).first()[0] == pytest.approx(78 * 29 / (79 * 29 + 31))
