@@ -121,7 +121,13 @@ class CrossLanguagePairs(StreamJob):
             self.watched.upsert(joining, batch_id)
             counts = counts.union(self._fill_in(joining.select("token"), watched, self.archive.read(batch_id)))
         self.pair_counts.add(counts, batch_id)
-        self.frequent.replace(self.pair_counts.read(batch_id).where(F.col("freq") >= needed), batch_id)
+        self._publish(needed, batch_id)
+
+    def _publish(self, needed: int, batch_id: int) -> None:
+        """Counts and threshold only rise, so a frequent pair was frequent before or was counted in this batch."""
+        candidates = self.frequent.read(batch_id - 1).union(self.pair_counts.upserted(batch_id - 1, batch_id))
+        frequent = candidates.where(F.col("freq") >= needed).groupBy(*self._PAIR).agg(F.max("freq").alias("freq"))
+        self.frequent.replace(frequent, batch_id)
 
     def _fill_in(self, joining: DataFrame, watched: DataFrame, archive: DataFrame) -> DataFrame:
         """The counts, over the whole stream, of the pairs that have a joining token."""
