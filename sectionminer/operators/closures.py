@@ -1,46 +1,174 @@
-"""Closed and maximal itemsets, without listing their subsets (Pasquier et al. 1999)."""
+"""Closed and maximal itemsets, without listing their subsets, by prefix-preserving closure (Uno et al. 2004).
 
+Items are numbered from the rarest on. A branch of the search is a closed set, its ``base``, and one more item, its
+``core``. What all baskets of the branch have in common is the next closed set. If that adds an item before the core,
+another branch finds the same set, and this one ends. So each closed set is found once, and a template takes one step.
+
+A working row holds the other frequent items of a basket as its ``tail``, and the ``weight`` of equal baskets. Branches
+are independent, and a task finishes its branches in memory. One that is too large takes its next step in Spark.
+"""
+
+from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectionminer.defaults import MIN_BASKETS
 from sectionminer.functions.thresholds import required_count
 from sectionminer.functions.tokens import distinct_items
-from sectionminer.operators.containment import SetIndex
-from sectionminer.operators.patterns import frequent_generators
-from sectionminer.runtime import broadcast_if_small, task_count, with_ids
+from sectionminer.operators.tails import TASK_ITEMS, number, tail_items, tail_records, take_portion
+from sectionminer.runtime import broadcast_if_small, checkpoint, lookup_table, with_ids
+
+_BRANCH = ["base", "core"]
+_FOUND = "closed array<bigint>, freq bigint, is_maximal boolean"
 
 
-def closed_itemsets(baskets: DataFrame, min_support: float, min_baskets: int = MIN_BASKETS) -> DataFrame:
+def closed_itemsets(
+    baskets: DataFrame, min_support: float, min_baskets: int = MIN_BASKETS, task_items: int = TASK_ITEMS
+) -> DataFrame:
     """The frequent sets that no superset equals in ``freq``; ``is_maximal`` says that no superset is frequent at all.
 
-    A closed set is what all baskets of some small generator have in common. So only generators are mined, and the items
-    of their baskets are then counted. A long template costs a few generators instead of all its subsets.
+    ``items`` are sorted. Empty baskets count towards ``min_support``, and null items are ignored.
     """
-    generators = frequent_generators(baskets, min_support, min_baskets)
-    singles = generators.where(F.size("items") == 1).select(F.get("items", 0).alias("item"))
-    frequent = broadcast_if_small(with_ids(singles, "item_id"))
-    merged = with_ids(baskets.groupBy(F.sort_array(distinct_items("items")).alias("items")).count(), "row_id")
-    needed = required_count(merged.agg(F.sum("count")).first()[0] or 0, min_support, min_baskets)
-    # The search is heavy for the size of these rows, so the number of tasks is not left to adaptive execution.
-    reduced = (
-        merged.repartition(task_count(merged), "row_id")
-        .select("row_id", "count", F.explode("items").alias("item"))
-        .join(frequent, "item")
-        .groupBy("row_id", "count")
-        .agg(F.collect_list("item").alias("items"), F.collect_list("item_id").alias("item_ids"))
+    merged = baskets.groupBy(F.sort_array(distinct_items("items")).alias("items")).agg(F.count("*").alias("weight"))
+    merged = with_ids(merged, "row_id")
+    needed = required_count(merged.agg(F.sum("weight")).first()[0] or 0, min_support, min_baskets)
+    occurrences = merged.select("row_id", "weight", F.explode("items").alias("item")).dropna()
+    frequent = occurrences.groupBy("item").agg(F.sum("weight").alias("n")).where(F.col("n") >= needed)
+    vocabulary = broadcast_if_small(with_ids(frequent.orderBy("n", "item").select("item"), "item_id"))
+
+    cells = occurrences.join(vocabulary, "item").withColumn("closed", F.array().cast("array<bigint>"))
+    found = reduce(DataFrame.unionByName, _closed_sets(_working_rows(cells), needed, task_items))
+    return checkpoint(
+        found.withColumn("item_id", F.explode("closed"))
+        .join(vocabulary, "item_id")
+        .groupBy("closed", "freq", "is_maximal")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select("items", "freq", "is_maximal")
     )
-    companions = (
-        SetIndex(generators)
-        .contained_in(reduced)
-        .select("set_id", "count", F.explode("item_ids").alias("item_id"))
-        .groupBy("set_id", "item_id")
-        .agg(F.sum("count").alias("freq"))
-        .where(F.col("freq") >= needed)
-        .join(frequent, "item_id")
-        .groupBy("set_id")
-        .agg(F.max("freq").alias("freq"), F.collect_list(F.struct("item", "freq")).alias("companions"))
+
+
+def _working_rows(cells: DataFrame) -> DataFrame:
+    """Gather the items that are left of each basket under a closed set, and merge the baskets that are now equal."""
+    tail = F.sort_array(F.collect_list("item_id")).alias("tail")
+    rows = cells.groupBy("row_id", F.col("closed").alias("base"), "weight").agg(tail)
+    return with_ids(rows.groupBy("base", "tail").agg(F.sum("weight").alias("weight")), "row_id")
+
+
+def _closed_sets(rows: DataFrame, needed: int, task_items: int) -> Iterator[DataFrame]:
+    """The closed sets below the bases of the rows. A base lists the core that led to it last."""
+    while True:
+        last_core = F.coalesce(F.try_element_at("base", F.lit(-1)), F.lit(-1))
+        branches = rows.withColumn("core", F.explode("tail")).where(F.col("core") > last_core)
+        loads = branches.groupBy(*_BRANCH).agg(F.sum(F.size("tail")).alias("load"))
+        is_heavy = F.col("load") > task_items
+        n_heavy, light_load = loads.agg(F.count_if(is_heavy), F.sum(F.when(~is_heavy, F.col("load")))).first()
+        if not n_heavy:
+            yield _finish_in_tasks(branches, needed, light_load or 0, task_items)
+            return
+        heavy = lookup_table(loads.where(is_heavy).select(*_BRANCH))
+        if light_load:
+            yield _finish_in_tasks(branches.join(heavy, _BRANCH, "left_anti"), needed, light_load, task_items)
+        found, rows = _step_in_spark(branches.join(heavy, _BRANCH, "left_semi"), needed)
+        yield found
+
+
+def _step_in_spark(branches: DataFrame, needed: int) -> tuple[DataFrame, DataFrame]:
+    """The closed sets of the branches, and the working rows under them."""
+    cells = branches.select(*_BRANCH, "row_id", "weight", F.explode("tail").alias("item_id"))
+    n, freq = F.col("n"), F.col("freq")
+    counts = checkpoint(cells.groupBy(*_BRANCH, "item_id").agg(F.sum("weight").alias("n")).where(n >= needed))
+    totals = counts.groupBy(*_BRANCH).agg(F.max(n).alias("freq"), (F.min(n) == F.max(n)).alias("is_maximal"))
+    found = checkpoint(
+        counts.join(lookup_table(totals), _BRANCH)
+        .where(n == freq)
+        .groupBy(*_BRANCH, "freq", "is_maximal")
+        .agg(F.sort_array(F.collect_list("item_id"), asc=False).alias("common"))
+        .where(F.array_min("common") == F.col("core"))
+        .withColumn("closed", F.concat("base", "common"))
     )
-    closure = F.sort_array(F.filter("companions", lambda companion: companion["freq"] == F.col("freq"))["item"])
-    is_maximal = F.array_min("companions.freq") == F.col("freq")
-    return companions.select(closure.alias("items"), "freq", is_maximal.alias("is_maximal")).distinct()
+    left = counts.join(broadcast_if_small(found), _BRANCH).where(n < freq).select(*_BRANCH, "item_id", "closed")
+    rows = _working_rows(cells.join(lookup_table(left), [*_BRANCH, "item_id"]))
+    return found.select("closed", "freq", "is_maximal"), rows
+
+
+def _finish_in_tasks(branches: DataFrame, needed: int, load: int, task_items: int) -> DataFrame:
+    """Deal the branches out in shares of about ``task_items`` tail items, and find all closed sets of each."""
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = list(batches)
+        pending = [_unpack(pa.concat_batches(share))] if share else []
+        # Working depth-first on small portions keeps the memory bounded however much the branches fan out.
+        while pending:
+            held = pending.pop()
+            portion, rest = (held._replace(tails=part) for part in take_portion(held.tails, task_items))
+            found, below = _step_in_memory(portion, needed)
+            pending += [part for part in (rest, below) if len(part.tails)]
+            yield found
+
+    n_shares = max(branches.sparkSession.sparkContext.defaultParallelism, load // task_items + 1)
+    return branches.drop("row_id").repartition(n_shares, *_BRANCH).mapInArrow(finish, _FOUND)
+
+
+class _Branches(NamedTuple):
+    """Some branches with their ``tails``. ``codes`` and ``cores`` are positions in the sorted ``item_ids``."""
+
+    bases: pa.ListArray
+    cores: np.ndarray
+    tails: np.recarray
+    codes: np.ndarray
+    item_ids: np.ndarray
+
+
+def _unpack(share: pa.RecordBatch) -> _Branches:
+    item_ids, codes = np.unique(share["tail"].flatten().to_numpy(), return_inverse=True)
+    cores = np.searchsorted(item_ids, share["core"].to_numpy())
+    spelled = pc.binary_join(share["base"].cast(pa.list_(pa.string())), ",")
+    base_no = spelled.dictionary_encode().indices.to_numpy().astype(np.int64)
+    _, first_row, branch_no = np.unique(base_no * len(item_ids) + cores, return_index=True, return_inverse=True)
+    length = share["tail"].value_lengths().to_numpy().astype(np.int64)
+    tails = tail_records(branch_no, share["weight"].to_numpy(), np.cumsum(length) - length, length)
+    return _Branches(share["base"].take(first_row), cores[first_row], tails, codes, item_ids)
+
+
+def _step_in_memory(branches: _Branches, needed: int) -> tuple[pa.RecordBatch, _Branches]:
+    """Count the items of all branches that have tails at once. Returns their closed sets and the branches below."""
+    bases, cores, tails, codes, item_ids = branches
+    first, stop = tails.prefix_no[0], tails.prefix_no[-1] + 1
+    bases, cores = bases[first:stop], cores[first:stop]
+    tail_no, codes = tail_items(tails, codes)
+    candidates, candidate_no = number((tails.prefix_no - first)[tail_no] * len(item_ids) + codes)
+    branch, code = np.divmod(candidates, len(item_ids))
+    count = np.bincount(candidate_no, tails.weight[tail_no]).astype(np.int64)
+
+    def has_none(chosen: np.ndarray) -> np.ndarray:
+        return np.bincount(branch[chosen], minlength=len(cores)) == 0
+
+    freq = np.zeros(len(cores), np.int64)
+    np.maximum.at(freq, branch, count)
+    is_common = count == freq[branch]
+    is_new = has_none(is_common & (code < cores[branch]))
+    is_left = (count >= needed) & ~is_common & is_new[branch]
+    closed = _appended(bases, branch[is_common], item_ids[code[is_common]])
+    found = pa.record_batch({"closed": closed, "freq": freq, "is_maximal": has_none(is_left)}).filter(is_new)
+
+    # The branches below share what is left of a basket, so it is stored once.
+    is_core = is_left & (code > cores[branch])
+    stays, opens = is_left[candidate_no], is_core[candidate_no]
+    length, owner = np.bincount(tail_no[stays], minlength=len(tails)), tail_no[opens]
+    below_no = (np.cumsum(is_core) - 1)[candidate_no[opens]]
+    tails = tail_records(below_no, tails.weight[owner], (np.cumsum(length) - length)[owner], length[owner])
+    return found, _Branches(closed.take(branch[is_core]), code[is_core], tails, codes[stays], item_ids)
+
+
+def _appended(lists: pa.ListArray, list_no: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    """Add each value to the list with its number."""
+    owners = np.concatenate([np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), list_no])
+    order = np.argsort(owners, kind="stable")
+    offsets = np.searchsorted(owners[order], np.arange(len(lists) + 1))
+    return pa.ListArray.from_arrays(offsets, np.concatenate([lists.flatten().to_numpy(), values])[order])

@@ -22,11 +22,9 @@ from pyspark.sql import functions as F
 from sectionminer.defaults import MIN_BASKETS
 from sectionminer.functions.thresholds import min_count
 from sectionminer.functions.tokens import distinct_items
+from sectionminer.operators.tails import TASK_ITEMS, number, tail_items, tail_records, take_portion
 from sectionminer.runtime import broadcast_if_small, checkpoint, lookup_table, with_ids
 
-# The most tail items that one prefix may bring into a task, and about what a task holds in all.
-TASK_ITEMS = 2_000_000
-_PORTIONS_PER_TASK = 16
 # Finding, naming and storing a pattern costs about as much as counting this many tail items.
 _ITEMS_PER_PATTERN = 32
 
@@ -52,19 +50,6 @@ def frequent_itemsets(
     return _spell_out(patterns, vocabulary, by, F.sort_array(F.collect_list("item")))
 
 
-def frequent_generators(
-    baskets: DataFrame, min_support: float, min_baskets: int = MIN_BASKETS, task_items: int = TASK_ITEMS
-) -> DataFrame:
-    """Some of the ``frequent_itemsets``, among them all that are rarer than each of their subsets.
-
-    A task does not extend a prefix by an item that all its baskets have. Every closed set is still the common part of
-    the baskets of one of these sets.
-    """
-    sets = baskets.select(F.sort_array(distinct_items("items")).alias("items"))
-    found = _frequent_patterns(sets, (), min_support, min_baskets, task_items, ordered=False, skip_implied=True)
-    return _spell_out(*found, (), F.sort_array(F.collect_list("item")))
-
-
 def frequent_sequences(
     baskets: DataFrame,
     min_support: float,
@@ -81,16 +66,33 @@ def frequent_sequences(
     return _spell_out(patterns, vocabulary, by, _in_order("item", "position"))
 
 
+def frequent_ordered_pairs(baskets: DataFrame, min_support: float, min_baskets: int = MIN_BASKETS) -> DataFrame:
+    """The ``frequent_sequences`` of two items. They are summed in the task that forms them, and nothing longer is."""
+    lists = baskets.select(distinct_items("items").alias("items"))
+    rows, _, vocabulary = _numbered_baskets(lists, (), min_support, min_baskets, ordered=True)
+    pairs = (
+        _branch(rows)
+        .withColumn("item_id", F.explode("tail"))
+        .groupBy(F.get("prefix", 0).alias("first"), "item_id", "min_count")
+        .agg(F.sum("weight").alias("freq"))
+        .where(F.col("freq") >= F.col("min_count"))
+        .select(F.array("first", "item_id").alias("pattern"), "freq")
+    )
+    return _spell_out(pairs, vocabulary, (), _in_order("item", "position"))
+
+
 def _frequent_patterns(
-    baskets: DataFrame,
-    by: Sequence[str],
-    min_support: float,
-    min_baskets: int,
-    task_items: int,
-    ordered: bool,
-    skip_implied: bool = False,
+    baskets: DataFrame, by: Sequence[str], min_support: float, min_baskets: int, task_items: int, ordered: bool
 ) -> tuple[DataFrame, DataFrame]:
     """Every frequent ``pattern``, as an array of numbers, and the vocabulary that numbers each group's items."""
+    rows, singles, vocabulary = _numbered_baskets(baskets, by, min_support, min_baskets, ordered)
+    return reduce(DataFrame.unionByName, _longer_patterns(rows, task_items), singles), vocabulary
+
+
+def _numbered_baskets(
+    baskets: DataFrame, by: Sequence[str], min_support: float, min_baskets: int, ordered: bool
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The working rows of the empty prefix, the patterns of one item, and the vocabulary of the frequent items."""
     scope = (F.struct(*by) if by else F.lit(0)).alias("scope")
     distinct = with_ids(baskets.groupBy(*by, "items").count().select(scope, "items", "count"), "row_id")
     occurrences = distinct.select(
@@ -114,8 +116,7 @@ def _frequent_patterns(
         .agg(_in_order("item_id", "position" if ordered else "freq").alias("tail"))
         .withColumn("prefix", F.array().cast("array<bigint>"))
     )
-    singles = vocabulary.select(F.array("item_id").alias("pattern"), "freq")
-    return reduce(DataFrame.unionByName, _longer_patterns(rows, task_items, skip_implied), singles), lookup
+    return rows, vocabulary.select(F.array("item_id").alias("pattern"), "freq"), lookup
 
 
 def _spell_out(patterns: DataFrame, vocabulary: DataFrame, by: Sequence[str], items: Column) -> DataFrame:
@@ -128,11 +129,11 @@ def _spell_out(patterns: DataFrame, vocabulary: DataFrame, by: Sequence[str], it
     return checkpoint(named.select(*(f"scope.{name}" for name in by), "items", "freq"))
 
 
-def _longer_patterns(rows: DataFrame, task_items: int, skip_implied: bool) -> Iterator[DataFrame]:
+def _longer_patterns(rows: DataFrame, task_items: int) -> Iterator[DataFrame]:
     """The patterns that add two or more items to a prefix, given rows whose tail items are all frequent there."""
     # A row that is frequent by itself, as a template is, yields every subset of its tail.
     n_subsets = F.pow(2, F.least("n_tail", F.lit(task_items.bit_length()))).cast("bigint")
-    is_template = F.lit(not skip_implied) & (F.col("weight") >= F.col("min_count"))
+    is_template = F.col("weight") >= F.col("min_count")
     load = F.sum(F.col("n_tail") + F.when(is_template, _ITEMS_PER_PATTERN * n_subsets).otherwise(0))
     while True:
         branches = _branch(checkpoint(rows.where(F.size("tail") > 1)))
@@ -140,11 +141,11 @@ def _longer_patterns(rows: DataFrame, task_items: int, skip_implied: bool) -> It
         is_heavy = F.col("load") > task_items
         n_heavy, light_load = loads.agg(F.count_if(is_heavy), F.sum(F.when(~is_heavy, F.col("load")))).first()
         if not n_heavy:
-            yield _finish_in_tasks(branches, light_load or 0, task_items, skip_implied)
+            yield _finish_in_tasks(branches, light_load or 0, task_items)
             return
         heavy = lookup_table(loads.where(is_heavy).select("prefix"))
         if light_load:
-            yield _finish_in_tasks(branches.join(heavy, "prefix", "left_anti"), light_load, task_items, skip_implied)
+            yield _finish_in_tasks(branches.join(heavy, "prefix", "left_anti"), light_load, task_items)
         extended, rows = _extend(branches.join(heavy, "prefix", "left_semi"))
         yield extended
 
@@ -184,18 +185,18 @@ def _in_order(value: str, order: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(order, value)))[value]
 
 
-def _finish_in_tasks(branches: DataFrame, load: int, task_items: int, skip_implied: bool) -> DataFrame:
+def _finish_in_tasks(branches: DataFrame, load: int, task_items: int) -> DataFrame:
     """Deal the prefixes out in shares of about ``task_items`` tail items, and find all extensions of each."""
-    portion_items = task_items // _PORTIONS_PER_TASK + 1
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share = list(batches)
         pending = [_unpack(pa.concat_batches(share))] if share else []
         # Working depth-first on small portions keeps the memory bounded however much the tails fan out.
         while pending:
-            portion, rest = _take_portion(pending.pop(), portion_items)
-            grown = _grow(portion, skip_implied)
-            pending += [projection for projection in (rest, grown) if len(projection.tails)]
+            projection = pending.pop()
+            portion, rest = (projection._replace(tails=part) for part in take_portion(projection.tails, task_items))
+            grown = _grow(portion)
+            pending += [part for part in (rest, grown) if len(part.tails)]
             if len(grown.freq):
                 offsets = np.arange(0, grown.prefixes.size + 1, grown.prefixes.shape[1])
                 patterns = pa.ListArray.from_arrays(offsets, grown.prefixes.ravel())
@@ -222,57 +223,33 @@ class _Projection(NamedTuple):
     freq: np.ndarray
 
 
-def _tail_records(prefix_no: np.ndarray, weight: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.recarray:
-    alive = np.flatnonzero(length)
-    order = alive[np.argsort(prefix_no[alive])]
-    columns = [column[order] for column in (prefix_no, weight, start, length)]
-    return np.rec.fromarrays(columns, names="prefix_no, weight, start, length")
-
-
-def _number(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values, and each value's position among them."""
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
-
-
 def _unpack(share: pa.RecordBatch) -> _Projection:
     row_prefixes = share["prefix"].flatten().to_numpy().reshape(share.num_rows, -1)
     prefix_no = np.zeros(share.num_rows, np.int64)
     for items in row_prefixes.T:
-        _, prefix_no = _number(prefix_no * share.num_rows + _number(items)[1])
+        _, prefix_no = number(prefix_no * share.num_rows + number(items)[1])
     _, first_row = np.unique(prefix_no, return_index=True)
 
-    item_ids, codes = _number(share["tail"].flatten().to_numpy())
+    item_ids, codes = number(share["tail"].flatten().to_numpy())
     length = share["tail"].value_lengths().to_numpy().astype(np.int64)
-    tails = _tail_records(prefix_no, share["weight"].to_numpy(), np.cumsum(length) - length, length)
+    tails = tail_records(prefix_no, share["weight"].to_numpy(), np.cumsum(length) - length, length)
     needed = share["min_count"].to_numpy()[first_row]
     return _Projection(row_prefixes[first_row], needed, tails, codes, item_ids, np.zeros_like(needed))
 
 
-def _take_portion(projection: _Projection, n_items: int) -> tuple[_Projection, _Projection]:
-    """Split off the first prefixes, whole, whose tails add up to about ``n_items``."""
-    tails = projection.tails
-    last = min(np.searchsorted(np.cumsum(tails.length[:n_items]), n_items), len(tails) - 1)
-    cut = np.searchsorted(tails.prefix_no, tails.prefix_no[last], side="right")
-    return projection._replace(tails=tails[:cut]), projection._replace(tails=tails[cut:])
-
-
-def _grow(projection: _Projection, skip_implied: bool) -> _Projection:
+def _grow(projection: _Projection) -> _Projection:
     """Count the tail items of all prefixes at once, and return the frequent extensions."""
-    prefixes, needed, tails, codes, item_ids, prefix_freq = projection
-    tail_no = np.repeat(np.arange(len(tails)), tails.length)
-    codes = codes[np.arange(len(tail_no)) + (tails.start + tails.length - np.cumsum(tails.length))[tail_no]]
-    candidates, candidate_no = _number(tails.prefix_no[tail_no] * len(item_ids) + codes)
+    prefixes, needed, tails, codes, item_ids, _ = projection
+    tail_no, codes = tail_items(tails, codes)
+    candidates, candidate_no = number(tails.prefix_no[tail_no] * len(item_ids) + codes)
     parent, code = np.divmod(candidates, len(item_ids))
     freq = np.bincount(candidate_no, tails.weight[tail_no]).astype(np.int64)
     frequent = freq >= needed[parent]
-    if skip_implied:
-        frequent &= freq != prefix_freq[parent]
     extensions = np.column_stack([prefixes[parent[frequent]], item_ids[code[frequent]]])
 
     # Every surviving item starts a new tail: the survivors after it in its own tail.
     survives = frequent[candidate_no]
     tail_no, extension_no = tail_no[survives], (np.cumsum(frequent) - 1)[candidate_no[survives]]
     start = np.arange(1, len(tail_no) + 1)
-    tails = _tail_records(extension_no, tails.weight[tail_no], start, np.cumsum(np.bincount(tail_no))[tail_no] - start)
+    tails = tail_records(extension_no, tails.weight[tail_no], start, np.cumsum(np.bincount(tail_no))[tail_no] - start)
     return _Projection(extensions, needed[parent[frequent]], tails, codes[survives], item_ids, freq[frequent])

@@ -13,7 +13,7 @@ from sectionminer.operators import alignment, itemsets, rules
 from sectionminer.operators.baskets import single_language_baskets
 from sectionminer.operators.closures import closed_itemsets
 from sectionminer.operators.itemsets import itemsets_as_text
-from sectionminer.operators.patterns import frequent_itemsets, frequent_sequences
+from sectionminer.operators.patterns import frequent_itemsets, frequent_ordered_pairs, frequent_sequences
 from sectionminer.operators.pruning import prune_rare_items
 from sectionminer.operators.recommendations import RuleRecommender, place_recommendations
 from sectionminer.operators.rules import rules_as_text, rules_from_itemsets
@@ -129,7 +129,7 @@ def place_recommended_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     recommended, sequences = run_together(
         spark,
         lambda: recommend_sections(spark, data_dir),
-        lambda: frequent_sequences(outlines, SINGLE_LANGUAGE_SUPPORT),
+        lambda: frequent_ordered_pairs(outlines, SINGLE_LANGUAGE_SUPPORT),
     )
     return place_recommendations(recommended, outlines, sequences)
 

@@ -5,8 +5,10 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from sectionminer.operators import patterns
-from sectionminer.operators.patterns import TASK_ITEMS, frequent_itemsets, frequent_sequences
+from sectionminer.operators.closures import closed_itemsets
+from sectionminer.operators.patterns import frequent_itemsets, frequent_ordered_pairs, frequent_sequences
 from sectionminer.operators.rules import rules_from_itemsets
+from sectionminer.operators.tails import TASK_ITEMS
 from sectionminer.queries.inputs import entity_baskets
 from tests import brute_force
 from tests.helpers import assert_same_rows, basket_frame, frame
@@ -37,6 +39,22 @@ def test_sequences_equal_brute_force(spark, task_items):
     assert_same_rows(found, brute_force.subsequence_counts(lists, 2).items())
 
 
+def test_ordered_pairs_are_the_sequences_of_two_items(spark):
+    lists = random_lists(5, 150)
+    expected = [(items, freq) for items, freq in brute_force.subsequence_counts(lists, 6).items() if len(items) == 2]
+    assert_same_rows(frequent_ordered_pairs(basket_frame(spark, lists), 0.0, 6), expected)
+
+
+@pytest.mark.parametrize(("task_items", "in_all"), [(TASK_ITEMS, []), (TASK_ITEMS, ["x", "y"]), (80, []), (1, ["x"])])
+def test_closed_sets_equal_brute_force(spark, task_items, in_all):
+    baskets = [[*items, *in_all] for items in random_lists(6, 90)]
+    counts = {frozenset(items): freq for items, freq in brute_force.itemset_counts(baskets, 3).items()}
+    above = {items: [freq for other, freq in counts.items() if items < other] for items in counts}
+    expected = [(sorted(items), freq, not above[items]) for items, freq in counts.items() if freq not in above[items]]
+    found = closed_itemsets(basket_frame(spark, [[*items, None] for items in baskets]), 0.0, 3, task_items)
+    assert_same_rows(found, expected)
+
+
 @pytest.mark.parametrize("task_items", TASK_SIZES[:2])
 def test_each_group_is_mined_against_its_own_size(spark, task_items):
     groups = {"small": random_lists(3, 12), None: random_lists(4, 120)}
