@@ -2,6 +2,9 @@
 
 A span starts at every sentence. Spans are hashed and joined over the whole corpus, and the sentences under every
 occurrence of a span but the first are removed.
+
+A passage that begins and ends inside long sentences holds no such span. So long sentences also get partial spans, which
+start at words that their content picks (winnowing, Schleimer et al. 2003) and go through the same join.
 """
 
 from functools import partial
@@ -12,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectionminer.llm.arrays import RunHasher, Words, owners_of, run_starts, spaced_words
+from sectionminer.llm.arrays import RunHasher, Words, bounds_of, owners_of, run_starts, spaced_words
 from sectionminer.llm.batches import with_results
 from sectionminer.llm.documents import row_key, spare_name, whole_text, with_changed_text
 from sectionminer.runtime import checkpoint, with_ids
@@ -20,6 +23,7 @@ from sectionminer.runtime import checkpoint, with_ids
 _TERMINATORS = list(b".!?")
 _CLOSERS = list(b"\"')]")
 _LAST_ID = 2**63 - 1
+_POSITION_BITS = 32
 
 
 class SpanShape(NamedTuple):
@@ -27,11 +31,17 @@ class SpanShape(NamedTuple):
 
     It takes more sentences until it has ``min_words``, since a few very short sentences recur by chance. It ends at an
     earlier sentence once it has ``enough_words``, so that a repeated passage of few, long sentences is found too.
+
+    A partial span has ``partial_words``. One starts wherever a longer span does, and at the word with the least hash
+    among any ``window_words`` in a row that begin no sentence. So every passage as long as these two together holds a
+    span wherever it stands, provided that its line breaks are the same.
     """
 
     sentences: int = 3
     min_words: int = 12
     enough_words: int = 20
+    partial_words: int = 30
+    window_words: int = 20
 
 
 def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> DataFrame:
@@ -39,8 +49,10 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
 
     A sentence ends at a line break or with a word that ends in ``.``, ``!`` or ``?``, perhaps before a closing quote or
     bracket. Spans are compared by 64-bit hashes of their words, ignoring white space and the case of A to Z.
-    What stays keeps its spelling and its line breaks. Adds ``n_removed_sentences`` and ``n_removed_words``, replacing
-    columns of those names; ``n_chars``, if there is one, follows the text.
+    Sentences go whole. Only the words of a partial span that an earlier document has, and that touches no such
+    sentence, are cut out of theirs. What stays keeps its spelling and its line breaks. Adds ``n_removed_sentences``,
+    which counts those cut in part too, and ``n_removed_words``, replacing columns of those names; ``n_chars``, if there
+    is one, follows the text.
 
     All rows stay, also those whose text ends up empty. Null texts and texts too short for a span are unchanged. Rows
     that share an id tie, so neither loses a span to the other; null ids come last. An empty table stays empty.
@@ -70,30 +82,61 @@ def remove_repeated_spans(docs: DataFrame, shape: SpanShape = SpanShape()) -> Da
 
 
 class _Spans:
-    """The spans of some texts: each runs from its ``first`` sentence up to ``stop``, and has a hash.
+    """The spans of some texts, in order: each runs from its ``first`` word up to ``stop``, and has a hash.
 
-    Sentences are numbered through all texts. ``sentence_words`` are their bounds among the words, and
-    ``text_sentences`` and ``text_spans`` the bounds of the texts among the sentences and the spans.
+    Words are numbered through all texts, and ``sentence_words`` are the bounds of the sentences among them. A span's
+    ``original`` is the first with its hash in its text. Only those are ``listed`` for the join, within ``list_bounds``.
     """
 
     def __init__(self, texts: pa.Array, shape: SpanShape):
-        self.words = spaced_words(texts)
-        self.sentence_words = starts = _sentence_bounds(self.words)
-        self.text_sentences = np.searchsorted(starts, self.words.bounds)
-        text_no = owners_of(np.diff(self.text_sentences))
-        earliest, latest = (np.searchsorted(starts, starts[:-1] + n) for n in (shape.min_words, shape.enough_words))
-        stop = np.maximum(earliest, np.minimum(np.arange(len(text_no)) + shape.sentences, latest))
-        self.first = np.flatnonzero(stop <= self.text_sentences[text_no + 1])
-        self.stop, self.text_no = stop[self.first], text_no[self.first]
-        self.text_spans = np.searchsorted(self.first, self.text_sentences)
-        self.hashes = RunHasher(self.words)(starts[self.first], starts[self.stop])
-
-    def repeats_within_texts(self) -> np.ndarray:
-        """Whether each span already occurred in its own text."""
-        order = np.argsort(self.hashes, kind="stable")
-        repeats = np.ones(len(order), bool)
-        repeats[order[run_starts(self.hashes[order])]] = repeats[order[run_starts(self.text_no[order])]] = False
-        return repeats
+        self.words = words = spaced_words(texts)
+        self.sentence_words = bounds = _sentence_bounds(words)
+        hasher, starts = RunHasher(words), bounds[:-1]
+        earliest, latest = (np.searchsorted(bounds, starts + n) for n in (shape.min_words, shape.enough_words))
+        last = np.maximum(earliest, np.minimum(np.arange(len(starts)) + shape.sentences, latest))
+        stops = np.append(bounds, bounds[-1] + 1)[last]
+        anchors = np.append(starts[stops - starts > shape.partial_words], _winnow(hasher, starts, shape.window_words))
+
+        first, stop = np.append(starts, anchors), np.append(stops, anchors + shape.partial_words)
+        text_no = np.searchsorted(words.bounds, first, side="right") - 1
+        fitting = np.flatnonzero(stop <= words.bounds[text_no + 1])
+        order = fitting[np.argsort(first[fitting], kind="stable")]
+        self.first, self.stop, self.text_no = first[order], stop[order], text_no[order]
+        self.is_partial = order >= len(starts)
+        self.hashes = hasher(self.first, self.stop)
+
+        self.original = _first_in_text(self.hashes, self.text_no)
+        is_original = self.original == np.arange(len(order))
+        self.repeats_own_text = ~is_original & ~self.is_partial
+        self.listed = np.flatnonzero(is_original)
+        self.list_bounds = np.searchsorted(self.first[self.listed], words.bounds)
+
+    def words_under(self, chosen: np.ndarray) -> np.ndarray:
+        """Whether each word lies in one of the chosen spans."""
+        n_bounds = len(self.words.starts) + 1
+        opened, closed = (np.bincount(edge[chosen], minlength=n_bounds) for edge in (self.first, self.stop))
+        return np.cumsum(opened - closed)[:-1] > 0
+
+
+def _winnow(hasher: RunHasher, sentence_starts: np.ndarray, width: int) -> np.ndarray:
+    """The word with the least hash, the first on a tie, of every ``width`` words in a row that begin no sentence."""
+    least = (hasher.word_hashes >> _POSITION_BITS | 1) << _POSITION_BITS
+    least |= np.arange(len(least), dtype=np.uint64)
+    least[sentence_starts] = 0
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    least = least[run_starts(least)]
+    return (least[least > 0] % 2**_POSITION_BITS).astype(np.int64)
+
+
+def _first_in_text(hashes: np.ndarray, text_no: np.ndarray) -> np.ndarray:
+    order = np.argsort(hashes, kind="stable")
+    runs = np.union1d(run_starts(hashes[order]), run_starts(text_no[order]))
+    firsts = np.empty_like(order)
+    firsts[order] = np.repeat(order[runs], np.diff(runs, append=len(order)))
+    return firsts
 
 
 def _sentence_bounds(words: Words) -> np.ndarray:
@@ -107,27 +150,27 @@ def _sentence_bounds(words: Words) -> np.ndarray:
 
 def _hash_spans(shape: SpanShape, texts: pa.Array) -> tuple:
     spans = _Spans(texts, shape)
-    n_repeats = np.bincount(spans.text_no[spans.repeats_within_texts()], minlength=len(texts))
-    return pa.ListArray.from_arrays(spans.text_spans, spans.hashes), n_repeats > 0
+    n_repeats = np.bincount(spans.text_no[spans.repeats_own_text], minlength=len(texts))
+    return pa.ListArray.from_arrays(spans.list_bounds, spans.hashes[spans.listed]), n_repeats > 0
 
 
 def _cut(shape: SpanShape, texts: pa.Array, span_nos: pa.Array) -> tuple:
     spans = _Spans(texts, shape)
-    doomed = spans.repeats_within_texts()
     listed_in = owners_of(span_nos.value_lengths().fill_null(0).to_numpy())
-    doomed[spans.text_spans[listed_in] + span_nos.flatten().to_numpy()] = True
-    n_bounds = len(spans.sentence_words)
-    opened, closed = (np.bincount(edge[doomed], minlength=n_bounds) for edge in (spans.first, spans.stop))
-    removed = np.cumsum(opened - closed)[:-1] > 0
-
-    text_no, n_words = owners_of(np.diff(spans.text_sentences))[removed], np.diff(spans.sentence_words)
-    removed_words, words, changed = np.repeat(removed, n_words), spans.words, [None] * len(texts)
+    came_earlier = np.isin(spans.original, spans.listed[spans.list_bounds[listed_in] + span_nos.flatten().to_numpy()])
+    removed_words = spans.words_under(spans.repeats_own_text | came_earlier & ~spans.is_partial)
+    n_before = bounds_of(removed_words)
+    removed_words |= spans.words_under(came_earlier & (n_before[spans.first] == n_before[spans.stop]))
+
+    words, changed = spans.words, [None] * len(texts)
+    n_lost = np.diff(bounds_of(removed_words)[spans.sentence_words])
+    text_no = np.searchsorted(words.bounds, spans.sentence_words[:-1][n_lost > 0], side="right") - 1
     text_starts = np.cumsum([0, *(text.as_buffer().size for text in texts)])
     for number in np.unique(text_no):
         own, base = slice(*words.bounds[number : number + 2]), text_starts[number]
         text = texts[number].as_buffer().to_pybytes()
         changed[number] = _without_words(text, words.starts[own] - base, words.ends[own] - base, removed_words[own])
-    n_removed_words = np.bincount(text_no, n_words[removed], len(texts)).astype(np.int64)
+    n_removed_words = np.bincount(text_no, n_lost[n_lost > 0], len(texts)).astype(np.int64)
     return changed, np.bincount(text_no, minlength=len(texts)), n_removed_words
 
 

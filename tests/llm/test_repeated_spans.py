@@ -1,7 +1,11 @@
 import random
 import re
+from itertools import accumulate
+
+import pyarrow as pa
 
 from sectionminer.llm import queries
+from sectionminer.llm.arrays import hash_strings
 from sectionminer.llm.repeated_spans import remove_repeated_spans
 from tests.helpers import assert_same_rows, frame, rows
 from tests.llm.corpus import prose, sample_texts, texts_frame, words_of
@@ -18,20 +22,38 @@ def sentences_of(text: str) -> list[list[str]]:
     return [sentence for sentence in sentences if sentence]
 
 
+def plain_spans(sentences: list[list[str]]) -> list[tuple[int, bool, int]]:
+    """The first word of each span, whether it is partial, and where it stops."""
+    bounds = [0, *accumulate(map(len, sentences))]
+    spans, anchors = [], set()
+    for number, first in enumerate(bounds):
+        for n_sentences, stop in enumerate(bounds[number + 1 : number + 21], 1):
+            if stop - first >= 20 or (stop - first >= 12 and n_sentences >= 3):
+                spans.append((first, False, stop))
+                anchors.update([first] if stop - first > 30 else [])
+                break
+    for first, sentence in zip(bounds, sentences, strict=False):
+        hashes = hash_strings(pa.array(sentence)).tolist() if len(sentence) > 20 else []
+        anchors.update(first + min(range(at, at + 20), key=hashes.__getitem__) for at in range(1, len(sentence) - 19))
+    return sorted(spans + [(first, True, first + 30) for first in anchors if first + 30 <= bounds[-1]])
+
+
 def plain_removal(texts: dict[int, str]) -> list[tuple]:
-    seen, results = set(), []
+    earlier, results = set(), []
     for doc_id, text in sorted(texts.items()):
-        sentences, removed = sentences_of(text), set()
-        for first in range(len(sentences)):
-            span = ()
-            for last in range(first, len(sentences)):
-                span += tuple(sentences[last])
-                if len(span) >= 20 or (len(span) >= 12 and last - first >= 2):
-                    removed.update(range(first, last + 1) if span in seen else ())
-                    seen.add(span)
-                    break
-        kept = [word for number, sentence in enumerate(sentences) if number not in removed for word in sentence]
-        results.append((doc_id, kept, len(removed), sum(len(sentences[number]) for number in removed)))
+        sentences, own, removed, partial = sentences_of(text), set(), set(), []
+        words = tuple(word for sentence in sentences for word in sentence)
+        for first, is_partial, stop in plain_spans(sentences):
+            if is_partial and words[first:stop] in earlier:
+                partial.append(range(first, stop))
+            elif not is_partial and (words[first:stop] in earlier or words[first:stop] in own):
+                removed.update(range(first, stop))
+            own.add(words[first:stop])
+        earlier |= own
+        removed.update(*filter(removed.isdisjoint, partial))
+        sentence_nos = [number for number, sentence in enumerate(sentences) for _ in sentence]
+        kept = [word for place, word in enumerate(words) if place not in removed]
+        results.append((doc_id, kept, len({sentence_nos[place] for place in removed}), len(removed)))
     return results
 
 
@@ -63,3 +85,20 @@ def test_rows_that_share_an_id_tie_and_null_ids_come_last(spark):
     docs = frame(spark, [(doc_id, text, 1) for doc_id in (None, 9, 9, 4, 4)], "doc_id bigint, text string, n_chars int")
     expected = [(4, text, 1, 0, 0)] * 2 + [(doc_id, "", 0, 3, 18) for doc_id in (None, 9, 9)]
     assert_same_rows(remove_repeated_spans(docs), expected)
+
+
+def test_a_passage_of_fifty_words_is_cut_wherever_it_stands(spark):
+    rng = random.Random(2)
+
+    def running_text(n_words: int, stops: float) -> list[str]:
+        return [f"w{rng.getrandbits(40)}" + "." * (rng.random() < stops) for _ in range(n_words)]
+
+    cases = []
+    for stops in (0, 0.02, 0.05, 0.1, 0.3) * 60:
+        passage = running_text(50, stops)
+        for _ in range(2):
+            cases.append((running_text(rng.randrange(40), stops), passage, running_text(rng.randrange(40), stops)))
+    result = remove_repeated_spans(texts_frame(spark, [" ".join(sum(case, [])) for case in cases]))
+    for (doc_id, text, _, n_removed), (before, passage, after) in zip(sorted(rows(result)), cases, strict=True):
+        assert [word for word in text.split() if word not in passage] == before + after
+        assert n_removed >= 12 if doc_id % 2 else n_removed == 0
