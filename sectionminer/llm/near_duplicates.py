@@ -5,7 +5,8 @@
 3. Each list has a leader, its most typical node. The others are compared with it: first by the estimate from the
    sketch of their union, and then exactly. That joins a group of near copies of any size with linear work.
 4. Followers of one leader that are still in different components may be similar to each other. They are compared
-   exactly, in blocks of bounded size, so that no link is lost. Pairs within their largest component are skipped.
+   exactly, in blocks of bounded size, so that no link is lost. Two kinds of pair are skipped: those within their
+   largest component, and those of which both have too many shingles of their own, like pages of one template.
 """
 
 from functools import partial
@@ -25,6 +26,10 @@ from sectionminer.runtime import broadcast_if_small, checkpoint, compact, lookup
 BLOCK_SHINGLES = 300_000
 _SHINGLES_PER_TEXT = 200
 
+# The lowest bits of a block's number are its kind. Two blocks that have one of them in common need not meet.
+_DISTINCTIVE, _IN_CORE = 1, 2
+_N_KINDS = 4
+
 _LINKS = "node bigint, neighbour bigint"
 
 
@@ -143,25 +148,18 @@ def _links_between_followers(
 ) -> DataFrame:
     """Links between the components that the followers of one leader fall into.
 
-    The followers outside the largest component are the strays. Each block of strays meets each later block once.
+    The largest component is the core, and the other followers are the strays. Where these fill several blocks, the
+    followers are first sorted out by ``_hopeful_nodes``.
     """
     followers = stars.join(texts.drop("text"), "node").join(components, "node", "left")
-    followers = _store(followers.withColumn("component", F.coalesce("component", "node")))
-    blocks = _store(_in_blocks(followers, block_shingles))
-    crowded = blocks.where(F.col("n_stray_blocks") > 1)
+    followers = followers.withColumns({"component": F.coalesce("component", "node"), "is_distinctive": F.lit(False)})
+    blocks = _store(_in_blocks(_store(followers), block_shingles))
+    is_crowded = F.col("n_blocks")[0] > 1
+    crowded = blocks.where(is_crowded)
     if not crowded.isEmpty():
-        hopeful = crowded.join(_hopeful_nodes(crowded, texts, similarity), "node", "left_semi")
-        remaining = blocks.where(F.col("n_stray_blocks") == 1).unionByName(hopeful)
+        hopeful = crowded.drop("is_distinctive").join(_hopeful_nodes(crowded, texts, similarity), "node")
+        remaining = blocks.where(~is_crowded).unionByName(hopeful)
         blocks = _in_blocks(_store(remaining.select(*followers.columns)), block_shingles)
-
-    block, partner = F.col("block"), F.col("partner")
-    n_partners = F.when(block < F.col("n_stray_blocks"), F.col("n_blocks")).otherwise(F.col("n_stray_blocks"))
-    meetings = (
-        blocks.join(texts.select("node", "text"), "node")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .select("leader", F.sort_array(F.array(block, partner)).alias("pair"), "component", "text", block <= partner)
-        .toDF("leader", "pair", "component", "text", "is_probe")
-    )
     fields = arrow_schema(_LINKS)
 
     def compare(meeting: pa.Table) -> pa.Table:
@@ -169,27 +167,46 @@ def _links_between_followers(
         links = spanning_links(similarity, meeting["text"].combine_chunks(), meeting["component"].to_numpy(), probes)
         return pa.table(to_batch(np.array(links, np.int64).reshape(-1, 2).T, fields))
 
-    return meetings.groupBy("leader", "pair").applyInArrow(compare, _LINKS)
+    return _meetings(blocks, texts).groupBy("leader", "pair").applyInArrow(compare, _LINKS)
 
 
 def _in_blocks(followers: DataFrame, block_shingles: int) -> DataFrame:
-    """Give a ``block`` to the followers of each leader that has strays. The blocks of the strays come first."""
-    parts = followers.groupBy("leader", "component").agg(F.sum(F.col("n_shingles") + _SHINGLES_PER_TEXT).alias("load"))
+    """Give a ``block`` to the followers of each leader that has strays. ``n_blocks`` counts its blocks by kind."""
+    load = F.col("n_shingles") + _SHINGLES_PER_TEXT
+    distinctive = F.col("is_distinctive").cast("int")
+    parts = followers.groupBy("leader", "component").agg(
+        F.sum(load * (1 - distinctive)).alias("common"), F.sum(load * distinctive).alias("distinctive")
+    )
+    core = F.max(F.struct(F.col("common") + F.col("distinctive"), "component", "common", "distinctive"))
+    stray_loads = [F.sum(name) - core[name] for name in ("common", "distinctive")]
+    n_blocks = [F.ceil(total / block_shingles) for total in (*stray_loads, core["common"], core["distinctive"])]
     layout = parts.groupBy("leader").agg(
-        F.max(F.struct("load", "component"))["component"].alias("core"),
-        F.ceil((F.sum("load") - F.max("load")) / block_shingles).alias("n_stray_blocks"),
-        F.ceil(F.max("load") / block_shingles).alias("n_core_blocks"),
+        core["component"].alias("core"), F.array(*n_blocks).alias("n_blocks"), (F.count("*") > 1).alias("has_strays")
+    )
+    kind = _DISTINCTIVE * distinctive + _IN_CORE * (F.col("component") == F.col("core")).cast("int")
+    block = F.pmod(F.xxhash64("node"), F.col("n_blocks")[kind]) * _N_KINDS + kind
+    return followers.join(_store(layout.where("has_strays").drop("has_strays")), "leader").withColumn("block", block)
+
+
+def _meetings(blocks: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each follower's text once for every ``pair`` of its block with one that it has to meet."""
+    block, kind, partner = F.col("block"), F.col("partner_kind").cast("bigint"), F.col("partner")
+    return (
+        blocks.select("*", F.posexplode("n_blocks").alias("partner_kind", "n_partners"))
+        .where((F.col("n_partners") > 0) & (block.bitwiseAND(kind) == 0))
+        .join(texts.select("node", "text"), "node")
+        .withColumn("partner", F.explode(F.sequence(kind, F.col("n_partners") * _N_KINDS - 1, F.lit(_N_KINDS))))
+        .select("leader", F.sort_array(F.array(block, partner)), "component", "text", block <= partner)
+        .toDF("leader", "pair", "component", "text", "is_probe")
     )
-    n_stray, n_core, scattered = F.col("n_stray_blocks"), F.col("n_core_blocks"), F.xxhash64("node")
-    block = F.when(F.col("component") == F.col("core"), n_stray + F.pmod(scattered, n_core))
-    placed = {"block": block.otherwise(F.pmod(scattered, n_stray)), "n_blocks": n_stray + n_core}
-    return followers.join(_store(layout.where(n_stray > 0)), "leader").withColumns(placed)
 
 
 def _hopeful_nodes(followers: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes with enough shingles that also occur in other components to be similar to any node there.
 
-    This exact bound takes linear work. It clears the crowds that share a template but are not near duplicates.
+    One ``is_distinctive`` if they are too few for a partner of its own size or larger. Of two similar nodes, the
+    smaller is therefore never distinctive. Both bounds are exact and take linear work. They clear the crowds that
+    share a template but are not near duplicates.
     """
 
     def full_sets(portion: pa.Array) -> list[pa.Array]:
@@ -200,4 +217,6 @@ def _hopeful_nodes(followers: DataFrame, texts: DataFrame, similarity: Similarit
     shingles = sets.select("node", "component", "n_shingles", F.explode("shingles").alias("shingle"))
     spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
     shared = shingles.join(_store(spread.where("is_shared")), "shingle").groupBy("node", "n_shingles").count()
-    return shared.where(100 * F.col("count") >= similarity.percent * F.col("n_shingles")).select("node")
+    n_shared, size = F.col("count"), F.col("n_shingles")
+    hopeful = shared.where(similarity.holds(n_shared, size, n_shared))
+    return hopeful.select("node", (~similarity.holds(n_shared, size, size)).alias("is_distinctive"))

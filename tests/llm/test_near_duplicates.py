@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from sectionminer.llm import queries
+from sectionminer.llm import near_duplicates, queries
 from sectionminer.llm.near_duplicates import BLOCK_SHINGLES, drop_near_duplicates, near_duplicate_groups
 from tests.helpers import assert_same_rows, frame, rows
 from tests.llm.corpus import edited, random_words, sample_texts, texts_frame, words_of
@@ -43,6 +43,37 @@ def test_groups_equal_brute_force_on_hard_cases(spark, without_broadcasts, block
     assert_same_rows(groups, plain_groups(dict(enumerate(texts))))
 
 
+def template_pages() -> list[list[str]]:
+    """Four fifths of every page are the template. Three pages add so little that they are similar to some others."""
+    rng = random.Random(2)
+    template = random_words(rng, 164)
+    return [template + random_words(rng, n) for n in [*rng.choices(range(36, 50), k=400), 15, 16, 17]]
+
+
+def two_close_groups() -> list[list[str]]:
+    """Two groups of near copies, whose members have a similarity of about 0.7 with those of the other."""
+    rng = random.Random(3)
+    common = random_words(rng, 168)
+    originals = [common + random_words(rng, 34) for _ in range(2)]
+    return [words + random_words(rng, 1) for words in originals for _ in range(200)]
+
+
+@pytest.mark.parametrize("crowd", [template_pages, two_close_groups])
+def test_a_crowd_just_under_the_threshold_is_not_compared_pair_by_pair(spark, monkeypatch, crowd):
+    meetings, n_sent = near_duplicates._meetings, []
+
+    def counted(*tables):
+        sent = meetings(*tables)
+        n_sent.extend(count for _, count in rows(sent.groupBy("leader").count()))
+        return sent
+
+    monkeypatch.setattr(near_duplicates, "_meetings", counted)
+    texts = [" ".join(words) for words in crowd()]
+    groups = near_duplicate_groups(texts_frame(spark, texts), block_shingles=4_000)
+    assert_same_rows(groups, plain_groups(dict(enumerate(texts))))
+    assert max(n_sent, default=0) <= 2 * len(texts)
+
+
 def test_groups_equal_brute_force_on_the_sample_documents(spark, medium_data):
     assert_same_rows(queries.near_duplicate_components(spark, medium_data), plain_groups(sample_texts(medium_data)))
 
