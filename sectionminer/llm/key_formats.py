@@ -3,6 +3,7 @@
 import base64
 import json
 import re
+from contextlib import suppress
 
 # DER tags (ITU-T X.690).
 _INTEGER, _OCTET_STRING, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
@@ -15,6 +16,16 @@ _CONTENT_TYPE_ID = bytes.fromhex("2a864886f70d0107")
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# OpenPGP (RFC 9580): the packet type of a secret key, and those of the signatures, subkeys and user ids after it.
+_PGP_SECRET_KEY = 5
+_PGP_KEY_PARTS = (2, 7, 12, 13, 14, 17)
+# The public part of a key by its algorithm: so many integers, a named curve and a point, or so many bytes.
+_PGP_INTEGERS = {1: 2, 2: 2, 3: 2, 16: 3, 17: 4}
+_PGP_CURVES = (19, 22)
+_PGP_BYTES = {27: 32, 28: 57}
+# The first byte of the secret part: it is stored in the clear, or protected in one of three ways.
+_PGP_PROTECTIONS = (0, 253, 254, 255)
+
 # Signature sizes in bytes (RFC 7518 and RFC 8037). An RSA signature is as long as its modulus.
 _SIGNATURE_BYTES = {
     "HS256": {32},
@@ -29,8 +40,14 @@ _SIGNATURE_BYTES = {
 _RSA_ALGORITHM = re.compile("[RP]S(256|384|512)")
 _RSA_SIGNATURE_BYTES = range(128, 2049, 8)
 
-# What the bytes of a private key can begin with.
-KEY_OPENINGS = (bytes([_SEQUENCE]), _OPENSSH_MAGIC)
+# What the bytes of a private key can begin with: a DER sequence whose first element is a version or another sequence,
+# an OpenPGP secret-key packet of version 4 or 6, or the mark of OpenSSH.
+KEY_OPENING = re.compile(
+    rb"\x30(?:[\x00-\x7f]|\x81.|\x82..|\x83...)(?:\x02\x01|\x30)"
+    rb"|(?:\x94.|\x95..|\x96....|\xc5(?:[\x00-\xbf]|[\xc0-\xdf].|\xff....))[\x04\x06]"
+    rb"|" + re.escape(_OPENSSH_MAGIC),
+    re.S,
+)
 
 
 def decode_base64(digits: str) -> bytes:
@@ -44,8 +61,10 @@ def private_key_at(data: bytes) -> tuple[str, int] | None:
     try:
         if data.startswith(_OPENSSH_MAGIC):
             return "openssh_key", _openssh_length(data)
-        tag, content, end = _der_element(data, 0)
-        kind = _der_key_kind(_der_elements(content)) if tag == _SEQUENCE else None
+        if not data.startswith(bytes([_SEQUENCE])):
+            return "pgp_key", _pgp_length(data)
+        _, content, end = _der_element(data, 0)
+        kind = _der_key_kind(_der_elements(content))
     except ValueError:
         return None
     return (kind, end) if kind else None
@@ -136,3 +155,51 @@ def _openssh_length(data: bytes) -> int:
     if n_keys != 1 or not key_type or not private_part or len(private_part) % 8:
         raise ValueError("The file does not hold one key that is padded to whole cipher blocks.")
     return at
+
+
+def _pgp_packet(data: bytes, start: int) -> tuple[int, bytes, int]:
+    """The type, body and end of the packet at ``start``, with a header in the legacy or the current format."""
+    header, first = _take(data, start, 2)
+    if header < 0x80:
+        raise ValueError("A packet begins with its highest bit set.")
+    if header < 0xC0:
+        packet_type, n_bytes = header >> 2 & 0x0F, 1 << (header & 3)
+        length = int.from_bytes(_take(data, start + 1, n_bytes))
+    elif first < 192:
+        packet_type, n_bytes, length = header & 0x3F, 1, first
+    elif first < 224:
+        packet_type, n_bytes, length = header & 0x3F, 2, int.from_bytes(_take(data, start + 1, 2)) - 0xC000 + 192
+    else:
+        packet_type, n_bytes, length = header & 0x3F, 5, int.from_bytes(_take(data, start + 2, 4))
+    start += 1 + n_bytes
+    return packet_type, _take(data, start, length), start + length
+
+
+def _pgp_public_length(body: bytes) -> int:
+    """Walk over a key's version, time of creation, algorithm and public numbers."""
+    version, *_, algorithm = _take(body, 0, 6)
+    if version == 6:
+        return 10 + int.from_bytes(_take(body, 6, 4))
+    if version != 4 or algorithm not in (*_PGP_INTEGERS, *_PGP_CURVES, *_PGP_BYTES):
+        raise ValueError("No primary key has this version and algorithm.")
+    if algorithm in _PGP_BYTES:
+        return 6 + _PGP_BYTES[algorithm]
+    at = 7 + _take(body, 6, 1)[0] if algorithm in _PGP_CURVES else 6
+    for _ in range(_PGP_INTEGERS.get(algorithm, 1)):
+        n_bits = int.from_bytes(_take(body, at, 2))
+        number = _take(body, at + 2, (n_bits + 7) // 8)
+        if int.from_bytes(number).bit_length() != n_bits:
+            raise ValueError("An integer has not the bits that it states.")
+        at += 2 + len(number)
+    return at
+
+
+def _pgp_length(data: bytes) -> int:
+    """Check the secret-key packet, and walk over the packets that belong to it."""
+    packet_type, body, end = _pgp_packet(data, 0)
+    if packet_type != _PGP_SECRET_KEY or _take(body, _pgp_public_length(body), 1)[0] not in _PGP_PROTECTIONS:
+        raise ValueError("The packet holds no secret key.")
+    with suppress(ValueError):
+        while (packet := _pgp_packet(data, end))[0] in _PGP_KEY_PARTS:
+            end = packet[2]
+    return end

@@ -6,9 +6,9 @@ candidates are decoded and reported only if the bytes parse: private keys in bas
 encoded text that in turn holds a secret.
 """
 
+import math
 import re
 from collections.abc import Callable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from sectionminer.llm.batches import with_results
 from sectionminer.llm.documents import spare_name, whole_text, with_changed_text
-from sectionminer.llm.key_formats import KEY_OPENINGS, decode_base64, is_signed_token, private_key_at
+from sectionminer.llm.key_formats import KEY_OPENING, decode_base64, is_signed_token, private_key_at
 
 # By kind: the pattern, the group of it that is the secret, and the least length of that.
 _SPELLINGS = {
@@ -38,12 +38,17 @@ _SUSPICIOUS = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=]|AKIA|[A-
 _TOKEN = re.compile(r"(?<![\w-])(?=(([\w-]{16,})\.[\w-]*\.([\w-]{40,})))", re.A)
 
 # Encoded keys are wrapped at real line breaks or, inside string literals, at escaped ones.
-_LINE_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
+_LINE_BREAK = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[ \t]*")
+# The widths of PEM, OpenSSH and MIME lines. After a full one, the break may also be what web pages, quoted mail and
+# source code make of it: a blank, a tag, a comment or quotation mark, or the joint between two string literals.
+_LINE_WIDTHS = (64, 70, 76)
+_ALTERED_BREAK = re.compile(r"""(?:["']\s*\+\s*["']|\\[rn]|<br ?/?>|//\s|[\s"',>#*\\])++""")
+_PADDING = re.compile("={0,2}")
 _HEAD_DIGITS = 32
+_DIGITS_OF_WHOLE_BYTES = 4
 # A 16,384-bit RSA key takes under 19,000 hex digits.
 _LONGEST_KEY_CHARS = 65_536
-_TEXT_OPENINGS = (b"-----BEGIN ", b"{")
-_PRINTABLE = re.compile(rb"[\t\r\n -~]*")
+_PRINTABLE = re.compile(rb"[\t\r\n -~\x80-\xff]*")
 
 
 class Secret(NamedTuple):
@@ -96,8 +101,12 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[SECRET]") -> DataFrame:
 
 def find_secrets(text: str) -> list[Secret]:
     """The secrets of one text, in the order of ``scan_secrets``."""
-    finders = [_spelled_secrets, _signed_tokens, *(partial(_encoded_secrets, encoding) for encoding in _ENCODINGS)]
-    return sorted((secret for find in finders for secret in find(text)), key=lambda secret: secret.start)
+    found = [*_spelled_secrets(text), *_signed_tokens(text)]
+    # The dashes around BEGIN and END touch a key that has lost its line breaks, and would pass for its digits.
+    unframed = text.replace("-----", "~~~~~")
+    for encoding in _ENCODINGS:
+        found += [*_private_keys(encoding, unframed), *_encoded_texts(encoding, unframed)]
+    return sorted(found, key=lambda secret: secret.start)
 
 
 def _suspicious(texts: pa.Array) -> list[str | None]:
@@ -127,35 +136,65 @@ def _signed_tokens(text: str) -> Iterator[Secret]:
             yield Secret("signed_token", *match.span(1))
 
 
-def _encoded_secrets(encoding: _Encoding, text: str) -> Iterator[Secret]:
-    """Try every long run of digits as the first line of a secret. Its structure tells where it ends."""
-    wrapped = re.compile(f"{encoding.digit}+(?:{_LINE_BREAK}{encoding.digit}+)*")
+def _private_keys(encoding: _Encoding, text: str) -> Iterator[Secret]:
+    """Try every long run of digits as the first line of a key. Its structure tells where it ends."""
     end = 0
-    for line in re.finditer(rf"(?<!\\){encoding.digit}{{{_HEAD_DIGITS},}}", text):
-        if line.start() < end or not encoding.decode(line[0][:_HEAD_DIGITS]).startswith(KEY_OPENINGS + _TEXT_OPENINGS):
+    for start, head in _heads(encoding, text):
+        if start < end or not KEY_OPENING.match(head):
             continue
-        candidate = wrapped.match(text, line.start(), max(line.end(), line.start() + _LONGEST_KEY_CHARS))
-        pieces = re.split(f"({_LINE_BREAK})", candidate[0])
-        data = encoding.decode("".join(pieces[::2]))
-        if confirmed := private_key_at(data) or _secret_text_at(data):
+        digits = "".join(line[0] for line in _lines(encoding, text, start, start + _LONGEST_KEY_CHARS))
+        if confirmed := private_key_at(encoding.decode(digits)):
             kind, n_bytes = confirmed
-            end = line.start() + _wrapped_length(pieces, -(-n_bytes * 8 // encoding.bits_per_digit))
-            end += len(re.match("=*", text[end : end + 2])[0])
-            yield Secret(kind, line.start(), end)
+            end = _end_of(encoding, text, start, n_bytes)
+            yield Secret(kind, start, end)
 
 
-def _secret_text_at(data: bytes) -> tuple[str, int] | None:
-    """An encoded key file or JSON document counts if its text holds a secret, other than what may be a mere digest."""
-    inner = _PRINTABLE.match(data)[0].decode()
-    return ("encoded_secret", len(inner)) if any(secret.kind != "hex" for secret in find_secrets(inner)) else None
+def _encoded_texts(encoding: _Encoding, text: str) -> Iterator[Secret]:
+    """An encoded text of any length counts if it holds a secret, other than what may be a mere digest."""
+    end = 0
+    for start, head in _heads(encoding, text):
+        if start < end or not _PRINTABLE.fullmatch(head):
+            continue
+        inner = _printable_start(encoding, _lines(encoding, text, start, len(text)))
+        end = _end_of(encoding, text, start, len(inner))
+        if any(secret.kind != "hex" for secret in find_secrets(inner.decode(errors="replace"))):
+            yield Secret("encoded_secret", start, end)
+
+
+def _heads(encoding: _Encoding, text: str) -> Iterator[tuple[int, bytes]]:
+    """Where each long run of digits starts, and its first bytes."""
+    for run in re.finditer(rf"(?<!\\){encoding.digit}{{{_HEAD_DIGITS},}}", text):
+        yield run.start(), encoding.decode(run[0][:_HEAD_DIGITS])
+
+
+def _lines(encoding: _Encoding, text: str, start: int, last_start: int) -> Iterator[re.Match]:
+    """The run of digits at ``start``, and those that continue it on the following lines."""
+    digits = re.compile(f"{encoding.digit}+")
+    line = digits.match(text, start)
+    while line and line.start() <= last_start:
+        yield line
+        gap = (_ALTERED_BREAK if len(line[0]) in _LINE_WIDTHS else _LINE_BREAK).match(text, line.end())
+        line = gap and digits.match(text, gap.end())
+
+
+def _printable_start(encoding: _Encoding, lines: Iterator[re.Match]) -> bytes:
+    """Decode up to the first control character, reading no line beyond it."""
+    parts, digits = [], ""
+    for line in lines:
+        digits += line[0]
+        n_whole = len(digits) - len(digits) % _DIGITS_OF_WHOLE_BYTES
+        parts.append(encoding.decode(digits[:n_whole]))
+        digits = digits[n_whole:]
+        if not _PRINTABLE.fullmatch(parts[-1]):
+            break
+    return _PRINTABLE.match(b"".join(parts) + encoding.decode(digits))[0]
 
 
-def _wrapped_length(pieces: list[str], n_digits: int) -> int:
-    """The length of the first digits with the line breaks between them. Lines and breaks alternate in ``pieces``."""
-    length = n_digits
-    for line, line_break in zip(pieces[::2], pieces[1::2], strict=False):
-        n_digits -= len(line)
-        if n_digits <= 0:
+def _end_of(encoding: _Encoding, text: str, start: int, n_bytes: int) -> int:
+    """Where the digits of this many bytes end, with the line breaks between them and the padding after them."""
+    n_digits = math.ceil(n_bytes * 8 / encoding.bits_per_digit)
+    for line in _lines(encoding, text, start, len(text)):
+        if n_digits <= len(line[0]):
             break
-        length += len(line_break)
-    return length
+        n_digits -= len(line[0])
+    return _PADDING.match(text, line.start() + n_digits).end()

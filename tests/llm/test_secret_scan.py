@@ -36,6 +36,13 @@ def ssh(*strings: bytes) -> bytes:
     return b"".join(len(string).to_bytes(4) + string for string in strings)
 
 
+def pgp_key(header: int = 0x95, bits_error: int = 0) -> bytes:
+    """A packet of version 4 with an RSA modulus and exponent, and a secret part in the clear."""
+    numbers = [(n.bit_length() + bits_error).to_bytes(2) + n.to_bytes(-(-n.bit_length() // 8)) for n in (3**300, 65537)]
+    body = b"\x04" + NOISE[:4] + b"\x01" + b"".join(numbers) + b"\x00" + NOISE[:150]
+    return bytes([header]) + len(body).to_bytes(2) + body
+
+
 def algorithm(identifier: str) -> bytes:
     return der(0x30, der(0x06, bytes.fromhex(identifier)))
 
@@ -68,6 +75,7 @@ KEYS = {
     "pkcs8_key": der(0x30, *integers(0), algorithm("2b6570"), der(0x04, der(0x04, NOISE[:32]))),
     "encrypted_key": der(0x30, algorithm("2a864886f70d01050d"), der(0x04, NOISE[:160])),
     "pkcs12_store": der(0x30, *integers(3), algorithm("2a864886f70d010701"), der(0x30, der(0x04, NOISE[:40]))),
+    "pgp_key": pgp_key(),
     "openssh_key": b"openssh-key-v1\0"
     + ssh(b"none", b"none", b"")
     + (1).to_bytes(4)
@@ -84,12 +92,30 @@ def test_keys_are_reported_exactly_in_every_encoding(kind):
         assert confirmed(f"key: \\n{encoded}\nmore words") == [(kind, encoded)]
 
 
+@pytest.mark.parametrize("line_break", ["", " ", "<br>", "<br />\n", "\n> ", "\n// ", "\n# ", '\\n" +\n  "', "',\n'"])
+def test_keys_are_found_after_their_line_breaks_were_lost_or_rewritten(line_break):
+    for kind, key in KEYS.items():
+        encoded = wrapped(key, line_break)
+        assert confirmed(line_break.join(["-----BEGIN KEY-----", encoded, "-----END KEY-----"])) == [(kind, encoded)]
+
+
+def test_a_pgp_key_includes_its_user_ids_and_subkeys():
+    on_curve = b"\x04" + NOISE[:4] + b"\x16\x03\x2b\x65\x70\x01\x07\x40" + NOISE[:32] + b"\xfe" + NOISE[:60]
+    of_version_6 = b"\x06" + NOISE[:4] + b"\x1b" + (32).to_bytes(4) + NOISE[:32] + b"\x00" + NOISE[:32]
+    parts = b"\xcd\x06nobody" + b"\xc2\xc0\x08" + NOISE[:200] + b"\xc7\xff" + (300).to_bytes(4) + NOISE[:300]
+    for body in (on_curve, of_version_6):
+        encoded = wrapped(bytes([0xC5, len(body)]) + body + parts)
+        assert confirmed(f"Version: 1\n\n{encoded}\n=AAAA") == [("pgp_key", encoded)]
+
+
 @pytest.mark.parametrize(
     "data",
     [
         NOISE,
         b"\x30" + NOISE,
         rsa_key(modulus_error=2),
+        pgp_key(header=0x99),
+        pgp_key(bits_error=1),
         der(0x30, *integers(3**300, 65537)),
         der(0x30, algorithm("2b6570"), der(0x03, NOISE[:33])),
         der(0x30, *integers(0), der(0x30, b"\x06\x09abc"), der(0x04, der(0x04, NOISE[:32]))),
@@ -111,9 +137,15 @@ def test_a_token_needs_a_signing_header_and_a_signature_of_its_size():
 
 def test_an_encoded_file_is_reported_if_it_holds_a_secret():
     key_file = f"-----BEGIN KEY-----\n{wrapped(rsa_key())}\n-----END KEY-----\n"
-    for inner in (key_file, '{"user": "a", "password": "made-up"}'):
-        outer = wrapped(inner.encode(), "")
-        assert confirmed(f"client-data: {outer} end") == [("encoded_secret", outer)]
+    long_settings = "CITY=Köln\n" * 20_000 + "DB_PASSWORD=made-up\n"
+    for inner in (key_file, '{"user": "a", "password": "made-up"}', long_settings):
+        for outer in (wrapped(inner.encode(), ""), wrapped(inner.encode()), inner.encode().hex()):
+            assert confirmed(f"client-data: {outer} end") == [("encoded_secret", outer)]
+
+
+def test_harmless_encoded_text_is_not_reported_and_hides_no_key_after_it():
+    harmless, key = wrapped(b"Nothing to see here. " * 30_000), wrapped(rsa_key())
+    assert confirmed(f"{harmless}\n{key}") == [("rsa_key", key)]
 
 
 def test_spelled_secrets_equal_plain_patterns_on_random_texts(spark):
