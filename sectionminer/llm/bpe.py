@@ -65,19 +65,21 @@ def decode(rows: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
     return with_results(rows, partial(_decode, vocabulary), [F.col("ids")], "decoded string", PORTION_BYTES // 4)
 
 
-def encode_and_verify(docs: DataFrame, vocabulary: BpeVocabulary, lexicon: str | None = None) -> DataFrame:
-    """Like ``encode``, and also add whether decoding the ids ``round_trips`` to the text.
+def encode_and_decode(docs: DataFrame, vocabulary: BpeVocabulary, lexicon: str | None = None) -> DataFrame:
+    """The result of ``encode`` followed by ``decode``, with one Python worker per task instead of two."""
+    name = lexicon or build_lexicon(docs, vocabulary)
+    return with_results(docs, partial(_round_trip, vocabulary, name), [whole_text()], "ids array<int>, decoded string")
 
-    It takes one Python worker per task, where ``encode`` followed by ``decode`` takes two.
-    """
+
+def encode_and_verify(docs: DataFrame, vocabulary: BpeVocabulary, lexicon: str | None = None) -> DataFrame:
+    """Like ``encode``, and also add whether decoding the ids ``round_trips`` to the text."""
     name = lexicon or build_lexicon(docs, vocabulary)
 
-    def round_trip(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        (ids,) = _encode(vocabulary, name, texts)
-        (decoded,) = _decode(vocabulary, ids)
+    def verify(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        ids, decoded = _round_trip(vocabulary, name, texts)
         return ids, pc.equal(pa.array(decoded, texts.type), texts)
 
-    return with_results(docs, round_trip, [whole_text()], "ids array<int>, round_trips boolean")
+    return with_results(docs, verify, [whole_text()], "ids array<int>, round_trips boolean")
 
 
 def _count_words(vocabulary: BpeVocabulary, texts: pa.Array) -> list[pa.Array]:
@@ -90,6 +92,11 @@ def _id_lists(n_words: int, word_no: np.ndarray, ids: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, ids[np.argsort(word_no, kind="stable")].astype(np.int32))
 
 
+def _round_trip(vocabulary: BpeVocabulary, lexicon: str, texts: pa.Array) -> list:
+    (ids,) = _encode(vocabulary, lexicon, texts)
+    return [ids, *_decode(vocabulary, ids)]
+
+
 def _encode(vocabulary: BpeVocabulary, lexicon: str, texts: pa.Array) -> list[pa.Array]:
     words, text_bounds = vocabulary.split(texts)
     words = words.dictionary_encode()

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectionminer.llm.bpe import decode, encode
+from sectionminer.llm.bpe import encode_and_decode
 from sectionminer.llm.bpe_vocabulary import BpeVocabulary
 from sectionminer.llm.decontamination import find_leaks
 from sectionminer.llm.documents import whole_text
@@ -62,8 +62,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of the ids and of the decoded text."""
-    vocabulary = load_tokenizer(tokenizer)
-    return decode(encode(load(spark, data_dir), vocabulary), vocabulary).select(
+    return encode_and_decode(load(spark, data_dir), load_tokenizer(tokenizer)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
