@@ -71,16 +71,18 @@ _ENCODINGS = (
 )
 
 
-def scan_secrets(docs: DataFrame) -> DataFrame:
+def scan_secrets(docs: DataFrame, with_names: bool = False) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in the whole ``text``.
 
     They are ordered by start, then with the kinds of ``SPELLED_KINDS`` first, and those of different kinds may
     overlap. A null or empty text has none. Every row is scanned on its own, so repeated rows and null ids stay as they
     are, and an empty table stays empty. An existing ``secrets`` column is replaced.
+
+    An ``assign`` span is the assigned value. ``with_names`` widens it to the whole assignment, from the name on.
     """
 
     def scan(texts: pa.Array) -> list:
-        return [[find_secrets(text) if text else [] for text in _suspicious(texts)]]
+        return [[find_secrets(text, with_names) if text else [] for text in _suspicious(texts)]]
 
     return with_results(docs, scan, [whole_text()], "secrets array<struct<kind: string, start: int, end: int>>")
 
@@ -99,9 +101,9 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[SECRET]") -> DataFrame:
     return with_changed_text(with_results(docs, redact, [whole_text()], f"{changed} string"), changed)
 
 
-def find_secrets(text: str) -> list[Secret]:
+def find_secrets(text: str, with_names: bool = False) -> list[Secret]:
     """The secrets of one text, in the order of ``scan_secrets``."""
-    found = [*_spelled_secrets(text), *_signed_tokens(text)]
+    found = [*_spelled_secrets(text, with_names), *_signed_tokens(text)]
     # The dashes around BEGIN and END touch a key that has lost its line breaks, and would pass for its digits.
     unframed = text.replace("-----", "~~~~~")
     for encoding in _ENCODINGS:
@@ -123,11 +125,11 @@ def _redacted(text: str, placeholder: str) -> str | None:
     return placeholder.join([*kept, text[position:]]) if kept else None
 
 
-def _spelled_secrets(text: str) -> Iterator[Secret]:
+def _spelled_secrets(text: str, with_names: bool) -> Iterator[Secret]:
     for kind, (pattern, group, least_length) in _SPELLINGS.items():
         for match in pattern.finditer(text):
             if len(match[group]) >= least_length:
-                yield Secret(kind, *match.span(group))
+                yield Secret(kind, *match.span(0 if with_names else group))
 
 
 def _signed_tokens(text: str) -> Iterator[Secret]:

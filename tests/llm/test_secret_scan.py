@@ -60,9 +60,9 @@ def confirmed(text: str) -> list[tuple[str, str]]:
     return [(kind, text[start:end]) for kind, start, end in find_secrets(text) if kind not in SPELLED_KINDS]
 
 
-def spelled_spans(text: str) -> list[tuple[str, int, int]]:
+def spelled_spans(text: str, group: int = 2) -> list[tuple[str, int, int]]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assign, text) if len(match[2]) >= 6]
+    spans = [("assign", *match.span(group)) for match in re.finditer(assign, text) if len(match[2]) >= 6]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -160,7 +160,7 @@ def test_spelled_secrets_equal_plain_patterns_on_random_texts(spark):
 def test_the_report_counts_and_digests_the_spelled_secrets(spark, medium_data):
     expected = []
     for doc_id, text in sample_texts(medium_data).items():
-        spans = spelled_spans(text)
+        spans = spelled_spans(text, group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in SPELLED_KINDS]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
@@ -168,6 +168,17 @@ def test_the_report_counts_and_digests_the_spelled_secrets(spark, medium_data):
     assert_same_rows(queries.secret_report(spark, medium_data), expected)
 
 
+def test_the_report_spans_an_assignment_from_its_name_but_measures_only_its_value(spark, tmp_path):
+    texts = [f'😀 Token = "{"ab" * 12}"', "password: short", f"API_KEY=AKIA{'X' * 16}", None]
+    frame(spark, enumerate(texts), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = [(1, 0, 1, "assign:2:35,hex:11:35"), (0, 0, 0, ""), (1, 1, 0, "assign:0:28,access:8:28"), (0, 0, 0, "")]
+    expected = [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (*counts, spans) in enumerate(found)
+    ]
+    assert_same_rows(queries.secret_report(spark, str(tmp_path)), expected)
+
+
 def test_redaction_joins_overlaps_and_keeps_clean_rows(spark):
     records = [
         (1, f'é token = "{"ab" * 20}" and {wrapped(rsa_key())}\nend', 0),
