@@ -3,8 +3,9 @@
 The multilingual jobs work on these rows instead of on one list per entity, so no entity has to fit into one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,24 @@ def explode_sections(articles: DataFrame, *kept: str) -> DataFrame:
     return rows.where(F.col("heading").isNotNull())
 
 
+def merge_nearby_articles(articles: DataFrame) -> DataFrame:
+    """The distinct ``sections`` of each ``origin`` and ``title``, within each batch of rows that a task reads.
+
+    This thins out a hot title without a shuffle or state, so it works on a stream. Articles without a title drop.
+    """
+    key = ["origin", "title"]
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners = pa.table(batch.select(key).take(batch["sections"].value_parent_indices()))
+            rows = owners.append_column("heading", batch["sections"].flatten())
+            merged = rows.group_by(key, use_threads=False).aggregate([("heading", "distinct")])
+            yield from merged.select([*key, "heading_distinct"]).rename_columns([*key, "sections"]).to_batches()
+
+    titled = articles.where(F.col("title").isNotNull()).select(*key, "sections")
+    return titled.mapInArrow(merge, "origin string, title string, sections array<string>")
+
+
 def linked_section_rows(
     article_sections: DataFrame, links: DataFrame, stop_headings: DataFrame, sites: Sequence[str] = SITES
 ) -> DataFrame:

@@ -147,9 +147,10 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 
 
 class SaltedLookup:
-    """A table for joins whose hot keys adaptive execution cannot split, as on a stream or in a chain of joins.
+    """A table for joins whose hot keys adaptive execution cannot split, as in a chain of joins.
 
     It is broadcast if it is small. Otherwise its rows are copied, and the rows of each key are dealt over the copies.
+    Every join shuffles all copies, so this is not for a table that grows with the data.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):

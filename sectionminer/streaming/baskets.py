@@ -12,9 +12,9 @@ from sectionminer.functions.tokens import item_language
 from sectionminer.operators.baskets import count_items_and_baskets, entity_tokens, parse_baskets, split_fields
 from sectionminer.operators.cooccurrence import count_cooccurrences
 from sectionminer.operators.entities import unpivot_titles
-from sectionminer.operators.sections import explode_sections
+from sectionminer.operators.sections import explode_sections, merge_nearby_articles
 from sectionminer.operators.stop_lists import base_stop_list, drop_lang_stop_sections
-from sectionminer.runtime import SaltedLookup, broadcast_if_small, checkpoint, lookup_table, with_ids
+from sectionminer.runtime import broadcast_if_small, checkpoint, lookup_table, with_ids
 from sectionminer.sources.versioned import AppendTable, KeyedTable
 from sectionminer.streaming.job import StreamJob
 
@@ -47,7 +47,7 @@ class EntityBaskets(StreamJob):
     ):
         super().__init__(spark, output)
         titles = unpivot_titles(links, sites).distinct().withColumnRenamed("lang", "origin")
-        self.titles = SaltedLookup(titles, ["origin", "title"])
+        self.titles = lookup_table(titles)
         self.stop_headings = base_stop_list(stop_headings)
         schema = "entity_id string, items array<string>, langs array<string>"
         self.table = KeyedTable(spark, f"{output}/baskets", schema, ["entity_id"])
@@ -57,7 +57,9 @@ class EntityBaskets(StreamJob):
         return baskets.where(F.col("n_langs") >= MIN_LANGUAGES)
 
     def _sinks(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
-        rows = drop_lang_stop_sections(explode_sections(self.titles.join(arriving)), self.stop_headings)
+        # A stream has no adaptive execution to split a hot title, so its articles are merged before the join.
+        linked = merge_nearby_articles(arriving).join(self.titles, ["origin", "title"])
+        rows = drop_lang_stop_sections(explode_sections(linked), self.stop_headings)
         return {"baskets": self._each_batch(entity_tokens(rows, distinct=True, min_langs=1), self.table.upsert)}
 
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -81,6 +82,21 @@ def text_lines(folder: str | Path) -> list[str]:
     return [line for part in parts for line in part.read_bytes().decode().split("\n")[:-1]]
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that the action leaves behind in a local session."""
+    folders = [Path(folder.getPath()) for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    earlier, total = files(), 0
+    action()
+    for file in files() - earlier:
+        with suppress(FileNotFoundError):
+            total += file.stat().st_size
+    return total
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], label: str = "") -> None:
     """Compare as multisets; floating-point values need only be close."""
     actual = sorted(rows(actual) if isinstance(actual, DataFrame) else map(_plain, actual), key=_sort_key)
