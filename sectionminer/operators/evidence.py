@@ -57,6 +57,10 @@ class Evidence:
         """The count that a match needs in the pair of the two sites."""
         return _by_pair(self.thresholds, site_a, site_b, len(self.sites))
 
+    def of_pair(self, values: PerPair, site_a: Column, site_b: Column) -> Column:
+        """The value that belongs to the pair of the two sites; 0 if it has none."""
+        return _by_pair(values, site_a, site_b, len(self.sites))
+
     def with_partner_sites(self, rows: DataFrame, heading_id: str) -> DataFrame:
         """Repeat each row for every site (``partner``) in its ``site_mask`` other than the heading's own."""
         return _with_partners(rows, self.site_of(heading_id), len(self.sites))

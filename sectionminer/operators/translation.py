@@ -1,18 +1,38 @@
-"""Translation probabilities between headings, by expectation-maximisation (Brown et al. 1993, model 1)."""
+"""Translation probabilities between headings, by expectation-maximisation (Brown et al. 1993, model 1).
+
+A basket has ``sources``, its headings in a pair's first site, and ``targets``, those in the second. Each source is an
+option for explaining each target. Options are far more numerous than baskets, so they are never shuffled. Spark deals
+the baskets into blocks of bounded size, once. In every round each block sums its own expected counts, and Spark adds up
+those that several blocks share. Most pairs of headings are rare, and their counts are complete within one block.
+
+A count belongs to ``id_a`` and ``id_b``. A negative ``id_b`` stands for all headings of its site together.
+"""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectionminer.defaults import MULTILINGUAL_SUPPORT, SITES
 from sectionminer.functions.thresholds import min_count
 from sectionminer.operators.alignment import MATCH
-from sectionminer.operators.evidence import Evidence, gather_evidence
-from sectionminer.runtime import broadcast_if_small, checkpoint, lookup_table, task_count, with_ids
+from sectionminer.operators.evidence import Evidence, gather_evidence, with_site_pairs
+from sectionminer.runtime import checkpoint
+from sectionminer.sources.tables import empty_table
 
 ITERATIONS = 5
 
+# About the most options in a block, and in one piece of a long basket.
+BLOCK_OPTIONS = 2_000_000
+_PIECE_OPTIONS = 16_384
+
+# ``place`` is a count's position in its block, and ``history`` its sums over all blocks in the rounds so far.
+_COUNTS = "block bigint, place bigint, id_a bigint, id_b bigint, freq bigint, expected double, history array<double>"
+_SHARED = "block bigint, place bigint, is_first boolean, history array<double>"
+
 
 def translation_probabilities(
     section_rows: DataFrame,
@@ -29,45 +49,145 @@ def translation_probabilities(
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, got {iterations}")
     evidence = gather_evidence(section_rows, sites, min_support=0.0)
-    cases, sources = _cases(evidence)
-    options = cases.join(sources, "outline_id")
-    pair, weight = ["id_a", "id_b"], F.col("weight")
-
-    equal_shares = F.sum(weight / F.col("n_sources")).alias("expected")
-    probabilities = _maximise(options.groupBy(*pair).agg(equal_shares, F.sum(weight).alias("freq")), evidence)
-    for _ in range(iterations - 1):
-        # A share is a probability over its case's total. So a pair's expected count is its probability times a sum of
-        # numbers that belong to the cases, and those are summed in the tasks that form the pairs.
-        explained = options.join(lookup_table(probabilities.drop("freq")), pair).groupBy("outline_id", "id_b")
-        factors = explained.agg((F.max(weight) / F.sum("probability")).alias("factor"))
-        terms = factors.join(sources, "outline_id").select(*pair, "factor")
-        expected = (F.max("probability") * F.sum("factor")).alias("expected")
-        sums = terms.unionByName(probabilities, allowMissingColumns=True).groupBy(*pair)
-        probabilities = _maximise(sums.agg(expected, F.max("freq").alias("freq")), evidence)
-
-    pair_size = evidence.pair_size(evidence.site_of("id_a"), evidence.site_of("id_b"))
-    frequent = probabilities.where(F.col("freq") >= min_count(pair_size, min_support))
-    return evidence.named(frequent).select(*MATCH, "probability")
-
-
-def _cases(evidence: Evidence) -> tuple[DataFrame, DataFrame]:
-    """The cases, and the headings ``id_a`` of each ``outline_id``, which are ``n_sources`` in all.
-
-    An outline is an entity's headings in one site, and a case is an outline with a heading ``id_b`` of a later site.
-    Equal outlines are stored once, and equal cases are solved once, with their number as ``weight``.
+    blocks, n_tasks = _deal_baskets(evidence, min_support)
+    shared = empty_table(section_rows.sparkSession, _SHARED)
+    for round_no in range(1, iterations + 1):
+        parts = _expect(blocks, shared.repartition(n_tasks, "block"), len(sites), round_no, round_no == iterations)
+        counts = _sum_over_blocks(parts, n_tasks)
+        shared = counts.where("is_shared").select(*shared.columns)
+
+    site_b = evidence.site_of("id_b")
+    needed = min_count(evidence.pair_size(evidence.site_of("id_a"), site_b), min_support)
+    frequent = counts.where(F.col("is_first") & (F.col("freq") >= needed))
+    frequent = checkpoint(frequent.select("id_a", "id_b", site_b.alias("site_b"), "expected"))
+    totals = frequent.where(F.col("id_b") < 0).select("id_a", "site_b", F.col("expected").alias("total"))
+    matches = frequent.where(F.col("id_b") >= 0).join(totals, ["id_a", "site_b"])
+    return evidence.named(matches).select(*MATCH, (F.col("expected") / F.col("total")).alias("probability"))
+
+
+def _pair_baskets(evidence: Evidence) -> DataFrame:
+    """The baskets of every language pair. Equal ones are merged into one with a ``weight``, and long ones are cut."""
+
+    def headings_in(site: str) -> Column:
+        return F.filter("heading_ids", lambda heading_id: evidence.site_of(heading_id) == F.col(site))
+
+    length = F.ceil(_PIECE_OPTIONS / F.size("sources")).cast("int")
+    return (
+        with_site_pairs(evidence.baskets, len(evidence.sites))
+        .select("site_a", "site_b", headings_in("site_a").alias("sources"), headings_in("site_b").alias("targets"))
+        .where((F.size("sources") > 0) & (F.size("targets") > 0))
+        .groupBy("site_a", "site_b", "sources", "targets")
+        .agg(F.count("*").alias("weight"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("targets"), length)))
+        .withColumn("targets", F.slice("targets", F.col("start"), length))
+        .drop("start")
+    )
+
+
+def _deal_baskets(evidence: Evidence, min_support: float) -> tuple[DataFrame, int]:
+    """The baskets partitioned by ``block``, and the number of partitions. A block serves one language pair."""
+    baskets, pair = checkpoint(_pair_baskets(evidence)), (F.col("site_a"), F.col("site_b"))
+    # One number per pair of sites is all that is collected.
+    loads = baskets.groupBy(*pair).agg(F.sum(F.size("sources").cast("bigint") * F.size("targets"))).collect()
+    total = sum(load for _, _, load in loads)
+    n_tasks = max(baskets.sparkSession.sparkContext.defaultParallelism, total // BLOCK_OPTIONS + 1)
+    n_blocks = {(site_a, site_b): load * n_tasks // total + 1 for site_a, site_b, load in sorted(loads)}
+    ends = dict(zip(n_blocks, accumulate(n_blocks.values()), strict=True))
+    block = evidence.of_pair(ends, *pair) - F.pmod(F.xxhash64("sources", "targets"), evidence.of_pair(n_blocks, *pair))
+    needed = min_count(evidence.pair_size(*pair), min_support)
+    dealt = baskets.select(block.alias("block"), "sources", "targets", "weight", needed.alias("needed"))
+    return dealt.repartition(n_tasks, "block"), n_tasks
+
+
+def _sum_over_blocks(parts: DataFrame, n_tasks: int) -> DataFrame:
+    """Replace each block's part of a count by the whole. A block has one row per count, which bounds the windows."""
+    same = Window.partitionBy("id_a", "id_b")
+    summed = parts.repartition(n_tasks, "id_a", "id_b").withColumns(
+        {
+            "freq": F.sum("freq").over(same),
+            "expected": F.sum("expected").over(same),
+            "history": F.first("history", ignorenulls=True).over(same),
+            "is_first": F.col("block") == F.min("block").over(same),
+            "is_shared": F.count("*").over(same) > 1,
+        }
+    )
+    return summed.withColumn("history", F.concat(F.coalesce("history", F.array()), F.array("expected")))
+
+
+def _expect(blocks: DataFrame, shared: DataFrame, n_sites: int, round_no: int, is_last: bool) -> DataFrame:
+    """Each block's part of the counts of one round.
+
+    The first round reports all counts, to learn which are shared. Later ones report only those, and the last adds the
+    frequent ones. A block works through the earlier rounds again, which costs less than storing all its counts.
+    """
+
+    def count(baskets: pa.Table, known: pa.Table) -> pa.Table:
+        options = _Options(baskets)
+        places, history = known["place"].to_numpy(), known["history"].combine_chunks()
+        expected = options.expected_counts(np.ones(len(options.freq)))
+        for sums in history.flatten().to_numpy().reshape(len(places), round_no - 1).T:
+            expected[places] = sums
+            expected = options.expected_counts(expected)
+
+        is_reported = (round_no == 1) | (is_last & (options.freq >= baskets["needed"][0].as_py()))
+        is_reported[places] = True
+        reported = np.flatnonzero(is_reported)
+        # Of the blocks that share a count, only the first passes its history on.
+        rows = np.full(len(expected), -1)
+        rows[places] = np.where(known["is_first"].to_numpy(), np.arange(len(places)), -1)
+        id_a, id_b = options.ids(n_sites)
+        return pa.table(
+            {
+                "block": np.full(len(reported), baskets["block"][0].as_py()),
+                "place": reported,
+                "id_a": id_a[reported],
+                "id_b": id_b[reported],
+                "freq": options.freq[reported],
+                "expected": expected[reported],
+                "history": history.take(pa.array(rows[reported], mask=rows[reported] < 0)),
+            }
+        )
+
+    return blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(count, _COUNTS)
+
+
+class _Options:
+    """The options of one block. A case is one target of one basket.
+
+    Counts are arrays with a place for each pair, followed by one for each source's total. The places follow the ids, so
+    they do not depend on the order in which the baskets arrive.
     """
-    sides = checkpoint(evidence.baskets_by_site().where(F.size("later_ids") > 0).select("own_ids", "later_ids"))
-    outlines = with_ids(sides.select("own_ids").distinct(), "outline_id")
-    targets = sides.join(broadcast_if_small(outlines), "own_ids").withColumn("id_b", F.explode("later_ids"))
-    cases = checkpoint(targets.groupBy("outline_id", "id_b").agg(F.count("*").alias("weight")))
-    sources = outlines.select("outline_id", F.size("own_ids").alias("n_sources"), F.explode("own_ids").alias("id_a"))
-    # Partitioned by case, the cases of a long outline spread over tasks, and their totals need no shuffle of their own.
-    return cases.repartition(task_count(cases), "outline_id", "id_b"), lookup_table(sources)
-
-
-def _maximise(counts: DataFrame, evidence: Evidence) -> DataFrame:
-    expected = checkpoint(counts).withColumn("site_b", evidence.site_of("id_b"))
-    # A common heading has very many partners. Unlike a window, a join with its total lets them be split among tasks.
-    totals = expected.groupBy("id_a", "site_b").agg(F.sum("expected").alias("total"))
-    probability = (F.col("expected") / F.col("total")).alias("probability")
-    return expected.join(lookup_table(totals), ["id_a", "site_b"]).select("id_a", "id_b", "freq", probability)
+
+    def __init__(self, baskets: pa.Table):
+        sources, targets = baskets["sources"].combine_chunks(), baskets["targets"].combine_chunks()
+        self._source_ids, source_codes = np.unique(sources.flatten().to_numpy(), return_inverse=True)
+        self._target_ids, target_codes = np.unique(targets.flatten().to_numpy(), return_inverse=True)
+        basket_no, n_sources = targets.value_parent_indices().to_numpy(), sources.value_lengths().to_numpy()
+        self._weight = baskets["weight"].to_numpy()[basket_no]
+        self._case_no = np.repeat(np.arange(len(basket_no)), n_sources[basket_no])
+
+        shift = np.cumsum(n_sources)[basket_no] - np.cumsum(n_sources[basket_no])
+        codes = source_codes[np.arange(len(self._case_no)) + shift[self._case_no]] * len(self._target_ids)
+        codes += target_codes[self._case_no]
+        pairs, self._pair_no = np.unique(codes, return_inverse=True)
+        self._source_no, self._target_no = np.divmod(pairs, len(self._target_ids))
+        self.freq = self._summed(self._weight[self._case_no]).astype(np.int64)
+
+    def ids(self, n_sites: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``id_a`` and ``id_b`` of each place."""
+        whole_site = np.full(len(self._source_ids), self._target_ids[0] % n_sites - n_sites)
+        return (
+            np.concatenate([self._source_ids[self._source_no], self._source_ids]),
+            np.concatenate([self._target_ids[self._target_no], whole_site]),
+        )
+
+    def expected_counts(self, counts: np.ndarray) -> np.ndarray:
+        """Share each case among its options, by the probabilities that the counts of the round before give them."""
+        of_pairs, of_sources = np.split(counts, [len(self._source_no)])
+        shares = (of_pairs / of_sources[self._source_no])[self._pair_no]
+        shares *= (self._weight / np.bincount(self._case_no, shares))[self._case_no]
+        return self._summed(shares)
+
+    def _summed(self, shares: np.ndarray) -> np.ndarray:
+        of_pairs = np.bincount(self._pair_no, shares)
+        return np.concatenate([of_pairs, np.bincount(self._source_no, of_pairs)])
