@@ -112,11 +112,13 @@ def gather_evidence(
     min_support: float = MULTILINGUAL_SUPPORT,
     min_baskets: int = 0,
     among: DataFrame | None = None,
+    known: DataFrame | None = None,
 ) -> Evidence:
     """Build the evidence from section rows, in which repeats count once.
 
     A match will need ``min_support`` of its language pair's own entities, and at least ``min_baskets``. With
-    ``among``, a table of ``lang`` and ``heading``, only those headings are numbered.
+    ``among``, a table of ``lang`` and ``heading``, only those headings are numbered. With ``known``, the ``headings``
+    of earlier evidence, those keep their numbers, and the others are marked ``is_new``.
     """
     if not 2 <= len(set(sites)) == len(sites) <= MAX_SITES:
         raise ValueError(f"Expected from 2 to {MAX_SITES} different sites, got {list(sites)}")
@@ -136,8 +138,7 @@ def gather_evidence(
     chosen = chosen.withColumn("lang", F.get(F.lit(list(sites)), site))
     if among is not None:
         chosen = chosen.join(among, ["lang", "heading"], "left_semi")
-    heading_id = F.col("number") * len(sites) + site
-    headings = broadcast_if_small(with_ids(chosen, "number").withColumn("heading_id", heading_id).drop("number"))
+    headings = broadcast_if_small(_numbered(chosen, len(sites), known))
     baskets = (
         rows.join(headings, ["site", "heading"], "left")
         .groupBy("entity_id")
@@ -147,6 +148,19 @@ def gather_evidence(
     return Evidence(sites, headings, checkpoint(baskets), pair_sizes, thresholds)
 
 
+def _numbered(headings: DataFrame, n_sites: int, known: DataFrame | None) -> DataFrame:
+    heading_id = F.col("number") * n_sites + F.col("site")
+    if known is None:
+        return with_ids(headings, "number").withColumn("heading_id", heading_id).drop("number")
+    first_free = ((known.agg(F.max("heading_id")).first()[0] or 0) // n_sites + 1) * n_sites
+    return (
+        with_ids(headings.join(known.select("heading_id", "lang", "heading"), ["lang", "heading"], "left"), "number")
+        .withColumn("is_new", F.col("heading_id").isNull())
+        .withColumn("heading_id", F.coalesce("heading_id", first_free + heading_id))
+        .drop("number")
+    )
+
+
 def _frequent_headings(rows: DataFrame, entities: DataFrame, thresholds: PerPair, n_sites: int) -> DataFrame:
     """The headings that reach the threshold of some language pair among that pair's entities.
 

@@ -4,22 +4,21 @@ Every update writes only what changed, can be repeated without effect, and leave
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectionminer import schemas
 from sectionminer.defaults import MULTILINGUAL_SUPPORT, SITES
-from sectionminer.functions.sites import PAIR
 from sectionminer.functions.thresholds import min_count
 from sectionminer.operators.alignment import MATCH, count_across_sites
 from sectionminer.operators.entities import latest_entity_versions, link_articles, unpivot_titles
 from sectionminer.operators.evidence import gather_evidence, with_site_pairs
 from sectionminer.operators.revisions import PAGE, current_sections, revision_order
-from sectionminer.operators.sections import entity_section_rows
+from sectionminer.operators.sections import explode_sections
+from sectionminer.operators.stop_lists import drop_lang_stop_sections
 from sectionminer.runtime import checkpoint, lookup_table
-from sectionminer.sources.versioned import KeyedTable
+from sectionminer.sources.versioned import AppendTable, KeyedTable
 
 
 class SectionTable:
@@ -49,8 +48,19 @@ class SectionTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """One row per existing article, now or at an earlier version."""
+        return self._existing(self.table.read(as_of))
+
+    def read_both(self, before: int, after: int) -> DataFrame:
+        """The articles of two versions. ``signs`` holds -1 for the earlier and 1 for the later; if unchanged, both."""
+        changed = self.table.upserted(before, after)
+        marked = self.read(before).join(changed.select(*PAGE, F.lit([-1]).alias("signs")), PAGE, "left")
+        earlier = marked.withColumn("signs", F.coalesce("signs", F.lit([-1, 1])))
+        return earlier.unionByName(self._existing(changed).withColumn("signs", F.lit([1])))
+
+    @staticmethod
+    def _existing(rows: DataFrame) -> DataFrame:
         exists = F.col("revision_id").isNull() | (F.size("sections") > 0)
-        return self.table.read(as_of).where(exists).select(*PAGE, "title", "sections", "revision_id")
+        return rows.where(exists).select(*PAGE, "title", "sections", "revision_id")
 
 
 class LinkTable:
@@ -81,14 +91,22 @@ class MatchCounts:
     Counts below the threshold are stored too, since a revision can lift them over it. Each version of the counts has
     the number of the version of the headings that it reflects, so no change is ever counted twice. The links and the
     stop list must stay the same for the life of the table.
+
+    Pairs far outnumber headings, so they are stored and merged as numbers, and only matches are spelled out. A heading
+    keeps its number for good, and is stored before any count that uses it.
     """
 
+    _IDS = ("id_a", "id_b")
+    _SITES = ("site_a", "site_b")
+
     def __init__(self, path: str, sections: SectionTable, links: DataFrame, stop_headings: DataFrame):
         self.sections = sections
         self.links = links
         self.stop_headings = stop_headings
-        # The row with ``is_total`` counts a language pair's entities. In the same table, it changes with the rest.
-        self.table = KeyedTable(links.sparkSession, path, f"{schemas.MATCHES}, is_total boolean", [*MATCH, "is_total"])
+        spark = links.sparkSession
+        self.headings = AppendTable(spark, f"{path}/headings", "heading_id bigint, lang string, heading string")
+        # The row with negative ids counts a language pair's entities. In the same table, it changes with the rest.
+        self.table = KeyedTable(spark, f"{path}/pairs", "id_a bigint, id_b bigint, freq bigint", self._IDS)
 
     def refresh(self) -> int:
         """Catch up with the headings and return their version. Only entities with a changed article are recounted."""
@@ -96,73 +114,78 @@ class MatchCounts:
         if current < 0:
             raise ValueError("The table of headings has not been created yet.")
         if counted < 0:
-            self.table.replace(self._count(self.links, {current: 1}), current)
+            articles = self.sections.read(current).withColumn("signs", F.lit([1]))
+            self.table.replace(self._count(articles, self.links, current), current)
         elif counted < current:
-            changes = self._count(self._links_affected(counted, current), {counted: -1, current: 1})
+            articles = self.sections.read_both(counted, current)
+            changes = self._count(articles, self._links_affected(articles.where(F.size("signs") == 1)), current)
             self.table.add(changes.where(F.col("freq") != 0), current)
         return current
 
     def matches(self, min_support: float = MULTILINGUAL_SUPPORT) -> DataFrame:
         """The current matches, as a full alignment would find them."""
         needed = lookup_table(self._thresholds(min_support, None, "needed"))
-        pairs = self.table.read().where(~F.col("is_total")).join(needed, PAIR)
-        return pairs.where(F.col("freq") >= F.col("needed")).select(*MATCH, "freq")
+        pairs = self._with_sites(self.table.read().where(F.col("id_a") >= 0)).join(needed, list(self._SITES))
+        return self._named(pairs.where(F.col("freq") >= F.col("needed"))).select(*MATCH, "freq")
 
     def compare(self, before: int, after: int, min_support: float = MULTILINGUAL_SUPPORT) -> DataFrame:
         """The matches of either version, with both counts and the ``status`` ``new``, ``lost`` or ``kept``."""
+        ids, sites = list(self._IDS), list(self._SITES)
         was_needed = self._thresholds(min_support, before, "needed_before")
-        needed = lookup_table(was_needed.join(self._thresholds(min_support, after, "needed_after"), PAIR, "full"))
+        needed = lookup_table(was_needed.join(self._thresholds(min_support, after, "needed_after"), sites, "full"))
         versions = (self.table.read(before), self.table.upserted(before, after))
-        old, changed = (counts.where(~F.col("is_total")).drop("is_total") for counts in versions)
+        old, changed = (counts.where(F.col("id_a") >= 0) for counts in versions)
 
         # Nearly all stored pairs are rare. Only those that reach a threshold in some version are joined.
         lowest = F.least("needed_before", "needed_after")
-        reaching = old.union(changed).join(needed, PAIR).where(F.col("freq") >= lowest)
-        # A pair that merely shares its hash with a candidate is let through here, and dropped below.
-        candidates = lookup_table(reaching.select(F.xxhash64(*MATCH).alias("candidate")))
-        is_candidate = F.xxhash64(*MATCH) == F.col("candidate")
-        old, changed = (counts.join(candidates, is_candidate, "left_semi") for counts in (old, changed))
+        reaching = self._with_sites(old.union(changed)).join(needed, sites).where(F.col("freq") >= lowest)
+        candidates = lookup_table(reaching.select(*ids))
+        old, changed = (counts.join(candidates, ids, "left_semi") for counts in (old, changed))
         counts = (
             old.withColumnRenamed("freq", "freq_before")
-            .join(changed, MATCH, "full")
+            .join(changed, ids, "full")
             .withColumn("freq_after", F.coalesce("freq", "freq_before"))
-            .join(needed, PAIR)
+            .transform(self._with_sites)
+            .join(needed, sites)
         )
         was_match = F.col("freq_before") >= F.col("needed_before")
         is_match = F.col("freq_after") >= F.col("needed_after")
         status = F.when(was_match & is_match, "kept").when(is_match, "new").when(was_match, "lost")
-        either = counts.where(was_match | is_match)
+        either = self._named(counts.where(was_match | is_match))
         compared = either.select(*MATCH, "freq_before", "freq_after", status.alias("status"))
         return compared.fillna(0)
 
+    def _with_sites(self, counts: DataFrame) -> DataFrame:
+        n_sites = F.lit(len(self.sections.sites))
+        return counts.withColumns({f"site_{side}": F.pmod(f"id_{side}", n_sites) for side in "ab"})
+
+    def _named(self, counts: DataFrame) -> DataFrame:
+        headings = self.headings.read()
+        side_a, side_b = (headings.toDF(f"id_{side}", f"lang_{side}", f"heading_{side}") for side in "ab")
+        return counts.join(side_a, "id_a").join(side_b, "id_b")
+
     def _thresholds(self, min_support: float, as_of: int | None, name: str) -> DataFrame:
         """The count that a match needs, in one row per pair of sites."""
-        totals = self.table.read(as_of).where("is_total")
-        return totals.select(*PAIR, min_count(F.col("freq"), min_support, at_least=1).alias(name))
+        totals = self._with_sites(self.table.read(as_of).where(F.col("id_a") < 0))
+        return totals.select(*self._SITES, min_count(F.col("freq"), min_support, at_least=1).alias(name))
 
-    def _links_affected(self, before: int, after: int) -> DataFrame:
+    def _links_affected(self, changed: DataFrame) -> DataFrame:
         """All link rows of the entities that name a changed page by its old or its new title."""
-        changed = self.sections.table.upserted(before, after)
-        replaced = self.sections.read(before).join(changed, PAGE, "left_semi")
-        titles = changed.select("origin", "title").union(replaced.select("origin", "title")).distinct()
+        titles = changed.select("origin", "title").distinct()
         entities = link_articles(titles, unpivot_titles(self.links, self.sections.sites)).select("entity_id").distinct()
         return checkpoint(self.links.join(entities, "entity_id", "left_semi"))
 
-    def _count(self, links: DataFrame, signs: dict[int, int]) -> DataFrame:
-        """The counts of the linked entities in some versions of the headings, each added or subtracted by its sign."""
+    def _count(self, articles: DataFrame, links: DataFrame, version: int) -> DataFrame:
+        """The counts of the linked entities, added or subtracted by the articles' ``signs``. Stores new headings."""
         sites = self.sections.sites
-        states = [
-            entity_section_rows(self.sections.read(version), links, self.stop_headings, sites).withColumn(
-                "entity_id", F.struct("entity_id", F.lit(sign).alias("sign"))
-            )
-            for version, sign in signs.items()
-        ]
-        evidence = gather_evidence(reduce(DataFrame.union, states), sites, min_support=0.0)
+        # The table of articles holds no copies, so only those of the links could multiply in the join.
+        linked = link_articles(articles, unpivot_titles(links, sites).distinct()).withColumn("sign", F.explode("signs"))
+        rows = explode_sections(linked.withColumn("entity_id", F.struct("entity_id", "sign")))
+        rows = drop_lang_stop_sections(rows, self.stop_headings)
+        evidence = gather_evidence(rows, sites, min_support=0.0, known=self.headings.read())
+        self.headings.append(evidence.headings.where("is_new"), version)
+
         weight = F.col("entity_id.sign")
-        pairs = evidence.named(count_across_sites(evidence, weight)).select(*MATCH, "freq", F.lit(False))
-        totals = (
-            with_site_pairs(evidence.baskets, len(sites))
-            .groupBy(evidence.site_name(F.col("site_a")), evidence.site_name(F.col("site_b")))
-            .agg(F.lit(""), F.lit(""), F.sum(weight), F.lit(True))
-        )
-        return pairs.union(totals).toDF(*self.table.schema.names)
+        site_pairs = with_site_pairs(evidence.baskets, len(sites))
+        totals = site_pairs.groupBy(*(F.col(site) - len(sites) for site in self._SITES)).agg(F.sum(weight))
+        return count_across_sites(evidence, weight).union(totals)

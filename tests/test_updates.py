@@ -1,14 +1,18 @@
+import random
 from datetime import timedelta
 
+import pytest
+
 from sectionminer import schemas
 from sectionminer.operators.alignment import mine_language_pairs
 from sectionminer.operators.sections import entity_section_rows
+from sectionminer.operators.stop_lists import default_stop_headings
 from sectionminer.plans.updates import LinkTable, MatchCounts, SectionTable
 from sectionminer.queries import revisions_sql
 from sectionminer.queries.inputs import linkable_tables, load
 from sectionminer.sources.dumps import valid_entities
 from tests.corpus import START, page_text
-from tests.helpers import assert_same_rows, frame, rows, sql_rows, table_rows
+from tests.helpers import assert_same_rows, frame, rows, shuffled_bytes, sql_rows, table_rows
 
 
 def revision(number: int, page_id: int, hour: int, headings: str) -> tuple:
@@ -53,3 +57,37 @@ def test_refreshed_counts_equal_a_full_alignment_however_the_revisions_are_batch
     assert counts.refresh() == 3
     full = mine_language_pairs(entity_section_rows(sections.read(), links, stop_headings), min_support=0.1)
     assert_same_rows(counts.matches(min_support=0.1), rows(full))
+
+
+def counts_of_one_entity(spark, output: str, english: list[str], italian: list[str]) -> MatchCounts:
+    sites = ["enwiki", "itwiki"]
+    sections = SectionTable(spark, f"{output}/sections", sites)
+    articles = [(1, "enwiki", "Title", english), (1, "itwiki", "Titolo", italian)]
+    sections.create(frame(spark, articles, schemas.ARTICLE_SECTIONS))
+    links = frame(spark, [("Q1", "Title", "Titolo")], schemas.links(sites))
+    counts = MatchCounts(f"{output}/counts", sections, links, default_stop_headings(spark))
+    counts.refresh()
+    return counts
+
+
+def test_a_refresh_does_not_shuffle_the_headings_of_every_pair(spark, output, without_broadcasts):
+    rng = random.Random(1)
+    english, italian = ([rng.randbytes(1000).hex() for _ in range(100)] for _ in range(2))
+    counts = counts_of_one_entity(spark, output, english, italian)
+    counts.sections.apply(frame(spark, [revision(10, 1, 1, "N")], schemas.REVISIONS))
+    assert shuffled_bytes(spark, counts.refresh) < 100 * 100 * 1000
+    assert_same_rows(counts.matches(), [("enwiki", "itwiki", "N", heading, 1) for heading in italian])
+
+
+def test_headings_keep_their_numbers_when_a_refresh_stops_before_storing_its_counts(spark, output, monkeypatch):
+    def fail(*_):
+        raise InterruptedError("stopped on purpose")
+
+    counts = counts_of_one_entity(spark, output, ["A"], ["X"])
+    counts.sections.apply(frame(spark, [revision(10, 1, 1, "B")], schemas.REVISIONS))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(counts.table, "add", fail)
+        counts.refresh()
+    expected = [("enwiki", "itwiki", "A", "X", 1, 0, "lost"), ("enwiki", "itwiki", "B", "X", 0, 1, "new")]
+    assert_same_rows(counts.compare(0, counts.refresh()), expected)
+    assert counts.headings.read().count() == 3
