@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 from sectionminer.defaults import MIN_BASKETS
 from sectionminer.functions.thresholds import required_count
 from sectionminer.functions.tokens import distinct_items
-from sectionminer.operators.tails import TASK_ITEMS, number, tail_items, tail_records, take_portion
+from sectionminer.operators.tails import (
+    TASK_ITEMS,
+    deal_shares,
+    number,
+    tail_items,
+    tail_records,
+    take_portion,
+    whole_prefixes,
+)
 from sectionminer.runtime import broadcast_if_small, checkpoint, lookup_table, with_ids
 
 _BRANCH = ["base", "core"]
@@ -101,8 +109,11 @@ def _finish_in_tasks(branches: DataFrame, needed: int, load: int, task_items: in
     """Deal the branches out in shares of about ``task_items`` tail items, and find all closed sets of each."""
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = list(batches)
-        pending = [_unpack(pa.concat_batches(share))] if share else []
+        for rows in whole_prefixes(batches, task_items):
+            yield from search(rows)
+
+    def search(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        pending = [_unpack(rows)]
         # Working depth-first on small portions keeps the memory bounded however much the branches fan out.
         while pending:
             held = pending.pop()
@@ -111,8 +122,7 @@ def _finish_in_tasks(branches: DataFrame, needed: int, load: int, task_items: in
             pending += [part for part in (rest, below) if len(part.tails)]
             yield found
 
-    n_shares = max(branches.sparkSession.sparkContext.defaultParallelism, load // task_items + 1)
-    return branches.drop("row_id").repartition(n_shares, *_BRANCH).mapInArrow(finish, _FOUND)
+    return deal_shares(branches.drop("row_id"), _BRANCH, load, task_items).mapInArrow(finish, _FOUND)
 
 
 class _Branches(NamedTuple):
