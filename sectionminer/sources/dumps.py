@@ -31,6 +31,10 @@ DUMP_FILE = "pages.xml.bz2"
 # last byte, and that byte is the separator.
 _EMPTY_STREAM = bz2.compress(b"")
 
+# The size of a bz2 block, in units of 100 kB. The smallest stays in a core's cache, so it is much faster to compress
+# and to read than the usual 900 kB. The price is a larger file.
+_BZ2_BLOCK_SIZE = 1
+
 # The lines of an entity dump that only frame its array.
 FRAME_LINES = ("", "[", "]")
 
@@ -122,7 +126,7 @@ def write_page_dumps(records: DataFrame, path: str) -> None:
 
 
 def _bz2_stream(lines: Sequence[bytes]) -> bytes:
-    return bz2.compress(b"\n".join([*lines, b""])) + _EMPTY_STREAM[:-1]
+    return bz2.compress(b"\n".join([*lines, b""]), _BZ2_BLOCK_SIZE) + _EMPTY_STREAM[:-1]
 
 
 def _compress_by_site(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

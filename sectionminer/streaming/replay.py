@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectionminer.runtime import task_count
 from sectionminer.sources.dumps import write_page_dumps
 from sectionminer.sources.tables import write_table
 from sectionminer.sources.text import write_raw_lines
@@ -23,8 +24,13 @@ class FileFormat(NamedTuple):
     stream: Callable[[SparkSession, str], DataFrame]
 
 
+def _land_page_dumps(records: DataFrame, path: str) -> None:
+    """A delivery often lies in a few of a table's partitions. It is dealt out anew, so that all cores compress it."""
+    write_page_dumps(records.repartition(task_count(records), "record_no"), path)
+
+
 LINE_FILES = FileFormat(write_raw_lines, stream_lines)
-DUMP_FILES = FileFormat(write_page_dumps, stream_page_records)
+DUMP_FILES = FileFormat(_land_page_dumps, stream_page_records)
 
 
 def parquet_files(schema: str) -> FileFormat:
