@@ -19,9 +19,9 @@ from sectionminer.functions.records import (
     without_trailing_comma,
 )
 from sectionminer.runtime import checkpoint, set_where_unset, spread, with_ids
-from sectionminer.sources.files import name_only_part
+from sectionminer.sources.files import add_part_suffix, name_only_part
 from sectionminer.sources.tables import new_output, site_folders
-from sectionminer.sources.text import read_lines, write_lines
+from sectionminer.sources.text import read_lines
 
 ROOT_TAG = "mediawiki"
 PAGE_TAG = "page"
@@ -172,4 +172,12 @@ def read_numbered_entities(spark: SparkSession, path: str) -> DataFrame:
 
 def write_entity_dump(lines: DataFrame, path: str) -> None:
     """Write each ``raw_line`` to a bz2 text dump."""
-    write_lines(spread(lines), "raw_line", path, compression="bzip2")
+    raw = spread(lines).select(F.coalesce("raw_line", F.lit("")).cast("binary").alias("line"))
+    streams = raw.mapInArrow(_compress_lines, "stream binary").select(F.col("stream").cast("string"))
+    new_output(streams).text(path, compression="none", lineSep=_EMPTY_STREAM[-1:].decode())
+    add_part_suffix(lines.sparkSession, path, ".bz2")
+
+
+def _compress_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"stream": [_bz2_stream(batch["line"].to_pylist())]})

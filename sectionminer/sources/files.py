@@ -53,9 +53,14 @@ def describe_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]
 def name_only_part(spark: SparkSession, folder: str, name: str) -> None:
     """Give a name to the single file that Spark has just written to the folder."""
     (part,) = (own for own in list_names(spark, folder) if own.startswith("part-"))
-    file_system, location = _resolve(spark, f"{folder}/{part}")
-    if not file_system.rename(location, _resolve(spark, f"{folder}/{name}")[1]):
-        raise OSError(f"{folder}/{part} could not be named {name}.")
+    _rename(spark, folder, part, name)
+
+
+def add_part_suffix(spark: SparkSession, folder: str, suffix: str) -> None:
+    """Extend the name of each file that Spark has just written to the folder."""
+    for part in list_names(spark, folder):
+        if part.startswith("part-"):
+            _rename(spark, folder, part, part + suffix)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
@@ -66,6 +71,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
+def _rename(spark: SparkSession, folder: str, part: str, name: str) -> None:
+    file_system, location = _resolve(spark, f"{folder}/{part}")
+    if not file_system.rename(location, _resolve(spark, f"{folder}/{name}")[1]):
+        raise OSError(f"{folder}/{part} could not be named {name}.")
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -174,6 +174,21 @@ def test_a_site_that_many_tasks_compress_is_one_file_that_many_tasks_read(spark,
     assert_same_rows(read, list(enumerate(texts))[3:])
 
 
+def test_both_dumps_are_written_in_small_blocks_and_read_back_whole_across_splits(spark, settings, output):
+    rng = random.Random(1)
+    texts = list(enumerate(rng.randbytes(rng.randint(1, 800)).hex() for _ in range(3000)))
+    pages = frame(spark, [(n, "enwiki", page_xml(n, "Title", text)) for n, text in texts], schemas.PAGE_RECORDS)
+    lines = frame(spark, [(n, json.dumps({"id": text})) for n, text in texts] + [(-1, None)], schemas.NUMBERED_LINES)
+    dumps.write_page_dumps(pages, f"{output}/pages")
+    dumps.write_entity_dump(lines, f"{output}/entities")
+    assert {file.read_bytes()[:4] for file in Path(output).rglob("*.bz2")} == {b"BZh1"}
+
+    settings({"spark.sql.files.maxPartitionBytes": "37k"})
+    assert_same_rows(dumps.read_page_dump(spark, f"{output}/pages").select("page_id", "revision.text"), texts)
+    entities = dumps.read_entity_dump(spark, f"{output}/entities")
+    assert_same_rows(entities.select("entity_id"), [(text,) for _, text in texts])
+
+
 def test_every_entity_line_gets_the_first_status_that_applies(spark):
     links = '"sitelinks":{"enwiki":null,"itwiki":{"site":"itwiki"}}'
     entity = '{"id":"Q1",' + links + "}"
