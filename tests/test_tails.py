@@ -3,7 +3,11 @@ from operator import length_hint
 
 import pyarrow as pa
 
+from sectionminer.operators.closures import closed_itemsets
+from sectionminer.operators.patterns import frequent_itemsets
 from sectionminer.operators.tails import whole_prefixes
+from tests import brute_force
+from tests.helpers import assert_same_rows, basket_frame
 
 
 def test_a_share_is_read_a_few_whole_prefixes_at_a_time():
@@ -16,3 +20,17 @@ def test_a_share_is_read_a_few_whole_prefixes_at_a_time():
         seen += part
         assert len(runs) - 10 * length_hint(share) <= len(seen) + 10
     assert seen == runs
+
+
+def test_prefixes_that_span_several_batches_are_counted_whole(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    baskets = [[f"a{number % 50}", f"b{number % 7}", f"c{number % 3}"] for number in range(600)]
+    counts = brute_force.itemset_counts(baskets, 2)
+    found = frequent_itemsets(basket_frame(spark, baskets), 0.0, 2, task_items=700)
+    assert_same_rows(found, counts.items())
+    closed = [
+        (items, freq)
+        for items, freq in counts.items()
+        if not any(same == freq and set(items) < set(other) for other, same in counts.items())
+    ]
+    assert_same_rows(closed_itemsets(basket_frame(spark, baskets), 0.0, 2, 700).drop("is_maximal"), closed)
