@@ -10,6 +10,7 @@ are independent, and a task finishes its branches in memory. One that is too lar
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +24,13 @@ from sectionminer.functions.thresholds import required_count
 from sectionminer.functions.tokens import distinct_items
 from sectionminer.operators.tails import (
     TASK_ITEMS,
+    count_candidates,
     deal_shares,
+    join_slices,
     number,
-    tail_items,
+    read_tails,
+    row_of_each,
+    tail_numbers,
     tail_records,
     take_portion,
     whole_prefixes,
@@ -109,16 +114,16 @@ def _finish_in_tasks(branches: DataFrame, needed: int, load: int, task_items: in
     """Deal the branches out in shares of about ``task_items`` tail items, and find all closed sets of each."""
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_prefixes(batches, task_items):
-            yield from search(rows)
+        for unpacked in map(_unpack, whole_prefixes(batches, task_items)):
+            yield from search(unpacked)
 
-    def search(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        pending = [_unpack(rows)]
+    def search(unpacked: _Branches) -> Iterator[pa.RecordBatch]:
+        pending = [unpacked]
         # Working depth-first on small portions keeps the memory bounded however much the branches fan out.
         while pending:
             held = pending.pop()
             portion, rest = (held._replace(tails=part) for part in take_portion(held.tails, task_items))
-            found, below = _step_in_memory(portion, needed)
+            found, below = _step_in_memory(portion, needed, task_items)
             pending += [part for part in (rest, below) if len(part.tails)]
             yield found
 
@@ -135,26 +140,24 @@ class _Branches(NamedTuple):
     item_ids: np.ndarray
 
 
-def _unpack(share: pa.RecordBatch) -> _Branches:
-    item_ids, codes = np.unique(share["tail"].flatten().to_numpy(), return_inverse=True)
-    cores = np.searchsorted(item_ids, share["core"].to_numpy())
+def _unpack(share: pa.Table) -> _Branches:
     spelled = pc.binary_join(share["base"].cast(pa.list_(pa.string())), ",")
-    base_no = spelled.dictionary_encode().indices.to_numpy().astype(np.int64)
-    _, first_row, branch_no = np.unique(base_no * len(item_ids) + cores, return_index=True, return_inverse=True)
-    length = share["tail"].value_lengths().to_numpy().astype(np.int64)
-    tails = tail_records(branch_no, share["weight"].to_numpy(), np.cumsum(length) - length, length)
-    return _Branches(share["base"].take(first_row), cores[first_row], tails, codes, item_ids)
+    base_no = pc.index_in(spelled, pc.unique(spelled)).to_numpy()
+    core_ids, core_no = number(share["core"].to_numpy())
+    _, branch_no = number(base_no.astype(np.int64) * len(core_ids) + core_no)
+    row = row_of_each(branch_no)
+    tails, codes, item_ids = read_tails(share, branch_no)
+    cores = np.searchsorted(item_ids, core_ids[core_no[row]])
+    return _Branches(share["base"].take(row).combine_chunks(), cores, tails, codes, item_ids)
 
 
-def _step_in_memory(branches: _Branches, needed: int) -> tuple[pa.RecordBatch, _Branches]:
-    """Count the items of all branches that have tails at once. Returns their closed sets and the branches below."""
+def _step_in_memory(branches: _Branches, needed: int, task_items: int) -> tuple[pa.RecordBatch, _Branches]:
+    """Count the items of all branches that have tails. Returns their closed sets and the branches below."""
     bases, cores, tails, codes, item_ids = branches
     first, stop = tails.prefix_no[0], tails.prefix_no[-1] + 1
     bases, cores = bases[first:stop], cores[first:stop]
-    tail_no, codes = tail_items(tails, codes)
-    candidates, candidate_no = number((tails.prefix_no - first)[tail_no] * len(item_ids) + codes)
-    branch, code = np.divmod(candidates, len(item_ids))
-    count = np.bincount(candidate_no, tails.weight[tail_no]).astype(np.int64)
+    branch, code, count, slices = count_candidates(tails, codes, len(item_ids), task_items)
+    branch -= first
 
     def has_none(chosen: np.ndarray) -> np.ndarray:
         return np.bincount(branch[chosen], minlength=len(cores)) == 0
@@ -167,13 +170,19 @@ def _step_in_memory(branches: _Branches, needed: int) -> tuple[pa.RecordBatch, _
     closed = _appended(bases, branch[is_common], item_ids[code[is_common]])
     found = pa.record_batch({"closed": closed, "freq": freq, "is_maximal": has_none(is_left)}).filter(is_new)
 
-    # The branches below share what is left of a basket, so it is stored once.
     is_core = is_left & (code > cores[branch])
-    stays, opens = is_left[candidate_no], is_core[candidate_no]
-    length, owner = np.bincount(tail_no[stays], minlength=len(tails)), tail_no[opens]
-    below_no = (np.cumsum(is_core) - 1)[candidate_no[opens]]
-    tails = tail_records(below_no, tails.weight[owner], (np.cumsum(length) - length)[owner], length[owner])
-    return found, _Branches(closed.take(branch[is_core]), code[is_core], tails, codes[stays], item_ids)
+    below_no = np.cumsum(is_core) - 1
+
+    # The branches below share what is left of a basket, so it is stored once.
+    def tails_below(part: np.recarray, candidate_no: np.ndarray) -> tuple[np.recarray, np.ndarray]:
+        tail_no, stays, opens = tail_numbers(part), is_left[candidate_no], is_core[candidate_no]
+        length, owner = np.bincount(tail_no[stays], minlength=len(part)), tail_no[opens]
+        start = np.cumsum(length) - length
+        below = tail_records(below_no[candidate_no[opens]], part.weight[owner], start[owner], length[owner])
+        return below, code[candidate_no[stays]]
+
+    tails, codes = join_slices(starmap(tails_below, slices))
+    return found, _Branches(closed.take(branch[is_core]), code[is_core], tails, codes, item_ids)
 
 
 def _appended(lists: pa.ListArray, list_no: np.ndarray, values: np.ndarray) -> pa.ListArray:

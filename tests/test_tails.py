@@ -1,7 +1,11 @@
+import tracemalloc
 from collections import Counter
+from itertools import combinations
+from math import comb
 from operator import length_hint
 
 import pyarrow as pa
+import pytest
 
 from sectionminer.operators.closures import closed_itemsets
 from sectionminer.operators.patterns import frequent_itemsets
@@ -34,3 +38,26 @@ def test_prefixes_that_span_several_batches_are_counted_whole(spark, settings):
         if not any(same == freq and set(items) < set(other) for other, same in counts.items())
     ]
     assert_same_rows(closed_itemsets(basket_frame(spark, baskets), 0.0, 2, 700).drop("is_maximal"), closed)
+
+
+@pytest.mark.parametrize("mine", [frequent_itemsets, closed_itemsets])
+def test_a_prefix_that_fills_a_task_is_counted_in_little_memory(spark, monkeypatch, mine):
+    items, task_items, peaks = list("abcdefghijklmnop"), 8 * comb(15, 7), []
+    baskets = basket_frame(spark, list(map(list, combinations(items, 8))))
+    map_in_arrow = type(baskets).mapInArrow
+
+    def watch(shares, finish, schema):
+        batches = shares.orderBy("run").toArrow().to_batches(500)
+        tracemalloc.start()
+        try:
+            list(finish(iter(batches)))
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+        return map_in_arrow(shares, finish, schema)
+
+    monkeypatch.setattr(type(baskets), "mapInArrow", watch)
+    found = mine(baskets, 0.0, comb(14, 6), task_items=task_items)
+    expected = [(subset, comb(16 - size, 8 - size)) for size in (1, 2) for subset in combinations(items, size)]
+    assert_same_rows(found.select("items", "freq"), expected)
+    assert max(peaks) < 80 * task_items
